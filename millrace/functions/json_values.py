@@ -10,28 +10,37 @@ from pyspark.sql import functions as F
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: Column, objects_only: bool = False) -> DataFrame:
     """Add the variant column ``name``: the parsed text, or null unless all of it is strict JSON.
 
     Of repeated member names the last counts. Spark offers that only as a session setting, which
     this function switches on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser stops after the first value and ignores whatever follows. Parsing
-    # [text,seal] and finding the seal in second place proves that the text was one whole value.
+    # Spark's parser stops after the first value and ignores whatever follows. Nothing can follow
+    # an object whose only closing brace ends the text. Other text is parsed as [text,seal], and
+    # finding the seal in second place proves that it was one whole value.
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat = text.startswith("{") & (before_brace == F.octet_length(text) - 1)
+    needs_seal = ~F.col("_is_flat") & (text.rlike(_OPENS_OBJECT) if objects_only else F.lit(True))
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    # Filters cannot move below a generator, so they use this result instead of parsing again.
-    once = F.explode(F.array(value))
-    return rows.withColumn("_sealed", sealed).withColumn(name, once).drop("_sealed")
+    value = F.when(F.col("_is_flat"), F.try_parse_json(text)).when(
+        F.try_variant_get("_sealed", "$[1]", "string") == seal,
+        F.try_variant_get("_sealed", "$[0]", "variant"),
+    )
+    return (
+        rows.withColumn("_is_flat", is_flat)
+        .withColumn("_sealed", F.when(needs_seal, sealed))
+        # Filters cannot move below a generator, so they use its result instead of parsing again.
+        .withColumn(name, F.explode(F.array(value)))
+        .drop("_is_flat", "_sealed")
+    )
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Like :func:`with_json`, but null for anything other than an object, which is not parsed."""
-    candidates = rows.withColumn("_text", F.when(text.rlike(_OPENS_OBJECT), text))
-    return with_json(candidates, name, F.col("_text")).drop("_text")
+    return with_json(rows, name, text, objects_only=True)
 
 
 def may_hold_member(text: Column, name: str) -> Column:

@@ -17,14 +17,16 @@ DEFAULT_SEVERITY = "INFO"
 
 TRACE_ID_PATTERN = r"trace_id=(\w+)"
 
-# What is variable in any message, most specific first. No pattern spans white space.
-VARIABLE_PATTERNS = {
-    "<time>": r"\d{4}-\d\d-\d\d(?:T\d\d:[\d:.]++(?:Z|[+-]\d\d:?\d\d)?)?|\d\d:\d\d:\d\d(?:\.\d++)?",
-    "<id>": r"\b(?=[\d-]*+[a-f]|\d{16})[\da-f]{8}[\da-f-]*+\b",
-    "<ip>": r"\d{1,3}(?:\.\d{1,3}){3}\b",
-    "<num>": r"\d++(?:\.\d++)?",
-}
-PLACEHOLDER_PATTERN = r"<(?:time|id|ip|num|\*)>"
+WILDCARD = "<*>"
+
+# What surrounds a message without being part of it: terminal colors, a leading time with an
+# optional "program[pid]:", and trace ids.
+_COLOR = r"\e\[[\d;]*+m"
+_HEADER = rf"\A(?:{_COLOR})*+\d{{4}}-\d\d-\d\d[T ]\d\d:\S++(?: [\w.-]++\[\d++\]:)?"
+_DECORATION = rf"{_HEADER}|{_COLOR}| (?i:(?:[a-z]++_)?trace_id)=\S*+"
+
+# A word is variable if it holds a digit, and so is the value in "name=value".
+_VARIABLE_WORD = r"(?<!\S)(?:([A-Za-z_]++=)\S++|[^\s\d]*+\d\S*+)"
 
 
 def map_severity(level: Column) -> Column:
@@ -64,8 +66,16 @@ def message_shape(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "0")
 
 
+def free_text(event: Column, line: Column) -> Column:
+    """What a line says, with single spaces between the words.
+
+    That is the event of a JSON line, even of one that is cut off, or else the line itself.
+    """
+    of_cut_line = F.regexp_extract(line, r'"event"\s*+:\s*+"((?:[^"\\]++|\\.)*+)', 1)
+    text = F.coalesce(event, F.when(line.startswith("{"), of_cut_line), line)
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _DECORATION, ""), r"\s++", " "))
+
+
 def mask_variables(text: Column) -> Column:
-    """The text with single spaces between its words and placeholders for its obvious variables."""
-    for placeholder, pattern in VARIABLE_PATTERNS.items():
-        text = F.regexp_replace(text, pattern, placeholder)
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    """The text with a wildcard for each word or value that is variable in any message."""
+    return F.regexp_replace(text, _VARIABLE_WORD, "$1" + WILDCARD)

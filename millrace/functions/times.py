@@ -20,6 +20,7 @@ _CLOCK = f"{_HH}(?::{_MM}(?::{_SS})?|{_MM}(?:{_SS})?)?"
 _OFFSET = f"Z|[+-]{_HH}(?::?{_MM})?"
 _ISO_8601 = rf"\A(?!0000)({_DATE}|[0-9]{{8}})(?:[T ]({_CLOCK})({_OFFSET})?)?\z"
 _ISO_8601_IN_FULL = rf"\A(?!0000)({_DATE}[T ]{_HH}:{_MM}:{_SS})(?:{_OFFSET})?\z"
+_ISO_8601_CANONICAL = r"\A.{10}T..:..:..(?:\.(?!0{6})[0-9]{6})?(?:Z|(?!-00:00)[+-]..:..)?\z"
 _RFC_3339 = rf"\A(?!0000)({_DATE}T{_HH}:{_MM}:{_SS})(?:Z|[+-]{_HH}:{_MM})\z"
 
 
@@ -39,15 +40,16 @@ def wall_clock(text: Column) -> Column:
 
 def canonical_iso(text: Column, parsed: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS[.ffffff][±HH:MM]`` for text whose :func:`wall_clock` is ``parsed``."""
-    plain = F.replace(parsed.cast("string"), F.lit(" "), F.lit("T"))
-    clock = F.when(plain.contains("."), F.rpad(plain, 26, "0")).otherwise(plain)
+    padded = F.regexp_replace(parsed.cast("string"), r"(?<=\.\d{1,6})\z", "00000").substr(1, 26)
     offset = F.regexp_extract(text, _ISO_8601, 3)
     signed_hhmm = F.rpad(F.translate(offset, "Z:", "+"), 5, "0")
-    with_colon = F.overlay(signed_hhmm, F.lit(":"), 4, 0)
-    suffix = F.when(offset == "", "").otherwise(
-        F.replace(with_colon, F.lit("-00:00"), F.lit("+00:00"))
+    zone = F.replace(F.overlay(signed_hhmm, F.lit(":"), 4, 0), F.lit("-00:00"), F.lit("+00:00"))
+    rebuilt = F.concat(F.translate(padded, " ", "T"), F.when(offset == "", "").otherwise(zone))
+    return (
+        F.when(parsed.isNull(), None)
+        .when(text.rlike(_ISO_8601_CANONICAL), F.replace(text, F.lit("Z"), F.lit("+00:00")))
+        .otherwise(rebuilt)
     )
-    return F.concat(clock, suffix)
 
 
 def may_fall_between(text: Column, first: date, last: date) -> Column:

@@ -6,14 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.log_text import PLACEHOLDER_PATTERN, mask_variables
+from millrace.functions.log_text import WILDCARD, free_text, mask_variables
 from millrace.functions.times import DAY, micros
 from millrace.logs.parsing import with_message
 from millrace.logs.selection import ERRORS
 from millrace.scratch import pin, pin_and_count
 
 SKETCH_MERGE_TASKS = 256
-WILDCARD = "<*>"
 
 
 def frequent_messages(entries: DataFrame, share: float = 0.01) -> DataFrame:
@@ -48,23 +47,23 @@ def mine_templates(
 ) -> DataFrame:
     """Learn the templates behind the messages; every entry counts toward exactly one.
 
-    A message is a JSON line's event or a whole plain line. Times, ids, addresses and numbers are
-    masked by rule. Variable words are learned: where ``min_variants`` or more patterns differ in
-    one word only, that word becomes ``<*>``, again and again until nothing more merges.
+    Words with digits are masked by rule. The other variable words are learned: where
+    ``min_variants`` or more patterns differ in one word only, that word becomes ``<*>``, again and
+    again until nothing more merges.
 
     ``example_values`` shows the variable parts of ``example``. A template ``is_new`` if it first
     appeared within ``new_within`` of the newest entry.
     """
     if min_variants < 2:
         raise ValueError(f"A variable needs at least two variants, not {min_variants}")
-    text = F.coalesce("message", "line")
-    single = with_message(entries).select(
-        mask_variables(text).alias("template"),
+    texts = with_message(entries).withColumn("example", free_text(F.col("message"), F.col("line")))
+    single = texts.select(
+        mask_variables(F.col("example")).alias("template"),
         F.lit(1).alias("entries"),
         ERRORS.condition().eqNullSafe(True).cast("int").alias("error_entries"),
         F.col("event_time").alias("first_seen"),
         F.col("event_time").alias("last_seen"),
-        text.alias("example"),
+        "example",
     )
     templates = pin(_merge_equal(single))
     while (wider := _widen(templates, min_variants)) is not None:
@@ -73,7 +72,7 @@ def mine_templates(
     parts = F.zip_with(
         F.split("template", " "),
         F.regexp_extract_all("example", F.lit(r"\S+"), 0),
-        lambda word, actual: F.when(word.rlike(PLACEHOLDER_PATTERN), actual),
+        lambda word, actual: F.when(word.contains(WILDCARD), actual),
     )
     age = templates.agg(F.max(F.unix_micros("last_seen"))).scalar() - F.unix_micros("first_seen")
     return templates.select(
@@ -136,7 +135,7 @@ def _slots(templates: DataFrame) -> DataFrame:
 
 
 def _is_fixed(word: Column) -> Column:
-    return ~word.rlike(PLACEHOLDER_PATTERN)
+    return ~word.contains(WILDCARD)
 
 
 def _key() -> Column:

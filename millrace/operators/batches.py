@@ -1,8 +1,11 @@
 """Running an author's own transformation over whole, ordered batches of records."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +43,13 @@ def transform_batches(
     transformation's distributed form, and are refused if it has none.
     """
     rows = rows.where(F.col(batch).isNotNull())
-    apply = transform.apply
-
-    def apply_in_order(frame: pd.DataFrame) -> pd.DataFrame:
-        return apply(frame.sort_values(order, ignore_index=True))
+    spark = rows.sparkSession
+    # The cost lies in Python calls rather than bytes, so the number of tasks is not left to shrink.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def in_tasks(batches: DataFrame) -> DataFrame:
-        return batches.groupBy(batch).applyInPandas(apply_in_order, transform.schema)
+        ordered = batches.repartition(tasks, batch).sortWithinPartitions(batch, order)
+        return ordered.mapInPandas(partial(_apply_to_each, transform.apply, batch), transform.schema)
 
     sizes = rows.groupBy(batch).count()
     oversized = materialize(sizes.where(F.col("count") > max_rows).select(batch))
@@ -62,17 +65,33 @@ def transform_batches(
     return ordinary.unionByName(transform.apply_distributed(large))
 
 
+def _apply_to_each(
+    apply: Callable[[pd.DataFrame], pd.DataFrame], batch: str, chunks: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """Cut sorted chunks into whole batches; small batches share one trip to Python and back."""
+    unfinished = None
+    for chunk in chunks:
+        rows = pd.concat([unfinished, chunk], ignore_index=True)
+        starts = rows[batch].drop_duplicates().index
+        finished = [rows.iloc[start:end].reset_index(drop=True) for start, end in pairwise(starts)]
+        if finished:
+            yield pd.concat(map(apply, finished), ignore_index=True)
+        unfinished = rows.iloc[starts[-1] :]
+    if unfinished is not None:
+        yield apply(unfinished.reset_index(drop=True))
+
+
 def _number_and_fill(batch: pd.DataFrame) -> pd.DataFrame:
-    value = batch["value"].ffill().to_numpy()
-    return pd.DataFrame(
-        {
-            "row_id": batch["row_id"].to_numpy(),
-            "run_id": batch["run_id"].to_numpy(),
-            "position": range(1, len(batch) + 1),
-            "value": value,
-            "filled": pd.isna(batch["value"].to_numpy()) & pd.notna(value),
-        }
-    )
+    given = batch["value"]
+    value = given.ffill().to_numpy()
+    columns = {
+        "row_id": batch["row_id"].to_numpy(),
+        "run_id": batch["run_id"].to_numpy(),
+        "position": np.arange(1, len(batch) + 1),
+        "value": value,
+        "filled": np.isnan(given.to_numpy()) & ~np.isnan(value),
+    }
+    return pd.DataFrame(columns, copy=False)
 
 
 def _number_and_fill_distributed(batches: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from millrace.sources.tables import read_table
 LEARN_BEFORE = date(2024, 3, 11)
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_entries")
+def _entries(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "log_entries", spread)
 
 
 def api_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per API request, rebuilt from its start and finish lines."""
-    return requests.request_log(_entries(spark, data_dir))
+    return requests.request_log(_entries(spark, data_dir, spread=True))
 
 
 def endpoint_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def endpoint_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of distinct API clients per day and over the trailing week."""
-    return requests.distinct_clients(_entries(spark, data_dir))
+    return requests.distinct_clients(_entries(spark, data_dir, spread=True))
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def latest_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few messages that each make up at least 1% of the application log."""
-    return messages.frequent_messages(select_logs(_entries(spark, data_dir), [APPLICATION]))
+    return messages.frequent_messages(select_logs(_entries(spark, data_dir, spread=True), [APPLICATION]))
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templates behind all log messages, with variable parts, counts and first appearance."""
-    return messages.mine_templates(_entries(spark, data_dir))
+    return messages.mine_templates(_entries(spark, data_dir, spread=True))
 
 
 def log_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,4 @@ def log_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn levels from labeled messages and assign them to the plain lines that have none."""
-    return classifier.classify_plain_lines(_entries(spark, data_dir))
+    return classifier.classify_plain_lines(_entries(spark, data_dir, spread=True))

@@ -22,7 +22,7 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _application_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    scraped = read_table(spark, data_dir, "scraped_lines")
+    scraped = read_table(spark, data_dir, "scraped_lines", spread=True)
     return parsing.parse_logs(scraped.where(F.col("scrape_job") == parsing.APPLICATION_SCRAPE))
 
 

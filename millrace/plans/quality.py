@@ -17,8 +17,8 @@ FOREIGN_KEYS = (
 )
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_workflow_data")
+def _raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "raw_workflow_data", spread)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_validation_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the goal of under 1% defective records after validation, day by day."""
-    cleaned = cleaning.clean_records(cleaning.parse_records(_raw(spark, data_dir)))
+    cleaned = cleaning.clean_records(cleaning.parse_records(_raw(spark, data_dir, spread=True)))
     return profiling.defect_rate(cleaned)
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members the free-form records carry, in which JSON kinds, and when each came and went."""
-    return profiling.schema_drift(cleaning.parse_records(_raw(spark, data_dir)))
+    return profiling.schema_drift(cleaning.parse_records(_raw(spark, data_dir, spread=True)))
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,17 @@ from millrace.sinks.warehouse import Warehouse
 from millrace.sources.tables import read_table
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_workflow_data")
+def _raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "raw_workflow_data", spread)
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.parse_records(_raw(spark, data_dir)).where(F.col("record").isNotNull())
+    return cleaning.parse_records(_raw(spark, data_dir, spread=True)).where(F.col("record").isNotNull())
 
 
 def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record in the API responses; bad documents go to the table ``bad_documents``."""
-    documents = envelopes.response_documents(read_table(spark, data_dir, "api_responses"))
+    documents = envelopes.response_documents(read_table(spark, data_dir, "api_responses", spread=True))
     unwrapped = materialize(
         envelopes.unwrap_envelope(documents).select(
             "response_id",
@@ -41,7 +41,8 @@ def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every landed record whether it is valid, and set the others aside."""
-    judged = quarantine_invalid(Warehouse.in_scratch(spark, "validation"), _raw(spark, data_dir))
+    raw = _raw(spark, data_dir, spread=True)
+    judged = quarantine_invalid(Warehouse.in_scratch(spark, "validation"), raw)
     return judged.select("row_id", "verdict")
 
 

@@ -14,8 +14,8 @@ from millrace.sources.tables import read_table
 SALES_SELECTIONS = (Selection("%", "2021"), Selection("%Toys", "%"), Selection("Garden%", "202_"))
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_workflow_data")
+def _raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "raw_workflow_data", spread)
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def success_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def success_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total records and mean success rate, overall and for the last five days."""
-    judged = cleaning.judge_rows(_raw(spark, data_dir))
+    judged = cleaning.judge_rows(_raw(spark, data_dir, spread=True))
     return reports.success_kpis(reports.daily_success_rate(judged))
 
 
 def hourly_value_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records by date, hour and value category."""
-    cleaned = cleaning.clean_records(cleaning.parse_records(_raw(spark, data_dir)))
+    cleaned = cleaning.clean_records(cleaning.parse_records(_raw(spark, data_dir, spread=True)))
     return reports.hourly_value_categories(cleaned)
 
 

@@ -14,7 +14,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_rows(read_table(spark, data_dir, "raw_workflow_data"))
+    return judge_rows(read_table(spark, data_dir, "raw_workflow_data", spread=True))
 
 
 def load_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

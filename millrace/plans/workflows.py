@@ -78,12 +78,13 @@ def database_workflow_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_configured_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every registered workflow against its own source and report the rows at each stage."""
+    uploads = read_table(spark, data_dir, "object_uploads", spread=True)
     report = workflows.run_registered_workflows(
         Warehouse.in_scratch(spark, "registered"),
         read_table(spark, data_dir, "workflows"),
         read_table(spark, data_dir, "workflow_runs"),
-        read_table(spark, data_dir, "api_responses"),
-        replay.landed_uploads(read_table(spark, data_dir, "object_uploads"), "application/json"),
+        read_table(spark, data_dir, "api_responses", spread=True),
+        replay.landed_uploads(uploads, "application/json"),
     )
     return report.drop("source_type")
 

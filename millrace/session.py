@@ -16,6 +16,11 @@ SESSION_DEFAULTS = {
     # Unlike the default INT96, this type has statistics, so time ranges skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and dashboards repeat their plans; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_JOBS_AT_ONCE = 8

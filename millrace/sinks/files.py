@@ -36,6 +36,15 @@ class Footprint:
         return cls(found["rows"], [value[0] for value in found.get("partitions", ())])
 
 
+def gather_partitions(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Prepare scattered rows for a partitioned write, so that it leaves few, well-sized files.
+
+    A small partition is gathered in one task and a hot one is spread over many. Rows that lie
+    roughly in order of the column, as landed rows and logs do by date, need no such shuffle.
+    """
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -52,9 +61,6 @@ def write_parquet(
         raise ValueError("A file destination needs a path")
     if if_exists == "fail" and Location(rows.sparkSession, path).exists():
         raise TableExistsError(path)
-    if partition_by:
-        # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
-        rows = rows.hint("rebalance", partition_by)
     written = Observation()
     writer = rows.observe(written, *Footprint.aggregates(partition_by)).write
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.rows import latest_per_key
 from millrace.scratch import staged
-from millrace.sinks.files import Footprint
+from millrace.sinks.files import Footprint, gather_partitions
 from millrace.sinks.warehouse import Change, Warehouse, in_partitions
 
 
@@ -66,65 +66,81 @@ def upsert(
     table: str,
     rows: DataFrame,
     key: Sequence[str],
-    version: Sequence[str] = (),
-    partition_by: str | None = None,
-    delete_if: Column | None = None,
+    version: Sequence[str],
+    partition_by: str,
     derive: Callable[[Change], Change] | None = None,
 ) -> int:
-    """Insert rows with new keys and replace the rows of known ones; returns how many keys changed.
+    """Insert rows with new keys and replace older versions of known ones; returns the keys changed.
 
-    With ``version`` columns the greatest version of a key wins, within the rows and against the
-    table, so replays and late loads are harmless. Without them the rows must have distinct keys
-    and always win. A row that meets ``delete_if`` removes its key instead. ``derive`` turns the
-    change into one for a dependent table, and the two are applied together.
+    The greatest ``version`` of a key wins, within the rows and against the table, so replays and
+    late loads are harmless. A new version may move its key to another partition. ``derive`` turns
+    the change into one for a dependent table with the same partitions; both are applied together.
     """
+    latest = latest_per_key(rows, key, version)
+    if not warehouse.exists(table):
+        if derive:
+            dependent = derive(Change(table, latest))
+            warehouse.write(dependent.table, dependent.rows, "replace", partition_by)
+        return warehouse.write(table, gather_partitions(latest, partition_by), "replace", partition_by)
+
     stored = _open(warehouse, table, rows, partition_by)
-    if partition_by in key:
-        stored = in_partitions(stored, partition_by, Footprint.of(rows, partition_by).partitions)
-    # Structs compare null fields as equal, so keys may hold nulls.
-    identity, rank = F.struct(*key), F.struct(*version) if version else F.lit(0)
-    place = F.col(partition_by) if partition_by else F.lit(0)
-    stays = F.lit(True) if delete_if is None else _not_true(delete_if)
-    is_known = F.col("_held_key").isNotNull()
-    wins = F.when(is_known, rank > F.col("_held_rank") if version else F.lit(True)).otherwise(stays)
-
-    held = stored.select(identity.alias("_held_key"), rank.alias("_held_rank"), place.alias("_held_in"))
-    candidates = latest_per_key(rows, key, version) if version else rows
-    compared = candidates.join(held, identity == F.col("_held_key"), "left").where(wins)
-    places = F.array(place, F.when(is_known, F.col("_held_in")).otherwise(place))
-    with staged(compared.select(*rows.columns, places.alias("_places")), warehouse.spark) as winners:
+    held = stored.select(
+        _identity(key).alias("_key"),
+        F.struct(*version).alias("_version"),
+        F.col(partition_by).alias("_partition"),
+    )
+    is_new = F.col("_key").isNull()
+    winning = latest.join(held, _identity(key) == F.col("_key"), "left").where(
+        is_new | (F.struct(*version) > F.col("_version"))
+    )
+    from_and_to = F.array(F.when(is_new, F.col(partition_by)).otherwise(F.col("_partition")), partition_by)
+    with staged(winning.select(*rows.columns, from_and_to.alias("_places"))) as winners:
         touched = Footprint.of(winners.select(F.explode("_places").alias("place")), "place")
         if touched.rows:
-            partitions = touched.partitions if partition_by else ()
-            replaced = winners.select(identity.alias("_new_key"))
-            unchanged = in_partitions(stored, partition_by, partitions).join(
-                replaced, identity == F.col("_new_key"), "left_anti"
-            )
-            merged = unchanged.unionByName(winners.where(stays).drop("_places"))
-            changes = [Change(table, merged, partitions)]
-            if derive:
-                changes.append(dependent := derive(changes[0]))
-                _open(warehouse, dependent.table, dependent.rows, partition_by)
-            warehouse.apply(*changes)
+            unchanged = _without_keys(in_partitions(stored, partition_by, touched.partitions), winners, key)
+            merged = gather_partitions(unchanged.unionByName(winners.drop("_places")), partition_by)
+            change = Change(table, merged, touched.partitions)
+            warehouse.apply(*([change, derive(change)] if derive else [change]))
     return touched.rows // 2
 
 
+def replace_keys(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition_by: str | None = None,
+    delete_if: Column | None = None,
+) -> None:
+    """Put each row in place of the stored one with its key; a key never changes its partition.
+
+    A row that meets ``delete_if`` only removes the stored one.
+    """
+    kept = rows if delete_if is None else rows.where(_not_true(delete_if))
+    if not warehouse.exists(table):
+        warehouse.write(table, gather_partitions(kept, partition_by), "replace", partition_by)
+        return
+    stored = _open(warehouse, table, rows, partition_by)
+    arrived = Footprint.of(rows, partition_by)
+    if arrived.rows:
+        unchanged = _without_keys(in_partitions(stored, partition_by, arrived.partitions), rows, key)
+        merged = gather_partitions(unchanged.unionByName(kept), partition_by)
+        warehouse.apply(Change(table, merged, arrived.partitions))
+
+
 def append_new(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None
 ) -> int:
     """Append the rows whose key is not stored yet, each once; returns how many were new.
 
-    Rows with the same key must be copies and fall into the same partition. Only the key columns
-    of the partitions in question are read.
+    Rows with the same key must be copies. Only the key columns of their partitions are read.
     """
     stored = _open(warehouse, table, rows, partition_by)
     arrived = Footprint.of(rows, partition_by)
     if not arrived.rows:
         return 0
-    identity = F.struct(*key)
-    known = in_partitions(stored, partition_by, arrived.partitions).select(identity.alias("_held_key"))
-    new = rows.distinct().join(known, identity == F.col("_held_key"), "left_anti")
-    return warehouse.write(table, new, "append")
+    new = _without_keys(rows.distinct(), in_partitions(stored, partition_by, arrived.partitions), key)
+    return warehouse.write(table, gather_partitions(new, partition_by), "append")
 
 
 def refresh_partitions(
@@ -147,5 +163,15 @@ def _open(warehouse: Warehouse, table: str, like: DataFrame, partition_by: str |
     return warehouse.read_for_change(table)
 
 
+def _identity(key: Sequence[str]) -> Column:
+    """The key as a struct, whose null fields compare as equal."""
+    return F.struct(*key)
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    keys = others.select(_identity(key).alias("_key"))
+    return rows.join(keys, _identity(key) == F.col("_key"), "left_anti")
+
+
 def _not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)

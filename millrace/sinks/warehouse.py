@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 from millrace.folders import Location
 from millrace.scratch import new_folder
 from millrace.session import run_together
-from millrace.sinks.files import Footprint, Partition, write_parquet
+from millrace.sinks.files import Partition, write_parquet
 from millrace.sinks.rules import TableExistsError, require_rule
 
+_PLAIN_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_]*")
+
 
 @dataclass(frozen=True)
 class Change:
@@ -41,9 +43,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
         self.spark = spark
-        location = Location(spark, folder)
-        self.folder = location.qualified()
-        self.schema = _plain(schema or re.sub(r"\W", "_", self.folder.rpartition("/")[2], flags=re.A))
+        self.folder = Location(spark, folder).qualified()
+        words = re.findall("[A-Za-z0-9]+", self.folder.rpartition("/")[2])
+        self.schema = _plain(schema or "_".join(words))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {_literal(self.folder)}")
         registered = dict(spark.sql(f"DESCRIBE SCHEMA `{self.schema}`").collect())["Location"]
         if Location(spark, registered).qualified() != self.folder:
@@ -69,7 +71,13 @@ class Warehouse:
         self._attach(table, StructType.fromJson(definition["schema"]), definition["partition_by"])
         return True
 
+    def tables(self) -> list[str]:
+        """The names of all stored tables, attached and ready for SQL."""
+        folders = Location(self.spark, self.folder).subfolders()
+        return [name for name in folders if _PLAIN_NAME.fullmatch(name) and self.exists(name)]
+
     def read(self, table: str) -> DataFrame:
+        """The rows of a table; a partition column comes last."""
         if not self.exists(table):
             raise LookupError(f"There is no table {table} in {self.folder}")
         return self.spark.table(self.sql_name(table))
@@ -82,6 +90,7 @@ class Warehouse:
         return self.read(table)
 
     def partition_column(self, table: str) -> str | None:
+        """The column that divides a table, if any."""
         described = self.spark.sql(f"DESCRIBE TABLE {self.sql_name(table)}").collect()
         names = [row["col_name"] for row in described]
         return names[-1] if "# Partition Information" in names else None
@@ -214,8 +223,8 @@ def _partition_in(folder: str) -> Partition:
 
 
 def _plain(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"Names consist of letters, digits and underscores, unlike {name!r}")
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"Names are letters, digits and inner underscores, unlike {name!r}")
     return name.lower()
 
 

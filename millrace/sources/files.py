@@ -8,6 +8,7 @@ from millrace.blobs import list_files
 from millrace.folders import Location
 from millrace.functions.encodings import DEFAULT_ENCODING
 from millrace.operators.envelopes import file_documents, unwrap_envelope
+from millrace.sources.tasks import pack_small_files
 
 BYTES_PER_MICRO_BATCH = 64 * 2**30
 
@@ -59,7 +60,7 @@ def whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Every visible file at or under a path, as ``file`` and ``content``."""
     require_path(spark, path)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    filled = reader.load(path).select(F.col("path").alias("file"), "content")
+    filled = pack_small_files(reader.load(path)).select(F.col("path").alias("file"), "content")
     # Spark passes over empty files, but an empty delivery has to be reported like any bad one.
     root = Location(spark, path).qualified()
     listed = list_files(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), root)
@@ -109,7 +110,8 @@ def read_csv(
     declared = StructType.fromDDL(schema) if schema else reader.csv(path).schema
     names = [f"_{position}" for position in range(len(declared))]
     as_text = StructType([StructField(name, StringType()) for name in (*names, "_misfit")])
-    records = reader.csv(path, as_text, columnNameOfCorruptRecord="_misfit")
+    scan = reader.csv(path, as_text, columnNameOfCorruptRecord="_misfit")
+    records = pack_small_files(scan.withColumn("_file", F.col("_metadata.file_path")))
 
     texts = [F.col(name) for name in names]
     texts[-1] = F.nullif(F.regexp_replace(texts[-1], r"\r\z", ""), F.lit(""))
@@ -119,7 +121,7 @@ def read_csv(
         unreadable.isNotNull(), "field of the wrong type"
     )
     return records.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_file").alias("file"),
         *[value.alias(field.name.rstrip("\r")) for value, field in zip(typed, declared)],
         problem.alias("problem"),
         F.coalesce("_misfit", unreadable).alias("rejected_text"),

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.folders import Location
+from millrace.sources.tasks import spread_over_cores
+
 SCHEMAS = {
     "workflows": """
         workflow_id bigint, workflow_name string, owner_team string, cron string,
@@ -39,9 +42,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the input tables in a folder, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def tables_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the input tables that a folder holds."""
+    return [name for name in SCHEMAS if Location(spark, table_path(folder, name)).exists()]
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One of the input tables in a folder, with its declared schema.
+
+    ``spread`` makes even a small table use all cores, for work that is costly per row.
+    """
+    path = table_path(folder, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_over_cores(rows, path) if spread else rows
 
 
 def register_tables(spark: SparkSession, folder: str, *names: str) -> None:

@@ -1,23 +1,42 @@
 """Running a caller's own Spark SQL.
 
-Parameters are a sequence for ``?`` markers or a mapping for ``:name`` markers. Spark binds them as
-values, so quotes or SQL inside one never alter the statement.
+Parameters are a sequence for ``?`` or ``$1`` markers, or a mapping for ``:name`` or ``$name``
+markers. Spark binds them as values, so quotes or SQL inside one never alter the statement.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 Parameters = Sequence[Any] | Mapping[str, Any]
 
+# Quoted text and comments are matched too, so that markers inside them are passed over.
+_MARKER_OR_QUOTED = re.compile(
+    r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+    r"|--[^\n]*|/\*.*?\*/|(?P<next>\?)|\$(?P<name>\w+)",
+    re.DOTALL,
+)
+
 
 def sql_query(spark: SparkSession, statement: str, parameters: Parameters = ()) -> DataFrame:
     """The result of a read statement, which stays distributed."""
     if isinstance(parameters, (str, bytes)):
         raise TypeError("Parameters are a sequence or a mapping of values, not a single text")
-    bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return spark.sql(statement, args=bound)
+    # Everything is bound by name, because Spark 4.1 mixes up five or more positional values.
+    if not isinstance(parameters, Mapping):
+        parameters = {f"p{number}": value for number, value in enumerate(parameters, start=1)}
+    numbers = count(1)
+
+    def named(found: re.Match) -> str:
+        name = str(next(numbers)) if found["next"] else found["name"]
+        if name is None:
+            return found[0]
+        return f" :p{name} " if name.isdigit() else f" :{name} "
+
+    return spark.sql(_MARKER_OR_QUOTED.sub(named, statement), args=dict(parameters))
 
 
 def sql_first_row(spark: SparkSession, statement: str, parameters: Parameters = ()) -> DataFrame:

@@ -15,9 +15,9 @@ from millrace.logs.requests import SLOW_AFTER, request_log, request_states
 from millrace.logs.selection import ERRORS, TAIL_LINES, of_services, select_logs, tail_logs
 from millrace.operators.checks import DEFAULT_ERROR_THRESHOLD
 from millrace.session import run_together
-from millrace.sinks.mutations import append_new, upsert
+from millrace.sinks.mutations import append_new, replace_keys
 from millrace.sinks.warehouse import Warehouse
-from millrace.streaming.runtime import Pace, append_batch, start_stream
+from millrace.streaming.runtime import Pace, append_batch, start_merging, start_stream
 
 FOLLOWED_LINES = "followed_lines"
 LOG_SERIES = "log_series"
@@ -34,10 +34,10 @@ def stream_logs(scraped: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -
     whether it is new. The stream needs no state that would grow with the log.
     """
 
-    def store(entries: DataFrame, _: int) -> None:
+    def merge(entries: DataFrame) -> None:
         append_new(warehouse, LIVE_LOGS, entries, ["entry_id"], "date")
 
-    return start_stream(by_event_date(to_entries(scraped)), warehouse, LIVE_LOGS, store, pace)
+    return start_merging(by_event_date(to_entries(scraped)), warehouse, LIVE_LOGS, merge, pace)
 
 
 def follow_logs(
@@ -79,11 +79,11 @@ def stream_log_metrics(
     The state holds one number per point of the series, whatever the volume of the log.
     """
 
-    def store(points: DataFrame, _: int) -> None:
-        _upsert_points(warehouse, LOG_SERIES, points, by)
+    def merge(points: DataFrame) -> None:
+        _replace_points(warehouse, LOG_SERIES, points, by)
 
     series = log_rate(count_over_time(entries, by, step), step)
-    return start_stream(series, warehouse, LOG_SERIES, store, pace)
+    return start_merging(series, warehouse, LOG_SERIES, merge, pace)
 
 
 def stream_error_alerts(
@@ -99,11 +99,11 @@ def stream_error_alerts(
     growing. The state holds the id of every error, so that a copy never counts twice.
     """
 
-    def store(counts: DataFrame, _: int) -> None:
+    def merge(counts: DataFrame) -> None:
         alerts = counts.where("alert").select("step_end", "component", "errors")
         run_together(
             warehouse.spark,
-            lambda: _upsert_points(warehouse, ERROR_COUNTS, counts, ["component"]),
+            lambda: _replace_points(warehouse, ERROR_COUNTS, counts, ["component"]),
             lambda: append_new(warehouse, ERROR_ALERTS, alerts, ["step_end", "component"]),
         )
 
@@ -114,12 +114,12 @@ def stream_error_alerts(
         F.col("entries").alias("errors"),
         (F.col("entries") > threshold).alias("alert"),
     )
-    return start_stream(counts, warehouse, ERROR_COUNTS, store, pace)
+    return start_merging(counts, warehouse, ERROR_COUNTS, merge, pace)
 
 
-def _upsert_points(warehouse: Warehouse, table: str, points: DataFrame, labels: Sequence[str]) -> None:
+def _replace_points(warehouse: Warehouse, table: str, points: DataFrame, labels: Sequence[str]) -> None:
     dated = points.withColumn("date", utc_date("step_end"))
-    upsert(warehouse, table, dated, ["date", "step_end", *labels], partition_by="date")
+    replace_keys(warehouse, table, dated, ["date", "step_end", *labels], partition_by="date")
 
 
 def stream_hanging_requests(
@@ -131,8 +131,8 @@ def stream_hanging_requests(
     still clear or correct the list.
     """
 
-    def store(requests: DataFrame, _: int) -> None:
-        upsert(warehouse, HANGING_REQUESTS, requests, ["request_id"], delete_if=F.col("state").isNull())
+    def merge(requests: DataFrame) -> None:
+        replace_keys(warehouse, HANGING_REQUESTS, requests, ["request_id"], delete_if=F.col("state").isNull())
 
     states = request_states(request_log(entries), slow_after)
-    return start_stream(states, warehouse, HANGING_REQUESTS, store, pace)
+    return start_merging(states, warehouse, HANGING_REQUESTS, merge, pace)

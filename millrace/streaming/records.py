@@ -10,7 +10,7 @@ from millrace.operators.models import daily_summary, stage_records
 from millrace.session import run_together
 from millrace.sinks.mutations import upsert
 from millrace.sinks.warehouse import Change, Warehouse
-from millrace.streaming.runtime import CATCH_UP, Pace, append_batch, start_stream
+from millrace.streaming.runtime import CATCH_UP, Pace, append_batch, start_merging, start_stream
 
 CLEANED, SKIPPED = "cleaned_records", "skipped_records"
 CURRENT_VERSIONS, LIVE_SUMMARY = "current_versions", "live_summary"
@@ -23,17 +23,16 @@ def stream_records(raw: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP)
     """
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        rows, is_valid = cleaning.stamp_processed_at(rows), F.col("verdict") == cleaning.VALID
-        skipped = rows.where(~is_valid).select("row_id", "run_id", "verdict", "processed_at")
+        records = cleaning.parse_records(rows).select("row_id", "run_id", "record")
+        judged = records.withColumn("verdict", cleaning.verdict()).drop("record")
+        skipped = judged.where(F.col("verdict") != cleaning.VALID)
         run_together(
             warehouse.spark,
-            lambda: append_batch(warehouse, CLEANED, rows.where(is_valid).drop("verdict"), batch_id),
+            lambda: append_batch(warehouse, CLEANED, cleaning.clean_records(records), batch_id),
             lambda: append_batch(warehouse, SKIPPED, skipped, batch_id),
         )
 
-    records = cleaning.parse_records(raw).select("row_id", "run_id", "record")
-    judged = cleaning.normalize_records(records.withColumn("verdict", cleaning.verdict()))
-    return start_stream(judged, warehouse, CLEANED, store, pace)
+    return start_stream(raw, warehouse, CLEANED, store, pace)
 
 
 def stream_daily_summary(raw: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -47,10 +46,10 @@ def stream_daily_summary(raw: DataFrame, warehouse: Warehouse, pace: Pace = Pace
     def summarize(versions: Change) -> Change:
         return Change(LIVE_SUMMARY, daily_summary(versions.rows), versions.partitions)
 
-    def store(rows: DataFrame, _: int) -> None:
+    def merge(rows: DataFrame) -> None:
         upsert(warehouse, CURRENT_VERSIONS, rows, ["id"], RECORD_VERSION, "date", derive=summarize)
 
     versions = stage_records(raw.where(F.col("id").isNotNull()), keep=RECORD_VERSION).select(
         "id", *RECORD_VERSION, "timestamp", "value", "type", F.col("timestamp").cast("date").alias("date")
     )
-    return start_stream(versions, warehouse, LIVE_SUMMARY, store, pace)
+    return start_merging(versions, warehouse, LIVE_SUMMARY, merge, pace)

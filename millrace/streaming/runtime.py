@@ -40,19 +40,13 @@ def start_stream(
     changes: DataFrame,
     warehouse: Warehouse,
     name: str,
-    store: Callable[[DataFrame, int], object],
+    store: Callable[[DataFrame, int], None],
     pace: Pace,
 ) -> StreamingQuery:
     """Hand each micro-batch's new or updated rows, and its number, to ``store``.
 
-    The rows are computed once, however often ``store`` reads them. After a failure the last batch
-    comes again, so ``store`` must be safe to repeat.
+    After a failure the last batch comes again, so ``store`` must be safe to repeat.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, warehouse.spark) as rows:
-            store(rows, batch_id)
-
     spark = changes.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = pace.state_partitions or spark.sparkContext.defaultParallelism
@@ -62,11 +56,27 @@ def start_stream(
             .queryName(f"{warehouse.schema}.{name}")
             .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
             .trigger(**trigger)
-            .foreachBatch(handle)
+            .foreachBatch(store)
             .start()
         )
 
 
+def start_merging(
+    changes: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    merge: Callable[[DataFrame], object],
+    pace: Pace,
+) -> StreamingQuery:
+    """Like :func:`start_stream`, with each batch computed once however often ``merge`` reads it."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        with staged(batch, warehouse.spark) as rows:
+            merge(rows)
+
+    return start_stream(changes, warehouse, name, store, pace)
+
+
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Add a micro-batch to a table as its own partition, which a repeat of the batch replaces."""
     numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
