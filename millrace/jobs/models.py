@@ -88,7 +88,7 @@ class Project:
     def test(self, select: str | None = None) -> CheckReport:
         """Run all tests, or those of the selected table, and store the results."""
         chosen = [check for check in self.checks if select in (None, check.table)]
-        self.warehouse.write(TEST_RESULTS, run_checks(self.read, chosen).repartition(1))
+        self.warehouse.write(TEST_RESULTS, run_checks(self.read, chosen))
         results = self.warehouse.read(TEST_RESULTS)
         failed = results.where(~F.col("passed")).count()
         log.log(logging.WARNING if failed else logging.INFO, "%d of %d tests failed", failed, len(chosen))

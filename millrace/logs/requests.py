@@ -24,34 +24,39 @@ def _api_lines(entries: DataFrame) -> DataFrame:
     return with_json_object(entries.where(F.col("service") == API_SERVICE), "json", F.col("line"))
 
 
-def request_log(entries: DataFrame) -> DataFrame:
-    """One row per request id, from its earliest start line and its earliest finish line.
+def _pair_lines(entries: DataFrame, of_start: Sequence[Column], of_finish: Sequence[Column]) -> DataFrame:
+    """Per request id, the time and given details of its earliest ``start`` and ``finish`` line.
 
     The two are paired by an aggregate instead of a join. That is one shuffle, repeated lines
     collapse before it, and on a stream the lines may arrive in any order.
     """
-    event, status, duration = F.col("event"), F.col("status"), F.col("process_time_ms")
-    texts = ("request_id", "event", "process_time_ms", *_DESCRIPTION)
-    lines = _api_lines(entries).select(
-        *ENTRY_ORDER,
-        *[string_member("json", name).alias(name) for name in texts],
-        as_integer(member("json", "status_code")).alias("status"),
+    event = F.col("event")
+    named = {name: string_member("json", name) for name in ("request_id", "event")}
+    return (
+        _api_lines(entries)
+        .withColumns(named)
+        .where(event.isin(STARTED, FINISHED) & F.col("request_id").isNotNull())
+        .select(
+            "request_id",
+            F.when(event == STARTED, F.struct(*ENTRY_ORDER, *of_start)).alias("start"),
+            F.when(event == FINISHED, F.struct(*ENTRY_ORDER, *of_finish)).alias("finish"),
+        )
+        .groupBy("request_id")
+        .agg(F.min("start").alias("start"), F.min("finish").alias("finish"))
     )
+
+
+def request_log(entries: DataFrame) -> DataFrame:
+    """One row per request: its times, what was asked and by whom, its status and its duration."""
+    status = as_integer(member("json", "status_code"))
+    duration = string_member("json", "process_time_ms")
+    description = [string_member("json", name).alias(name) for name in _DESCRIPTION]
     outcome = [
         F.when(status.between(100, 599), status).cast("int").alias("status_code"),
         F.when(duration.rlike(_MILLISECONDS), duration).cast("decimal(12,2)").alias("duration_ms"),
     ]
-
-    def earliest(kind: str, *details: Column) -> Column:
-        return F.min(F.when(event == kind, F.struct(*ENTRY_ORDER, *_DESCRIPTION, *details)))
-
-    paired = (
-        lines.where(event.isin(STARTED, FINISHED) & F.col("request_id").isNotNull())
-        .groupBy("request_id")
-        .agg(earliest(STARTED).alias("start"), earliest(FINISHED, *outcome).alias("finish"))
-    )
     start, finish = F.col("start"), F.col("finish")
-    return paired.select(
+    return _pair_lines(entries, description, description + outcome).select(
         "request_id",
         start["event_time"].alias("started_at"),
         finish["event_time"].alias("finished_at"),
@@ -61,12 +66,18 @@ def request_log(entries: DataFrame) -> DataFrame:
     )
 
 
-def request_states(requests: DataFrame, slow_after: timedelta = SLOW_AFTER) -> DataFrame:
-    """Give each request a ``state``: ``unfinished``, ``slow``, or null if it needs no attention."""
-    took = F.unix_micros("finished_at") - F.unix_micros("started_at")
-    is_open = F.col("started_at").isNotNull() & F.col("finished_at").isNull()
-    state = F.when(is_open, "unfinished").when(took > micros(slow_after), "slow")
-    return requests.select("request_id", state.alias("state"), "path", "started_at", "finished_at")
+def request_states(entries: DataFrame, slow_after: timedelta = SLOW_AFTER) -> DataFrame:
+    """Each request with its ``state``: ``unfinished``, ``slow``, or null if it needs no attention."""
+    started_at, finished_at = F.col("start.event_time"), F.col("finish.event_time")
+    is_slow = F.unix_micros(finished_at) - F.unix_micros(started_at) > micros(slow_after)
+    state = F.when(started_at.isNotNull() & finished_at.isNull(), "unfinished").when(is_slow, "slow")
+    return _pair_lines(entries, [string_member("json", "path").alias("path")], []).select(
+        "request_id",
+        state.alias("state"),
+        "start.path",
+        started_at.alias("started_at"),
+        finished_at.alias("finished_at"),
+    )
 
 
 def endpoint_health(requests: DataFrame) -> DataFrame:

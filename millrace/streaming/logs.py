@@ -11,7 +11,7 @@ from millrace.functions.times import HOUR, MINUTE, instant, utc_date
 from millrace.jobs.upkeep import LIVE_LOGS, by_event_date
 from millrace.logs.metrics import count_over_time, log_rate
 from millrace.logs.parsing import to_entries
-from millrace.logs.requests import SLOW_AFTER, request_log, request_states
+from millrace.logs.requests import SLOW_AFTER, request_states
 from millrace.logs.selection import ERRORS, TAIL_LINES, of_services, select_logs, tail_logs
 from millrace.operators.checks import DEFAULT_ERROR_THRESHOLD
 from millrace.session import run_together
@@ -134,5 +134,5 @@ def stream_hanging_requests(
     def merge(requests: DataFrame) -> None:
         replace_keys(warehouse, HANGING_REQUESTS, requests, ["request_id"], delete_if=F.col("state").isNull())
 
-    states = request_states(request_log(entries), slow_after)
+    states = request_states(entries, slow_after)
     return start_merging(states, warehouse, HANGING_REQUESTS, merge, pace)
