@@ -75,7 +75,8 @@ def as_members(value: Column | str) -> Column:
 
 def string_member(value: Column | str, name: str) -> Column:
     """An object's member if it is a string; otherwise null."""
-    return as_string(member(value, name))
+    is_string = F.schema_of_variant(member(value, name)) == "STRING"
+    return F.when(is_string, F.try_variant_get(value, f'$["{name}"]', "string"))
 
 
 def is_object(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.log_text import contains_phrase
 from millrace.functions.times import HOUR, instant
-from millrace.operators.ordering import Running, accumulate
+from millrace.operators.ordering import with_neighbors
 from millrace.operators.rows import top_per_group
 from millrace.scratch import materialize
 
@@ -121,14 +121,9 @@ def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:
     """
     is_hit = contains_phrase(F.col("line"), phrase).alias("is_hit")
     outline = entries.select(*SOURCE_LABELS, *ENTRY_ORDER, is_hit).distinct()
-    place = F.struct(*ENTRY_ORDER)
-    neighbors = {
-        "before": Running("max", place, exclusive=True),
-        "after": Running("min", place, from_end=True, exclusive=True),
-    }
-    hits = accumulate(outline, SOURCE_LABELS, ENTRY_ORDER, neighbors).where("is_hit")
-
-    roles = {"line": "entry_id", "line_before": "before.entry_id", "line_after": "after.entry_id"}
+    hits = with_neighbors(outline, SOURCE_LABELS, ENTRY_ORDER, "entry_id").where("is_hit")
+
+    roles = {"line": "entry_id", "line_before": "before", "line_after": "after"}
     ids = F.posexplode(F.array(*roles.values())).alias("role", "wanted_id")
     wanted = materialize(hits.select("entry_id", "host", "event_time", ids))
     lines = (

@@ -2,17 +2,23 @@
 
 ``Window.partitionBy(group)`` sends a whole group to one task. Here the rows are cut into evenly
 sized, consecutive slices of the order instead, so a hot group spans as many slices as it needs.
-Each slice is scanned on its own and then corrected by what the slices before it add up to.
+Each slice is scanned on its own and then corrected by a summary of the group's other slices.
+
+``order`` must tell a group's rows apart. Null group keys form groups like any others.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.scratch import pin
 
+Order = Sequence[Column | str]
+
+_SLICE = "_slice"
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
@@ -28,72 +34,93 @@ _KINDS: dict[str, tuple[Callable[..., Column], Callable[..., Column]]] = {
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """The ``sum``, ``min`` or ``max`` of a value over a group's rows up to the current one.
+    """The ``sum``, ``min`` or ``max`` of a value over a group's rows, up to the current one.
 
-    ``from_end`` runs from the group's last row backwards; ``exclusive`` leaves the current row out.
+    ``from_end`` runs backwards from the group's last row, and needs an order of plain names.
     """
 
     kind: str
     value: Column
     from_end: bool = False
-    exclusive: bool = False
+
+
+@dataclass(frozen=True, eq=False)
+class _SlicedWindow:
+    """A window function in parts: within a slice, per slice, across slices, and put together."""
+
+    within: Column
+    summary: Column
+    across: Column
+    combine: Callable[[Column, Column], Column]
 
 
 def accumulate(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Mapping[str, Running],
+    rows: DataFrame, group: Sequence[str], order: Order, columns: Mapping[str, Running]
 ) -> DataFrame:
-    """Add running aggregates within each group; null group keys form groups like any others.
-
-    ``order`` must tell a group's rows apart. With ``from_end`` it must be plain column names.
-    """
-    # Range boundaries come from a sample, so the slices are pinned before they are read twice.
-    sliced = pin(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    part = ["_slice", *group]
-    totals, carried, within, combined = [], [], {}, {}
+    """Add running aggregates within each group."""
+    windows = {}
     for name, running in columns.items():
         aggregate, combine = _KINDS[running.kind]
-        earlier_slices = _frame(group, ["_slice"], running.from_end, exclusive=True)
-        earlier_rows = _frame(part, order, running.from_end, running.exclusive)
-        totals.append(aggregate(running.value).alias(name))
-        carried.append(aggregate(name).over(earlier_slices).alias(name))
-        within[name] = aggregate(running.value).over(earlier_rows)
-        combined[name] = combine(F.col(name), F.col("_carried")[name])
-
-    slices_of_group = F.count("*").over(Window.partitionBy(*group))
+        rows_so_far = _leading_frame([*group, _SLICE], order, running.from_end, Window.currentRow)
+        slices_before = _leading_frame(group, [_SLICE], running.from_end, -1)
+        total = aggregate(running.value)
+        across = aggregate(name).over(slices_before)
+        windows[name] = _SlicedWindow(total.over(rows_so_far), total, across, combine)
+    return _evaluate(rows, group, order, windows)
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``position``, which counts each group's rows from 1, or all rows if there is no group."""
+    return accumulate(rows, group, order, {"position": Running("sum", F.lit(1))})
+
+
+def with_neighbors(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``before`` and ``after``: a never-null column's value in the two adjacent rows."""
+    in_slice = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    slices = Window.partitionBy(*group).orderBy(_SLICE)
+    windows = {
+        name: _SlicedWindow(
+            step(value).over(in_slice),
+            edge(value, F.struct(*order)),
+            step(name).over(slices),
+            F.coalesce,
+        )
+        for name, step, edge in (("before", F.lag, F.max_by), ("after", F.lead, F.min_by))
+    }
+    return _evaluate(rows, group, order, windows)
+
+
+def _leading_frame(partition: Sequence[str], order: Order, from_end: bool, last: int) -> WindowSpec:
+    direction = [F.desc(name) for name in order] if from_end else order
+    window = Window.partitionBy(*partition).orderBy(*direction)
+    return window.rowsBetween(Window.unboundedPreceding, last)
+
+
+def _evaluate(
+    rows: DataFrame, group: Sequence[str], order: Order, windows: Mapping[str, _SlicedWindow]
+) -> DataFrame:
+    # Range boundaries come from a sample, so the slices are pinned before they are read twice.
+    sliced = pin(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+    part = F.struct(*group, _SLICE)
     carries = (
-        sliced.groupBy(*part)
-        .agg(*totals)
+        sliced.groupBy(*group, _SLICE)
+        .agg(*[window.summary.alias(name) for name, window in windows.items()])
         .select(
-            F.struct(*part).alias("_part"),
-            F.struct(*carried).alias("_carried"),
-            slices_of_group.alias("_slices"),
+            part.alias("_part"),
+            F.struct(*[w.across.alias(name) for name, w in windows.items()]).alias("_carried"),
+            F.count("*").over(Window.partitionBy(*group)).alias("_slices"),
         )
-        # Only a slice's first and last group can reach beyond it: at most two rows per slice.
         .where(F.col("_slices") > 1)
     )
+    combined = {name: w.combine(F.col(name), F.col("_carried")[name]) for name, w in windows.items()}
     return (
-        sliced.withColumns(within)
-        .join(F.broadcast(carries), F.struct(*part) == F.col("_part"), "left")
+        # One task per slice; hashing would put several slices of a hot group into the same one.
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        .withColumns({name: window.within for name, window in windows.items()})
+        # Only a slice's first and last group can reach beyond it: at most two carries per slice.
+        .join(F.broadcast(carries), part == F.col("_part"), "left")
         .withColumns(combined)
-        .drop("_slice", *carries.columns)
+        .drop(_SLICE, *carries.columns)
     )
-
-
-def _frame(partition: Sequence[str], order: Sequence[Column | str], from_end: bool, exclusive: bool):
-    direction = [F.desc(name) for name in order] if from_end else order
-    last = -1 if exclusive else Window.currentRow
-    return (
-        Window.partitionBy(*partition)
-        .orderBy(*direction)
-        .rowsBetween(Window.unboundedPreceding, last)
-    )
-
-
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
-) -> DataFrame:
-    """Number each group's rows from 1; without group columns, number all rows."""
-    return accumulate(rows, group, order, {name: Running("sum", F.lit(1))})

@@ -148,9 +148,9 @@ def _clean_and_load(spark: SparkSession, source: Source) -> DataFrame:
 def _landed_files(
     spark: SparkSession, data_dir: str, content_type: str, file_format: str, schema: str | None = None
 ) -> FileSource:
-    uploads = replay.landed_uploads(read_table(spark, data_dir, "object_uploads"), content_type)
+    uploads = read_table(spark, data_dir, "object_uploads", spread=True)
     folder = new_folder(spark, "landing")
-    replay.replay_as_files(uploads, folder, file_format)
+    replay.replay_as_files(replay.landed_uploads(uploads, content_type), folder, file_format)
     return FileSource(folder, file_format, BY_SUBFOLDER, schema=schema)
 
 

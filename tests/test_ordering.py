@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import Running, accumulate, number_rows
+from millrace.operators.ordering import Running, accumulate, number_rows, with_neighbors
 from millrace.operators.rows import latest_per_key, top_per_group
 from tests.support.build import frame
 from tests.support.compare import assert_rows, tuples
@@ -27,15 +27,18 @@ def test_running_aggregates_equal_one_window_per_group(rows):
     columns, expected = {}, {}
     for kind in ("sum", "min", "max"):
         for from_end in (False, True):
-            for exclusive in (False, True):
-                name = f"{kind}_{from_end}_{exclusive}"
-                window = Window.partitionBy("name").orderBy(F.desc("step") if from_end else "step")
-                window = window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-                columns[name] = Running(kind, F.col("value"), from_end, exclusive)
-                expected[name] = getattr(F, kind)("value").over(window)
+            window = Window.partitionBy("name").orderBy(F.desc("step") if from_end else "step")
+            columns[f"{kind}_{from_end}"] = Running(kind, F.col("value"), from_end)
+            expected[f"{kind}_{from_end}"] = getattr(F, kind)("value").over(window)
     assert_rows(accumulate(rows, ["name"], ["step"], columns), rows.withColumns(expected))
 
 
+def test_neighbors_equal_lag_and_lead(rows):
+    window = Window.partitionBy("name").orderBy("step")
+    expected = {"before": F.lag("step").over(window), "after": F.lead("step").over(window)}
+    assert_rows(with_neighbors(rows, ["name"], ["step"], "step"), rows.withColumns(expected))
+
+
 def test_all_rows_can_be_numbered_in_any_order(rows):
     order = [F.desc_nulls_last("value"), "step"]
     position = F.row_number().over(Window.orderBy(*order))
