@@ -9,7 +9,7 @@ import pkgutil
 import re
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from millrace.session import build_session
 from millrace.sinks.files import write_parquet
 from millrace.sinks.rules import TableExistsError
 from millrace.sinks.warehouse import Warehouse
+from millrace.sources.configured import MockSource
 from millrace.sources.files import stream_parquet
 from millrace.sources.replay import landed_uploads
 from millrace.sources.tables import SCHEMAS, read_table, register_tables, tables_in
@@ -85,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        write_parquet(result, options.output, "fail")
+        write_parquet(result, options.output)
     else:
         result.show(options.rows, truncate=False)
 
@@ -108,6 +109,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the workflow that a settings file describes."""
     workflow = load_workflow(options.settings)
+    if options.mock is not None:
+        workflow = replace(workflow, source=MockSource(options.mock))
     print(json.dumps(asdict(workflows.run_pipeline(Warehouse(spark, options.warehouse), workflow))))
 
 
@@ -234,13 +237,16 @@ def _parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     command("query", _query, data, result)("name", choices=named_queries(), metavar="NAME")
-    command("run", _run, warehouse)("settings", help="YAML or JSON file")
     command("run-registered", _run_registered, data, warehouse, result)("--name")
     command("build", _build, data, warehouse)("--select", metavar="MODEL")
     command("test", _test, data, warehouse, result)("--select", metavar="TABLE")
     command("update", _update, data, warehouse)
     command("logs", _logs, data, period, result)("matchers", nargs="*", type=_matcher)
 
+    argument = command("run", _run, warehouse)
+    argument("settings", help="YAML or JSON file")
+    argument("--mock", type=int, nargs="?", const=20, metavar="COUNT", help="use invented records instead")
+
     argument = command("sql", _sql, result)
     argument("statement")
     argument("--param", action="append", default=[], metavar="NAME=VALUE")

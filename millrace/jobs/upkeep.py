@@ -30,7 +30,7 @@ def merge_records(warehouse: Warehouse, load: DataFrame) -> int:
     changed, _ = run_together(
         warehouse.spark,
         lambda: upsert(warehouse, CURRENT_RECORDS, keyed, ["id"], RECORD_VERSION, "load_date"),
-        lambda: append_new(warehouse, RECORDS_WITHOUT_ID, keyless, ["row_id"]),
+        lambda: append_new(warehouse, RECORDS_WITHOUT_ID, keyless, ["row_id"], "load_date"),
     )
     return changed
 

@@ -87,4 +87,4 @@ def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unfinished_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a list of the API requests that hang or never finish."""
     warehouse = _replay(spark, data_dir, "log_entries", logs.stream_hanging_requests)
-    return warehouse.read(logs.HANGING_REQUESTS)
+    return warehouse.read(logs.HANGING_REQUESTS).drop("date")

@@ -17,14 +17,17 @@ from millrace.operators.models import SUMMARY_COLUMNS
 from millrace.operators.rows import union_all
 from millrace.scratch import new_folder
 from millrace.sinks.destinations import FileDestination, TableDestination
+from millrace.sinks.files import write_parquet
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources import replay
 from millrace.sources.configured import (
     BY_SUBFOLDER,
     DatabaseSource,
     FileSource,
+    RequestSource,
     ResponseSource,
     Source,
+    read_source,
 )
 from millrace.sources.http import RetryPolicy, fetch
 from millrace.sources.tables import read_table, register_tables, table_path
@@ -33,6 +36,10 @@ from millrace.sources.tables import read_table, register_tables, table_path
 TEMPLATE_STAMP = datetime(2023, 1, 1, tzinfo=UTC)
 
 CSV_FIELDS = ("id", "timestamp", "value", "type", "is_valid", "name")
+CSV_SCHEMA = ", ".join(f"{name} string" for name in CSV_FIELDS)
+
+# Recorded answers are there at once, so a replay skips the wait between tries.
+REPLAY_POLICY = RetryPolicy(retry_delay_seconds=0)
 
 DATABASE_SETTING = "spark.millrace.database.url"
 
@@ -51,8 +58,7 @@ def json_file_workflow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_workflow_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV files, stamp their records, append them to a table and keep a Parquet backup."""
-    schema = ", ".join(f"{name} string" for name in CSV_FIELDS)
-    source = _landed_files(spark, data_dir, "text/csv", "csv", schema)
+    source = _landed_files(spark, data_dir, "text/csv", "csv", CSV_SCHEMA)
     warehouse = Warehouse.in_scratch(spark, "csv_load")
     destinations = [TableDestination("processed_data"), FileDestination(new_folder(spark, "backup"))]
     workflow = Workflow("csv_load", source, destinations, clean=False, processed_at=TEMPLATE_STAMP)
@@ -127,10 +133,7 @@ def extract_load_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_api_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded request with bounded retries and report how each one ended."""
-    policy = RetryPolicy(retry_delay_seconds=0)
-    recorded = read_table(spark, data_dir, "api_responses")
-    requests = replay.recorded_requests(recorded, policy.max_retries + 1)
-    answers = fetch(requests, policy, replay.answer_from_record)
+    answers = fetch(_recorded_requests(spark, data_dir), REPLAY_POLICY, replay.answer_from_record)
     ending = ("request_id", "calls", "outcome", "response_id", "status_code")
     documents = answers.withColumn("response_id", F.element_at("response_ids", F.col("calls")))
     records = unwrap_envelope(documents.select(*ending, "body", F.col("error").alias("problem")))
@@ -138,6 +141,35 @@ def fetch_api_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy(*ending).agg(record_count.alias("record_count"))
 
 
+def api_request_workflow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the APIs for a table of requests and load each request's records exactly once."""
+    requests = new_folder(spark, "requests")
+    write_parquet(_recorded_requests(spark, data_dir), requests)
+    loaded = _clean_and_load(spark, RequestSource(requests, REPLAY_POLICY, replay.answer_from_record))
+    return loaded.select("request_id", "position", *CLEANED_COLUMNS)
+
+
+def source_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run over all three sources: how many documents and records would be lost, and why."""
+    sources = {
+        "api": ResponseSource(table_path(data_dir, "api_responses")),
+        "json": _landed_files(spark, data_dir, "application/json", "json"),
+        "csv": _landed_files(spark, data_dir, "text/csv", "csv", CSV_SCHEMA),
+    }
+
+    def losses(name: str) -> DataFrame:
+        extract = read_source(spark, sources[name])
+        batch = workflows.transform_extract(extract, clean=extract.free_form)
+        return workflows.stage_row_counts(batch.withColumn("source", F.lit(name)), ["source", "problem"])
+
+    return union_all(map(losses, sources))
+
+
+def _recorded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = read_table(spark, data_dir, "api_responses")
+    return replay.recorded_requests(responses, REPLAY_POLICY.max_retries + 1)
+
+
 def _clean_and_load(spark: SparkSession, source: Source) -> DataFrame:
     warehouse, table = Warehouse.in_scratch(spark, "example"), "example_processed_data"
     destinations = [TableDestination(table), FileDestination(new_folder(spark, "output"))]

@@ -41,3 +41,7 @@ REQUEST_OUTCOMES = f"""
     FROM numbered LEFT JOIN ({common.RESPONSE_DOCUMENTS}) USING (response_id)
     WINDOW request AS (PARTITION BY numbered.request_id)
     QUALIFY calls = coalesce(min(calls) FILTER (ok) OVER request, max(calls) OVER request)"""
+
+RECORDS_PER_REQUEST = f"""
+    SELECT request_id, loaded.* EXCLUDE (response_id)
+    FROM ({LOADED_API_RECORDS}) loaded JOIN ({REQUEST_OUTCOMES}) USING (response_id)"""

@@ -48,7 +48,7 @@ def gather_partitions(rows: DataFrame, partition_by: str | None) -> DataFrame:
 def write_parquet(
     rows: DataFrame,
     path: str,
-    if_exists: str = "replace",
+    if_exists: str = "fail",
     partition_by: str | None = None,
     keep_other_partitions: bool = False,
 ) -> Footprint:

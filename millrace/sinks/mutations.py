@@ -2,6 +2,7 @@
 
 Parquet files cannot be edited, so each operation finds the partitions it touches and rewrites only
 those. An operation that fails or is interrupted can be run again without losing or doubling rows.
+Keys may hold nulls, which equal each other.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -49,14 +50,15 @@ def delete_rows(warehouse: Warehouse, table: str, condition: Column) -> int:
 def move_rows(warehouse: Warehouse, source: str, target: str, condition: Column) -> int:
     """Move the matching rows to a table of the same layout, created if missing; returns how many."""
     stored, column = warehouse.read_for_change(source), warehouse.partition_column(source)
-    earlier = _open(warehouse, target, stored, column)
+    if not warehouse.exists(target):
+        warehouse.write(target, stored.limit(0), "fail", column)
     matched = Footprint.of(stored.where(condition), column)
     if matched.rows:
         touched = in_partitions(stored, column, matched.partitions)
-        kept = touched.where(_not_true(condition))
-        grown = in_partitions(earlier, column, matched.partitions).unionByName(touched.where(condition))
+        earlier = in_partitions(_open(warehouse, target, column), column, matched.partitions)
         warehouse.apply(
-            Change(target, grown, matched.partitions), Change(source, kept, matched.partitions)
+            Change(target, earlier.unionByName(touched.where(condition)), matched.partitions),
+            Change(source, touched.where(_not_true(condition)), matched.partitions),
         )
     return matched.rows
 
@@ -81,25 +83,25 @@ def upsert(
         if derive:
             dependent = derive(Change(table, latest))
             warehouse.write(dependent.table, dependent.rows, "replace", partition_by)
-        return warehouse.write(table, gather_partitions(latest, partition_by), "replace", partition_by)
+        return _create(warehouse, table, latest, partition_by)
 
-    stored = _open(warehouse, table, rows, partition_by)
-    held = stored.select(
-        _identity(key).alias("_key"),
-        F.struct(*version).alias("_version"),
-        F.col(partition_by).alias("_partition"),
+    stored, place = _open(warehouse, table, partition_by), F.col(partition_by)
+    held = _with_keys(stored, rows, key).select(
+        _identity(key).alias("_key"), F.struct(*version).alias("_version"), place.alias("_place")
     )
     is_new = F.col("_key").isNull()
-    winning = latest.join(held, _identity(key) == F.col("_key"), "left").where(
-        is_new | (F.struct(*version) > F.col("_version"))
+    places = F.array(F.when(is_new, place).otherwise(F.col("_place")), place)
+    winning = (
+        latest.join(held, _identity(key) == F.col("_key"), "left")
+        .where(is_new | (F.struct(*version) > F.col("_version")))
+        .select(*rows.columns, places.alias("_from_and_to"))
     )
-    from_and_to = F.array(F.when(is_new, F.col(partition_by)).otherwise(F.col("_partition")), partition_by)
-    with staged(winning.select(*rows.columns, from_and_to.alias("_places"))) as winners:
-        touched = Footprint.of(winners.select(F.explode("_places").alias("place")), "place")
+    with staged(winning) as winners:
+        touched = Footprint.of(winners.select(F.explode("_from_and_to").alias("place")), "place")
         if touched.rows:
             unchanged = _without_keys(in_partitions(stored, partition_by, touched.partitions), winners, key)
-            merged = gather_partitions(unchanged.unionByName(winners.drop("_places")), partition_by)
-            change = Change(table, merged, touched.partitions)
+            merged = unchanged.unionByName(winners.select(*rows.columns))
+            change = Change(table, gather_partitions(merged, partition_by), touched.partitions)
             warehouse.apply(*([change, derive(change)] if derive else [change]))
     return touched.rows // 2
 
@@ -109,23 +111,24 @@ def replace_keys(
     table: str,
     rows: DataFrame,
     key: Sequence[str],
-    partition_by: str | None = None,
+    partition_by: str,
     delete_if: Column | None = None,
+    moved_from: Column | None = None,
 ) -> None:
-    """Put each row in place of the stored one with its key; a key never changes its partition.
+    """Put each row in place of the stored one with its key, or remove that if it meets ``delete_if``.
 
-    A row that meets ``delete_if`` only removes the stored one.
+    A key is looked for in its row's partition, and in those that meet ``moved_from``.
     """
     kept = rows if delete_if is None else rows.where(_not_true(delete_if))
     if not warehouse.exists(table):
-        warehouse.write(table, gather_partitions(kept, partition_by), "replace", partition_by)
+        _create(warehouse, table, kept, partition_by)
         return
-    stored = _open(warehouse, table, rows, partition_by)
-    arrived = Footprint.of(rows, partition_by)
-    if arrived.rows:
-        unchanged = _without_keys(in_partitions(stored, partition_by, arrived.partitions), rows, key)
-        merged = gather_partitions(unchanged.unionByName(kept), partition_by)
-        warehouse.apply(Change(table, merged, arrived.partitions))
+    stored, places = _open(warehouse, table, partition_by), rows.select(partition_by)
+    if moved_from is not None:
+        places = places.union(_with_keys(stored.where(moved_from), rows, key).select(partition_by))
+    if touched := Footprint.of(places, partition_by).partitions:
+        unchanged = _without_keys(in_partitions(stored, partition_by, touched), rows, key)
+        warehouse.apply(Change(table, gather_partitions(unchanged.unionByName(kept), partition_by), touched))
 
 
 def append_new(
@@ -135,11 +138,15 @@ def append_new(
 
     Rows with the same key must be copies. Only the key columns of their partitions are read.
     """
-    stored = _open(warehouse, table, rows, partition_by)
+    if not warehouse.exists(table):
+        return _create(warehouse, table, rows.distinct(), partition_by)
     arrived = Footprint.of(rows, partition_by)
     if not arrived.rows:
         return 0
-    new = _without_keys(rows.distinct(), in_partitions(stored, partition_by, arrived.partitions), key)
+    # An interrupted append may have left rows in partitions that the catalog has not heard of.
+    warehouse.register_partitions(table, partition_by, arrived.partitions)
+    stored = in_partitions(_open(warehouse, table, partition_by), partition_by, arrived.partitions)
+    new = _without_keys(rows.distinct(), _with_keys(stored, rows, key), key)
     return warehouse.write(table, gather_partitions(new, partition_by), "append")
 
 
@@ -150,24 +157,42 @@ def refresh_partitions(
 
     A given partition that gets no rows is emptied.
     """
-    _open(warehouse, table, rows, partition_by)
     partitions = [None if value is None else str(value) for value in values]
-    warehouse.overwrite(Change(table, in_partitions(rows, partition_by, partitions), partitions))
+    share = in_partitions(rows, partition_by, partitions)
+    if warehouse.exists(table):
+        _open(warehouse, table, partition_by)
+        warehouse.overwrite(Change(table, share, partitions))
+    else:
+        warehouse.write(table, share, "fail", partition_by)
 
 
-def _open(warehouse: Warehouse, table: str, like: DataFrame, partition_by: str | None) -> DataFrame:
-    if not warehouse.exists(table):
-        warehouse.define(table, like.schema, partition_by)
-    elif (actual := warehouse.partition_column(table)) != partition_by:
+def _create(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None) -> int:
+    return warehouse.write(table, gather_partitions(rows, partition_by), "fail", partition_by)
+
+
+def _open(warehouse: Warehouse, table: str, partition_by: str | None) -> DataFrame:
+    if (actual := warehouse.partition_column(table)) != partition_by:
         raise ValueError(f"{table} is partitioned by {actual}, not by {partition_by}")
     return warehouse.read_for_change(table)
 
 
 def _identity(key: Sequence[str]) -> Column:
-    """The key as a struct, whose null fields compare as equal."""
     return F.struct(*key)
 
 
+def _with_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``rows``.
+
+    The range of the first key column skips row groups, and keys that Spark finds small enough are
+    sent to the scan, so a small load never shuffles a large table.
+    """
+    leading = F.col(key[0])
+    lowest, highest = (rows.agg(bound(leading)).scalar() for bound in (F.min, F.max))
+    keys = rows.select(_identity(key).alias("_key")).distinct()
+    in_range = stored.where(leading.isNull() | leading.between(lowest, highest))
+    return in_range.join(keys, _identity(key) == F.col("_key"), "left_semi")
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     keys = others.select(_identity(key).alias("_key"))
     return rows.join(keys, _identity(key) == F.col("_key"), "left_anti")

@@ -5,7 +5,7 @@ SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists
 
 
 class TableExistsError(Exception):
-    """A write under the rule ``fail`` found its destination and left it unchanged."""
+    """A write found a destination that it must not touch, and left it unchanged."""
 
 
 def require_rule(if_exists: str) -> None:

@@ -20,17 +20,18 @@ from pyspark.sql.types import StructType
 from millrace.folders import Location
 from millrace.scratch import new_folder
 from millrace.session import run_together
-from millrace.sinks.files import Partition, write_parquet
+from millrace.sinks.files import Footprint, Partition, write_parquet
 from millrace.sinks.rules import TableExistsError, require_rule
 
 _PLAIN_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_]*")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Change:
     """New content for some partitions of a table, or for all of a table without partitions.
 
-    The rows may be computed from the table itself. A listed partition without rows is emptied.
+    A listed partition that gets no rows is emptied.
     """
 
     table: str
@@ -39,7 +40,7 @@ class Change:
 
 
 class Warehouse:
-    """The tables of one schema, which is created if missing and is named after its folder by default."""
+    """The tables of one schema, which is created if missing and by default named after its folder."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
         self.spark = spark
@@ -64,12 +65,12 @@ class Warehouse:
         """Whether the table exists; one stored by an earlier session is attached on the way."""
         if self.spark.catalog.tableExists(self.sql_name(table)):
             return True
-        saved = self._definition(table)
-        if not saved.exists():
-            return False
-        definition = json.loads(saved.read_text())
-        self._attach(table, StructType.fromJson(definition["schema"]), definition["partition_by"])
-        return True
+        definition = _read_note(self._definition(table))
+        if definition:
+            self._attach(table, StructType.fromJson(definition["schema"]), definition["partition_by"])
+            if definition["partition_by"]:
+                self.spark.catalog.recoverPartitions(self.sql_name(table))
+        return bool(definition)
 
     def tables(self) -> list[str]:
         """The names of all stored tables, attached and ready for SQL."""
@@ -83,10 +84,8 @@ class Warehouse:
         return self.spark.table(self.sql_name(table))
 
     def read_for_change(self, table: str) -> DataFrame:
-        """The table as its next writer must see it: with any interrupted write completed."""
+        """The table as its next writer must see it: with any interrupted change completed."""
         self.finish_changes(table)
-        if self.exists(table):
-            self._refresh(table, self.partition_column(table))
         return self.read(table)
 
     def partition_column(self, table: str) -> str | None:
@@ -104,43 +103,45 @@ class Warehouse:
         """
         require_rule(if_exists)
         self.finish_changes(table)
-        path, exists = self._path(table), self.exists(table)
-        if exists and if_exists == "fail":
-            raise TableExistsError(self.sql_name(table))
-        if exists and if_exists == "append":
-            column = self.partition_column(table)
-            written = write_parquet(self._conform(table, rows), path, "append", column)
-            self._refresh(table, column)
-            return written.rows
-        if exists:
+        path, name = self._path(table), self.sql_name(table)
+        if not self.exists(table):
+            self._claim(table)
+        elif if_exists == "fail":
+            raise TableExistsError(name)
+        elif if_exists == "append":
+            return self._write_into(table, rows, "append").rows
+        else:
             # Clearing by name makes Spark refuse rows that are read from the table itself.
-            rows.limit(0).write.saveAsTable(self.sql_name(table), "parquet", "overwrite", path=path)
-            self.spark.sql(f"DROP TABLE {self.sql_name(table)}")
-        rule = "replace" if if_exists == "replace" else "append"
-        written = write_parquet(rows, path, rule, partition_by)
-        self.define(table, rows.schema, partition_by)
-        return written.rows
+            rows.limit(0).write.saveAsTable(name, "parquet", "overwrite", path=path)
+            self._definition(table).write_text("")
+            self.spark.sql(f"DROP TABLE {name}")
 
-    def define(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Declare a table over whatever its folder holds, which may be nothing yet."""
-        definition = {"schema": schema.jsonValue(), "partition_by": partition_by}
+        written = write_parquet(rows, path, "replace", partition_by)
+        definition = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
         self._definition(table).write_text(json.dumps(definition))
-        self._attach(table, schema, partition_by)
+        self._attach(table, rows.schema, partition_by)
+        self.register_partitions(table, partition_by, written.partitions)
+        return written.rows
+
+    def register_partitions(self, table: str, column: str | None, partitions: Iterable[Partition]) -> None:
+        """Make sure that the catalog knows these partitions and their current files."""
+        specs = " ".join(f"PARTITION (`{column}` = {_literal(value)})" for value in partitions)
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.sql_name(table))
 
     def overwrite(self, change: Change) -> None:
         """Carry out a change directly. For rows that can be computed again from other tables."""
-        column, path = self.partition_column(change.table), self._path(change.table)
-        rows = self._conform(change.table, change.rows)
-        written = write_parquet(rows, path, "replace", column, keep_other_partitions=True)
+        written, path = self._write_into(change.table, change.rows, "replace"), self._path(change.table)
         if emptied := set(change.partitions) - set(written.partitions):
-            nothing = rows.drop(column).limit(0)
+            nothing = change.rows.drop(self.partition_column(change.table)).limit(0)
             clearings = [
                 partial(write_parquet, nothing, f"{path}/{folder}", "replace")
                 for folder in Location(self.spark, path).subfolders()
                 if "=" in folder and _partition_in(folder) in emptied
             ]
             run_together(self.spark, *clearings)
-        self._refresh(change.table, column)
+            self.spark.catalog.refreshTable(self.sql_name(change.table))
 
     def apply(self, *changes: Change) -> None:
         """Carry out changes that read the tables they rewrite, all of them or none.
@@ -151,14 +152,14 @@ class Warehouse:
         """
         own_folder = f"{self.folder}/_changes/{uuid.uuid4().hex}"
         own = Location(self.spark, own_folder)
+        note = {_plain(change.table): list(change.partitions) for change in changes}
         try:
             writes = [partial(c.rows.write.parquet, f"{own_folder}/{_plain(c.table)}") for c in changes]
             run_together(self.spark, *writes)
         except Exception:
             own.file_system.delete(own.path, True)
             raise
-        note = {_plain(change.table): list(change.partitions) for change in changes}
-        Location(self.spark, f"{own_folder}/note.json").write_text(json.dumps(note))
+        self._note(own_folder).write_text(json.dumps(note))
         self._publish(own_folder, note)
         own.file_system.delete(own.path, True)
 
@@ -166,11 +167,9 @@ class Warehouse:
         """Complete an interrupted change to a table, if there is one."""
         for name in Location(self.spark, f"{self.folder}/_changes").subfolders():
             folder = f"{self.folder}/_changes/{name}"
-            if not Location(self.spark, f"{folder}/{_plain(table)}").exists():
-                continue
-            saved = Location(self.spark, f"{folder}/note.json")
-            if saved.exists() and (text := saved.read_text()).endswith("}"):
-                self._publish(folder, json.loads(text))
+            concerns_table = Location(self.spark, f"{folder}/{_plain(table)}").exists()
+            if concerns_table and (note := _read_note(self._note(folder))):
+                self._publish(folder, note)
 
     def _publish(self, folder: str, note: dict[str, list[Partition]]) -> None:
         def copy_in(table: str) -> None:
@@ -178,28 +177,32 @@ class Warehouse:
             self.overwrite(Change(table, rows, note[table]))
 
         run_together(self.spark, *[partial(copy_in, table) for table in note])
-        Location(self.spark, f"{folder}/note.json").write_text("done")
+        self._note(folder).write_text("")
+
+    def _write_into(self, table: str, rows: DataFrame, if_exists: str) -> Footprint:
+        schema, column = self.read(table).schema, self.partition_column(table)
+        if sorted(rows.columns) != sorted(schema.names):
+            raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
+        written = write_parquet(
+            rows.to(schema), self._path(table), if_exists, column, keep_other_partitions=True
+        )
+        self.register_partitions(table, column, written.partitions)
+        return written
+
+    def _claim(self, table: str) -> None:
+        """Mark a new table's folder as the warehouse's own; nobody else's is ever written over."""
+        definition = self._definition(table)
+        if not definition.exists():
+            if Location(self.spark, self._path(table)).exists():
+                raise TableExistsError(f"{self._path(table)} exists but is no table of this warehouse")
+            definition.write_text("")
 
     def _attach(self, table: str, schema: StructType, partition_by: str | None) -> None:
-        name = self.sql_name(table)
         divided = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        Location(self.spark, self._path(table)).make_folder()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{divided} LOCATION {_literal(self._path(table))}"
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({schema.toNullable().toDDL()}) "
+            f"USING parquet {divided} LOCATION {_literal(self._path(table))}"
         )
-        self._refresh(table, partition_by)
-
-    def _refresh(self, table: str, partition_by: str | None) -> None:
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
-        self.spark.catalog.refreshTable(self.sql_name(table))
-
-    def _conform(self, table: str, rows: DataFrame) -> DataFrame:
-        schema = self.read(table).schema
-        if sorted(rows.columns) != sorted(schema.names):
-            raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
-        return rows.to(schema)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{_plain(table)}"
@@ -207,6 +210,9 @@ class Warehouse:
     def _definition(self, table: str) -> Location:
         return Location(self.spark, f"{self.folder}/_tables/{_plain(table)}.json")
 
+    def _note(self, folder: str) -> Location:
+        return Location(self.spark, f"{folder}/note.json")
+
 
 def in_partitions(rows: DataFrame, column: str | None, partitions: Iterable[Partition]) -> DataFrame:
     """The rows of the given partitions; all rows of a table without a partition column."""
@@ -217,9 +223,17 @@ def in_partitions(rows: DataFrame, column: str | None, partitions: Iterable[Part
     return rows.where(named | F.col(column).isNull() if None in values else named)
 
 
+def _read_note(note: Location) -> dict:
+    """A note that is missing, blank or was cut off while it was written says nothing."""
+    try:
+        return json.loads(note.read_text()) if note.exists() else {}
+    except json.JSONDecodeError:
+        return {}
+
+
 def _partition_in(folder: str) -> Partition:
     value = unquote(folder.partition("=")[2])
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+    return None if value == _NULL_PARTITION else value
 
 
 def _plain(name: str) -> str:
@@ -228,5 +242,5 @@ def _plain(name: str) -> str:
     return name.lower()
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

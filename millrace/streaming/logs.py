@@ -132,7 +132,11 @@ def stream_hanging_requests(
     """
 
     def merge(requests: DataFrame) -> None:
-        replace_keys(warehouse, HANGING_REQUESTS, requests, ["request_id"], delete_if=F.col("state").isNull())
-
-    states = request_states(entries, slow_after)
-    return start_merging(states, warehouse, HANGING_REQUESTS, merge, pace)
+        is_cleared = F.col("state").isNull()
+        # A request's start can only move back in time, so its stored row is never under an older date.
+        later_dates = F.col("date") > requests.agg(F.min("date")).scalar()
+        replace_keys(warehouse, HANGING_REQUESTS, requests, ["request_id"], "date", is_cleared, later_dates)
+
+    started = request_states(entries, slow_after).where(F.col("started_at").isNotNull())
+    dated = started.withColumn("date", utc_date("started_at"))
+    return start_merging(dated, warehouse, HANGING_REQUESTS, merge, pace)

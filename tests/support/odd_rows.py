@@ -46,6 +46,7 @@ _DOCUMENTS = [
 _JSON_FILE = {"content_type": "application/json", "run_id": N + 1, "object_name": "incoming/x.json"}
 _CSV_FILE = {"content_type": "text/csv", "object_name": "incoming/x.csv"}
 _CSV = '\r\nid,timestamp,value,type,is_valid,name\r\n1,"a\r\nb", 2 ,"",\\,"é ""x"""\n\n,,,,,\r\n1,2\n'
+_LOG_TIMES = ["2024-03-10T02:30:00.1234567-03:30", "2024-02-30T00:00:00Z", "1969-12-31T23:59:59.5Z"]
 _ERROR = {"job": "app", "level": "error", "host": "odd.test"}
 
 ODD_ROWS = {
@@ -116,7 +117,7 @@ ODD_ROWS = {
     "scraped_lines": [
         *[
             {"line": json.dumps({"timestamp": time, "level": "FATAL", "logger": "app.", "event": 3})}
-            for time in ("2024-03-10T02:30:00.1234567-03:30", "2024-02-30T00:00:00Z", "1969-12-31T23:59:59.5Z")
+            for time in _LOG_TIMES
         ],
         {"line": '{"level": "info"} and more'},
         {"scrape_job": "containers", "container_meta": {"name": "/"}, "line": '{"level": "info"}'},

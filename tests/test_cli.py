@@ -34,10 +34,12 @@ def test_a_result_is_written_but_never_over_an_earlier_one(spark, run, small_dir
     assert "TableExistsError" in run(*command, status=1)
 
 
-def test_the_mock_example_runs(run, warehouse):
-    report = json.loads(run("run", EXAMPLES / "mock_records.yaml", "--warehouse", warehouse.folder))
-    assert report["extracted"] == 20
-    assert warehouse.read("mock_records").count() == report["loaded"] == 20 - report["rejected"]
+@pytest.mark.parametrize(("override", "count"), [((), 20), (("--mock", 300), 300)])
+def test_the_mock_example_runs(run, warehouse, override, count):
+    settings = EXAMPLES / "mock_records.yaml"
+    report = json.loads(run("run", settings, "--warehouse", warehouse.folder, *override))
+    assert report["extracted"] == count
+    assert warehouse.read("mock_records").count() == report["loaded"] == count - report["rejected"]
 
 
 def test_the_csv_example_runs(run, warehouse, tmp_path, monkeypatch):

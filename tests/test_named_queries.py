@@ -107,6 +107,7 @@ STATED_IN_SQL = {
 
 STATED_BUT_FOR_THE_CLOCK = {
     workflows.api_workflow_etl: workflows_sql.LOADED_API_RECORDS,
+    workflows.api_request_workflow_etl: workflows_sql.RECORDS_PER_REQUEST,
     workflows.configured_stages_run: workflows_sql.RECORDS_AFTER_STAGES,
     records.clean_records: records_sql.CLEANED_RECORDS,
     records.stage_records: records_sql.STAGED_RECORDS,
@@ -214,6 +215,18 @@ def test_registered_workflows_account_for_every_record(spark, data_dir):
     assert_rows(workflows.run_configured_workflows(spark, data_dir), expected)
 
 
+def test_the_loss_report_adds_up_to_what_the_sources_hold(spark, data_dir):
+    report = dicts(workflows.source_loss_report(spark, data_dir))
+    for source, documents in (("api", api_documents), ("json", file_documents)):
+        found = [plain.records_in(text) for _, text in documents(data_dir, "run_id")]
+        verdicts = Counter(plain.verdict(record) for records in found for record in records or ())
+        own = [row for row in report if row["source"] == source]
+        assert {row["problem"] or "valid": row["extracted"] for row in own if row["extracted"]} == verdicts
+        answered = [row for row in own if not str(row["problem"]).startswith(("status", "no response"))]
+        assert sum(row["unreadable"] for row in answered) == found.count(None)
+    assert {row["problem"] for row in report if row["source"] == "csv"} == {None, "wrong number of fields"}
+
+
 def near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 

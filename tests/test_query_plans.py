@@ -86,7 +86,8 @@ def test_joins_split_a_hot_key(spark, small_dir, many_tasks, join):
         changed = {id_column: F.col(id_column) * 60 + F.col("copy"), hot_column: F.col("copy") % 1 + 1}
         return materialize(rows.withColumns(changed).repartition(8, "copy").drop("copy"))
 
-    raw, history = grown("raw_workflow_data", "run_id", "row_id"), read_table(spark, small_dir, "workflow_runs")
+    raw = grown("raw_workflow_data", "run_id", "row_id")
+    history = read_table(spark, small_dir, "workflow_runs")
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",

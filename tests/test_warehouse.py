@@ -68,6 +68,19 @@ def test_names_and_folders_cannot_be_confused(spark, warehouse, tmp_path):
         warehouse.read("missing")
 
 
+def test_a_foreign_folder_is_never_written_over(spark, warehouse):
+    spark.range(3).write.parquet(f"{warehouse.folder}/items")
+    with pytest.raises(TableExistsError, match="no table of this warehouse"):
+        warehouse.write("items", spark.range(1), "replace")
+    assert spark.read.parquet(f"{warehouse.folder}/items").count() == 3
+
+
+def test_a_failed_first_write_can_be_repeated(spark, warehouse):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.write("items", spark.range(3).select(1 / F.col("id")), "fail")
+    assert warehouse.write("items", spark.range(3), "fail") == 3
+
+
 def test_assignments_see_the_row_as_it_was(filled):
     swap = {"id": F.col("amount"), "amount": F.col("id")}
     assert mutations.update_rows(filled, "items", is_negative(), swap) == 4
