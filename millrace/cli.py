@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import plans
-from millrace.jobs import dashboards, models, upkeep, workflows
+from millrace import object_store, plans
+from millrace.jobs import dashboards, intake, models, upkeep, workflows
 from millrace.jobs.settings import load_workflow
 from millrace.logs import selection
 from millrace.operators.sales import Selection
@@ -72,6 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
     except (
+        AnalysisException,
         FileNotFoundError,
         LookupError,
         TableExistsError,
@@ -158,6 +160,23 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps({"dates": dates}))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the landed records into the table of each id's current state."""
+    raw = read_table(spark, options.data, models.SOURCE)
+    print(json.dumps({"changed": upkeep.merge_records(Warehouse(spark, options.warehouse), raw)}))
+
+
+def _upload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put the uploaded files into an object store."""
+    uploads = read_table(spark, options.data, "object_uploads")
+    print(json.dumps(intake.upload_objects(Warehouse(spark, options.warehouse), uploads, options.store)))
+
+
+def _objects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a bucket's objects, or those whose key starts with a prefix."""
+    _deliver(object_store.list_objects(spark, options.store, options.bucket, options.prefix), options)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the tables behind a dashboard."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -241,6 +260,8 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, data, warehouse)("--select", metavar="MODEL")
     command("test", _test, data, warehouse, result)("--select", metavar="TABLE")
     command("update", _update, data, warehouse)
+    command("merge", _merge, data, warehouse)
+    command("upload", _upload, data, warehouse)("store", help="folder of the object store")
     command("logs", _logs, data, period, result)("matchers", nargs="*", type=_matcher)
 
     argument = command("run", _run, warehouse)
@@ -257,6 +278,11 @@ def _parser() -> argparse.ArgumentParser:
     argument("first", type=date.fromisoformat)
     argument("last", type=date.fromisoformat, nargs="?")
 
+    argument = command("objects", _objects, result)
+    argument("store", help="folder of the object store")
+    argument("bucket")
+    argument("prefix", nargs="?")
+
     argument = command("dashboard", _dashboard, data, warehouse, period)
     argument("name", choices=["workflow", "success", "sales", *LOG_DASHBOARDS])
     argument("--step-minutes", type=float, default=60)

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import as_integer, member
-from millrace.jobs.workflows import quarantine_invalid
-from millrace.operators import cleaning, envelopes, models
+from millrace.jobs.intake import quarantine_invalid, unwrap_responses
+from millrace.operators import cleaning, models
 from millrace.operators.batches import NUMBER_AND_FILL, transform_batches
 from millrace.operators.rows import drop_duplicate_rows
-from millrace.scratch import materialize
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.tables import read_table
 
@@ -23,20 +21,8 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record in the API responses; bad documents go to the table ``bad_documents``."""
-    documents = envelopes.response_documents(read_table(spark, data_dir, "api_responses", spread=True))
-    unwrapped = materialize(
-        envelopes.unwrap_envelope(documents).select(
-            "response_id",
-            "position",
-            "envelope",
-            as_integer(member("record", "id")).alias("id"),
-            F.to_json("record").alias("record_json"),
-            "problem",
-        )
-    )
-    bad = unwrapped.where(F.col("problem").isNotNull()).select("response_id", "problem")
-    Warehouse.in_scratch(spark, "envelopes").write("bad_documents", bad)
-    return unwrapped.where(F.col("position").isNotNull()).drop("problem")
+    responses = read_table(spark, data_dir, "api_responses", spread=True)
+    return unwrap_responses(Warehouse.in_scratch(spark, "envelopes"), responses)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:

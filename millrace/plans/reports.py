@@ -43,7 +43,7 @@ def recent_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def success_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the performance page: records processed, successful and failed per day."""
     warehouse = Warehouse.in_scratch(spark, "success_dashboard")
-    dashboards.refresh_success_dashboard(warehouse, _raw(spark, data_dir))
+    dashboards.refresh_success_dashboard(warehouse, _raw(spark, data_dir, spread=True))
     return warehouse.read("success_metrics")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.jobs.intake import flag_runs
 from millrace.operators import lineage, runs
 from millrace.operators.cleaning import judge_rows
 from millrace.sinks.warehouse import Warehouse
@@ -13,23 +14,17 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workflow_runs")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_rows(read_table(spark, data_dir, "raw_workflow_data", spread=True))
-
-
 def load_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each run loads, in all and by type."""
-    return runs.loaded_per_run(_judged(spark, data_dir), _runs(spark, data_dir))
+    raw = read_table(spark, data_dir, "raw_workflow_data", spread=True)
+    return runs.loaded_per_run(judge_rows(raw), _runs(spark, data_dir))
 
 
 def run_error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each run's bad records against its workflow's limits; flagged runs go to ``run_alerts``."""
     workflows = read_table(spark, data_dir, "workflows")
-    errors = runs.errors_per_run(_judged(spark, data_dir), _runs(spark, data_dir), workflows)
-    warehouse = Warehouse.in_scratch(spark, "run_errors")
-    warehouse.write("run_errors", errors)
-    warehouse.write("run_alerts", warehouse.read("run_errors").where("alert"))
-    return warehouse.read("run_errors")
+    raw = read_table(spark, data_dir, "raw_workflow_data", spread=True)
+    return flag_runs(Warehouse.in_scratch(spark, "run_errors"), raw, _runs(spark, data_dir), workflows)
 
 
 def workflow_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Ad hoc SQL, changes to stored tables, exports and the object store."""
 
-import logging
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import partial
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace import object_store, statements
 from millrace.functions.times import instant, utc_date
 from millrace.jobs import upkeep
+from millrace.jobs.intake import upload_objects
 from millrace.operators.rows import union_all
 from millrace.scratch import new_folder
 from millrace.session import run_together
@@ -21,8 +21,6 @@ from millrace.sinks.warehouse import Warehouse
 from millrace.sources.files import read_parquet
 from millrace.sources.tables import SCHEMAS, read_table, register_tables
 
-log = logging.getLogger(__name__)
-
 SECOND_LOAD = datetime(2024, 3, 4, tzinfo=UTC)
 RETENTION_RUN = datetime(2024, 3, 18, tzinfo=UTC)
 
@@ -161,11 +159,5 @@ def list_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filled_store(spark: SparkSession, data_dir: str) -> str:
     uploads, store = read_table(spark, data_dir, "object_uploads"), new_folder(spark, "objects")
-    warehouse = Warehouse.in_scratch(spark, "uploads")
-    stored, refused = run_together(
-        spark,
-        lambda: object_store.write_objects(uploads, store),
-        lambda: warehouse.write("refused_uploads", object_store.refused_uploads(uploads)),
-    )
-    log.info("Stored %d objects; %d uploads are in %s.refused_uploads", stored, refused, warehouse.schema)
+    upload_objects(Warehouse.in_scratch(spark, "uploads"), uploads, store)
     return store

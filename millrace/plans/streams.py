@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import instant
 from millrace.jobs.upkeep import LIVE_LOGS
 from millrace.logs.selection import APPLICATION, select_logs
-from millrace.scratch import new_folder
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.replay import replay_as_stream
 from millrace.sources.tables import read_table
@@ -32,7 +31,6 @@ def _replay(
         read_table(spark, data_dir, table),
         ARRIVAL[table],
         [RESTART],
-        new_folder(spark, "inbox"),
         lambda arriving: job(arriving, warehouse, pace=CATCH_UP),
     )
     return warehouse
@@ -65,7 +63,7 @@ def follow_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         return logs.follow_logs(arriving, entries, warehouse, RESTART, FOLLOWED_SERVICES, pace=CATCH_UP)
 
     later = entries.where(F.col("received_at") >= instant(RESTART))
-    replay_as_stream(later, "received_at", [], new_folder(spark, "inbox"), follow)
+    replay_as_stream(later, "received_at", [], follow)
     return warehouse.read(logs.FOLLOWED_LINES).drop("batch_id")
 
 

@@ -12,24 +12,20 @@ from millrace.jobs.full_flow import extract_load_model
 from millrace.jobs.models import SOURCE, SUMMARY, asset_project
 from millrace.jobs.settings import Workflow
 from millrace.operators.cleaning import CLEANED_COLUMNS
-from millrace.operators.envelopes import unwrap_envelope
 from millrace.operators.models import SUMMARY_COLUMNS
 from millrace.operators.rows import union_all
-from millrace.scratch import new_folder
+from millrace.scratch import new_folder, temporary_folder
 from millrace.sinks.destinations import FileDestination, TableDestination
-from millrace.sinks.files import write_parquet
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources import replay
 from millrace.sources.configured import (
     BY_SUBFOLDER,
     DatabaseSource,
     FileSource,
-    RequestSource,
     ResponseSource,
     Source,
     read_source,
 )
-from millrace.sources.http import RetryPolicy, fetch
 from millrace.sources.tables import read_table, register_tables, table_path
 
 # The stamp that the template workflows put on every record.
@@ -38,21 +34,18 @@ TEMPLATE_STAMP = datetime(2023, 1, 1, tzinfo=UTC)
 CSV_FIELDS = ("id", "timestamp", "value", "type", "is_valid", "name")
 CSV_SCHEMA = ", ".join(f"{name} string" for name in CSV_FIELDS)
 
-# Recorded answers are there at once, so a replay skips the wait between tries.
-REPLAY_POLICY = RetryPolicy(retry_delay_seconds=0)
-
 DATABASE_SETTING = "spark.millrace.database.url"
 
 
 def api_workflow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored API responses into cleaned records and load them into a table and a folder."""
-    loaded = _clean_and_load(spark, ResponseSource(table_path(data_dir, "api_responses")))
+    loaded = clean_and_load(spark, ResponseSource(table_path(data_dir, "api_responses")))
     return loaded.select("response_id", "position", *CLEANED_COLUMNS)
 
 
 def json_file_workflow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read JSON documents in their encodings from a landing folder, clean the records, load them."""
-    loaded = _clean_and_load(spark, _landed_files(spark, data_dir, "application/json", "json"))
+    loaded = clean_and_load(spark, _landed_files(spark, data_dir, "application/json", "json"))
     return loaded.select(replay.upload_id_of("file").alias("upload_id"), "position", *CLEANED_COLUMNS)
 
 
@@ -131,24 +124,6 @@ def extract_load_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SUMMARY).select(*SUMMARY_COLUMNS)
 
 
-def fetch_api_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every recorded request with bounded retries and report how each one ended."""
-    answers = fetch(_recorded_requests(spark, data_dir), REPLAY_POLICY, replay.answer_from_record)
-    ending = ("request_id", "calls", "outcome", "response_id", "status_code")
-    documents = answers.withColumn("response_id", F.element_at("response_ids", F.col("calls")))
-    records = unwrap_envelope(documents.select(*ending, "body", F.col("error").alias("problem")))
-    record_count = F.when(F.count("problem") == 0, F.count("position"))
-    return records.groupBy(*ending).agg(record_count.alias("record_count"))
-
-
-def api_request_workflow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the APIs for a table of requests and load each request's records exactly once."""
-    requests = new_folder(spark, "requests")
-    write_parquet(_recorded_requests(spark, data_dir), requests)
-    loaded = _clean_and_load(spark, RequestSource(requests, REPLAY_POLICY, replay.answer_from_record))
-    return loaded.select("request_id", "position", *CLEANED_COLUMNS)
-
-
 def source_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run over all three sources: how many documents and records would be lost, and why."""
     sources = {
@@ -165,12 +140,8 @@ def source_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(losses, sources))
 
 
-def _recorded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "api_responses")
-    return replay.recorded_requests(responses, REPLAY_POLICY.max_retries + 1)
-
-
-def _clean_and_load(spark: SparkSession, source: Source) -> DataFrame:
+def clean_and_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Run the cleaning workflow on a source, into a new table and folder, and return the table."""
     warehouse, table = Warehouse.in_scratch(spark, "example"), "example_processed_data"
     destinations = [TableDestination(table), FileDestination(new_folder(spark, "output"))]
     workflows.run_pipeline(warehouse, Workflow("example", source, destinations))
@@ -181,7 +152,7 @@ def _landed_files(
     spark: SparkSession, data_dir: str, content_type: str, file_format: str, schema: str | None = None
 ) -> FileSource:
     uploads = read_table(spark, data_dir, "object_uploads", spread=True)
-    folder = new_folder(spark, "landing")
+    folder = temporary_folder(spark, "landing")
     replay.replay_as_files(replay.landed_uploads(uploads, content_type), folder, file_format)
     return FileSource(folder, file_format, BY_SUBFOLDER, schema=schema)
 

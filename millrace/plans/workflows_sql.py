@@ -30,18 +30,3 @@ RECORDS_AFTER_STAGES = """
     FROM raw_workflow_data JOIN workflow_runs USING (run_id) JOIN settings USING (workflow_id)
     QUALIFY NOT deduplicate
          OR row_id = min(row_id) OVER (PARTITION BY run_id, id, timestamp, value, type, raw_json)"""
-
-REQUEST_OUTCOMES = f"""
-    WITH numbered AS (
-        SELECT request_id, response_id, status_code, coalesce(status_code < 400, false) AS ok,
-               row_number() OVER (PARTITION BY request_id ORDER BY attempt, response_id)::INT AS calls
-        FROM api_responses QUALIFY calls <= 4)
-    SELECT numbered.request_id, calls, if(ok, 'ok', 'failed') AS outcome, response_id,
-           numbered.status_code, len(records) AS record_count
-    FROM numbered LEFT JOIN ({common.RESPONSE_DOCUMENTS}) USING (response_id)
-    WINDOW request AS (PARTITION BY numbered.request_id)
-    QUALIFY calls = coalesce(min(calls) FILTER (ok) OVER request, max(calls) OVER request)"""
-
-RECORDS_PER_REQUEST = f"""
-    SELECT request_id, loaded.* EXCLUDE (response_id)
-    FROM ({LOADED_API_RECORDS}) loaded JOIN ({REQUEST_OUTCOMES}) USING (response_id)"""

@@ -42,6 +42,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    own = Location(spark, own_folder)
+    own.make_folder()
+    own.file_system.deleteOnExit(own.path)
+    return own_folder
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     context = rows.sparkSession.sparkContext
@@ -64,11 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Compared with :func:`pin`, later steps read only the columns they need, and Spark knows the
     true size when it chooses between a broadcast and a shuffle.
     """
-    own_folder = new_folder(rows.sparkSession, "rows")
-    stored = _write_and_read(rows, rows.sparkSession, own_folder)
-    location = Location(rows.sparkSession, own_folder)
-    location.file_system.deleteOnExit(location.path)
-    return stored
+    return _write_and_read(rows, rows.sparkSession, temporary_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -79,10 +84,10 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     try:
         yield _write_and_read(rows, spark, own_folder)
     finally:
-        location = Location(spark, own_folder)
-        location.file_system.delete(location.path, True)
+        own = Location(spark, own_folder)
+        own.file_system.delete(own.path, True)
 
 
 def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

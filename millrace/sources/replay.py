@@ -1,12 +1,11 @@
 """Replaying what was recorded, so that a job can be run again on its past input.
 
-Stored rows come back as a stream, stored uploads as files, and stored responses as a service.
+Stored rows come back as a stream, and stored uploads as files.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +15,21 @@ from millrace.blobs import write_files
 from millrace.folders import Location
 from millrace.functions.encodings import DEFAULT_ENCODING, encoding_name
 from millrace.functions.times import instant
-from millrace.operators.rows import top_per_group
+from millrace.scratch import temporary_folder
 from millrace.sources.files import stream_parquet
 
 LANDING_BUCKET = "landing"
 
 
 def replay_as_stream(
-    rows: DataFrame,
-    arrival: str,
-    restarts: Sequence[datetime],
-    inbox: str,
-    start: Callable[[DataFrame], StreamingQuery],
+    rows: DataFrame, arrival: str, restarts: Sequence[datetime], start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Deliver rows to a folder in order of ``arrival`` and run a stream after each delivery.
 
     ``start`` must begin a stream that ends once it has caught up. It is started anew at each of
     the ``restarts`` and resumes from its own saved progress.
     """
+    inbox = temporary_folder(rows.sparkSession, "inbox")
     for since, until in pairwise([None, *sorted(restarts), None]):
         delivery = rows if since is None else rows.where(F.col(arrival) >= instant(since))
         delivery = delivery if until is None else delivery.where(F.col(arrival) < instant(until))
@@ -61,35 +57,3 @@ def replay_as_files(uploads: DataFrame, folder: str, extension: str) -> None:
 def upload_id_of(file: Column | str) -> Column:
     """The upload that a file from :func:`replay_as_files` came from."""
     return F.regexp_extract(file, r"/(-?\d+)\.\w+\z", 1).cast("long")
-
-
-def recorded_requests(responses: DataFrame, max_calls: int) -> DataFrame:
-    """One request per ``request_id`` for :func:`answer_from_record`.
-
-    ``response_ids`` names the responses that answer its calls, in order. A client never makes more
-    than ``max_calls`` calls, so later responses cannot be reached and are not carried along.
-    """
-    order = [F.col("attempt"), F.col("response_id")]
-    reachable = top_per_group(responses, ["request_id"], order, max_calls)
-    answer = F.struct("position", "response_id", "status_code", "body", "url", "http_method")
-    recorded = reachable.groupBy("request_id").agg(
-        F.sort_array(F.collect_list(answer)).alias("context")
-    )
-    first = F.col("context")[0]
-    return recorded.select(
-        "request_id",
-        # No real transport accepts this scheme, so a replay cannot reach the live service.
-        F.concat(F.lit("replay:"), first["url"]).alias("url"),
-        first["http_method"].alias("method"),
-        F.size("context").alias("max_calls"),
-        "context",
-        F.col("context.response_id").alias("response_ids"),
-    )
-
-
-def answer_from_record(request: Mapping[str, Any], call: int, timeout: float) -> tuple[int, str | None]:
-    """A transport that gives each call its recorded answer; a null status is a timeout."""
-    answer = request["context"][call - 1]
-    if answer["status_code"] is None:
-        raise TimeoutError(f"No answer within {timeout} seconds")
-    return answer["status_code"], answer["body"]

@@ -76,6 +76,17 @@ def test_dashboards_take_their_selections(run, small_dir, warehouse):
     assert {"category_choices", "success_kpis", "cli_latest", "cli_lines"} <= set(warehouse.tables())
 
 
+def test_a_second_merge_changes_nothing(run, small_dir, warehouse):
+    command = ("merge", "--data", small_dir, "--warehouse", warehouse.folder)
+    assert json.loads(run(*command))["changed"] > 0 == json.loads(run(*command))["changed"]
+
+
+def test_uploaded_objects_are_listed(run, small_dir, warehouse, tmp_path):
+    counts = json.loads(run("upload", tmp_path / "s", "--data", small_dir, "--warehouse", warehouse.folder))
+    assert warehouse.read("refused_uploads").count() == counts["refused"]
+    assert "|incoming/" in run("objects", tmp_path / "s", "landing", "incoming/")
+
+
 def test_logs_are_selected_and_tailed(run, small_dir):
     selected = run("logs", "level=~error|warning", "component=cli", "--data", small_dir)
     assert "|error " in selected and "|info" not in selected

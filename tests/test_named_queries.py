@@ -35,7 +35,6 @@ from tests.support.compare import assert_matches_sql, assert_rows, dicts, duck,
 STATED_IN_SQL = {
     workflows.database_workflow_load: workflows_sql.STAMPED_ORDERS,
     workflows.asset_split_by_type: workflows_sql.RECORDS_BY_OUTPUT_TABLE,
-    workflows.fetch_api_with_retries: workflows_sql.REQUEST_OUTCOMES,
     records.validate_records: records_sql.RECORD_VERDICTS,
     records.normalize_timestamps: records_sql.NORMALIZED_TIMESTAMPS,
     records.normalize_values: records_sql.NORMALIZED_VALUES,
@@ -107,7 +106,6 @@ STATED_IN_SQL = {
 
 STATED_BUT_FOR_THE_CLOCK = {
     workflows.api_workflow_etl: workflows_sql.LOADED_API_RECORDS,
-    workflows.api_request_workflow_etl: workflows_sql.RECORDS_PER_REQUEST,
     workflows.configured_stages_run: workflows_sql.RECORDS_AFTER_STAGES,
     records.clean_records: records_sql.CLEANED_RECORDS,
     records.stage_records: records_sql.STAGED_RECORDS,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs import workflows
 from millrace.jobs.full_flow import extract_load_model
+from millrace.jobs.intake import quarantine_invalid
 from millrace.jobs.settings import Workflow, parse_workflow
 from millrace.operators.stages import Stage
 from millrace.sinks.destinations import FileDestination, TableDestination
@@ -103,7 +104,7 @@ def test_each_transformed_batch_is_described(spark, warehouse):
 def test_valid_rows_pass_unchanged_and_the_rest_is_quarantined(spark, warehouse):
     texts = ['{"is_valid": false, "is_valid": "0"}', '{"is_valid": 0e3}', "[{}]"]
     raw = table(spark, "raw_workflow_data", [{"raw_json": text} for text in texts])
-    workflows.quarantine_invalid(warehouse, raw)
+    quarantine_invalid(warehouse, raw)
     assert_rows(warehouse.read("valid_records"), raw.where(F.col("row_id") == 1))
     quarantined = warehouse.read("quarantined_records").select("row_id", "verdict")
     assert_rows(quarantined, [(2, "invalid"), (3, "malformed")])
