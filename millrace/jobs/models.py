@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from millrace.functions.times import DAY, may_fall_between
 from millrace.operators.checks import Check, declare_checks, run_checks
 from millrace.operators.cleaning import stamp_processed_at
-from millrace.operators.models import RECORD_TYPES, daily_summary, split_by_type, stage_records
+from millrace.operators.models import (
+    RECORD_TYPES,
+    RECORD_VERSION,
+    daily_summary,
+    split_by_type,
+    stage_records,
+)
 from millrace.scratch import staged
 from millrace.sinks.files import Footprint
 from millrace.sinks.mutations import refresh_partitions
@@ -170,10 +176,10 @@ def update_incremental_summary(warehouse: Warehouse, raw: DataFrame) -> int:
 
 def _summary_parts(raw: DataFrame) -> DataFrame:
     return daily_summary(
-        stage_records(raw, keep=["row_id", "loaded_at"]),
+        stage_records(raw, keep=RECORD_VERSION),
         F.sum("value").alias("value_sum"),
         F.count("value").alias("value_count"),
-        F.max(F.struct("loaded_at", "row_id")).alias("last_taken_in"),
+        F.max(F.struct(*RECORD_VERSION)).alias("last_taken_in"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant, utc_date
+from millrace.operators.models import RECORD_VERSION
 from millrace.session import run_together
 from millrace.sinks.mutations import append_new, move_rows, upsert
 from millrace.sinks.warehouse import Warehouse
@@ -13,9 +14,6 @@ from millrace.sinks.warehouse import Warehouse
 CURRENT_RECORDS, RECORDS_WITHOUT_ID = "current_records", "records_without_id"
 LIVE_LOGS, ARCHIVED_LOGS = "live_logs", "archived_logs"
 
-# Of two rows with the same id, the one that landed later is the newer version.
-RECORD_VERSION = ("loaded_at", "row_id")
-
 RETENTION = timedelta(days=14)
 
 

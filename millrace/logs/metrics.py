@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import step_end, utc_date
+from millrace.functions.times import HOUR, micros, step_end, utc_date
 from millrace.scratch import pin
 
 TOP_LABELS = 5
@@ -45,6 +45,22 @@ def last_not_null(series: DataFrame, by: Sequence[str], value: str) -> DataFrame
     return points.agg(F.max("step_end").alias("step_end"), F.max_by(value, "step_end").alias(value))
 
 
+def delivery_lag(entries: DataFrame, live_range: timedelta = HOUR) -> DataFrame:
+    """How well each host's entries reach the store: how many came again, and how long they took.
+
+    ``late_entries`` took longer than ``live_range``, so a live panel of that length never showed them.
+    """
+    lag = F.unix_micros("received_at") - F.unix_micros("event_time")
+    deliveries = entries.groupBy("host", "entry_id", lag.alias("lag")).agg(F.count("*").alias("copies"))
+    return deliveries.groupBy("host").agg(
+        F.count("*").alias("entries"),
+        F.count_if(F.col("copies") > 1).alias("redelivered"),
+        F.count_if(F.col("lag") > micros(live_range)).alias("late_entries"),
+        (F.avg("lag") / 1e6).alias("mean_lag_seconds"),
+        (F.max("lag") / 1e6).alias("max_lag_seconds"),
+    )
+
+
 def volume_anomalies(
     entries: DataFrame, label: str, learn_before: date, tolerance: int = 3
 ) -> DataFrame:

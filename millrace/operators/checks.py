@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.rows import union_all
+from millrace.scratch import materialize
 
 DEFAULT_ERROR_THRESHOLD = 100
 TESTS = ("not_null", "unique", "accepted_values", "relationships")
@@ -41,10 +42,14 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence[Any]) -
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows whose non-null ``column`` is no ``key`` of the parent."""
-    keys = parent.select(F.col(key).alias("_parent_key"))
-    linked = child.where(F.col(column).isNotNull())
-    return linked.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+    """The child rows whose non-null ``column`` is no ``key`` of the parent.
+
+    Only the child's distinct keys meet the parent. The missing ones are usually so few that Spark,
+    seeing their stored size, fetches their rows without shuffling the child at all.
+    """
+    used = child.where(F.col(column).isNotNull()).select(column).distinct()
+    missing = materialize(used.join(parent.select(F.col(key).alias(column)), column, "left_anti"))
+    return child.join(missing, column, "left_semi").select(*child.columns)
 
 
 def check_error_threshold(runs: DataFrame) -> DataFrame:

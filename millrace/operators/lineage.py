@@ -80,6 +80,12 @@ def backfill_waves(runs: DataFrame, inputs: DataFrame) -> DataFrame:
         moved_before = moved
 
 
+def rerun_plan(runs: DataFrame, inputs: DataFrame, is_source: Column) -> DataFrame:
+    """The smallest backfill that repairs the source runs: they and their downstream runs, in waves."""
+    stale = downstream_runs(runs, inputs, is_source)
+    return stale.select("run_id", "cause_run_id").join(backfill_waves(stale, inputs), "run_id")
+
+
 def first_tries(runs: DataFrame) -> DataFrame:
     """For every retry of an existing run, the ``first_run_id`` it goes back to; null on a cycle.
 

@@ -11,7 +11,8 @@ from millrace.functions.json_values import as_members, json_kind
 from millrace.functions.numbers import finite
 from millrace.functions.sketches import distinct_sketch
 from millrace.functions.times import utc_date, wall_clock
-from millrace.operators.models import RECORD_TYPES
+from millrace.operators.models import RECORD_TYPES, RECORD_VERSION
+from millrace.operators.ordering import with_neighbors
 from millrace.scratch import pin
 
 DEFECT_GOAL_PERCENT = 1
@@ -85,3 +86,28 @@ def late_dates(raw: DataFrame, grace_days: int = 1) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"),
     )
     return per_date.where(F.col("late_records") > 0)
+
+
+def version_history(raw: DataFrame) -> DataFrame:
+    """Every landing of each record id, with the time for which it was the current version.
+
+    ``change`` is ``new`` for an id's first landing, ``repeat`` if time, value and type are as in the
+    one before, and otherwise ``update``. ``valid_to`` is null for the current version.
+    """
+    content = F.struct("timestamp", "value", "type")
+    landings = raw.where(F.col("id").isNotNull()).select(
+        "id", *RECORD_VERSION, F.struct("loaded_at", content.alias("content")).alias("landing")
+    )
+    change = (
+        F.when(F.col("before").isNull(), "new")
+        .when(F.col("before.content") == F.col("landing.content"), "repeat")
+        .otherwise("update")
+    )
+    return with_neighbors(landings, ["id"], RECORD_VERSION, "landing").select(
+        "id",
+        "row_id",
+        "landing.content.*",
+        change.alias("change"),
+        F.col("loaded_at").alias("valid_from"),
+        F.col("after.loaded_at").alias("valid_to"),
+    )

@@ -1,8 +1,11 @@
 """Figures about workflow runs: what they loaded, how reliable they are and how long they take."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import HOUR, instant, micros
 from millrace.operators.checks import check_error_threshold
 from millrace.operators.cleaning import VALID
 from millrace.operators.models import count_by_type
@@ -13,6 +16,9 @@ RELIABILITY_GOAL_PERCENT = 99
 # A run is later than another by its start, and then by its id.
 RUN_ORDER = ("start_time", "run_id")
 
+# The schedules whose period is known, as patterns for a cron expression, and that period in hours.
+SCHEDULE_HOURS = {r"\A\d+ \* \* \* \*\z": 1, r"\A\d+ \d+ \* \* \*\z": 24}
+
 
 def loaded_per_run(judged: DataFrame, runs: DataFrame) -> DataFrame:
     """For every run, its valid records in all and by type; zeros if it has none."""
@@ -54,6 +60,29 @@ def reliability(
     )
 
 
+def freshness(
+    workflows: DataFrame, runs: DataFrame, raw: DataFrame, now: datetime, grace_periods: int = 2
+) -> DataFrame:
+    """When each workflow last landed a record by ``now``, held against its hourly or daily schedule.
+
+    It is ``overdue`` after more than ``grace_periods`` silent periods, or if it never landed any,
+    even when all its runs succeeded. Without such a schedule that is null.
+    """
+    landed = raw.where(F.col("loaded_at") <= instant(now))
+    last_loaded = F.max("loaded_at").alias("loaded_at")
+    per_run = landed.groupBy("run_id").agg(last_loaded)
+    per_workflow = per_run.join(runs, "run_id").groupBy("workflow_id").agg(last_loaded)
+    period = F.coalesce(*[F.when(F.col("cron").rlike(cron), hours) for cron, hours in SCHEDULE_HOURS.items()])
+    silent = (F.unix_micros(instant(now)) - F.unix_micros("loaded_at")) / micros(HOUR)
+    return workflows.join(per_workflow, "workflow_id", "left").select(
+        "workflow_id",
+        period.alias("period_hours"),
+        F.col("loaded_at").alias("last_loaded_at"),
+        silent.alias("silent_hours"),
+        F.when(period.isNotNull(), silent.isNull() | (silent > period * grace_periods)).alias("overdue"),
+    )
+
+
 def duration_model(runs: DataFrame, raw: DataFrame, slow_factor: float = 2.0) -> DataFrame:
     """Fit run time on landed rows per workflow, and flag the successful runs far above the line.
 

@@ -72,6 +72,11 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.mine_templates(_entries(spark, data_dir, spread=True))
 
 
+def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's late and repeated log deliveries, which tell how far the live panels can be trusted."""
+    return metrics.delivery_lag(_entries(spark, data_dir))
+
+
 def log_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each component's usual volume by hour of day, and flag later hours that depart from it."""
     entries = select_logs(_entries(spark, data_dir), [APPLICATION])

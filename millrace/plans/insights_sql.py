@@ -71,6 +71,15 @@ EXACT_MESSAGE_COUNTS = f"""
     SELECT {common.string_at(common.json_object("line"), "event")} AS message, count(*) AS occurrences
     FROM log_entries WHERE job = 'app' AND message IS NOT NULL GROUP BY message"""
 
+DELIVERY_PER_HOST = """
+    SELECT host, count(*) AS entries, count(*) FILTER (copies > 1) AS redelivered,
+           count(*) FILTER (seconds > 3600) AS late_entries,
+           avg(seconds) AS mean_lag_seconds, max(seconds) AS max_lag_seconds
+    FROM (SELECT entry_id, host, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS seconds,
+                 count(*) AS copies
+          FROM log_entries GROUP BY ALL)
+    GROUP BY host"""
+
 HOURLY_VOLUME_VERDICTS = """
     WITH counts AS (
         SELECT component, date_trunc('hour', event_time AT TIME ZONE 'UTC') AS start, count(*) AS n

@@ -1,11 +1,14 @@
 """Data quality of the landing table and the run history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import checks, cleaning, profiling
 from millrace.operators.models import RECORD_COLUMNS, RECORD_TYPES, stage_records
 from millrace.operators.rows import union_all
+from millrace.session import run_together
 from millrace.sources.tables import read_table
 
 # Child table and column, then parent table and key.
@@ -52,7 +55,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(column).alias("missing_key"),
         )
 
-    return union_all(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
+    return union_all(run_together(spark, *[partial(orphans, *foreign_key) for foreign_key in FOREIGN_KEYS]))
 
 
 def post_validation_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,11 @@ def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.schema_drift(cleaning.parse_records(_raw(spark, data_dir, spread=True)))
 
 
+def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's versions with their periods of validity, to see what a merge overwrote and when."""
+    return profiling.version_history(_raw(spark, data_dir))
+
+
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past dates that keep receiving records, and how late, as a list of what to rerun."""
     return profiling.late_dates(_raw(spark, data_dir))

@@ -49,6 +49,15 @@ MEMBER_KINDS = f"""
            min(loaded_at) AS first_seen, max(loaded_at) AS last_seen
     FROM objects, json_each(record) m GROUP BY 1, 2"""
 
+VERSION_HISTORY = """
+    SELECT id, row_id, timestamp, value, type,
+           CASE WHEN row_number() OVER landings = 1 THEN 'new'
+                WHEN lag([timestamp, value, type]) OVER landings IS NOT DISTINCT FROM [timestamp, value, type]
+                THEN 'repeat' ELSE 'update' END AS change,
+           loaded_at AS valid_from, lead(loaded_at) OVER landings AS valid_to
+    FROM raw_workflow_data WHERE id IS NOT NULL
+    WINDOW landings AS (PARTITION BY id ORDER BY loaded_at, row_id)"""
+
 LATE_DATES = f"""
     SELECT date, count(*) AS records, count(*) FILTER (delay > 1) AS late_records,
            max(delay)::INT AS max_delay_days, max(loaded_at) AS last_loaded_at

@@ -1,5 +1,7 @@
 """The run history: loads, errors, reliability, durations and lineage."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from millrace.operators.cleaning import judge_rows
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.tables import read_table
 
+FRESHNESS_CHECK = datetime(2024, 3, 18, tzinfo=UTC)
+
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workflow_runs")
@@ -32,6 +36,13 @@ def workflow_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.reliability(read_table(spark, data_dir, "workflows"), _runs(spark, data_dir))
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workflow's last landed record against its schedule, to find sources that have gone quiet."""
+    workflows = read_table(spark, data_dir, "workflows")
+    raw = read_table(spark, data_dir, "raw_workflow_data")
+    return runs.freshness(workflows, _runs(spark, data_dir), raw, FRESHNESS_CHECK)
+
+
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how each workflow's run time grows with its records, and flag the far too slow runs."""
     return runs.duration_model(_runs(spark, data_dir), read_table(spark, data_dir, "raw_workflow_data"))
@@ -48,6 +59,12 @@ def backfill_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.backfill_waves(_runs(spark, data_dir), read_table(spark, data_dir, "run_inputs"))
 
 
+def stale_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the runs that failures made stale, in the waves in which to redo them."""
+    inputs = read_table(spark, data_dir, "run_inputs")
+    return lineage.rerun_plan(_runs(spark, data_dir), inputs, F.col("status") == "failed")
+
+
 def retry_chain_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tries each piece of work took, and how it ended."""
     return lineage.retry_chains(_runs(spark, data_dir))

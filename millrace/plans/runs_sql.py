@@ -2,10 +2,25 @@
 
 from millrace.plans import common_sql as common
 
-_KNOWN_LINKS = """
+
+def _links_among(runs: str) -> str:
+    return f"""
     SELECT DISTINCT upstream_run_id AS maker, run_id AS reader FROM run_inputs
-    WHERE run_id IN (SELECT run_id FROM workflow_runs)
-      AND upstream_run_id IN (SELECT run_id FROM workflow_runs)"""
+    WHERE run_id IN (SELECT run_id FROM {runs}) AND upstream_run_id IN (SELECT run_id FROM {runs})"""
+
+
+def _waves_of(runs: str) -> str:
+    return f"""
+    WITH RECURSIVE links AS ({_links_among(runs)}),
+    placed (run_id, wave) USING KEY (run_id) AS (
+        SELECT run_id, 0 FROM {runs} WHERE run_id NOT IN (SELECT reader FROM links)
+        UNION ALL
+        SELECT reader, max(done.wave) + 1
+        FROM links LEFT JOIN recurring.placed done ON done.run_id = maker
+        WHERE reader IN (SELECT reader FROM placed JOIN links ON run_id = maker)
+        GROUP BY reader HAVING count(done.wave) = count(*))
+    SELECT run_id, wave, wave IS NULL AS blocked FROM {runs} LEFT JOIN placed USING (run_id)"""
+
 
 LOADED_PER_RUN = f"""
     SELECT run_id, count(row_id) AS total_count,
@@ -32,6 +47,16 @@ RELIABILITY = """
            last(status ORDER BY start_time, run_id) AS latest_status
     FROM workflows LEFT JOIN workflow_runs USING (workflow_id) GROUP BY workflow_id"""
 
+FRESHNESS = r"""
+    SELECT workflow_id,
+           CASE WHEN regexp_full_match(cron, '\d+( \*){4}') THEN 1
+                WHEN regexp_full_match(cron, '\d+ \d+( \*){3}') THEN 24 END AS period_hours,
+           max(loaded_at) FILTER (loaded_at <= TIMESTAMPTZ '2024-03-18 00:00:00+00') AS last_loaded_at,
+           (epoch_us(TIMESTAMP '2024-03-18') - epoch_us(last_loaded_at)) / 3.6e9 AS silent_hours,
+           coalesce(silent_hours, 'inf') > 2 * period_hours AS overdue
+    FROM workflows LEFT JOIN workflow_runs USING (workflow_id) LEFT JOIN raw_workflow_data USING (run_id)
+    GROUP BY workflow_id, cron"""
+
 EXPECTED_DURATIONS = """
     WITH timed AS (
         SELECT run_id, workflow_id, count(row_id) AS landed_rows,
@@ -48,7 +73,7 @@ EXPECTED_DURATIONS = """
     FROM timed JOIN lines USING (workflow_id)"""
 
 STALE_RUNS = f"""
-    WITH RECURSIVE links AS ({_KNOWN_LINKS}),
+    WITH RECURSIVE links AS ({_links_among("workflow_runs")}),
     reached (run_id, hops, cause_run_id) USING KEY (run_id) AS (
         SELECT run_id, 0, run_id FROM workflow_runs WHERE status = 'failed'
         UNION ALL
@@ -56,16 +81,11 @@ STALE_RUNS = f"""
         WHERE reader NOT IN (SELECT run_id FROM recurring.reached) GROUP BY reader)
     FROM reached"""
 
-BACKFILL_WAVES = f"""
-    WITH RECURSIVE links AS ({_KNOWN_LINKS}),
-    placed (run_id, wave) USING KEY (run_id) AS (
-        SELECT run_id, 0 FROM workflow_runs WHERE run_id NOT IN (SELECT reader FROM links)
-        UNION ALL
-        SELECT reader, max(done.wave) + 1
-        FROM links LEFT JOIN recurring.placed done ON done.run_id = maker
-        WHERE reader IN (SELECT reader FROM placed JOIN links ON run_id = maker)
-        GROUP BY reader HAVING count(done.wave) = count(*))
-    SELECT run_id, wave, wave IS NULL AS blocked FROM workflow_runs LEFT JOIN placed USING (run_id)"""
+BACKFILL_WAVES = _waves_of("workflow_runs")
+
+STALE_RUNS_IN_WAVES = f"""
+    WITH stale AS ({STALE_RUNS})
+    SELECT run_id, cause_run_id, wave, blocked FROM stale JOIN ({_waves_of("stale")}) USING (run_id)"""
 
 RETRY_CHAINS = """
     WITH RECURSIVE chains AS (

@@ -12,6 +12,9 @@ from millrace.sources.tasks import pack_small_files
 
 BYTES_PER_MICRO_BATCH = 64 * 2**30
 
+# Spark cannot even set aside a CSV record with more fields than this; it fails the read.
+MAX_CSV_FIELDS = 2**18
+
 
 def require_path(spark: SparkSession, path: str | None) -> None:
     """Refuse a path that is not given or names nothing."""
@@ -93,7 +96,7 @@ def read_csv(
 
     Fields are taken by position; without a schema they are text, named by the header. Quoted
     fields may hold delimiters, doubled quotes and line breaks. Lines may end in LF or CRLF, even
-    within one file, and a carriage return that ends a record is always read as part of its line end.
+    within one file. A carriage return at either end of a record is always taken for a line end.
     """
     require_path(spark, path)
     # Splitting at LF alone keeps quoted CRLF intact; an empty CRLF line then looks like a comment.
@@ -105,6 +108,7 @@ def read_csv(
         escape='"',
         sep=delimiter,
         encoding=encoding,
+        maxColumns=MAX_CSV_FIELDS,
         recursiveFileLookup=True,
     )
     declared = StructType.fromDDL(schema) if schema else reader.csv(path).schema

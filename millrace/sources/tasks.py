@@ -19,7 +19,7 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if _has_row_groups(rows.sparkSession, path, min(cores // 2, 32)):
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores)
 
 
 def pack_small_files(scan: DataFrame) -> DataFrame:

@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import HOUR, MINUTE, instant, utc_date
+from millrace.functions.times import HOUR, MINUTE, instant, step_end, utc_date
 from millrace.jobs.upkeep import LIVE_LOGS, by_event_date
 from millrace.logs.metrics import count_over_time, log_rate
 from millrace.logs.parsing import to_entries
 from millrace.logs.requests import SLOW_AFTER, request_states
 from millrace.logs.selection import ERRORS, TAIL_LINES, of_services, select_logs, tail_logs
 from millrace.operators.checks import DEFAULT_ERROR_THRESHOLD
+from millrace.scratch import staged
 from millrace.session import run_together
+from millrace.sinks.files import Footprint
 from millrace.sinks.mutations import append_new, replace_keys
-from millrace.sinks.warehouse import Warehouse
+from millrace.sinks.warehouse import Warehouse, in_partitions
 from millrace.streaming.runtime import Pace, append_batch, start_merging, start_stream
 
 FOLLOWED_LINES = "followed_lines"
 LOG_SERIES = "log_series"
-ERROR_COUNTS, ERROR_ALERTS = "error_counts", "error_alerts"
+SEEN_ERRORS, ERROR_COUNTS, ERROR_ALERTS = "seen_errors", "error_counts", "error_alerts"
 HANGING_REQUESTS = "hanging_requests"
 
 _TAIL_BATCH = -1
@@ -95,26 +97,31 @@ def stream_error_alerts(
 ) -> StreamingQuery:
     """Keep each component's distinct errors per step in ``error_counts``.
 
-    A step that passes the threshold gets one row in ``error_alerts``, however long it keeps
-    growing. The state holds the id of every error, so that a copy never counts twice.
+    A step that passes the threshold gets one row in ``error_alerts``, however long it keeps growing.
+    Errors are remembered in ``seen_errors``, by date, so a copy never counts twice and the stream
+    needs no state. Each batch counts again just the steps that it touches.
     """
 
-    def merge(counts: DataFrame) -> None:
-        alerts = counts.where("alert").select("step_end", "component", "errors")
-        run_together(
-            warehouse.spark,
-            lambda: _replace_points(warehouse, ERROR_COUNTS, counts, ["component"]),
-            lambda: append_new(warehouse, ERROR_ALERTS, alerts, ["step_end", "component"]),
+    def merge(errors: DataFrame) -> None:
+        append_new(warehouse, SEEN_ERRORS, errors, ["entry_id"], "date")
+        seen = in_partitions(warehouse.read(SEEN_ERRORS), "date", Footprint.of(errors, "date").partitions)
+        touched = seen.join(errors.select("step_end").distinct(), "step_end", "left_semi")
+        recounted = touched.groupBy("step_end", "component").agg(
+            F.count("*").alias("errors"), (F.count("*") > threshold).alias("alert")
         )
-
-    errors = select_logs(entries, [ERRORS]).select("entry_id", "event_time", "component")
-    counts = count_over_time(errors.dropDuplicates(["entry_id"]), ["component"], step).select(
-        "step_end",
-        "component",
-        F.col("entries").alias("errors"),
-        (F.col("entries") > threshold).alias("alert"),
+        with staged(recounted) as counts:
+            alerts = counts.where("alert").drop("alert")
+            run_together(
+                warehouse.spark,
+                lambda: _replace_points(warehouse, ERROR_COUNTS, counts, ["component"]),
+                lambda: append_new(warehouse, ERROR_ALERTS, alerts, ["step_end", "component"]),
+            )
+
+    ends = step_end("event_time", step)
+    arriving = select_logs(entries, [ERRORS]).select(
+        "entry_id", "component", ends.alias("step_end"), utc_date(ends).alias("date")
     )
-    return start_merging(counts, warehouse, ERROR_COUNTS, merge, pace)
+    return start_merging(arriving, warehouse, ERROR_COUNTS, merge, pace)
 
 
 def _replace_points(warehouse: Warehouse, table: str, points: DataFrame, labels: Sequence[str]) -> None:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs.upkeep import RECORD_VERSION
 from millrace.operators import cleaning
-from millrace.operators.models import daily_summary, stage_records
+from millrace.operators.models import RECORD_VERSION, daily_summary, stage_records
 from millrace.session import run_together
 from millrace.sinks.mutations import upsert
 from millrace.sinks.warehouse import Change, Warehouse

@@ -59,6 +59,7 @@ STATED_IN_SQL = {
     quality.check_relationships: quality_sql.ORPHANED_ROWS,
     quality.post_validation_error_rate: quality_sql.DAILY_DEFECTS,
     quality.record_schema_drift: quality_sql.MEMBER_KINDS,
+    quality.record_version_history: quality_sql.VERSION_HISTORY,
     quality.late_record_report: quality_sql.LATE_DATES,
     storage.parameterized_sql_query: storage_sql.RECORDS_PER_TEAM,
     storage.sql_first_row: storage_sql.LARGEST_ORDER,
@@ -74,9 +75,11 @@ STATED_IN_SQL = {
     runs.load_type_counts: runs_sql.LOADED_PER_RUN,
     runs.run_error_threshold: runs_sql.ERRORS_PER_RUN,
     runs.workflow_reliability: runs_sql.RELIABILITY,
+    runs.source_freshness: runs_sql.FRESHNESS,
     runs.run_duration_model: runs_sql.EXPECTED_DURATIONS,
     runs.stale_downstream_runs: runs_sql.STALE_RUNS,
     runs.backfill_waves: runs_sql.BACKFILL_WAVES,
+    runs.stale_rerun_plan: runs_sql.STALE_RUNS_IN_WAVES,
     runs.retry_chain_outcomes: runs_sql.RETRY_CHAINS,
     logs.parse_app_logs: logs_sql.PARSED_APPLICATION_LINES,
     logs.enrich_log_events: logs_sql.ENRICHED_EVENTS,
@@ -95,6 +98,7 @@ STATED_IN_SQL = {
     insights.error_bursts: insights_sql.ERROR_BURSTS,
     insights.host_errors_during_runs: insights_sql.ERRORS_DURING_RUNS,
     insights.latest_run_logs: insights_sql.LATEST_RUN_ENTRIES,
+    insights.log_delivery_lag: insights_sql.DELIVERY_PER_HOST,
     insights.log_volume_anomalies: insights_sql.HOURLY_VOLUME_VERDICTS,
     streams.stream_daily_summary: streams_sql.SUMMARY_OF_CURRENT_VERSIONS,
     streams.log_shipping_stream: streams_sql.SHIPPED_LINES,

@@ -95,7 +95,7 @@ def test_joins_split_a_hot_key(spark, small_dir, many_tasks, join):
     }
     with session_settings(spark, small_limits):
         if join == "relationships":
-            result = checks.check_relationships(raw, "run_id", history, "run_id")
+            result = checks.check_relationships(raw, "run_id", history.where("run_id > 1"), "run_id")
         elif join == "stages":
             plans = stages.stage_plans(history, read_table(spark, small_dir, "workflows"))
             result = stages.apply_stage_plans(raw, plans)

@@ -125,6 +125,8 @@ def test_settings_take_secrets_from_the_environment_and_never_show_them(monkeypa
                 "file": {"enabled": False},
                 "destinations": [{"type": "database", "connection_string": "${FEED_SECRET}", "table": "t"}],
             },
+            "monitoring": {"error_threshold": None},
+            "features": None,
             "schedule": {"cron": "0 * * * *"},
         }
     )
