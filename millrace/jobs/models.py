@@ -102,8 +102,9 @@ class Project:
 
 
 def summary_model(staged_rows: DataFrame) -> DataFrame:
-    """The stored form of the daily summary."""
-    return stamp_processed_at(daily_summary(staged_rows))
+    """The stored form of the daily summary; its dates, one file each, are written side by side."""
+    cores = staged_rows.sparkSession.sparkContext.defaultParallelism
+    return stamp_processed_at(daily_summary(staged_rows)).repartition(cores, "date")
 
 
 def summary_project(

@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.log_text import contains_phrase
-from millrace.functions.times import HOUR, instant
+from millrace.functions.times import HOUR, instant, step_start
 from millrace.operators.ordering import with_neighbors
 from millrace.operators.rows import top_per_group
 from millrace.scratch import materialize
@@ -110,7 +110,12 @@ def tail_logs(
 
 
 def _newest(entries: DataFrame, group: str, limit: int) -> DataFrame:
-    return top_per_group(entries, [group], [F.desc(name) for name in ENTRY_ORDER], limit)
+    """Counts per hour first show how far back any group reaches, so older lines are never read."""
+    hours = entries.groupBy(group, step_start("event_time", HOUR).alias("hour")).count()
+    newer = F.sum("count").over(Window.partitionBy(group).orderBy(F.desc("hour"))) - F.col("count")
+    needed = hours.withColumn("newer", newer).where(F.col("newer") < limit)
+    recent = entries.where(F.col("event_time") >= needed.agg(F.min("hour")).scalar())
+    return top_per_group(recent, [group], [F.desc(name) for name in ENTRY_ORDER], limit)
 
 
 def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs import dashboards
-from millrace.jobs.models import SUMMARY, summary_model
+from millrace.jobs.models import SUMMARY
 from millrace.operators import cleaning, reports
-from millrace.operators.models import stage_records
+from millrace.operators.models import daily_summary, stage_records
 from millrace.operators.rows import distinct_values
 from millrace.operators.sales import Selection, monthly_sales
 from millrace.sinks.warehouse import Warehouse
@@ -19,7 +19,7 @@ def _raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary_model(stage_records(_raw(spark, data_dir)))
+    return daily_summary(stage_records(_raw(spark, data_dir)))
 
 
 def workflow_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

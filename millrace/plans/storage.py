@@ -73,7 +73,8 @@ def sql_create_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the misspelled record types in a stored copy of the landing table."""
     warehouse, raw = Warehouse.in_scratch(spark, "update"), read_table(spark, data_dir, "raw_workflow_data")
-    warehouse.write("records", raw.withColumn("previous_type", F.lit(None).cast("string")))
+    added = {"previous_type": F.lit(None).cast("string"), "load_date": utc_date("loaded_at")}
+    warehouse.write("records", raw.withColumns(added), partition_by="load_date")
     written, repaired = F.col("type"), F.lower(F.trim("type"))
     misspelled = repaired.isin("type1", "type2") & (written != repaired)
     mutations.update_rows(warehouse, "records", misspelled, {"type": repaired, "previous_type": written})
@@ -82,10 +83,10 @@ def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the refunds and zero orders from a stored copy of the orders."""
-    warehouse = Warehouse.in_scratch(spark, "delete")
-    warehouse.write("orders", read_table(spark, data_dir, "shop_orders"))
+    warehouse, orders = Warehouse.in_scratch(spark, "delete"), read_table(spark, data_dir, "shop_orders")
+    warehouse.write("orders", orders.withColumn("year", F.year("order_datetime")), partition_by="year")
     mutations.delete_rows(warehouse, "orders", F.col("sales") <= 0)
-    return warehouse.read("orders")
+    return warehouse.read("orders").drop("year")
 
 
 def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,9 +70,12 @@ def test_reports_read_only_the_columns_they_need(spark, small_dir):
 
 
 @pytest.mark.parametrize("query", [logs.latest_logs, logs.tail_service_logs])
-def test_newest_lines_are_cut_before_each_shuffle(spark, small_dir, query):
+def test_newest_lines_skip_old_files_and_are_cut_before_each_shuffle(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == needed_shuffles(plan) == 2
+    lines, _, cutoff = plan.partition("+- Subquery")
+    assert len(re.findall(r"WindowGroupLimit .* Partial", lines)) == needed_shuffles(lines) == 2
+    assert "line:string" not in re.search("ReadSchema: .*", cutoff)[0]
+    assert "GreaterThanOrEqual(event_time,ScalarSubquery" in plan
 
 
 def test_the_first_row_needs_no_sort(spark, small_dir):
