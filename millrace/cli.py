@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import object_store, plans
-from millrace.jobs import dashboards, intake, models, upkeep, workflows
+from millrace.jobs import dashboards, intake, models, registered, upkeep, workflows
 from millrace.jobs.settings import load_workflow
 from millrace.logs import selection
 from millrace.operators.sales import Selection
@@ -118,7 +118,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_registered(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all registered workflows, or one by name."""
-    report = workflows.run_registered_workflows(
+    report = registered.run_registered_workflows(
         Warehouse(spark, options.warehouse),
         read_table(spark, options.data, "workflows"),
         read_table(spark, options.data, "workflow_runs"),
@@ -183,6 +183,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     match options.name:
         case "workflow":
             dashboards.refresh_workflow_dashboard(warehouse)
+        case "success" | "sales" if not options.data:
+            raise ValueError(f"The {options.name} dashboard needs --data")
         case "success":
             raw = read_table(spark, options.data, models.SOURCE)
             dashboards.refresh_success_dashboard(warehouse, raw)
@@ -191,21 +193,21 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
             chosen = Selection(options.category, options.year)
             dashboards.refresh_sales_dashboard(warehouse, orders, chosen)
         case name:
-            entries, during = read_table(spark, options.data, "log_entries"), _range(options)
+            entries, during = _entries(spark, options), _range(options)
             step = timedelta(minutes=options.step_minutes)
             dashboards.refresh_log_dashboard(warehouse, entries, LOG_DASHBOARDS[name], step, during)
 
 
 def _logs(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show log entries by label and time, newest first."""
-    entries = read_table(spark, options.data, "log_entries")
+    entries = _entries(spark, options)
     selected = selection.select_logs(entries, options.matchers, _range(options))
     _deliver(selected.orderBy(*selection.ENTRY_ORDER, ascending=False), options)
 
 
 def _tail(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the last log lines of some services, or of all."""
-    entries = read_table(spark, options.data, "log_entries")
+    entries = _entries(spark, options)
     lines = selection.tail_logs(entries, options.services or None, options.lines)
     _deliver(lines.orderBy("service", "position"), options)
 
@@ -225,6 +227,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(arriving, Warehouse(spark, options.warehouse), pace=pace).awaitTermination()
 
 
+def _entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.data:
+        return read_table(spark, options.data, "log_entries")
+    return Warehouse(spark, options.warehouse).read(upkeep.LIVE_LOGS)
+
+
 def _range(options: argparse.Namespace) -> selection.TimeRange | None:
     return options.until and selection.TimeRange(options.until, timedelta(hours=options.hours))
 
@@ -237,9 +245,12 @@ def _matcher(text: str) -> selection.Matcher:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, result, period = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, warehouse, log, result, period = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    either = log.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="read the log entries among these input tables")
+    either.add_argument("--warehouse", help="read the log store of this warehouse")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=100, help="rows to print otherwise")
     period.add_argument("--until", type=datetime.fromisoformat, help="end of a time range, in UTC")
@@ -262,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     command("update", _update, data, warehouse)
     command("merge", _merge, data, warehouse)
     command("upload", _upload, data, warehouse)("store", help="folder of the object store")
-    command("logs", _logs, data, period, result)("matchers", nargs="*", type=_matcher)
+    command("logs", _logs, log, period, result)("matchers", nargs="*", type=_matcher)
 
     argument = command("run", _run, warehouse)
     argument("settings", help="YAML or JSON file")
@@ -283,13 +294,14 @@ def _parser() -> argparse.ArgumentParser:
     argument("bucket")
     argument("prefix", nargs="?")
 
-    argument = command("dashboard", _dashboard, data, warehouse, period)
+    argument = command("dashboard", _dashboard, warehouse, period)
+    argument("--data", help="folder of the input tables; without it, logs come from the warehouse")
     argument("name", choices=["workflow", "success", "sales", *LOG_DASHBOARDS])
     argument("--step-minutes", type=float, default=60)
     argument("--category", default="%")
     argument("--year", default="%")
 
-    argument = command("tail", _tail, data, result)
+    argument = command("tail", _tail, log, result)
     argument("services", nargs="*")
     argument("--lines", type=int, default=selection.TAIL_LINES)
 

@@ -3,14 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.models import MODEL_TESTS, CheckReport, summary_project
-from millrace.jobs.workflows import accepted, rejects, transform_extract
+from millrace.operators.extracts import Extract
 from millrace.operators.models import stage_cleaned_records
-from millrace.operators.rows import union_all
 from millrace.scratch import staged
 from millrace.session import run_together
 from millrace.sinks.warehouse import Warehouse
@@ -37,17 +36,18 @@ def extract_load_model(warehouse: Warehouse, sources: Mapping[str, Source]) -> F
     """
     at = datetime.now(UTC)
 
-    def cleaned(name: str) -> DataFrame:
-        extract = read_source(warehouse.spark, sources[name])
+    def cleaned(name: str) -> Extract:
+        extract = read_source(warehouse.spark, sources[name]).cleaned(at)
         origin = F.to_json(F.struct(F.lit(name).alias("source"), *extract.origin))
-        return transform_extract(extract, True, at).withColumn("origin", origin).drop(*extract.origin)
+        return Extract(extract.rows.withColumn("origin", origin).drop(*extract.origin), ("origin",))
 
-    batches = [cleaned(name) for name in sources]
-    with staged(union_all(batch.select(*batches[0].columns) for batch in batches)) as batch:
+    combined = reduce(Extract.union, map(cleaned, sources))
+    with staged(combined.rows) as rows:
+        batch = combined.with_rows(rows)
         loaded, set_aside = run_together(
             warehouse.spark,
-            lambda: warehouse.write(LOADED, accepted(batch), "append"),
-            lambda: warehouse.write(REJECTS, rejects(batch, ["origin"]), "append"),
+            lambda: warehouse.write(LOADED, batch.accepted(), "append"),
+            lambda: warehouse.write(REJECTS, batch.rejects(), "append"),
         )
     project = summary_project(warehouse, warehouse.sql_name(LOADED), stage_cleaned_records, MODEL_TESTS)
     return FlowReport(loaded, set_aside, project.build(), project.test())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant, utc_date
+from millrace.logs.parsing import CONTAINER_LABELS
 from millrace.operators.models import RECORD_VERSION
 from millrace.session import run_together
 from millrace.sinks.mutations import append_new, move_rows, upsert
@@ -39,8 +40,9 @@ def by_event_date(entries: DataFrame) -> DataFrame:
 
 
 def store_logs(warehouse: Warehouse, entries: DataFrame) -> int:
-    """Append entries to ``live_logs``; returns their number."""
-    return warehouse.write(LIVE_LOGS, by_event_date(entries), "append", "date")
+    """Append entries to ``live_logs``, the table that shipping fills too; returns their number."""
+    unknown = {name: F.lit(None).cast("string") for name in CONTAINER_LABELS if name not in entries.columns}
+    return warehouse.write(LIVE_LOGS, by_event_date(entries.withColumns(unknown)), "append", "date")
 
 
 def archive_expired_logs(warehouse: Warehouse, now: datetime, retention: timedelta = RETENTION) -> int:

@@ -9,6 +9,7 @@ from millrace.functions.times import rfc3339_instant
 
 APPLICATION_SCRAPE = "cli_logs"
 CONTAINER_SCRAPE = "containers"
+CONTAINER_LABELS = ("container", "service", "project")
 
 # The job label that each kind of scraped file gets.
 JOB_LABELS = {APPLICATION_SCRAPE: "app", "system": "varlogs"}
@@ -92,9 +93,7 @@ def to_entries(scraped: DataFrame) -> DataFrame:
         "event_time",
         "host",
         "job",
-        "container",
-        "service",
-        "project",
+        *CONTAINER_LABELS,
         "level",
         "component",
         "logger",

@@ -57,7 +57,7 @@ def recent_summaries(
 def daily_success_rate(judged: DataFrame) -> DataFrame:
     """Records processed, successful and failed per UTC date of landing, with the success rate."""
     processed, successful = F.count("*"), F.count_if(F.col("verdict") == VALID)
-    # Whole-number arithmetic rounds half up exactly; a double can land just below the half.
+    # In whole numbers a half always goes up; a double can land just below it.
     per_mille = F.call_function("div", successful * 2000 + processed, processed * 2)
     return judged.groupBy(utc_date("loaded_at").alias("date")).agg(
         processed.alias("records_processed"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.database import Database, read_database, write_database
 from millrace.folders import Location
-from millrace.jobs import workflows
+from millrace.jobs import registered, workflows
 from millrace.jobs.full_flow import extract_load_model
 from millrace.jobs.models import SOURCE, SUMMARY, asset_project
 from millrace.jobs.settings import Workflow
@@ -78,7 +78,7 @@ def database_workflow_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_configured_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every registered workflow against its own source and report the rows at each stage."""
     uploads = read_table(spark, data_dir, "object_uploads", spread=True)
-    report = workflows.run_registered_workflows(
+    report = registered.run_registered_workflows(
         Warehouse.in_scratch(spark, "registered"),
         read_table(spark, data_dir, "workflows"),
         read_table(spark, data_dir, "workflow_runs"),
@@ -90,7 +90,7 @@ def run_configured_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_stages_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform each run's batch by the cleaning and enrichment stages of its workflow."""
-    records = workflows.run_configured_stages(
+    records = registered.run_configured_stages(
         Warehouse.in_scratch(spark, "stages"),
         read_table(spark, data_dir, "raw_workflow_data"),
         read_table(spark, data_dir, "workflow_runs"),
@@ -134,8 +134,8 @@ def source_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def losses(name: str) -> DataFrame:
         extract = read_source(spark, sources[name])
-        batch = workflows.transform_extract(extract, clean=extract.free_form)
-        return workflows.stage_row_counts(batch.withColumn("source", F.lit(name)), ["source", "problem"])
+        counts = (extract.cleaned() if extract.free_form else extract).counts_by_problem()
+        return counts.select(F.lit(name).alias("source"), "*")
 
     return union_all(map(losses, sources))
 

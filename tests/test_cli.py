@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from millrace.cli import main
+from millrace.jobs.upkeep import store_logs
 from millrace.plans.common_sql import step_end
 from millrace.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -93,9 +94,11 @@ def test_logs_are_selected_and_tailed(run, small_dir):
     assert run("tail", "api", "--lines", "3", "--data", small_dir).count("|api ") == 3
 
 
-def test_shipped_lines_can_be_archived(spark, run, small_dir, warehouse, tmp_path):
+def test_shipped_lines_join_the_stored_ones_and_can_be_archived(spark, run, small_dir, warehouse, tmp_path):
+    stored = store_logs(warehouse, read_table(spark, small_dir, "log_entries"))
     scraped = read_table(spark, small_dir, "scraped_lines")
     scraped.write.parquet(str(tmp_path / "inbox"))
     run("stream", "shipping", "--once", "--inbox", tmp_path / "inbox", "--warehouse", warehouse.folder)
+    assert "|depot-api" in run("logs", "container=~depot-api.*", "--warehouse", warehouse.folder)
     moved = json.loads(run("archive", "--now", "2030-01-01", "--warehouse", warehouse.folder))
-    assert moved == {"moved": scraped.distinct().count()}
+    assert moved == {"moved": stored + scraped.distinct().count()}

@@ -82,7 +82,8 @@ def test_subfolders_can_name_the_encodings(spark, tmp_path, file_format, text):
         (tmp_path / encoding / "delivery").write_bytes(text.encode(encoding))
     extract = read_source(spark, FileSource(str(tmp_path), file_format, BY_SUBFOLDER))
     value = F.try_variant_get("record", "$.a", "string") if extract.free_form else F.col("a")
-    assert_rows(extract.rows.select(value, "problem"), [("é", None)] * 3 + [(None, "unsupported encoding")])
+    assert_rows(extract.accepted().select(value), [("é",)] * 3)
+    assert_rows(extract.rejects().select("is_record", "problem"), [(False, "unsupported encoding")])
 
 
 @pytest.mark.parametrize("file_format", ["json", "jsonl", "csv", "parquet"])

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.jobs import workflows
+from millrace.jobs import registered, workflows
 from millrace.jobs.full_flow import extract_load_model
 from millrace.jobs.intake import quarantine_invalid
 from millrace.jobs.settings import Workflow, parse_workflow
@@ -14,7 +14,7 @@ from millrace.operators.stages import Stage
 from millrace.sinks.destinations import FileDestination, TableDestination
 from millrace.sources.configured import FileSource, MockSource
 from millrace.sources.http import RetryPolicy
-from tests.support.build import table
+from tests.support.build import frame, table
 from tests.support.compare import assert_rows, tuples
 
 
@@ -56,6 +56,14 @@ def test_without_cleaning_every_record_is_loaded_as_it_came(warehouse, intake):
     assert ('"stray"',) in tuples(warehouse.read("records").select("raw_json"))
 
 
+def test_a_source_keeps_columns_named_like_the_reject_report(spark, warehouse, intake, tmp_path):
+    tickets = frame(spark, "problem string, is_record boolean, record int", [("leak", False, 1)])
+    tickets.write.parquet(str(tmp_path / "tickets"))
+    source = FileSource(str(tmp_path / "tickets"), "parquet")
+    workflows.run_pipeline(warehouse, replace(intake, source=source, clean=False))
+    assert_rows(warehouse.read("records").drop("processed_at"), tickets)
+
+
 def test_a_strict_workflow_loads_nothing_after_an_error(warehouse, intake):
     with pytest.raises(workflows.RunFailedError, match="3 errors"):
         workflows.run_pipeline(warehouse, replace(intake, fail_on_error=True))
@@ -74,24 +82,24 @@ def test_the_full_flow_builds_models_only_after_a_complete_load(warehouse, intak
 
 
 def test_one_registered_workflow_can_be_run_by_name(spark, warehouse):
-    registered = [{"workflow_name": "feed"}, {"workflow_name": "drop", "source_type": "file"}]
+    settings = [{"workflow_name": "feed"}, {"workflow_name": "drop", "source_type": "file"}]
     inputs = (
-        table(spark, "workflows", registered),
+        table(spark, "workflows", settings),
         table(spark, "workflow_runs", [{"workflow_id": 1}, {"workflow_id": 2}]),
         table(spark, "api_responses", [{"run_id": run, "body": '[{"id": 7}, 0]'} for run in (1, 2)]),
         table(spark, "object_uploads", [{"run_id": run, "content": b'{"id": 8}'} for run in (1, 2)]),
     )
-    report = workflows.run_registered_workflows(warehouse, *inputs, name="feed")
+    report = registered.run_registered_workflows(warehouse, *inputs, name="feed")
     assert tuples(report) == [(1, "api", "ran", 1, 0, 2, 1, 1)]
-    workflows.run_registered_workflows(warehouse, *inputs, name="drop")
+    registered.run_registered_workflows(warehouse, *inputs, name="drop")
     assert_rows(warehouse.read("workflow_records").select("workflow_id", "id"), [(1, 7), (2, 8)])
     with pytest.raises(LookupError):
-        workflows.run_registered_workflows(warehouse, *inputs, name="Feed")
+        registered.run_registered_workflows(warehouse, *inputs, name="Feed")
 
 
 def test_each_transformed_batch_is_described(spark, warehouse):
     stages = [{"name": "cleaning", "remove_duplicates": True}, {"name": "polish"}]
-    workflows.run_configured_stages(
+    registered.run_configured_stages(
         warehouse,
         table(spark, "raw_workflow_data", [{"run_id": run} for run in (1, 1, 2, 2, 3)]),
         table(spark, "workflow_runs", [{"workflow_id": 1}, {"workflow_id": 2}]),
