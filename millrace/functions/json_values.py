@@ -53,9 +53,10 @@ def member(value: Column | str, name: str) -> Column:
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: Column | str, path: str = "$") -> Column:
     """The text of a JSON string; null for every other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Every kind can be read as text, but only a string can be read as bytes.
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
 def as_integer(value: Column) -> Column:
@@ -75,8 +76,7 @@ def as_members(value: Column | str) -> Column:
 
 def string_member(value: Column | str, name: str) -> Column:
     """An object's member if it is a string; otherwise null."""
-    is_string = F.schema_of_variant(member(value, name)) == "STRING"
-    return F.when(is_string, F.try_variant_get(value, f'$["{name}"]', "string"))
+    return as_string(value, f'$["{name}"]')
 
 
 def is_object(value: Column | str) -> Column:

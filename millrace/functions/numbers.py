@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.json_values import as_string
+
 VALUE_CAP = 100.0
 
 # Value categories by exclusive upper bound; everything else is the top category.
@@ -43,10 +45,8 @@ def lenient_number(text: Column) -> Column:
 
 def coerce_value(value: Column) -> Column:
     """A JSON number, boolean (1 or 0) or numeric string as a double; anything else gives null."""
-    is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(is_string, lenient_number(value.cast("string"))).otherwise(
-        value.try_cast("double")
-    )
+    text = as_string(value)
+    return F.when(text.isNull(), value.try_cast("double")).otherwise(lenient_number(text))
 
 
 def exceeds_cap(number: Column, cap: float = VALUE_CAP) -> Column:

@@ -88,7 +88,7 @@ def normalize_timestamp(records: DataFrame) -> DataFrame:
     """
     given, text, parsed = js.member("record", "timestamp"), F.col("_text"), F.col("_parsed")
     return (
-        records.withColumn("_text", js.as_string(given))
+        records.withColumn("_text", js.string_member("record", "timestamp"))
         .withColumn("_parsed", wall_clock(text))
         .withColumn("timestamp", F.coalesce(canonical_iso(text, parsed), given.cast("string")))
         .transform(derive_date_hour, parsed)

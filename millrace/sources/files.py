@@ -13,7 +13,7 @@ from millrace.sources.tasks import pack_small_files
 BYTES_PER_MICRO_BATCH = 64 * 2**30
 
 # Spark cannot even set aside a CSV record with more fields than this; it fails the read.
-MAX_CSV_FIELDS = 2**18
+MAX_CSV_FIELDS = 2**16
 
 
 def require_path(spark: SparkSession, path: str | None) -> None:
