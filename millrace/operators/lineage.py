@@ -6,7 +6,6 @@ partition of a run that very many others point to.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,28 +25,29 @@ def known_links(runs: DataFrame, inputs: DataFrame) -> DataFrame:
 
 def _walk(
     start: DataFrame, links: DataFrame, choose: Callable[[Column], Column]
-) -> Iterator[tuple[int, DataFrame, int]]:
-    """Move from the runs at ``depth`` 0 to their readers, one link per step.
+) -> Iterator[tuple[DataFrame, int]]:
+    """Move from the start runs to their readers, one link per step, counting links in ``depth``.
 
-    A run's other columns travel with it. Of several arrivals at one run, ``choose`` keeps the
-    least or the greatest. Yields the depth, all runs reached so far, and how many lie at that depth.
+    A run's other columns travel with it. Of several arrivals at one run, ``choose`` keeps the least
+    or the greatest. Yields all runs reached so far, and how many of them ``moved`` in this step.
     """
-    carried = [name for name in start.columns if name not in ("run_id", "depth")]
-    links, reached = pin(links), start
-    for depth in count(1):
+    carried = start.drop("run_id").columns
+    links, moved = pin(links), F.col("moved")
+    reached = start.withColumns({"depth": F.lit(0), "moved": F.lit(True)})
+    while True:
         arrivals = (
-            reached.where(F.col("depth") == depth - 1)
+            reached.where(moved)
             .join(links, F.col("run_id") == F.col("maker"))
-            .select(F.col("reader").alias("run_id"), F.lit(depth).alias("depth"), *carried)
+            .select(F.col("reader").alias("run_id"), (F.col("depth") + 1).alias("depth"), moved, *carried)
         )
         chosen = (
-            reached.unionByName(arrivals)
+            arrivals.unionByName(reached.withColumn("moved", F.lit(False)))
             .groupBy("run_id")
-            .agg(choose(F.struct("depth", *carried)).alias("chosen"))
+            .agg(choose(F.struct("depth", *carried, moved)).alias("chosen"))
             .select("run_id", "chosen.*")
         )
-        reached, at_depth = pin_and_count(chosen, F.col("depth") == depth)
-        yield depth, reached, at_depth
+        reached, movers = pin_and_count(chosen, moved)
+        yield reached, movers
 
 
 def downstream_runs(runs: DataFrame, inputs: DataFrame, is_source: Column) -> DataFrame:
@@ -55,12 +55,10 @@ def downstream_runs(runs: DataFrame, inputs: DataFrame, is_source: Column) -> Da
 
     Of equally near sources, ``cause_run_id`` is the smallest. A source is its own cause.
     """
-    sources = runs.where(is_source).select(
-        "run_id", F.lit(0).alias("depth"), F.col("run_id").alias("cause_run_id")
-    )
+    sources = runs.where(is_source).select("run_id", F.col("run_id").alias("cause_run_id"))
     steps = _walk(sources, known_links(runs, inputs), F.min)
-    reached = next(reached for _, reached, newly_reached in steps if newly_reached == 0)
-    return reached.withColumnRenamed("depth", "hops")
+    reached = next(reached for reached, movers in steps if movers == 0)
+    return reached.select("run_id", F.col("depth").alias("hops"), "cause_run_id")
 
 
 def backfill_waves(runs: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -68,16 +66,15 @@ def backfill_waves(runs: DataFrame, inputs: DataFrame) -> DataFrame:
 
     Runs on a cycle or downstream of one cannot be ordered: they are ``blocked`` and have no wave.
     """
-    start = runs.select("run_id", F.lit(0).alias("depth"))
     # Each step pushes the readers of the last wave one wave further. Fewer runs move every time,
     # until only those are left that a cycle would keep moving for ever.
-    moved_before = None
-    for depth, placed, moved in _walk(start, known_links(runs, inputs), F.max):
-        if moved in (0, moved_before):
-            blocked = F.col("depth") == depth
-            wave = F.when(~blocked, F.col("depth"))
-            return placed.select("run_id", wave.alias("wave"), blocked.alias("blocked"))
-        moved_before = moved
+    movers_before = None
+    for placed, movers in _walk(runs.select("run_id"), known_links(runs, inputs), F.max):
+        if movers in (0, movers_before):
+            break
+        movers_before = movers
+    blocked = F.col("moved")
+    return placed.select("run_id", F.when(~blocked, F.col("depth")).alias("wave"), blocked.alias("blocked"))
 
 
 def rerun_plan(runs: DataFrame, inputs: DataFrame, is_source: Column) -> DataFrame:
