@@ -102,9 +102,8 @@ class Project:
 
 
 def summary_model(staged_rows: DataFrame) -> DataFrame:
-    """The stored form of the daily summary; its dates, one file each, are written side by side."""
-    cores = staged_rows.sparkSession.sparkContext.defaultParallelism
-    return stamp_processed_at(daily_summary(staged_rows)).repartition(cores, "date")
+    """The stored form of the daily summary."""
+    return stamp_processed_at(daily_summary(staged_rows))
 
 
 def summary_project(
@@ -114,7 +113,7 @@ def summary_project(
     tests: Mapping[str, Mapping[str, Sequence]] = SOURCE_TESTS | MODEL_TESTS,
 ) -> Project:
     """The staged records and, built from them, the daily summary."""
-    models = [Model(STAGED, [source], stage), Model(SUMMARY, [STAGED], summary_model, "date")]
+    models = [Model(STAGED, [source], stage), Model(SUMMARY, [STAGED], summary_model)]
     return Project(warehouse, models, declare_checks(tests))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.operators.rows import latest_per_key
 from millrace.scratch import staged
 from millrace.sinks.files import Footprint, gather_partitions
-from millrace.sinks.warehouse import Change, Warehouse, in_partitions
+from millrace.sinks.warehouse import Change, Warehouse, in_partitions, is_in_partitions
 
 
 def update_rows(
@@ -155,15 +155,19 @@ def refresh_partitions(
 ) -> None:
     """Replace the given partitions by their share of ``rows``, and leave all others as they are.
 
-    A given partition that gets no rows is emptied.
+    A given partition that gets no rows is emptied. A table too small to be stored in partitions is
+    rewritten to the same effect.
     """
     partitions = [None if value is None else str(value) for value in values]
-    share = in_partitions(rows, partition_by, partitions)
-    if warehouse.exists(table):
-        _open(warehouse, table, partition_by)
-        warehouse.overwrite(Change(table, share, partitions))
+    is_given = is_in_partitions(partition_by, partitions)
+    if not warehouse.exists(table):
+        warehouse.write(table, rows.where(is_given), "fail", partition_by)
+    elif warehouse.partition_column(table) is None:
+        others = warehouse.read_for_change(table).where(_not_true(is_given))
+        warehouse.apply(Change(table, others.unionByName(rows.where(is_given))))
     else:
-        warehouse.write(table, share, "fail", partition_by)
+        _open(warehouse, table, partition_by)
+        warehouse.overwrite(Change(table, rows.where(is_given), partitions))
 
 
 def _create(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None) -> int:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -214,13 +214,15 @@ class Warehouse:
         return Location(self.spark, f"{folder}/note.json")
 
 
-def in_partitions(rows: DataFrame, column: str | None, partitions: Iterable[Partition]) -> DataFrame:
+def is_in_partitions(column: str, partitions: Collection[Partition]) -> Column:
+    """The condition that a row falls into one of the given partitions."""
+    named = F.col(column).cast("string").isin([value for value in partitions if value is not None])
+    return named | F.col(column).isNull() if None in partitions else named
+
+
+def in_partitions(rows: DataFrame, column: str | None, partitions: Collection[Partition]) -> DataFrame:
     """The rows of the given partitions; all rows of a table without a partition column."""
-    if column is None:
-        return rows
-    values = list(partitions)
-    named = F.col(column).cast("string").isin([value for value in values if value is not None])
-    return rows.where(named | F.col(column).isNull() if None in values else named)
+    return rows if column is None else rows.where(is_in_partitions(column, partitions))
 
 
 def _read_note(note: Location) -> dict:

@@ -41,15 +41,22 @@ def test_a_selected_model_is_built_from_what_is_stored(spark, project):
         project.build("missing")
 
 
-def test_a_rerun_replaces_and_removes_only_the_requested_dates(spark, project):
+@pytest.mark.parametrize("partition_by", [None, "date"])
+def test_a_rerun_replaces_and_removes_only_the_requested_dates(spark, project, partition_by):
+    project.materialize_model(models.Model(SUMMARY, [STAGED], models.summary_model, partition_by))
     warehouse, now = project.warehouse, landed(spark, (1, "1"), (1, "1"), (2, "2"), (2, "2"), (5, "5"))
-    untouched = data_files(warehouse, f"{SUMMARY}/date=2024-03-01")
+
+    def first_day():
+        files = data_files(warehouse, f"{SUMMARY}/date=2024-03-01") if partition_by else None
+        return files, tuples(warehouse.read(SUMMARY).where("date = '2024-03-01'"))
+
+    untouched = first_day()
     for _ in range(2):
         models.rerun_summary_dates(warehouse, now, date(2024, 3, 2), date(2024, 3, 4))
         assert counts(warehouse) == {1: 1, 2: 2, None: 1}
     models.rerun_summary_dates(warehouse, now, date(2024, 3, 5))
     assert counts(warehouse) == {1: 1, 2: 2, 5: 1, None: 1}
-    assert data_files(warehouse, f"{SUMMARY}/date=2024-03-01") == untouched
+    assert first_day() == untouched
 
 
 def test_the_workflow_dashboard_draws_on_the_stored_summary(project):
