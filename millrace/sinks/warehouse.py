@@ -67,7 +67,7 @@ class Warehouse:
             return True
         definition = _read_note(self._definition(table))
         if definition:
-            self._attach(table, StructType.fromJson(definition["schema"]), definition["partition_by"])
+            self._attach(table, **definition)
             if definition["partition_by"]:
                 self.spark.catalog.recoverPartitions(self.sql_name(table))
         return bool(definition)
@@ -99,29 +99,20 @@ class Warehouse:
     ) -> int:
         """Create a table, or ``append`` to, ``replace`` or ``fail`` on one that exists.
 
-        Returns the number of rows written. Appended rows follow the table's columns by name.
+        Returns the number of rows written. Appended rows follow the table's columns by name. A
+        replacement is as safe as :meth:`apply`: the old table stays until the new rows are complete.
         """
         require_rule(if_exists)
         self.finish_changes(table)
-        path, name = self._path(table), self.sql_name(table)
+        definition = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
         if not self.exists(table):
             self._claim(table)
-        elif if_exists == "fail":
-            raise TableExistsError(name)
-        elif if_exists == "append":
+            return self._create(table, rows, definition)
+        if if_exists == "fail":
+            raise TableExistsError(self.sql_name(table))
+        if if_exists == "append":
             return self._write_into(table, rows, "append").rows
-        else:
-            # Clearing by name makes Spark refuse rows that are read from the table itself.
-            rows.limit(0).write.saveAsTable(name, "parquet", "overwrite", path=path)
-            self._definition(table).write_text("")
-            self.spark.sql(f"DROP TABLE {name}")
-
-        written = write_parquet(rows, path, "replace", partition_by)
-        definition = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
-        self._definition(table).write_text(json.dumps(definition))
-        self._attach(table, rows.schema, partition_by)
-        self.register_partitions(table, partition_by, written.partitions)
-        return written.rows
+        return self._stage_and_publish({table: rows}, {table: {"definition": definition}})
 
     def register_partitions(self, table: str, column: str | None, partitions: Iterable[Partition]) -> None:
         """Make sure that the catalog knows these partitions and their current files."""
@@ -130,7 +121,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {specs}")
         self.spark.catalog.refreshTable(self.sql_name(table))
 
-    def overwrite(self, change: Change) -> None:
+    def overwrite(self, change: Change) -> int:
         """Carry out a change directly. For rows that can be computed again from other tables."""
         written, path = self._write_into(change.table, change.rows, "replace"), self._path(change.table)
         if emptied := set(change.partitions) - set(written.partitions):
@@ -142,6 +133,7 @@ class Warehouse:
             ]
             run_together(self.spark, *clearings)
             self.spark.catalog.refreshTable(self.sql_name(change.table))
+        return written.rows
 
     def apply(self, *changes: Change) -> None:
         """Carry out changes that read the tables they rewrite, all of them or none.
@@ -150,18 +142,10 @@ class Warehouse:
         From then on a note says where they belong. If copying them in is interrupted, the next
         writer of any of the tables finds the note and completes the work.
         """
-        own_folder = f"{self.folder}/_changes/{uuid.uuid4().hex}"
-        own = Location(self.spark, own_folder)
-        note = {_plain(change.table): list(change.partitions) for change in changes}
-        try:
-            writes = [partial(c.rows.write.parquet, f"{own_folder}/{_plain(c.table)}") for c in changes]
-            run_together(self.spark, *writes)
-        except Exception:
-            own.file_system.delete(own.path, True)
-            raise
-        self._note(own_folder).write_text(json.dumps(note))
-        self._publish(own_folder, note)
-        own.file_system.delete(own.path, True)
+        self._stage_and_publish(
+            {change.table: change.rows for change in changes},
+            {change.table: {"partitions": list(change.partitions)} for change in changes},
+        )
 
     def finish_changes(self, table: str) -> None:
         """Complete an interrupted change to a table, if there is one."""
@@ -171,13 +155,41 @@ class Warehouse:
             if concerns_table and (note := _read_note(self._note(folder))):
                 self._publish(folder, note)
 
-    def _publish(self, folder: str, note: dict[str, list[Partition]]) -> None:
-        def copy_in(table: str) -> None:
-            rows = self.spark.read.schema(self.read(table).schema).parquet(f"{folder}/{table}")
-            self.overwrite(Change(table, rows, note[table]))
-
-        run_together(self.spark, *[partial(copy_in, table) for table in note])
+    def _stage_and_publish(self, new_rows: dict[str, DataFrame], note: dict[str, dict]) -> int:
+        own_folder = f"{self.folder}/_changes/{uuid.uuid4().hex}"
+        own = Location(self.spark, own_folder)
+        stagings = [
+            partial(rows.write.parquet, f"{own_folder}/{_plain(table)}") for table, rows in new_rows.items()
+        ]
+        try:
+            run_together(self.spark, *stagings)
+        except Exception:
+            own.file_system.delete(own.path, True)
+            raise
+        self._note(own_folder).write_text(json.dumps(note))
+        published = self._publish(own_folder, note)
+        own.file_system.delete(own.path, True)
+        return published
+
+    def _publish(self, folder: str, note: dict[str, dict]) -> int:
+        def copy_in(table: str, partitions: Collection = (), definition: dict | None = None) -> int:
+            schema = StructType.fromJson(definition["schema"]) if definition else self.read(table).schema
+            rows = self.spark.read.schema(schema).parquet(f"{folder}/{_plain(table)}")
+            if definition is None:
+                return self.overwrite(Change(table, rows, partitions))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+            return self._create(table, rows, definition)
+
+        counts = run_together(self.spark, *[partial(copy_in, table, **how) for table, how in note.items()])
         self._note(folder).write_text("")
+        return sum(counts)
+
+    def _create(self, table: str, rows: DataFrame, definition: dict) -> int:
+        written = write_parquet(rows, self._path(table), "replace", definition["partition_by"])
+        self._definition(table).write_text(json.dumps(definition))
+        self._attach(table, **definition)
+        self.register_partitions(table, definition["partition_by"], written.partitions)
+        return written.rows
 
     def _write_into(self, table: str, rows: DataFrame, if_exists: str) -> Footprint:
         schema, column = self.read(table).schema, self.partition_column(table)
@@ -197,10 +209,11 @@ class Warehouse:
                 raise TableExistsError(f"{self._path(table)} exists but is no table of this warehouse")
             definition.write_text("")
 
-    def _attach(self, table: str, schema: StructType, partition_by: str | None) -> None:
+    def _attach(self, table: str, schema: dict, partition_by: str | None) -> None:
+        columns = StructType.fromJson(schema).toNullable().toDDL()
         divided = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({columns}) "
             f"USING parquet {divided} LOCATION {_literal(self._path(table))}"
         )
 

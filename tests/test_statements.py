@@ -37,3 +37,5 @@ def test_statements_create_and_fill_tables(spark, warehouse):
     sql_execute(spark, f"CREATE TABLE {notes} (id int, text string) USING parquet")
     sql_execute(spark, f"INSERT INTO {notes} VALUES (?, ?), (?, ?), (?, ?)", [1, "it's", 2, None, 3, ""])
     assert sorted(tuples(warehouse.read("notes"))) == [(1, "it's"), (2, None), (3, "")]
+    warehouse.write("notes", warehouse.read("notes").where("id = 3"), "replace")
+    assert tuples(warehouse.read("notes")) == [(3, "")]

@@ -3,7 +3,6 @@
 from unittest import mock
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from millrace import scratch
@@ -47,17 +46,27 @@ def test_replacing_leaves_nothing_of_the_old_table(spark, filled):
     assert_rows(reopened(filled).read("items"), [("n", "z")])
 
 
-def test_refused_writes_leave_the_table_alone(filled):
+def test_refused_and_failed_writes_leave_the_table_alone(filled):
     rows = filled.read("items")
     with pytest.raises(TableExistsError):
         filled.write("items", rows, "fail")
     with pytest.raises(ValueError, match="Unknown rule"):
         filled.write("items", rows, "merge")
-    with pytest.raises(AnalysisException, match="also being read"):
-        filled.write("items", rows.where(is_negative()), "replace")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        filled.write("items", rows.select(1 / (F.col("id") - 4)), "replace")
     assert_rows(filled.read("items"), ROWS)
 
 
+def test_a_table_can_be_replaced_from_itself_even_with_an_interruption(filled):
+    def clear_and_fail(rows, path, *options):
+        write_parquet(rows.limit(0), path, *options)
+        raise OSError("power cut")
+
+    with mock.patch("millrace.sinks.warehouse.write_parquet", clear_and_fail), pytest.raises(OSError):
+        filled.write("items", filled.read("items").where(is_negative()).select("id"), "replace")
+    assert_rows(reopened(filled).read_for_change("items"), [row[:1] for row in NEGATIVE])
+
+
 def test_names_and_folders_cannot_be_confused(spark, warehouse, tmp_path):
     for name in ("../items", "a`b", "_tables", ""):
         with pytest.raises(ValueError, match="Names are"):
