@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import object_store, plans
 from millrace.jobs import dashboards, intake, models, registered, upkeep, workflows
 from millrace.jobs.settings import load_workflow
-from millrace.logs import selection
+from millrace.logs import parsing, selection
 from millrace.operators.sales import Selection
 from millrace.session import build_session
 from millrace.sinks.files import write_parquet
 from millrace.sinks.rules import TableExistsError
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.configured import MockSource
-from millrace.sources.files import stream_parquet
+from millrace.sources.files import read_parquet, stream_log_files, stream_parquet
 from millrace.sources.replay import landed_uploads
 from millrace.sources.tables import SCHEMAS, read_table, register_tables, tables_in
 from millrace.statements import sql_query
@@ -223,8 +223,28 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     job, table = STREAMS[options.name]
     arriving = stream_parquet(spark, options.inbox, SCHEMAS[table])
-    pace = Pace(None if options.once else options.interval)
-    job(arriving, Warehouse(spark, options.warehouse), pace=pace).awaitTermination()
+    job(arriving, Warehouse(spark, options.warehouse), pace=_pace(options)).awaitTermination()
+
+
+def _ship(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ship the plain log files that arrive in a folder to the log store."""
+    lines = stream_log_files(spark, options.inbox, options.host, options.kind)
+    log_streams.stream_logs(lines, Warehouse(spark, options.warehouse), _pace(options)).awaitTermination()
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Collect services' last lines before an instant, and every line received since, in a table."""
+    stored = read_parquet(spark, options.inbox, SCHEMAS["log_entries"])
+    arriving = stream_parquet(spark, options.inbox, stored.schema)
+    warehouse, services = Warehouse(spark, options.warehouse), options.services or None
+    following = log_streams.follow_logs(
+        arriving, stored, warehouse, options.since, services, options.lines, _pace(options)
+    )
+    following.awaitTermination()
+
+
+def _pace(options: argparse.Namespace) -> Pace:
+    return Pace(None if options.once else options.interval)
 
 
 def _entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -245,7 +265,7 @@ def _matcher(text: str) -> selection.Matcher:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, log, result, period = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, warehouse, log, result, period, inbox = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     either = log.add_mutually_exclusive_group(required=True)
@@ -255,6 +275,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=100, help="rows to print otherwise")
     period.add_argument("--until", type=datetime.fromisoformat, help="end of a time range, in UTC")
     period.add_argument("--hours", type=float, default=1, help="length of that range")
+    inbox.add_argument("--inbox", required=True, help="folder in which new files arrive")
+    inbox.add_argument("--interval", default=Pace().interval, help="how often to look for them")
+    inbox.add_argument("--once", action="store_true", help="catch up and stop")
 
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
@@ -309,9 +332,14 @@ def _parser() -> argparse.ArgumentParser:
     argument("--days", type=float, default=upkeep.RETENTION.days)
     argument("--now", type=datetime.fromisoformat)
 
-    argument = command("stream", _stream, warehouse)
-    argument("name", choices=STREAMS)
-    argument("--inbox", required=True)
-    argument("--interval", default=Pace().interval)
-    argument("--once", action="store_true", help="catch up and stop")
+    command("stream", _stream, warehouse, inbox)("name", choices=STREAMS)
+
+    argument = command("ship", _ship, warehouse, inbox)
+    argument("--host", required=True, help="the host that wrote the files")
+    argument("--kind", choices=parsing.JOB_LABELS, default=parsing.APPLICATION_SCRAPE)
+
+    argument = command("follow", _follow, warehouse, inbox)
+    argument("services", nargs="*")
+    argument("--since", type=datetime.fromisoformat, required=True, help="the same at every restart")
+    argument("--lines", type=int, default=selection.TAIL_LINES)
     return parser

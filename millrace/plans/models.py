@@ -17,7 +17,7 @@ RERUN_DATES = (date(2024, 3, 8), date(2024, 3, 12))
 
 
 def _built_project(spark: SparkSession, data_dir: str) -> Project:
-    register_tables(spark, data_dir, SOURCE)
+    register_tables(spark, data_dir, SOURCE, spread=True)
     project = models.summary_project(Warehouse.in_scratch(spark, "models"))
     project.build()
     return project
@@ -39,7 +39,7 @@ def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a user's own model, the records with a positive value, in the workflow's schema."""
-    register_tables(spark, data_dir, SOURCE)
+    register_tables(spark, data_dir, SOURCE, spread=True)
     model = Model("positive_records", [SOURCE], filter_positive)
     project = Project(Warehouse.in_scratch(spark, "own_workflow"), [model])
     project.build()

@@ -28,7 +28,7 @@ def _replay(
 ) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark, "stream")
     replay_as_stream(
-        read_table(spark, data_dir, table),
+        read_table(spark, data_dir, table, spread=True),
         ARRIVAL[table],
         [RESTART],
         lambda arriving: job(arriving, warehouse, pace=CATCH_UP),

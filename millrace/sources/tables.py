@@ -57,10 +57,10 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return spread_over_cores(rows, path) if spread else rows
 
 
-def register_tables(spark: SparkSession, folder: str, *names: str) -> None:
+def register_tables(spark: SparkSession, folder: str, *names: str, spread: bool = False) -> None:
     """Make input tables available to SQL and to models under their names."""
     for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
+        read_table(spark, folder, name, spread).createOrReplaceTempView(name)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

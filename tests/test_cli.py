@@ -8,6 +8,7 @@ import pytest
 from millrace.cli import main
 from millrace.jobs.upkeep import store_logs
 from millrace.plans.common_sql import step_end
+from millrace.plans.streams_sql import FOLLOWED_LINES
 from millrace.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -102,3 +103,18 @@ def test_shipped_lines_join_the_stored_ones_and_can_be_archived(spark, run, smal
     assert "|depot-api" in run("logs", "container=~depot-api.*", "--warehouse", warehouse.folder)
     moved = json.loads(run("archive", "--now", "2030-01-01", "--warehouse", warehouse.folder))
     assert moved == {"moved": stored + scraped.distinct().count()}
+
+
+def test_plain_log_files_are_shipped(run, warehouse, tmp_path):
+    (tmp_path / "rotated").mkdir()
+    (tmp_path / "rotated" / "boot.log").write_text("up\n")
+    places = ("--inbox", tmp_path / "rotated", "--warehouse", warehouse.folder)
+    run("ship", "--host", "a.test", "--kind", "system", "--once", *places)
+    assert_rows(warehouse.read("live_logs").select("host", "job", "line"), [("a.test", "varlogs", "up")])
+
+
+def test_a_service_is_followed(spark, run, small_dir, warehouse, tmp_path):
+    read_table(spark, small_dir, "log_entries").write.parquet(str(tmp_path / "inbox"))
+    places = ("--inbox", tmp_path / "inbox", "--warehouse", warehouse.folder)
+    run("follow", "api", "scheduler", "--since", "2024-03-11", "--once", *places)
+    assert_matches_sql(warehouse.read("followed_lines"), small_dir, FOLLOWED_LINES, skip=["batch_id"])
