@@ -18,6 +18,9 @@ DEFAULT_CONTENT_TYPE = "application/octet-stream"
 # Part of the layout: a store must be read with the number of shards it was written with.
 SHARDS = 1024
 
+# File systems limit a path to about 4,096 bytes. This leaves room for any key of up to 1,024 bytes.
+MAX_ENCODED_NAMES = 3500
+
 _DATA, _TYPE = "@data", "@type"
 _KEY = ("bucket_name", "object_name")
 
@@ -32,7 +35,7 @@ def refusal() -> Column:
             .when(name.startswith("/"), f"absolute {column}")
             .when(F.array_contains(F.split(name, "/"), ".."), f"parent segment in {column}")
         )
-    return reason
+    return reason.when(F.length(F.url_encode(F.concat(*_KEY))) > MAX_ENCODED_NAMES, "names too long")
 
 
 def refused_uploads(uploads: DataFrame) -> DataFrame:

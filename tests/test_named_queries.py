@@ -161,8 +161,8 @@ def cleaned_from(documents):
 
 
 def api_documents(data_dir, key):
-    responses = plain.rows_of(data_dir, "api_responses")
-    return [(row[key], row["body"]) for row in responses if (row["status_code"] or 400) < 400]
+    answered = [row for row in plain.rows_of(data_dir, "api_responses") if row["status_code"] is not None]
+    return [(row[key], row["body"]) for row in answered if row["status_code"] < 400]
 
 
 def file_documents(data_dir, key):

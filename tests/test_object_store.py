@@ -7,7 +7,8 @@ from tests.support.build import at, frame, table
 from tests.support.compare import assert_rows
 
 KEYS = ["a", "a/", "a/b", "a//b", "a/./b", ".", "...", "_READY", ".keep", "a@data", "a@type", "a.gz"]
-KEYS += ["50% a+b [v2] 09:30", "%2F", "~=/", "データ/é", "\0\n\\", "é" * 400, "x" * 200 + "/" + "y" * 200]
+KEYS += ["50% a+b [v2] 09:30", "%2F", "~=/", "データ/é", "\0\n\\", "é" * 512]
+KEYS += ["x" * 200 + "/" + "y" * 200]
 
 
 def uploads(spark, rows):
@@ -67,6 +68,7 @@ def test_unsafe_uploads_are_refused_and_write_nothing(spark, tmp_path):
         "empty object_name": {"object_name": ""},
         "absolute object_name": {"object_name": str(tmp_path / "outside")},
         "parent segment in object_name": {"object_name": "a/../../../../outside"},
+        "names too long": {"object_name": "é" * 600},
     }
     rows = uploads(spark, [{"object_name": "k", "content": b"x", **row} for row in refused.values()])
     assert_rows(object_store.refused_uploads(rows).select("upload_id", "reason"), enumerate(refused, 1))
