@@ -1,4 +1,4 @@
-"""Choosing among rows: copies, versions, pages and the top of each group."""
+"""Choosing among rows: copies, versions, keys and the top of each group."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -57,3 +57,24 @@ def top_per_group(
 
     salted = rows.withColumn("_salt", F.spark_partition_id() % TOP_MERGE_TASKS)
     return best(best(salted, *group, "_salt").drop("_salt", "position"), *group)
+
+
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``; nulls in a key equal each other.
+
+    The range of the first key column skips row groups, and keys that Spark finds small enough are
+    sent to the scan, so looking up a small load never shuffles a large table.
+    """
+    leading = F.col(key[0])
+    # Spark would merge a min and a max into one subquery, whose fields it cannot push down.
+    ends = (leading.asc_nulls_last(), leading.desc_nulls_last())
+    lowest, highest = (others.select(leading).orderBy(end).limit(1).scalar() for end in ends)
+    keys = others.select(F.struct(*key).alias("_key")).distinct()
+    in_range = rows.where(leading.isNull() | leading.between(lowest, highest))
+    return in_range.join(keys, F.struct(*key) == F.col("_key"), "left_semi")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``; nulls in a key equal each other."""
+    keys = others.select(F.struct(*key).alias("_key"))
+    return rows.join(keys, F.struct(*key) == F.col("_key"), "left_anti")

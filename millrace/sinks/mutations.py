@@ -5,12 +5,12 @@ those. An operation that fails or is interrupted can be run again without losing
 Keys may hold nulls, which equal each other.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.rows import latest_per_key
+from millrace.operators.rows import latest_per_key, with_keys, without_keys
 from millrace.scratch import staged
 from millrace.sinks.files import Footprint, gather_partitions
 from millrace.sinks.warehouse import Change, Warehouse, in_partitions, is_in_partitions
@@ -70,39 +70,33 @@ def upsert(
     key: Sequence[str],
     version: Sequence[str],
     partition_by: str,
-    derive: Callable[[Change], Change] | None = None,
 ) -> int:
     """Insert rows with new keys and replace older versions of known ones; returns the keys changed.
 
     The greatest ``version`` of a key wins, within the rows and against the table, so replays and
-    late loads are harmless. A new version may move its key to another partition. ``derive`` turns
-    the change into one for a dependent table with the same partitions; both are applied together.
+    late loads are harmless. A new version may move its key to another partition.
     """
     latest = latest_per_key(rows, key, version)
     if not warehouse.exists(table):
-        if derive:
-            dependent = derive(Change(table, latest))
-            warehouse.write(dependent.table, dependent.rows, "replace", partition_by)
         return _create(warehouse, table, latest, partition_by)
 
     stored, place = _open(warehouse, table, partition_by), F.col(partition_by)
-    held = _with_keys(stored, rows, key).select(
-        _identity(key).alias("_key"), F.struct(*version).alias("_version"), place.alias("_place")
+    held = with_keys(stored, rows, key).select(
+        F.struct(*key).alias("_key"), F.struct(*version).alias("_version"), place.alias("_place")
     )
     is_new = F.col("_key").isNull()
     places = F.array(F.when(is_new, place).otherwise(F.col("_place")), place)
     winning = (
-        latest.join(held, _identity(key) == F.col("_key"), "left")
+        latest.join(held, F.struct(*key) == F.col("_key"), "left")
         .where(is_new | (F.struct(*version) > F.col("_version")))
         .select(*rows.columns, places.alias("_from_and_to"))
     )
     with staged(winning) as winners:
         touched = Footprint.of(winners.select(F.explode("_from_and_to").alias("place")), "place")
         if touched.rows:
-            unchanged = _without_keys(in_partitions(stored, partition_by, touched.partitions), winners, key)
+            unchanged = without_keys(in_partitions(stored, partition_by, touched.partitions), winners, key)
             merged = unchanged.unionByName(winners.select(*rows.columns))
-            change = Change(table, gather_partitions(merged, partition_by), touched.partitions)
-            warehouse.apply(*([change, derive(change)] if derive else [change]))
+            warehouse.apply(Change(table, gather_partitions(merged, partition_by), touched.partitions))
     return touched.rows // 2
 
 
@@ -125,9 +119,9 @@ def replace_keys(
         return
     stored, places = _open(warehouse, table, partition_by), rows.select(partition_by)
     if moved_from is not None:
-        places = places.union(_with_keys(stored.where(moved_from), rows, key).select(partition_by))
+        places = places.union(with_keys(stored.where(moved_from), rows, key).select(partition_by))
     if touched := Footprint.of(places, partition_by).partitions:
-        unchanged = _without_keys(in_partitions(stored, partition_by, touched), rows, key)
+        unchanged = without_keys(in_partitions(stored, partition_by, touched), rows, key)
         warehouse.apply(Change(table, gather_partitions(unchanged.unionByName(kept), partition_by), touched))
 
 
@@ -146,7 +140,7 @@ def append_new(
     # An interrupted append may have left rows in partitions that the catalog has not heard of.
     warehouse.register_partitions(table, partition_by, arrived.partitions)
     stored = in_partitions(_open(warehouse, table, partition_by), partition_by, arrived.partitions)
-    new = _without_keys(rows.distinct(), _with_keys(stored, rows, key), key)
+    new = without_keys(rows.distinct(), with_keys(stored, rows, key), key)
     return warehouse.write(table, gather_partitions(new, partition_by), "append")
 
 
@@ -180,27 +174,5 @@ def _open(warehouse: Warehouse, table: str, partition_by: str | None) -> DataFra
     return warehouse.read_for_change(table)
 
 
-def _identity(key: Sequence[str]) -> Column:
-    return F.struct(*key)
-
-
-def _with_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``rows``.
-
-    The range of the first key column skips row groups, and keys that Spark finds small enough are
-    sent to the scan, so a small load never shuffles a large table.
-    """
-    leading = F.col(key[0])
-    lowest, highest = (rows.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-    keys = rows.select(_identity(key).alias("_key")).distinct()
-    in_range = stored.where(leading.isNull() | leading.between(lowest, highest))
-    return in_range.join(keys, _identity(key) == F.col("_key"), "left_semi")
-
-
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    keys = others.select(_identity(key).alias("_key"))
-    return rows.join(keys, _identity(key) == F.col("_key"), "left_anti")
-
-
 def _not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)

@@ -3,15 +3,20 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.jobs import models
 from millrace.operators import checks, runs, stages
+from millrace.operators.rows import with_keys
 from millrace.operators.sales import Selection, filter_like
 from millrace.plans import insights, logs, quality, records, reports, storage
 from millrace.scratch import materialize
 from millrace.session import session_settings
+from millrace.sinks.warehouse import in_partitions
 from millrace.sources.tables import read_table
 
 
@@ -78,6 +83,31 @@ def test_newest_lines_skip_old_files_and_are_cut_before_each_shuffle(spark, smal
     assert "GreaterThanOrEqual(event_time,ScalarSubquery" in plan
 
 
+def test_a_small_load_is_looked_up_without_shuffling_the_table(spark, warehouse):
+    table = spark.range(1000).withColumn("shelf", F.col("id") % 4)
+    warehouse.write("items", table, partition_by="shelf")
+    plan = plan_of(with_keys(warehouse.read("items"), materialize(spark.range(5)), ["id"]))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "LessThanOrEqual(id,ScalarSubquery" in pushed_filters(plan)
+
+
+def test_only_the_named_partitions_are_read(spark, warehouse):
+    warehouse.write("items", spark.range(8).withColumn("shelf", F.col("id") % 4), partition_by="shelf")
+    plan = plan_of(in_partitions(warehouse.read("items"), "shelf", ["1", None]))
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^]]*shelf", plan)
+
+
+def test_reruns_and_increments_narrow_the_scan_of_the_landing_table(spark, small_dir, warehouse):
+    raw = read_table(spark, small_dir, "raw_workflow_data")
+    models.update_incremental_summary(warehouse, raw)
+    with mock.patch.object(models, "stage_records", wraps=models.stage_records) as staging:
+        models.update_incremental_summary(warehouse, raw)
+        models.rerun_summary_dates(warehouse, raw, date(2024, 3, 8))
+    increment, rerun = (pushed_filters(plan_of(call.args[0])) for call in staging.call_args_list)
+    assert "GreaterThan(loaded_at" in increment
+    assert "GreaterThanOrEqual(timestamp,2024-03-08)" in rerun
+
+
 def test_the_first_row_needs_no_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(storage.sql_first_row(spark, small_dir))
 
