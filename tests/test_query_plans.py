@@ -88,7 +88,8 @@ def test_a_small_load_is_looked_up_without_shuffling_the_table(spark, warehouse)
     warehouse.write("items", table, partition_by="shelf")
     plan = plan_of(with_keys(warehouse.read("items"), materialize(spark.range(5)), ["id"]))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "LessThanOrEqual(id,ScalarSubquery" in pushed_filters(plan)
+    table_scan = re.search(r"FileScan parquet \S+\.items.*", plan)[0]
+    assert "LessThanOrEqual(id,ScalarSubquery" in pushed_filters(table_scan)
 
 
 def test_only_the_named_partitions_are_read(spark, warehouse):
