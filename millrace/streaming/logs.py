@@ -14,6 +14,7 @@ from millrace.logs.parsing import to_entries
 from millrace.logs.requests import SLOW_AFTER, request_states
 from millrace.logs.selection import ERRORS, TAIL_LINES, of_services, select_logs, tail_logs
 from millrace.operators.checks import DEFAULT_ERROR_THRESHOLD
+from millrace.operators.rows import with_keys
 from millrace.scratch import staged
 from millrace.session import run_together
 from millrace.sinks.files import Footprint
@@ -105,11 +106,10 @@ def stream_error_alerts(
     def merge(errors: DataFrame) -> None:
         append_new(warehouse, SEEN_ERRORS, errors, ["entry_id"], "date")
         seen = in_partitions(warehouse.read(SEEN_ERRORS), "date", Footprint.of(errors, "date").partitions)
-        touched = seen.join(errors.select("step_end").distinct(), "step_end", "left_semi")
-        recounted = touched.groupBy("step_end", "component").agg(
+        recounted = seen.groupBy("step_end", "component").agg(
             F.count("*").alias("errors"), (F.count("*") > threshold).alias("alert")
         )
-        with staged(recounted) as counts:
+        with staged(with_keys(recounted, errors, ["step_end", "component"])) as counts:
             alerts = counts.where("alert").drop("alert")
             run_together(
                 warehouse.spark,

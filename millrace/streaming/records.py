@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators import cleaning
 from millrace.operators.models import RECORD_TYPES, RECORD_VERSION, stage_records
-from millrace.operators.rows import with_keys
+from millrace.operators.rows import latest_per_key, with_keys
 from millrace.scratch import staged
 from millrace.session import run_together
 from millrace.sinks.files import Footprint, Partition, gather_partitions
@@ -48,7 +48,7 @@ def stream_daily_summary(raw: DataFrame, warehouse: Warehouse, pace: Pace = Pace
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, VERSIONS, batch, batch_id)
+        append_batch(warehouse, VERSIONS, latest_per_key(batch, ["id"], RECORD_VERSION), batch_id)
         with staged(_gains_and_losses(warehouse.read(VERSIONS), batch_id)) as changes:
             dates = Footprint.of(changes, "date").partitions
             _add_counts(warehouse, changes, dates, batch_id)
