@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.scratch import pin
+from millrace.scratch import pin_and_measure
 
 Order = Sequence[Column | str]
 
@@ -102,7 +102,8 @@ def _evaluate(
     rows: DataFrame, group: Sequence[str], order: Order, windows: Mapping[str, _SlicedWindow]
 ) -> DataFrame:
     # Range boundaries come from a sample, so the slices are pinned before they are read twice.
-    sliced = pin(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, last_slice = pin_and_measure(ranged, F.max(_SLICE))
     part = F.struct(*group, _SLICE)
     carries = (
         sliced.groupBy(*group, _SLICE)
@@ -117,7 +118,7 @@ def _evaluate(
     combined = {name: w.combine(F.col(name), F.col("_carried")[name]) for name, w in windows.items()}
     return (
         # One task per slice; hashing would put several slices of a hot group into the same one.
-        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        sliced.repartitionById((last_slice or 0) + 1, _SLICE)
         .withColumns({name: window.within for name, window in windows.items()})
         # Only a slice's first and last group can reach beyond it: at most two carries per slice.
         .join(F.broadcast(carries), part == F.col("_part"), "left")

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Like :func:`pin`, and count the rows that meet a condition in the same pass."""
+    return pin_and_measure(rows, F.count_if(condition))
+
+
+def pin_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`pin`, and compute an aggregate over the rows in the same pass."""
     seen = Observation()
-    pinned = pin(rows.observe(seen, F.count_if(condition).alias("matches")))
-    return pinned, seen.get["matches"]
+    pinned = pin(rows.observe(seen, aggregate.alias("measure")))
+    return pinned, seen.get["measure"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -24,9 +24,13 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
 
 def pack_small_files(scan: DataFrame) -> DataFrame:
     """Let each task of a file scan read enough bytes to be worth starting; needs no shuffle."""
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, math.ceil(size / MIN_BYTES_PER_TASK)))
+    return scan.coalesce(max(cores, math.ceil(estimated_bytes(scan) / MIN_BYTES_PER_TASK)))
+
+
+def estimated_bytes(scan: DataFrame) -> int:
+    """The size of a scan's files, which Spark knows without reading them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def _has_row_groups(spark: SparkSession, path: str, wanted: int) -> bool:
