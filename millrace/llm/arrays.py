@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+SPANS = "array<struct<start: bigint, end: bigint>>"
+
 # The multipliers of the SplitMix64 finalizer.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -28,6 +30,12 @@ def row_counts(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(marked), bounds))
 
 
+def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window of ``width`` elements of one row starts, and that row."""
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    return ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The bounds of the runs of elements that are equal in all keys."""
     changes = np.ones(len(keys[0]) + 1, bool)
@@ -48,6 +56,19 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def span_lists(n_rows: int, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """A column of type :data:`SPANS`, from half-open spans sorted by their row."""
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return list_array(spans, np.searchsorted(rows, np.arange(n_rows + 1)))
+
+
+def maximal_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge each list in a column of type :data:`SPANS`; gives the row, start and end of each result."""
+    flat, base = spans.flatten(), np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0)) << 32
+    starts, ends = merge_spans(base + flat.field("start").to_numpy(), base + flat.field("end").to_numpy())
+    return starts >> 32, starts % 2**32, ends % 2**32
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ordered pairs of hashes."""
     mixed = left * _MIX_FIRST

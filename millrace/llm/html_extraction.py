@@ -71,9 +71,10 @@ def fit_block_classifier(
         parsed = (read_blocks(page or "") for page in htmls.to_pylist())
         return [[list(zip(_features(blocks).tolist(), _declared_labels(blocks))) for blocks in parsed]]
 
-    sample = sample_rows(one_row_per_id(pages.select("page_id", "html"), "page_id"), "page_id", max_pages, seed)
+    distinct = one_row_per_id(pages.select("page_id", "html"), "page_id", "html")
+    schema = "blocks array<struct<features array<double>, label boolean>>"
     examples = (
-        add_text_columns(sample, "html", labelled_blocks, "blocks array<struct<features array<double>, label boolean>>")
+        add_text_columns(sample_rows(distinct, "page_id", max_pages, seed), "html", labelled_blocks, schema)
         .select(F.inline("blocks"))
         .where(F.col("label").isNotNull())
         .orderBy(F.xxhash64("features", "label"))

@@ -28,6 +28,7 @@ Weigh = Callable[[DataFrame], DataFrame]
 class Mix:
     """A planned mix. Sources are joined by ``source_number``, their rank by code point with null last."""
 
+    docs: DataFrame  # the input, one row per id
     documents: DataFrame  # doc_id, source_number, size, source_size, target
     sources: DataFrame  # source, source_number, source_size, weight, target
     blocks: DataFrame  # source_number, block, shard
@@ -44,11 +45,11 @@ class Mix:
         words = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(words, "doc_id", "left").fillna(0, "taken")
 
-    def apply_to(self, docs: DataFrame) -> DataFrame:
+    def corpus(self) -> DataFrame:
         """The mixed corpus: a row of ``docs`` for every epoch that takes it, cut where it is taken in part."""
         copies = self.pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("n_words"))
         sized = copies.join(self.documents, "doc_id")
-        rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(sized, "doc_id")
+        rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(sized, "doc_id")
         words = F.split("row.text", f"(?<!^|{SPACE})(?={SPACE})")
         cut = F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), "")
         text = F.when(F.col("n_words") < F.col("size"), cut).otherwise(F.col("row.text"))
@@ -85,11 +86,11 @@ def mix_sources(
 
     Null is a source like any other, the last in order. A null or empty text has size 0 and is never
     taken; a long one spans many blocks. Equal quotients go to the earlier source. Rows without an id
-    are left out, rows that share one count once, other columns are ignored, and an empty table gives
+    are left out, rows that share one count once, other columns pass through, and an empty table gives
     an empty mix. The result depends on the seed, not on the partitioning.
     """
-    measured = docs.select("doc_id", word_count(F.col("text")).alias("size"), "source")
-    sizes = one_row_per_id(store(measured))
+    docs = one_row_per_id(docs)
+    sizes = store(docs.select("doc_id", word_count(F.col("text")).alias("size"), "source"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     numbered = number_rows(totals, [], [F.asc_nulls_last("source")]).withColumnRenamed("position", "source_number")
     sources = store(_with_targets(store(weigh(numbered)), budget_share, max_epochs))
@@ -110,7 +111,7 @@ def mix_sources(
         {"end": Running("sum", F.col("size"))},
     )
     pieces = _cut_into_blocks(drawn, block_words, max_epochs).join(blocks, ["source_number", "block"])
-    return Mix(documents, sources, blocks, pieces, block_words)
+    return Mix(docs, documents, sources, blocks, pieces, block_words)
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:

@@ -146,7 +146,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
     finite = typed.withColumn("norm", norm).where((F.col("norm") > 0) & (F.col("norm") < math.inf))
-    return one_row_per_id(store(finite), "vec_id")
+    return one_row_per_id(store(finite), "vec_id", "embedding")
 
 
 def _with_buckets(usable: DataFrame, family: HashTables, max_norm: float) -> DataFrame:

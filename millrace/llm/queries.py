@@ -2,11 +2,23 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import html_extraction, mixing, neighbors, packing
-from millrace.llm.tables import read_table
+from millrace.llm import (
+    html_extraction,
+    mixing,
+    near_dedup,
+    neighbors,
+    packing,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    toxic_cues,
+    toxicity,
+)
+from millrace.llm.tables import read_table, store
+from millrace.llm.texts import SPACE
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -29,11 +41,53 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    measured = store(quality.measure_documents(docs).drop("text"))
+    judged = quality.judge_documents(measured, quality.fit_quality_model(measured, read_table(spark, data_dir, "labels")))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans; a quarter of the labels is held out for evaluation."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    examples = toxic_cues.label_tokens(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_span_tagger(examples))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "toxic_spans")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 1,024 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        _covered("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of five words and a similarity of 0.75."""
+    return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.75, shingle_words=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words that an earlier one holds."""
+    trimmed = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)
+    single_spaced = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    return trimmed.select("doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """Sources weigh 5, 2, 1 in turn and share 150% of the corpus; none is read more than twice."""
     return mixing.mix_sources(docs, mixing.cycled_weights((5, 2, 1)), budget_share=1.5, max_epochs=2)
@@ -45,3 +99,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     pieces = packing.pack_documents(docs, os.path.join(folder, TOKENIZER_FILE))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tier", "step_id")
+
+
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

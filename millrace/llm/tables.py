@@ -38,19 +38,24 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Leave out rows without an id; of rows that share one keep the greatest, column by column.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Leave out rows without an id; of rows that share one, keep the one with the greatest ``content``.
 
     Only the ids are shuffled, unless some of them do repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    order = Window.partitionBy(key).orderBy(*map(F.desc, rows.columns))
-    ranked = rows.select(F.struct("*").alias("row"), F.row_number().over(order).alias("rank"))
+    order = Window.partitionBy(f"row.{key}").orderBy(F.desc(f"row.{content}"), F.col("row").cast("string"))
+    ranked = rows.select(F.struct("*").alias("row")).withColumn("rank", F.row_number().over(order))
     return ranked.where("rank = 1").select("row.*")
 
 
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, one row per id."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
+
+
 def sample_rows(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows to fit a model on, chosen by a hash of their unique key."""
     luck = F.xxhash64(key, F.lit(seed))

@@ -38,24 +38,24 @@ def chunks(
 
 
 def add_text_columns(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str
+    rows: DataFrame, column: str, compute: Callable[..., Sequence], schema: str, also: Sequence[str] = ()
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from chunks of texts, replacing any of the same names.
 
-    Only the text goes to Python; all other columns stay in the JVM.
+    Only the text and the columns in ``also`` go to Python; all others stay in the JVM.
     """
     fields = StructType.fromDDL(schema)
     added = to_arrow_type(fields)
 
-    def derive(texts: pa.Array) -> pa.Array:
-        results = (compute(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
+    def derive(*inputs: pa.Array) -> pa.Array:
+        results = (compute(*chunk.columns) for chunk in chunks([pa.record_batch(list(inputs), ["text", *also])]))
         typed = ([pa.array(values, field.type) for values, field in zip(result, added)] for result in results)
         return pa.concat_arrays([pa.StructArray.from_arrays(parts, fields=list(added)) for parts in typed])
 
     # Declared non-deterministic only so that a filter on the result does not compute it a second time.
     function = F.arrow_udf(derive, fields).asNondeterministic()
     others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in fields.names]
-    both = rows.select(F.struct("*").alias("row"), function(F.col(column).cast("string")).alias("added"))
+    both = rows.select(F.struct("*").alias("row"), function(F.col(column).cast("string"), *also).alias("added"))
     return both.select(*others, "added.*")
 
 
@@ -83,6 +83,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | within(data, "\t", "\r")
 
 
+def is_continuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes do not begin a code point."""
+    return data & 0xC0 == 0x80
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """Turn A-Z into a-z and leave all other bytes."""
     return data + within(data, "A", "Z") * np.uint8(32)
@@ -118,3 +123,15 @@ def hash_all(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of every binary value."""
     plain = values.to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
+
+
+def digest_all(values: pa.Array) -> list[bytes]:
+    """A 128-bit hash of every binary value, wide enough to stand for it among trillions."""
+    return list(map(xxhash.xxh3_128_digest, values.to_numpy(zero_copy_only=False)))
+
+
+def cut_out(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without some sorted, disjoint ranges of their bytes, each inside one text."""
+    stretches = np.diff(np.concatenate(([0], np.column_stack((starts, ends)).ravel(), [len(data)])))
+    kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    return binary_array(data[kept], bounds - bounds_of(ends - starts)[np.searchsorted(starts, bounds)])
