@@ -51,6 +51,8 @@ class BlockClassifier:
 
     def log_odds(self, blocks: list[Block]) -> np.ndarray:
         from_text = np.clip(_features(blocks) @ self.weights, -self.text_limit, self.text_limit)
+        # A few characters say little either way, and leave the choice to the block's neighbours.
+        from_text *= np.sqrt([min(1.0, _relative_length(block)) for block in blocks])
         declared = _declared_labels(blocks)
         unmarked = self.beside_content if any(declared) else 0.0
         from_markup = {True: self.in_content, False: self.in_chrome, None: unmarked}
@@ -115,11 +117,16 @@ def extract_main_text(
     return add_text_columns(pages, "html", extract, "text string, n_blocks int, n_kept_blocks int")
 
 
+def _relative_length(block: Block) -> float:
+    """About 1 for one sentence."""
+    return (len(block.text) + 10) / 80
+
+
 def _features(blocks: list[Block]) -> np.ndarray:
     rows = [
         (
             1.0,
-            math.log((len(block.text) + 10) / 80),
+            math.log(_relative_length(block)),
             block.link_share,
             block.text[-1] in ".!?\"”。",
             block.element.tag in ("p", "pre", "blockquote"),
