@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from millrace.llm.arrays import combine
 from millrace.llm.texts import Words, hash_all, is_continuation, lower_ascii, split_words, utf8, within
 
-PREFIX_BYTES = (4, 5, 6)
+PREFIX_BYTES = (4, 5, 6, 7, 8, 9)
 
 
 @dataclass(frozen=True)

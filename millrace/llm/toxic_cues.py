@@ -4,7 +4,6 @@ A *cue* is a word or prefix that occurs in toxic documents far more than chance
 in others. Tokens that show a cue in a toxic document are labelled toxic. No word list is involved.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from millrace.llm.token_features import read_tokens
 
 _MAX_CANDIDATES = 2000
 _MIN_PURITY = 0.9
-_HITS_PER_DOCUMENT = 3  # more occurrences in one document are no further evidence
+_HITS_PER_DOCUMENT = 3  # more words in one document are no further evidence
 _SURE_EVIDENCE, _FAIR_EVIDENCE = 16.0, 7.0  # in nats
 _SIGNATURE_LENGTH = 16
 
@@ -55,8 +54,6 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
     toxic_share = sample.agg(F.try_divide(F.sum(F.when(F.col("toxic"), length)), F.sum(length))).first()[0]
     if not toxic_share or toxic_share == 1:
         return np.empty(0, np.uint64)
-    # By chance alone, a rare form lands in a toxic document with this much surprise.
-    surprise = -math.log(toxic_share)
     candidates = (
         sample.mapInArrow(_count_forms, "form bigint, kind bigint, n_toxic bigint, n_docs bigint")
         .groupBy("form", "kind")
@@ -69,13 +66,15 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
     forms, n_toxic, n_docs = (candidates[name].to_numpy() for name in ("form", "n_toxic", "n_docs"))
     if not len(forms):
         return np.empty(0, np.uint64)
-    hits = _hits_in_distinct_documents(sample.where("toxic"), forms.view(np.uint64))
+    hits, sizes = _hits_in_distinct_documents(sample.where("toxic"), forms.view(np.uint64))
+    # The surprise that a rare form lands in a toxic document by chance alone, which a long one lessens.
+    surprises = np.maximum(-np.log(toxic_share * np.maximum(sizes / sizes.mean(), 1)), 0)
     doubt = (n_docs - n_toxic) * np.log(n_docs)
-    is_cue = (hits > 0).sum(axis=0) * surprise - doubt >= _SURE_EVIDENCE
+    is_cue = surprises @ (hits > 0) - doubt >= _SURE_EVIDENCE
     # Toxic documents that no cue explains yet must hold another, so weaker evidence will do there.
     while True:
-        unexplained = hits[~hits[:, is_cue].any(axis=1)]
-        evidence = np.where((unexplained > 0).sum(axis=0) > 1, unexplained.sum(axis=0) * surprise - doubt, 0)
+        unexplained = ~hits[:, is_cue].any(axis=1)
+        evidence = np.where((hits[unexplained] > 0).sum(axis=0) > 1, surprises[unexplained] @ hits[unexplained] - doubt, 0)
         if evidence.max() < _FAIR_EVIDENCE:
             return forms[is_cue].view(np.uint64)
         is_cue[evidence.argmax()] = True
@@ -93,20 +92,25 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"form": forms, "kind": np.full(len(forms), kind), **counts})
 
 
-def _hits_in_distinct_documents(toxic: DataFrame, forms: np.ndarray) -> np.ndarray:
-    """How often each document holds each form. Near copies would vouch for each other, so only one stays."""
+def _hits_in_distinct_documents(toxic: DataFrame, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each document's distinct words show each form, and how many it has in all.
+
+    Near copies would vouch for each other, so only one of them stays.
+    """
     order = np.argsort(forms)
 
     def count(texts: pa.Array) -> list[list]:
         tokens, hits = read_tokens(texts), np.zeros((len(texts), len(forms)), np.int64)
         places = order[np.searchsorted(forms[order][:-1], tokens.forms)]
-        words, kinds = np.nonzero((forms[places] == tokens.forms)[tokens.words.codes])
-        np.add.at(hits, (owners(tokens.words.bounds)[words], places[tokens.words.codes[words], kinds]), 1)
+        rows, codes = np.divmod(np.unique(owners(tokens.words.bounds) << 32 | tokens.words.codes), 2**32)
+        words, kinds = np.nonzero((forms[places] == tokens.forms)[codes])
+        np.add.at(hits, (rows[words], places[codes[words], kinds]), 1)
         sketches = signatures(*shingle_sets(texts, 3), _SIGNATURE_LENGTH, seed=0)
-        return [list(np.minimum(hits, _HITS_PER_DOCUMENT).astype(np.int8)), sketches.tolist()]
-
-    counted = add_text_columns(toxic, "text", count, "hits array<tinyint>, sketch array<int>")
-    table = counted.select("doc_id", "hits", "sketch").toArrow().sort_by("doc_id")
-    hits, sketches = (np.stack(table[name].to_numpy()) for name in ("hits", "sketch"))
-    copies = [((sketches[:row] == sketches[row]).mean(axis=1) >= 0.4).any() for row in range(len(hits))]
-    return hits[~np.array(copies)]
+        capped = np.minimum(hits, _HITS_PER_DOCUMENT).astype(np.int8)
+        return [list(capped), sketches.tolist(), np.bincount(rows, minlength=len(texts))]
+
+    counted = add_text_columns(toxic, "text", count, "hits array<tinyint>, sketch array<int>, size bigint")
+    table = counted.select("doc_id", "hits", "sketch", "size").toArrow().sort_by("doc_id")
+    hits, sketches, sizes = (np.stack(table[name].to_numpy()) for name in ("hits", "sketch", "size"))
+    original = [((sketches[:row] == sketches[row]).mean(axis=1) < 0.4).all() for row in range(len(hits))]
+    return hits[original], sizes[original]

@@ -13,11 +13,11 @@ from millrace.llm.tables import sample_rows, store
 from millrace.llm.texts import add_text_columns, chunks
 from millrace.llm.token_features import PREFIX_BYTES, Tokens, read_tokens
 
-_FEATURE_BITS = 20
+_FEATURE_BITS = 21
 _SEQUENCE_TOKENS = 16
 
 
-def fit_span_tagger(examples: DataFrame, max_tokens: int = 400_000, penalty: float = 0.05, seed: int = 0) -> ChainCrf:
+def fit_span_tagger(examples: DataFrame, max_tokens: int = 300_000, penalty: float = 0.05, seed: int = 0) -> ChainCrf:
     """Fit the tagger to ``examples``: a unique ``doc_id``, ``text``, and its toxic ``spans`` in code points.
 
     Annotators may have marked the spans, or :func:`~millrace.llm.toxic_cues.label_tokens`. The texts
