@@ -1,114 +1,96 @@
 """Running an author's own transformation over whole, ordered batches of records."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from millrace.operators.ordering import Running, accumulate
-from millrace.scratch import materialize
-
-MAX_ROWS_IN_ONE_TASK = 100_000
+# The results of small batches travel back to Spark together, until they reach this size.
+_RESULT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class BatchTransform:
     """A transformation written for one batch.
 
-    ``apply`` receives a whole batch, in order, and returns a frame that matches ``schema``.
-    ``apply_distributed`` computes the same with Spark for a frame that holds any number of
-    batches. It is needed only where a batch is too large for one task.
+    ``apply`` is called once per batch with all of its rows, in order, as a stream of Arrow chunks.
+    It yields chunks with the columns of ``schema``. Memory stays flat for a batch of any size, unless
+    the function itself holds on to its chunks.
     """
 
-    apply: Callable[[pd.DataFrame], pd.DataFrame]
+    apply: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
     schema: str
-    apply_distributed: Callable[[DataFrame], DataFrame] | None = None
 
+    @classmethod
+    def of_frames(cls, apply: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> "BatchTransform":
+        """For a function that needs its batch as one pandas frame, whose columns keep their types and nulls."""
+
+        def on_chunks(chunks: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+            frame = pa.Table.from_batches(chunks).to_pandas(types_mapper=pd.ArrowDtype)
+            return pa.Table.from_pandas(apply(frame), preserve_index=False).to_batches()
+
+        return cls(on_chunks, schema)
 
-def transform_batches(
-    rows: DataFrame,
-    batch: str,
-    order: str,
-    transform: BatchTransform,
-    max_rows: int = MAX_ROWS_IN_ONE_TASK,
-) -> DataFrame:
+
+def transform_batches(rows: DataFrame, batch: str, order: str, transform: BatchTransform) -> DataFrame:
     """Apply a transformation to the rows of each non-null value of ``batch``, sorted by ``order``.
 
-    Batches are counted first. Those above ``max_rows`` never enter a single task: they take the
-    transformation's distributed form, and are refused if it has none.
+    Every batch takes the same path. Spark sorts it, spilling if need be, and one task streams it
+    through the function, since arbitrary code over an ordered whole cannot be split.
     """
-    rows = rows.where(F.col(batch).isNotNull())
-    spark = rows.sparkSession
+    spark, fields = rows.sparkSession, StructType.fromDDL(transform.schema)
+    schema = to_arrow_schema(fields)
+
+    def apply_to_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, parts in groupby(_cut_between_batches(chunks, batch), lambda part: part[batch][0]):
+            for result in transform.apply(parts):
+                held.append(result if result.schema == schema else result.select(schema.names).cast(schema))
+                size += result.nbytes
+                if size >= _RESULT_BYTES:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
     # The cost lies in Python calls rather than bytes, so the number of tasks is not left to shrink.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ordered = rows.where(F.col(batch).isNotNull()).repartition(tasks, batch).sortWithinPartitions(batch, order)
+    return ordered.mapInArrow(apply_to_each, fields)
 
-    def in_tasks(batches: DataFrame) -> DataFrame:
-        ordered = batches.repartition(tasks, batch).sortWithinPartitions(batch, order)
-        return ordered.mapInPandas(partial(_apply_to_each, transform.apply, batch), transform.schema)
-
-    sizes = rows.groupBy(batch).count()
-    oversized = materialize(sizes.where(F.col("count") > max_rows).select(batch))
-    if oversized.isEmpty():
-        return in_tasks(rows)
-    if transform.apply_distributed is None:
-        raise ValueError(
-            f"Batch {oversized.first()[0]} has over {max_rows} rows: "
-            "give the transformation a distributed form, or raise max_rows"
-        )
-    ordinary = in_tasks(rows.join(oversized, batch, "left_anti").select(*rows.columns))
-    large = rows.join(oversized, batch, "left_semi").select(*rows.columns)
-    return ordinary.unionByName(transform.apply_distributed(large))
+
+def _cut_between_batches(chunks: Iterator[pa.RecordBatch], batch: str) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        for start, end in pairwise([0, *pc.run_end_encode(chunk[batch]).run_ends.to_pylist()]):
+            yield chunk[start:end]
 
 
-def _apply_to_each(
-    apply: Callable[[pd.DataFrame], pd.DataFrame], batch: str, chunks: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    """Cut sorted chunks into whole batches; small batches share one trip to Python and back."""
-    unfinished = None
+def _number_and_fill(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen, last_known = 0, pa.nulls(1, pa.float64())
     for chunk in chunks:
-        rows = pd.concat([unfinished, chunk], ignore_index=True)
-        starts = rows[batch].drop_duplicates().index
-        finished = [rows.iloc[start:end].reset_index(drop=True) for start, end in pairwise(starts)]
-        if finished:
-            yield pd.concat(map(apply, finished), ignore_index=True)
-        unfinished = rows.iloc[starts[-1] :]
-    if unfinished is not None:
-        yield apply(unfinished.reset_index(drop=True))
-
-
-def _number_and_fill(batch: pd.DataFrame) -> pd.DataFrame:
-    given = batch["value"]
-    value = given.ffill().to_numpy()
-    columns = {
-        "row_id": batch["row_id"].to_numpy(),
-        "run_id": batch["run_id"].to_numpy(),
-        "position": np.arange(1, len(batch) + 1),
-        "value": value,
-        "filled": np.isnan(given.to_numpy()) & ~np.isnan(value),
-    }
-    return pd.DataFrame(columns, copy=False)
-
-
-def _number_and_fill_distributed(batches: DataFrame) -> DataFrame:
-    reading = F.when(F.col("value").isNotNull(), F.struct("row_id", "value"))
-    running = {"position": Running("sum", F.lit(1)), "reading": Running("max", reading)}
-    return accumulate(batches, ["run_id"], ["row_id"], running).select(
-        "row_id",
-        "run_id",
-        "position",
-        F.col("reading.value").alias("value"),
-        (F.col("value").isNull() & F.col("reading").isNotNull()).alias("filled"),
-    )
+        given = chunk["value"]
+        values = pc.fill_null_forward(pa.concat_arrays([last_known, given]))[1:]
+        yield pa.record_batch(
+            {
+                "row_id": chunk["row_id"],
+                "run_id": chunk["run_id"],
+                "position": np.arange(len(chunk)) + seen + 1,
+                "value": values,
+                "filled": pc.and_(given.is_null(), values.is_valid()),
+            }
+        )
+        seen, last_known = seen + len(chunk), values[-1:]
 
 
 # Numbers a run's records and carries the last known value into the gaps.
 NUMBER_AND_FILL = BatchTransform(
-    _number_and_fill,
-    "row_id bigint, run_id bigint, position bigint, value double, filled boolean",
-    _number_and_fill_distributed,
+    _number_and_fill, "row_id bigint, run_id bigint, position bigint, value double, filled boolean"
 )
