@@ -17,6 +17,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self.file_system.getFileStatus(self.path).isDirectory()
+
     def matches_anything(self) -> bool:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self.file_system.globStatus(self.path))

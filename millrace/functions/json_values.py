@@ -2,45 +2,55 @@
 
 A variant keeps what free-form records depend on and typed columns lose: an absent member is SQL
 null while a JSON null is a value, and ``"7"``, ``7`` and ``7.0`` are three different things.
+The functions here also see through the wrapping of :mod:`millrace.functions.json_limits`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.json_limits import SHORTEST_REFUSED, parse_beyond_limits, unwrap, wrap_numbers, wrapped_number
+
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
 
 
-def with_json(rows: DataFrame, name: str, text: Column, objects_only: bool = False) -> DataFrame:
+def with_json(
+    rows: DataFrame, name: str, text: Column, objects_only: bool = False, exact_numbers: bool = True
+) -> DataFrame:
     """Add the variant column ``name``: the parsed text, or null unless all of it is strict JSON.
 
     Of repeated member names the last counts. Spark offers that only as a session setting, which
-    this function switches on.
+    this function switches on. Without ``exact_numbers``, some numbers are respelled or rounded.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value and ignores whatever follows. Nothing can follow
     # an object whose only closing brace ends the text. Other text is parsed as [text,seal], and
     # finding the seal in second place proves that it was one whole value.
-    before_brace = F.octet_length(F.substring_index(text, "}", 1))
-    is_flat = text.startswith("{") & (before_brace == F.octet_length(text) - 1)
+    size = F.octet_length(text)
+    is_flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == size - 1)
     needs_seal = ~F.col("_is_flat") & (text.rlike(_OPENS_OBJECT) if objects_only else F.lit(True))
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    value = F.when(F.col("_is_flat"), F.try_parse_json(text)).when(
+    seal, prepared = F.xxhash64(text).cast("string"), wrap_numbers(text) if exact_numbers else text
+    value = F.when(F.col("_is_flat"), F.try_parse_json(prepared)).when(
         F.try_variant_get("_sealed", "$[1]", "string") == seal,
         F.try_variant_get("_sealed", "$[0]", "variant"),
     )
     return (
-        rows.withColumn("_is_flat", is_flat)
-        .withColumn("_sealed", F.when(needs_seal, sealed))
+        rows.withColumn("_is_flat", is_flat & (size < SHORTEST_REFUSED))
+        .withColumn("_sealed", F.when(needs_seal, F.concat(F.lit("["), prepared, F.lit(',"'), seal, F.lit('"]'))))
+        .withColumn("_sealed", F.coalesce(F.try_parse_json("_sealed"), parse_beyond_limits("_sealed")))
         # Filters cannot move below a generator, so they use its result instead of parsing again.
         .withColumn(name, F.explode(F.array(value)))
         .drop("_is_flat", "_sealed")
     )
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column, exact_numbers: bool = False) -> DataFrame:
     """Like :func:`with_json`, but null for anything other than an object, which is not parsed."""
-    return with_json(rows, name, text, objects_only=True)
+    return with_json(rows, name, text, True, exact_numbers)
+
+
+def render(value: Column | str) -> Column:
+    """Compact JSON text of a value, or of a map or struct of values, with members sorted by name."""
+    return unwrap(F.to_json(value, {"ignoreNullFields": "true"}))
 
 
 def may_hold_member(text: Column, name: str) -> Column:
@@ -61,7 +71,12 @@ def as_string(value: Column | str, path: str = "$") -> Column:
 
 def as_integer(value: Column) -> Column:
     """A JSON number without point or exponent that fits 64 bits; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).when(wrapped_number(value) == "-0", 0)
+
+
+def as_double(value: Column) -> Column:
+    """The double nearest to a JSON number; other kinds are cast as Spark casts them."""
+    return F.coalesce(value.try_cast("double"), wrapped_number(value).try_cast("double"))
 
 
 def as_array(value: Column | str) -> Column:
@@ -81,7 +96,7 @@ def string_member(value: Column | str, name: str) -> Column:
 
 def is_object(value: Column | str) -> Column:
     """Whether the value is a JSON object; never null."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    return F.try_variant_get(value, "$", "struct<>").isNotNull() & wrapped_number(value).isNull()
 
 
 def json_kind(value: Column | str) -> Column:
@@ -97,11 +112,12 @@ def json_kind(value: Column | str) -> Column:
         "OBJE": "object",
     }
     by_type_prefix = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return F.try_element_at(by_type_prefix, F.schema_of_variant(value).substr(1, 4))
+    kind = F.try_element_at(by_type_prefix, F.schema_of_variant(value).substr(1, 4))
+    return F.when(wrapped_number(value).isNotNull(), "number").otherwise(kind)
 
 
 def is_falsy(value: Column) -> Column:
     """Whether a value is false, JSON null, zero or empty; SQL null if it is absent."""
-    # Rendering reduces every spelling of zero to one of these three.
-    zeros = ("0", "0.0", "-0.0")
-    return F.to_json(value).isin("false", "null", '""', "[]", "{}", *zeros)
+    # Rendering reduces every spelling of zero that is not wrapped to one of these three.
+    is_empty = F.to_json(value).isin("false", "null", '""', "[]", "{}", "0", "0.0", "-0.0")
+    return F.coalesce(wrapped_number(value).rlike(r"\A-?[0.]++(?![1-9])"), is_empty)

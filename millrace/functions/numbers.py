@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import as_string
+from millrace.functions.json_values import as_double, as_string
 
 VALUE_CAP = 100.0
 
@@ -46,7 +46,7 @@ def lenient_number(text: Column) -> Column:
 def coerce_value(value: Column) -> Column:
     """A JSON number, boolean (1 or 0) or numeric string as a double; anything else gives null."""
     text = as_string(value)
-    return F.when(text.isNull(), value.try_cast("double")).otherwise(lenient_number(text))
+    return F.when(text.isNull(), as_double(value)).otherwise(lenient_number(text))
 
 
 def exceeds_cap(number: Column, cap: float = VALUE_CAP) -> Column:

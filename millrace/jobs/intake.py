@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import object_store
-from millrace.functions.json_values import as_integer, member
+from millrace.functions.json_values import as_integer, member, render
 from millrace.operators.cleaning import VALID, judge_rows
 from millrace.operators.envelopes import count_records, response_documents, unwrap_envelope
 from millrace.operators.runs import errors_per_run
@@ -41,7 +41,7 @@ def unwrap_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
             "position",
             "envelope",
             as_integer(member("record", "id")).alias("id"),
-            F.to_json("record").alias("record_json"),
+            render("record").alias("record_json"),
             "problem",
         )
     )

@@ -35,26 +35,42 @@ CLEANED_COLUMNS = (
     "value_category",
     "processed_at",
 )
+# What a cleaned record keeps of its source beside the typed columns.
+ORIGINAL_COLUMNS = ("value_raw", "other_json", "rescued_json")
+
+_FALSE_OR_ZERO = r"\A *+(?:(?i:false)|[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?) *+\z"
 
 
 def parse_records(rows: DataFrame, text: str = "raw_json") -> DataFrame:
     """Add ``record`` from a column of JSON text; it is null unless the text is a strict object."""
-    return js.with_json_object(rows, "record", F.col(text))
+    return js.with_json_object(rows, "record", F.col(text), exact_numbers=True)
 
 
-def pack_records(rows: DataFrame, columns: Sequence[str], null_is_absent: bool = False) -> DataFrame:
-    """Replace typed columns by a ``record`` made of them, so that any table can be cleaned.
+def pack_records(rows: DataFrame, columns: Sequence[str], null_is_absent: bool = True) -> DataFrame:
+    """Replace plain columns by a ``record`` made of them, so that any table can be cleaned.
 
     A column cannot tell an absent member from a null one; ``null_is_absent`` says which is meant.
+    Text, as CSV files give it, is typed where the rules need that. An ``id`` of digits is an integer,
+    and stays as written in ``id_text``. An ``is_valid`` of ``false`` in any case, or of zero, is false.
     """
+    members = {name: F.col(f"`{name}`") for name in columns}
+    texts = {name for name, kind in rows.dtypes if kind == "string" and name in members}
+    kept = [F.col(name) for name in rows.columns if name not in columns]
+    if "id" in texts:
+        digits = F.when(members["id"].rlike(r"\A[+-]?[0-9]++\z"), members["id"]).try_cast("bigint")
+        kept.append(members["id"].alias("id_text"))
+        members["id"] = F.coalesce(digits.cast("variant"), members["id"].cast("variant"))
+    if "is_valid" in texts:
+        denied = F.when(members["is_valid"].rlike(_FALSE_OR_ZERO), F.lit(False).cast("variant"))
+        members["is_valid"] = denied.otherwise(F.nullif(members["is_valid"], F.lit("")).cast("variant"))
     options = {
         "ignoreNullFields": str(null_is_absent).lower(),
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
-    record = F.parse_json(F.to_json(F.struct(*columns), options))
-    return rows.select(*[name for name in rows.columns if name not in columns], record.alias("record"))
+    record = F.parse_json(F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]), options))
+    return rows.select(*kept, record.alias("record"))
 
 
 def verdict(record: Column | str = "record") -> Column:
@@ -87,10 +103,11 @@ def normalize_timestamp(records: DataFrame) -> DataFrame:
     A member that does not parse is kept as text, with a null date and hour.
     """
     given, text, parsed = js.member("record", "timestamp"), F.col("_text"), F.col("_parsed")
+    as_written = F.coalesce(text, F.when(~F.is_variant_null(given), js.render(given)))
     return (
         records.withColumn("_text", js.string_member("record", "timestamp"))
         .withColumn("_parsed", wall_clock(text))
-        .withColumn("timestamp", F.coalesce(canonical_iso(text, parsed), given.cast("string")))
+        .withColumn("timestamp", F.coalesce(canonical_iso(text, parsed), as_written))
         .transform(derive_date_hour, parsed)
         .drop("_text", "_parsed")
     )
@@ -126,12 +143,17 @@ def stamp_processed_at(rows: DataFrame, at: datetime | None = None) -> DataFrame
 
 
 def normalize_records(records: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Replace ``record`` by :data:`CLEANED_COLUMNS`, ``value_raw`` and ``other_json``.
+    """Replace ``record`` by :data:`CLEANED_COLUMNS` and :data:`ORIGINAL_COLUMNS`. No row is dropped.
 
-    ``other_json`` holds every member that has no column of its own. No row is dropped.
+    ``other_json`` holds every member that has no column of its own. ``rescued_json`` holds those that
+    do not fit theirs, such as an id that is text, and is null if all do.
     """
     others = F.map_filter(js.as_members("record"), lambda name, _: ~name.isin(*TYPED_MEMBERS))
-    added = (*CLEANED_COLUMNS, "value_raw", "other_json")
+    fitted = {name: F.col(name) for name in TYPED_MEMBERS} | {"timestamp": js.string_member("record", "timestamp")}
+    given = {name: js.member("record", name) for name in TYPED_MEMBERS}
+    misfits = {name: F.when(fitted[name].isNull() & ~F.is_variant_null(value), value) for name, value in given.items()}
+    rescued = js.render(F.struct(*[value.alias(name) for name, value in misfits.items()]))
+    added = (*CLEANED_COLUMNS, *ORIGINAL_COLUMNS)
     passed_on = [name for name in records.columns if name not in (*added, "record")]
     return (
         records.transform(normalize_timestamp)
@@ -139,16 +161,29 @@ def normalize_records(records: DataFrame, at: datetime | None = None) -> DataFra
         .transform(stamp_processed_at, at)
         .withColumns(
             {
-                "id": js.as_integer(js.member("record", "id")),
+                "id": js.as_integer(given["id"]),
                 "type": js.string_member("record", "type"),
                 "name": js.string_member("record", "name"),
-                "other_json": F.to_json(others),
+                "other_json": js.render(others),
             }
         )
+        .withColumn("rescued_json", F.when(F.coalesce(*misfits.values()).isNotNull(), rescued))
         .select(*passed_on, *added)
     )
 
 
+def rescued_members(cleaned: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``member`` in ``rescued_json``, with its ``kind``, ``original_text`` and ``original_json``.
+
+    The text is a string's content or a scalar exactly as written, and null for an array or object.
+    """
+    rescued = parse_records(cleaned.select(*keep, "rescued_json").dropna(subset="rescued_json"), "rescued_json")
+    members = rescued.select(*keep, F.explode(js.as_members("record")).alias("member", "given"))
+    described = members.withColumns({"kind": js.json_kind("given"), "original_json": js.render("given")})
+    text = F.when(F.col("kind").isin("boolean", "number"), F.col("original_json")).otherwise(js.as_string("given"))
+    return described.select(*keep, "member", "kind", text.alias("original_text"), "original_json")
+
+
 def clean_records(records: DataFrame, at: datetime | None = None) -> DataFrame:
     """The whole record transformation: drop the invalid records and normalize the rest."""
     return normalize_records(filter_valid(records), at)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import instant
 from millrace.jobs.upkeep import LIVE_LOGS
 from millrace.logs.selection import APPLICATION, select_logs
+from millrace.operators.cleaning import ORIGINAL_COLUMNS
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.replay import replay_as_stream
 from millrace.sources.tables import read_table
@@ -39,7 +40,7 @@ def _replay(
 def scheduled_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two scheduled runs, each cleaning and appending only the records that are new to it."""
     warehouse = _replay(spark, data_dir, "raw_workflow_data", records.stream_records)
-    return warehouse.read(records.CLEANED).drop("value_raw", "other_json", "batch_id")
+    return warehouse.read(records.CLEANED).drop(*ORIGINAL_COLUMNS, "batch_id")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,16 @@
 """File sources. A bad file or record becomes a row with a ``problem``; it never stops the read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from millrace.blobs import list_files
-from millrace.folders import Location
+from millrace.blobs import read_files
 from millrace.functions.encodings import DEFAULT_ENCODING
 from millrace.operators.envelopes import file_documents, unwrap_envelope
-from millrace.sources.tasks import pack_small_files
+from millrace.sources.listing import find_files, require_path
 
 BYTES_PER_MICRO_BATCH = 64 * 2**30
 
-# Spark cannot even set aside a CSV record with more fields than this; it fails the read.
-MAX_CSV_FIELDS = 2**16
-
-
-def require_path(spark: SparkSession, path: str | None) -> None:
-    """Refuse a path that is not given or names nothing."""
-    if not path:
-        raise ValueError("A file source needs a path")
-    if not Location(spark, path).matches_anything():
-        raise FileNotFoundError(f"Nothing to read at {path}")
-
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A Parquet file or folder. A declared schema spares reading the files' footers up front."""
@@ -59,21 +47,14 @@ def stream_log_files(spark: SparkSession, folder: str, host: str, scrape_job: st
     )
 
 
-def whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every visible file at or under a path, as ``file`` and ``content``."""
-    require_path(spark, path)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    filled = pack_small_files(reader.load(path)).select(F.col("path").alias("file"), "content")
-    # Spark passes over empty files, but an empty delivery has to be reported like any bad one.
-    root = Location(spark, path).qualified()
-    listed = list_files(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), root)
-    empty = listed.where((F.col("size_bytes") == 0) & ~F.col("path").rlike("(?:^|/)[._]"))
-    return filled.union(empty.select(F.concat(F.lit(root + "/"), "path"), F.lit(b"")))
-
+def read_json(spark: SparkSession, path: str, encoding: str | Column = DEFAULT_ENCODING) -> DataFrame:
+    """The records of files that each hold one JSON document, as ``unwrap_envelope`` gives them.
 
-def read_json(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """The records of files that each hold one JSON document, as ``unwrap_envelope`` gives them."""
-    return unwrap_envelope(file_documents(whole_files(spark, path), F.lit(encoding)))
+    ``encoding`` may be an expression over a file's ``path``. An empty file is reported like any bad one.
+    """
+    listing = find_files(spark, path)
+    files = read_files(listing.files, listing.root, {"content": F.col("path")})
+    return unwrap_envelope(file_documents(files, F.lit(encoding)).drop("path", "size_bytes"))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -83,50 +64,3 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return unwrap_envelope(
         lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
     )
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = None,
-    delimiter: str = ",",
-    encoding: str = DEFAULT_ENCODING,
-) -> DataFrame:
-    """The records of delimited files with a header, plus ``file``, ``problem``, ``rejected_text``.
-
-    Fields are taken by position; without a schema they are text, named by the header. Quoted
-    fields may hold delimiters, doubled quotes and line breaks. Lines may end in LF or CRLF, even
-    within one file. A carriage return at either end of a record is always taken for a line end.
-    """
-    require_path(spark, path)
-    # Splitting at LF alone keeps quoted CRLF intact; an empty CRLF line then looks like a comment.
-    reader = spark.read.options(
-        header=True,
-        multiLine=True,
-        lineSep="\n",
-        comment="\r",
-        escape='"',
-        sep=delimiter,
-        encoding=encoding,
-        maxColumns=MAX_CSV_FIELDS,
-        recursiveFileLookup=True,
-    )
-    declared = StructType.fromDDL(schema) if schema else reader.csv(path).schema
-    names = [f"_{position}" for position in range(len(declared))]
-    as_text = StructType([StructField(name, StringType()) for name in (*names, "_misfit")])
-    scan = reader.csv(path, as_text, columnNameOfCorruptRecord="_misfit")
-    records = pack_small_files(scan.withColumn("_file", F.col("_metadata.file_path")))
-
-    texts = [F.col(name) for name in names]
-    texts[-1] = F.nullif(F.regexp_replace(texts[-1], r"\r\z", ""), F.lit(""))
-    typed = [text.try_cast(field.dataType) for text, field in zip(texts, declared)]
-    unreadable = F.coalesce(*[F.when(value.isNull(), text) for text, value in zip(texts, typed)])
-    problem = F.when(F.col("_misfit").isNotNull(), "wrong number of fields").when(
-        unreadable.isNotNull(), "field of the wrong type"
-    )
-    return records.select(
-        F.col("_file").alias("file"),
-        *[value.alias(field.name.rstrip("\r")) for value, field in zip(typed, declared)],
-        problem.alias("problem"),
-        F.coalesce("_misfit", unreadable).alias("rejected_text"),
-    )

@@ -1,14 +1,11 @@
 """Giving a scan a sensible number of tasks where the layout of its files would not."""
 
-import math
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folders import Location
 
-MIN_BYTES_PER_TASK = 4 * 2**20
-
 
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """Shuffle the rows of a Parquet table if it has too few row groups to occupy the cores.
@@ -22,12 +19,6 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores)
 
 
-def pack_small_files(scan: DataFrame) -> DataFrame:
-    """Let each task of a file scan read enough bytes to be worth starting; needs no shuffle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, math.ceil(estimated_bytes(scan) / MIN_BYTES_PER_TASK)))
-
-
 def estimated_bytes(scan: DataFrame) -> int:
     """The size of a scan's files, which Spark knows without reading them."""
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -1,15 +1,20 @@
 """File sources. The corrupted files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from millrace import blobs
 from millrace.sources import files
 from millrace.sources.configured import BY_SUBFOLDER, FileSource, read_source
+from millrace.sources.delimited import read_csv
+from millrace.sources.listing import find_files
 from millrace.sources.mock import generate_records
 from millrace.sources.tasks import spread_over_cores
 from tests.support import plain
@@ -34,16 +39,16 @@ def test_random_csv_files_are_read_as_python_reads_them(spark, tmp_path):
         expected += [(f"{number}.csv", *record) for record in records if len(record) == 3]
         misfits += sum(len(record) != 3 for record in records)
 
-    rows = files.read_csv(spark, str(tmp_path), "a string, b string, c string", encoding="iso-8859-1")
+    rows = read_csv(spark, str(tmp_path), "a string, b string, c string", encoding="iso-8859-1")
     assert_rows(by_name(rows.where("problem IS NULL"), "a", "b", "c"), expected)
     assert rows.where("problem = 'wrong number of fields'").count() == misfits
 
 
 def test_csv_fields_are_named_by_the_header_or_typed_by_a_schema(spark, tmp_path):
     (tmp_path / "day.csv").write_bytes(b"name;n\r\na,b;1\r\nc;many\r\nd;\r\n")
-    named = files.read_csv(spark, str(tmp_path / "day.csv"), delimiter=";")
+    named = read_csv(spark, str(tmp_path / "day.csv"), delimiter=";")
     assert tuples(named.select("name", "n")) == [("a,b", "1"), ("c", "many"), ("d", None)]
-    typed = files.read_csv(spark, str(tmp_path), "name string, n int", delimiter=";")
+    typed = read_csv(spark, str(tmp_path), "name string, n int", delimiter=";")
     assert tuples(typed.select("n", "problem", "rejected_text")) == [
         (1, None, None),
         (None, "field of the wrong type", "many"),
@@ -51,6 +56,44 @@ def test_csv_fields_are_named_by_the_header_or_typed_by_a_schema(spark, tmp_path
     ]
 
 
+def test_carriage_returns_are_data_and_no_record_is_too_wide(spark, tmp_path):
+    wide = "," * 70_000
+    (tmp_path / "a.csv").write_bytes(f'x,y\n\r1,2\n3,"x\r"\r\n4,"\r"\n{wide}\n5,a\rb\r\r\n6,7"\n'.encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x,y\n8,9"))
+    (tmp_path / "c.csv").write_bytes(b"x,y\n" + b"0,0\n" * 10**6 + b"\xff")
+    rows = read_csv(spark, str(tmp_path))
+    expected = [("\r1", "2"), ("3", "x\r"), ("4", "\r"), ("5", "a\rb\r"), ("6", '7"'), ("8", "9")]
+    assert_rows(rows.where("problem IS NULL").select("x", "y"), expected)
+    rejects = rows.where("problem IS NOT NULL").select("is_record", "problem", "rejected_text")
+    assert_rows(rejects, [(True, "wrong number of fields", wide), (False, "undecodable bytes", None)])
+
+
+def test_a_large_tree_is_listed_once_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blobs, "ENTRIES_PER_TASK", 5)
+    paths = [f"{day}/{hour}/part" for day in range(12) for hour in range(6)]
+    for path in paths:
+        (tmp_path / "tree" / path).parent.mkdir(parents=True)
+        (tmp_path / "tree" / path).touch()
+
+    def note_the_task(path):
+        with open(tmp_path / "visits", "a") as visits:
+            visits.write(f"{path} {TaskContext.get().taskAttemptId()}\n")
+        return True
+
+    listed = blobs.list_files(blobs.one_folder(spark), str(tmp_path / "tree"), note_the_task)
+    assert_rows(listed, [(path, 0) for path in paths])
+    visits = [line.split() for line in (tmp_path / "visits").read_text().splitlines() if "part" in line]
+    assert len(visits) == len(paths) and len({task for _, task in visits}) > 2
+
+
+def test_patterns_choose_files_and_folders(spark, tmp_path):
+    for path in ("d1/a.json", "d1/b.csv", "d1/c.txt", "d2/deep.json/x", "dx/a.json"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    found = find_files(spark, f"{tmp_path}/d[0-9]/*.{{json,cs?}}").files
+    assert_rows(found.select("path"), [("d1/a.json",), ("d1/b.csv",), ("d2/deep.json/x",)])
+
+
 def test_bad_json_files_are_reported_beside_the_good_ones(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     contents = {"deep/good": b'{"data":\n[1]}', "cut": b"[1", "latin": b'"\xe9"', "empty": b"", "_DONE": b""}

@@ -37,17 +37,18 @@ def applied(spark, values, function):
 @pytest.mark.parametrize("objects_only", [False, True])
 def test_json_is_as_strict_as_pythons(spark, objects_only):
     seeds = ['{"a": 1, "a": "x"}', ' {"a": {"b": [1, null]}} ', '{"a": "}"}', "[1, 2.5]", "{}", "1"]
-    seeds += ['{"a": NaN}', "{'a': 1}", '{"a": 1,}', "\ufeff{}", '{"a": "\\u00e9\\n"}', "true", ""]
+    seeds += ['{"a": NaN}', "{'a': 1}", '{"a": 1,}', "\ufeff{}", '{"a": "\\u00e9\\n"}', "true", "", "[1.0, -1e10]"]
     rows = texts(spark, [None, *mutations(seeds, '{}[]",: \n1x\\', 4000)])
     parsed = js.with_json(rows, "value", F.col(TEXT), objects_only)
-    for text, rendered in tuples(parsed.select(TEXT, F.to_json("value"))):
+    for text, rendered in tuples(parsed.select(TEXT, js.render("value"))):
         expected = plain.strict_json(text)
         if objects_only and not isinstance(expected, dict):
             expected = plain.BAD
         assert plain.strict_json(rendered) == expected, text
 
 
-def test_members_keep_their_json_kind(spark):
+@pytest.mark.parametrize("exact_numbers", [False, True])
+def test_members_keep_their_json_kind(spark, exact_numbers):
     cases = {
         '"7"': ("string", "7", None, False),
         '""': ("string", "", None, True),
@@ -65,7 +66,7 @@ def test_members_keep_their_json_kind(spark):
         '{"m": 1}': ("object", None, None, False),
     }
     wrapped = F.format_string('{"M": 0, "m": %s}', TEXT)
-    parsed, value = js.with_json_object(texts(spark, cases), "json", wrapped), js.member("json", "m")
+    parsed, value = js.with_json_object(texts(spark, cases), "json", wrapped, exact_numbers), js.member("json", "m")
     readings = [js.json_kind(value), js.as_string(value), js.as_integer(value), js.is_falsy(value)]
     assert_rows(parsed.select(TEXT, *readings), [(text, *row) for text, row in cases.items()])
 

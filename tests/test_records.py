@@ -5,9 +5,11 @@ import random
 from datetime import date, datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.jobs.intake import unwrap_responses
 from millrace.operators import cleaning, models
 from millrace.operators.batches import NUMBER_AND_FILL, BatchTransform, transform_batches
 from millrace.operators.envelopes import unwrap_envelope
@@ -75,6 +77,58 @@ def test_typed_columns_can_be_cleaned(spark, null_is_absent, kept):
     assert_rows(cleaned.select("id", "timestamp", "value"), expected)
 
 
+def test_text_columns_are_typed_before_they_are_cleaned(spark):
+    dropped, kept = ["false", " FALSE ", "0", "-0.00", ".0", "0e5"], [None, "", " ", "no", "[]", "1e-400", "0x0"]
+    rows = [("+007", flag) for flag in dropped + kept] + [(text, None) for text in ("a-7", " 7", str(2**63))]
+    given = frame(spark, "id string, is_valid string", rows)
+    cleaned = cleaning.clean_records(cleaning.pack_records(given, given.columns))
+    expected = [(7, "+007")] * len(kept) + [(None, "a-7"), (None, " 7"), (None, str(2**63))]
+    assert_rows(cleaned.select("id", "id_text"), expected)
+
+
+NUMBERS = ["1e999", "-1E-400", "1" + "0" * 41 + "1", "0." + "1" * 50, "7.0", "1.71e9", "-0", "9" * 1001]
+BEYOND_THE_PARSER = ["[" * 5000 + '"]\\"é",{"a":1e999}' + "]" * 5000, f'{{"{"n" * 50_001}":1,"{"m" * 50_001}":[2]}}']
+
+
+def test_values_come_out_of_records_and_documents_as_they_were_written(spark, warehouse):
+    values = [*NUMBERS, *BEYOND_THE_PARSER]
+    raw = table(spark, "raw_workflow_data", [{"raw_json": f'{{"x": {text}, "timestamp":{text}}}'} for text in values])
+    cleaned = cleaning.clean_records(cleaning.parse_records(raw))
+    assert_rows(cleaned.select("timestamp", "other_json"), [(text, f'{{"x":{text}}}') for text in values])
+    responses = table(spark, "api_responses", [{"body": f'{{"data": [{", ".join(values)}]}}'}, {"body": '{"data": 1e9}'}])
+    assert_rows(unwrap_responses(warehouse, responses).select("position", "record_json"), enumerate(values))
+
+
+def test_only_what_is_not_strict_is_malformed(spark):
+    deep, huge = "[" * 2000 + "%s" + "]" * 2000, "x" * 20_000_001
+    verdicts = {text: "invalid" if text == "-0" else "valid" for text in [*NUMBERS, *BEYOND_THE_PARSER]}
+    verdicts |= dict.fromkeys([deep % flaw for flaw in ("1,", "01", "NaN", "'a'", '"\t"', "[}", "]", "[")], "malformed")
+    verdicts |= {"0." + "0" * 1001: "invalid", "0" + "1" * 1001: "malformed", f'1, "name": "{huge}"': "valid"}
+    raw = table(spark, "raw_workflow_data", [{"raw_json": f'{{"is_valid": {text}}}'} for text in verdicts])
+    assert_rows(cleaning.judge_rows(raw).select("row_id", "verdict"), enumerate(verdicts.values(), 1))
+
+
+def test_members_that_do_not_fit_their_columns_are_rescued(spark):
+    records = [
+        '{"id": "a-7", "type": 1e999, "name": true, "timestamp": 7.50, "value": " 7d\\n", "other": 1}',
+        '{"id": 1, "id": 7.0, "type": null, "name": [1.0], "timestamp": "soon", "value": {"a": null}}',
+        '{"id": 7, "type": "t", "value": "nan"}',
+        '{"id": "dropped", "is_valid": false}',
+    ]
+    raw = table(spark, "raw_workflow_data", [{"raw_json": record} for record in records])
+    expected = [
+        (1, "id", "string", "a-7", '"a-7"'),
+        (1, "type", "number", "1e999", "1e999"),
+        (1, "name", "boolean", "true", "true"),
+        (1, "timestamp", "number", "7.50", "7.50"),
+        (1, "value", "string", " 7d\n", '" 7d\\n"'),
+        (2, "id", "number", "7.0", "7.0"),
+        (2, "name", "array", None, "[1.0]"),
+        (2, "value", "object", None, '{"a":null}'),
+    ]
+    assert_rows(cleaning.rescued_members(cleaning.clean_records(cleaning.parse_records(raw)), "row_id"), expected)
+
+
 def test_unknown_and_null_types_count_as_other(spark):
     records = frame(spark, "type string", [("type1",), ("type2",), ("Type1",), (None,)])
     assert tuples(models.count_by_type(records)) == [(4, 1, 1, 2)]
@@ -115,8 +169,7 @@ def batches(spark):
     return rows, frame(spark, "row_id long, run_id long, value double", rows)
 
 
-@pytest.mark.parametrize("max_rows", [0, 100, 1000])
-def test_batches_give_the_same_rows_in_one_task_or_many(spark, many_tasks, batches, max_rows):
+def test_batches_give_the_same_rows_however_they_are_cut_into_chunks(spark, many_tasks, batches):
     rows, given = batches
     expected = []
     for run in (1, 2, 3, 4):
@@ -125,16 +178,34 @@ def test_batches_give_the_same_rows_in_one_task_or_many(spark, many_tasks, batch
             known = known if value is None else value
             expected.append((row_id, run, position, known, value is None and known is not None))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        assert_rows(transform_batches(given, "run_id", "row_id", NUMBER_AND_FILL, max_rows), expected)
+        assert_rows(transform_batches(given, "run_id", "row_id", NUMBER_AND_FILL), expected)
 
 
 def test_any_function_of_a_whole_batch_can_be_supplied(batches):
     rows, given = batches
-    middle = BatchTransform(
+    middle = BatchTransform.of_frames(
         lambda batch: pd.DataFrame({"row_id": [batch["row_id"][len(batch) // 2]]}), "row_id long"
     )
     ids = [sorted(row[0] for row in rows if row[1] == run) for run in (1, 2, 3, 4)]
     expected = [(batch[len(batch) // 2],) for batch in ids]
     assert_rows(transform_batches(given, "run_id", "row_id", middle), expected)
-    with pytest.raises(ValueError, match="Batch 1 has over 100 rows"):
-        transform_batches(given, "run_id", "row_id", middle, max_rows=100)
+
+
+def test_a_large_batch_reaches_the_function_whole_and_in_order(spark):
+    def describe(chunks):
+        seen = largest = 0
+        for chunk in chunks:
+            assert chunk["row_id"].to_pylist() == list(range(seen, seen + len(chunk)))
+            seen, largest = seen + len(chunk), max(largest, len(chunk))
+        yield pa.record_batch({"seen": [seen], "largest": [largest]})
+
+    rows = spark.range(250_000).selectExpr("249999 - id AS row_id", "'bulk' AS run")
+    described = transform_batches(rows, "run", "row_id", BatchTransform(describe, "seen long, largest int"))
+    assert tuples(described) == [(250_000, 10_000)]
+
+
+def test_large_integers_survive_beside_nulls(spark):
+    schema, rows = "run_id long, row_id long, n long", [(run, 1, 2**53 + 1 if run % 2 else None) for run in range(50)]
+    rows.append((1, 2, None))
+    for identity in (BatchTransform(iter, schema), BatchTransform.of_frames(lambda batch: batch, schema)):
+        assert_rows(transform_batches(frame(spark, schema, rows), "run_id", "row_id", identity), rows)
