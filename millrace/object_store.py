@@ -1,10 +1,11 @@
 """Bulk upload, listing and download of objects, with a folder on any file system as the store.
 
-An object lies at ``<shard>/<bucket>/<key>@data`` and its content type beside it in ``<key>@type``.
-The shard is a hash of bucket and key, so listing splits evenly over tasks even when one bucket or
-one folder holds most objects. Names are URL-encoded, which frees three characters as markers: ``@``
-starts the suffix, ``~`` protects a segment that a file system would drop or follow, and ``=``
-continues an overlong segment in a subfolder.
+An object lies at ``<shard>/<bucket>/<key>@data``. Beside it, ``<key>@meta`` holds its names, content
+type and version. The shard is a hash of bucket and key, so listing splits evenly over tasks even when
+one bucket or one folder holds most objects. Names are URL-encoded, which frees four characters as
+markers: ``@`` starts the suffix, ``~`` protects a segment that a file system would drop or follow,
+``=`` continues an overlong segment in a subfolder, and ``!`` starts the digest that replaces the end
+of an overlong path.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,13 @@ from millrace.operators.rows import latest_per_key
 
 DEFAULT_CONTENT_TYPE = "application/octet-stream"
 
-# Part of the layout: a store must be read with the number of shards it was written with.
+# Part of the layout: a store must be read with the two numbers that it was written with.
 SHARDS = 1024
+_PATH_CHARS = 700
 
-# File systems limit a path to about 4,096 bytes. This leaves room for any key of up to 1,024 bytes.
-MAX_ENCODED_NAMES = 3500
-
-_DATA, _TYPE = "@data", "@type"
+_DATA, _META = "@data", "@meta"
 _KEY = ("bucket_name", "object_name")
+_META_SCHEMA = "bucket_name string, object_name string, content_type string, version array<bigint>"
 
 
 def refusal() -> Column:
@@ -35,7 +35,7 @@ def refusal() -> Column:
             .when(name.startswith("/"), f"absolute {column}")
             .when(F.array_contains(F.split(name, "/"), ".."), f"parent segment in {column}")
         )
-    return reason.when(F.length(F.url_encode(F.concat(*_KEY))) > MAX_ENCODED_NAMES, "names too long")
+    return reason
 
 
 def refused_uploads(uploads: DataFrame) -> DataFrame:
@@ -46,16 +46,24 @@ def refused_uploads(uploads: DataFrame) -> DataFrame:
 def write_objects(uploads: DataFrame, store: str) -> int:
     """Store the latest acceptable upload of each key, creating missing buckets on the way.
 
-    Returns the number of objects written. An object that is already stored is replaced.
+    Returns the number of objects written. A stored object is replaced unless it is the later upload,
+    so calls may come in any order.
     """
     latest = latest_per_key(uploads.where(refusal().isNull()), _KEY, ["uploaded_at", "upload_id"])
-    shard = F.pmod(F.xxhash64(*_KEY), F.lit(SHARDS))
-    stem = _path(shard, F.col("bucket_name"), F.col("object_name"))
-    content_type = F.coalesce("content_type", F.lit(DEFAULT_CONTENT_TYPE)).cast("binary")
-    # The data comes last, so an object that can be listed always has its content type.
-    parts = F.create_map(F.lit(_TYPE), content_type, F.lit(_DATA), "content")
-    files = latest.select(stem.alias("stem"), F.explode(parts).alias("suffix", "content"))
-    return write_files(files.withColumn("path", F.concat("stem", "suffix")), store) // 2
+    path = _path(F.pmod(F.xxhash64(*_KEY), F.lit(SHARDS)), F.col("bucket_name"), F.col("object_name"))
+    described = latest.withColumns(
+        {
+            "stem": _shortened(path, F.concat(F.lit("/!"), F.sha2(path, 256))),
+            "content_type": F.coalesce("content_type", F.lit(DEFAULT_CONTENT_TYPE)),
+            "version": F.array(F.unix_micros("uploaded_at"), "upload_id"),
+        }
+    )
+    known = read_files(described, store, {"meta": F.concat("stem", F.lit(_META))}, missing_ok=True)
+    winners = known.where(F.col("meta").isNull() | (F.col("version") >= _meta()["version"]))
+    # The data comes last, so an object that can be listed is always described.
+    meta = F.to_json(F.struct(*_KEY, "content_type", "version")).cast("binary")
+    parts = F.explode(F.create_map(F.lit(_META), meta, F.lit(_DATA), "content")).alias("suffix", "content")
+    return write_files(winners.select("stem", parts).withColumn("path", F.concat("stem", "suffix")), store) // 2
 
 
 def list_objects(spark: SparkSession, store: str, bucket: str, prefix: str | None = None) -> DataFrame:
@@ -71,10 +79,9 @@ def read_objects(
     """Download objects with their ``content_type`` and ``content``; by default the whole store."""
     if bucket == "":
         raise ValueError("A bucket name cannot be empty")
-    stem = F.col("stem")
-    files = {"content_type": F.concat(stem, F.lit(_TYPE)), "content": F.concat(stem, F.lit(_DATA))}
+    files = {"meta": F.concat("stem", F.lit(_META)), "content": F.concat("stem", F.lit(_DATA))}
     objects = read_files(_inventory(spark, store, bucket, prefix or ""), store, files)
-    return objects.select(*_KEY, F.col("content_type").cast("string"), "content")
+    return objects.select(*_KEY, _meta()["content_type"].alias("content_type"), "content")
 
 
 def _inventory(spark: SparkSession, store: str, bucket: str | None, prefix: str) -> DataFrame:
@@ -83,19 +90,22 @@ def _inventory(spark: SparkSession, store: str, bucket: str | None, prefix: str)
     if bucket is None:
         start = shard.cast("string")
     else:
-        start = _path(shard, F.lit(bucket), F.lit(folder if slash else None).cast("string"))
+        start = _shortened(_path(shard, F.lit(bucket), F.lit(folder if slash else None).cast("string")), F.lit(""))
     tasks = min(SHARDS, spark.sparkContext.defaultParallelism)
     files = list_files(spark.range(SHARDS, numPartitions=tasks).select(start.alias("folder")), store)
+    stems = files.where(F.col("path").endswith(_DATA)).withColumn("stem", F.substring_index("path", "@", 1))
+
+    # Only a shortened path needs its description read to tell the names.
+    cut_short = F.when(F.col("stem").contains("!"), F.concat("stem", F.lit(_META)))
+    in_path = F.split(F.regexp_replace("stem", "=/|~", ""), "/", 3)
+    names = {name: F.coalesce(_meta()[name], F.try_url_decode(F.get(in_path, part))) for part, name in enumerate(_KEY, 1)}
+    objects = read_files(stems, store, {"meta": cut_short}).withColumns(names).select(*_KEY, "size_bytes", "stem")
+    in_bucket = F.lit(True) if bucket is None else F.col("bucket_name") == bucket
+    return objects.where(in_bucket & F.col("object_name").startswith(prefix))
 
-    stem = F.substring_index("path", "@", 1)
-    names = F.split(F.regexp_replace(stem, "=/|~", ""), "/", 3)
-    objects = files.where(F.col("path").endswith(_DATA)).select(
-        F.try_url_decode(F.get(names, 1)).alias("bucket_name"),
-        F.try_url_decode(F.get(names, 2)).alias("object_name"),
-        "size_bytes",
-        stem.alias("stem"),
-    )
-    return objects.where(F.col("object_name").startswith(prefix))
+
+def _meta() -> Column:
+    return F.from_json(F.col("meta").cast("string"), _META_SCHEMA)
 
 
 def _path(shard: Column, bucket: Column, key: Column) -> Column:
@@ -103,3 +113,9 @@ def _path(shard: Column, bucket: Column, key: Column) -> Column:
     path = F.concat_ws("/", shard.cast("string"), F.url_encode(bucket), segments)
     protected = F.regexp_replace(path, r"/(?=\.{0,2}(?:/|\z))", "/~")
     return F.regexp_replace(protected, "([^/]{200})", "$1=/~")
+
+
+def _shortened(path: Column, ending: Column) -> Column:
+    """A path that any file system can hold: an overlong one keeps its leading folders and gets the ending."""
+    leading = F.regexp_replace(path.substr(1, _PATH_CHARS + 1), r"/[^/]*\z", "")
+    return F.when(F.length(path) > _PATH_CHARS, F.concat(leading, ending)).otherwise(path)

@@ -2,13 +2,14 @@
 
 import pytest
 
-from millrace import blobs, object_store
+from millrace import blobs, object_store, plain_buckets
 from tests.support.build import at, frame, table
 from tests.support.compare import assert_rows
 
 KEYS = ["a", "a/", "a/b", "a//b", "a/./b", ".", "...", "_READY", ".keep", "a@data", "a@type", "a.gz"]
 KEYS += ["50% a+b [v2] 09:30", "%2F", "~=/", "データ/é", "\0\n\\", "é" * 512]
-KEYS += ["x" * 200 + "/" + "y" * 200]
+KEYS += ["x" * 200 + "/" + "y" * 200, "é" * 600, "k" * 5000, "k" * 4999 + "!", "deep/" * 1000 + "end"]
+BUCKETS = ("landing", "landing/a", ".", "b" * 2000, "b" * 2001)
 
 
 def uploads(spark, rows):
@@ -20,7 +21,7 @@ def store(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("objects") / "a store")
     rows = [
         {"bucket_name": bucket, "object_name": key, "content": (bucket + key).encode()}
-        for bucket in ("landing", "landing/a", ".")
+        for bucket in BUCKETS
         for key in KEYS
     ]
     for _ in range(2):
@@ -32,18 +33,24 @@ def test_awkward_keys_come_back_intact(spark, store, monkeypatch):
     monkeypatch.setattr(blobs, "BYTES_PER_BATCH", 100)
     expected = [
         (bucket, key, "application/octet-stream", (bucket + key).encode())
-        for bucket in ("landing", "landing/a", ".")
+        for bucket in BUCKETS
         for key in KEYS
     ]
     assert_rows(object_store.read_objects(spark, store), expected)
 
 
-@pytest.mark.parametrize("prefix", [None, "a", "a/", "a//", "A", "デ", "50%", "../", "/", "x" * 200 + "/y"])
+@pytest.mark.parametrize(
+    "prefix", [None, "a", "a/", "a//", "A", "デ", "50%", "../", "/", "x" * 200 + "/y", pytest.param("deep/" * 900, id="deep")]
+)
 def test_a_prefix_is_plain_text(spark, store, prefix):
     expected = [(key, len(("landing" + key).encode())) for key in KEYS if key.startswith(prefix or "")]
     assert_rows(object_store.list_objects(spark, store, "landing", prefix), expected)
 
 
+def test_long_bucket_names_are_told_apart(spark, store):
+    assert_rows(object_store.list_objects(spark, store, "b" * 2000, "k" * 5000), [("k" * 5000, 7000)])
+
+
 def test_an_empty_bucket_name_is_refused(spark, store):
     with pytest.raises(ValueError, match="bucket name"):
         object_store.list_objects(spark, store, "")
@@ -60,6 +67,33 @@ def test_the_latest_acceptable_upload_wins(spark, tmp_path):
     assert_rows(object_store.read_objects(spark, str(tmp_path)), [("landing", "k", "text/plain", b"")])
 
 
+def test_an_older_upload_in_a_later_call_changes_nothing(spark, tmp_path):
+    for upload_id, hours, written in ((5, 1, 1), (9, 0, 0), (4, 1, 0), (6, 1, 1), (5, 1, 0)):
+        row = {"upload_id": upload_id, "object_name": "k", "content": bytes([upload_id]), "uploaded_at": at(hours=hours)}
+        assert object_store.write_objects(uploads(spark, [row]), str(tmp_path)) == written
+    assert_rows(object_store.read_objects(spark, str(tmp_path)).select("content"), [(bytes([6]),)])
+
+
+def test_plain_buckets_are_listed_and_downloaded(spark, tmp_path):
+    def files_in(folder):
+        return {str(file.relative_to(folder)): file.read_text() for file in folder.rglob("*") if file.is_file()}
+
+    store, target = tmp_path / "store", tmp_path / "target"
+    chosen = {"one/in/50%20 [a]+b:c.gz": "x", "one/in/_é/.keep": "", "one/inbox": "yz"}
+    written = chosen | {"one/In/a": "", "two/in/a": "", "stray": ""}
+    for path, text in written.items():
+        (store / path).parent.mkdir(parents=True, exist_ok=True)
+        (store / path).write_text(text)
+    listed = plain_buckets.list_plain_objects(spark, str(store)).drop("path")
+    assert_rows(listed, [(*path.split("/", 1), len(text)) for path, text in written.items() if "/" in path])
+    assert plain_buckets.download_plain_objects(spark, str(store), str(target), "one", "in").count() == 3
+    assert (files_in(target), files_in(store)) == (chosen, written)
+    with pytest.raises(ValueError, match="bucket name"):
+        plain_buckets.list_plain_objects(spark, str(store), "")
+    with pytest.raises(ValueError, match="lie apart"):
+        plain_buckets.download_plain_objects(spark, str(store), str(store / "copy"))
+
+
 def test_unsafe_uploads_are_refused_and_write_nothing(spark, tmp_path):
     refused = {
         "no content": {"content": None},
@@ -68,7 +102,6 @@ def test_unsafe_uploads_are_refused_and_write_nothing(spark, tmp_path):
         "empty object_name": {"object_name": ""},
         "absolute object_name": {"object_name": str(tmp_path / "outside")},
         "parent segment in object_name": {"object_name": "a/../../../../outside"},
-        "names too long": {"object_name": "é" * 600},
     }
     rows = uploads(spark, [{"object_name": "k", "content": b"x", **row} for row in refused.values()])
     assert_rows(object_store.refused_uploads(rows).select("upload_id", "reason"), enumerate(refused, 1))
