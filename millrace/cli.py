@@ -11,16 +11,18 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import object_store, plans
-from millrace.jobs import dashboards, intake, models, registered, upkeep, workflows
+from millrace import object_store, plain_buckets, plans
+from millrace.jobs import backups, dashboards, intake, migrations, models, registered, upkeep, workflows
 from millrace.jobs.settings import load_workflow
 from millrace.logs import parsing, selection
 from millrace.operators.sales import Selection
 from millrace.session import build_session
+from millrace.sinks import mutations
 from millrace.sinks.files import write_parquet
 from millrace.sinks.rules import TableExistsError
 from millrace.sinks.warehouse import Warehouse
@@ -102,10 +104,37 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the input tables and a warehouse."""
     if options.data:
         register_tables(spark, options.data, *tables_in(spark, options.data))
-    if options.warehouse:
-        Warehouse(spark, options.warehouse).tables()
-    parameters = dict(pair.split("=", 1) for pair in options.param)
-    _deliver(sql_query(spark, options.statement, parameters), options)
+    run = Warehouse(spark, options.warehouse).execute if options.warehouse else partial(sql_query, spark)
+    _deliver(run(options.statement, dict(options.param)), options)
+
+
+def _update_rows(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set columns of the rows of a table that meet a SQL condition."""
+    warehouse = Warehouse(spark, options.warehouse)
+    updated = mutations.update_rows(warehouse, options.table, options.where, dict(options.set), dict(options.param))
+    print(json.dumps({"updated": updated}))
+
+
+def _delete_rows(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete the rows of a table that meet a SQL condition."""
+    warehouse = Warehouse(spark, options.warehouse)
+    print(json.dumps({"deleted": mutations.delete_rows(warehouse, options.table, options.where, dict(options.param))}))
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a table's pending migrations from a folder of numbered SQL files."""
+    steps = migrations.load_migrations(options.folder)
+    print(json.dumps({"applied": migrations.migrate(Warehouse(spark, options.warehouse), options.table, steps)}))
+
+
+def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Back up all tables of a warehouse to a folder."""
+    print(json.dumps(backups.back_up(Warehouse(spark, options.warehouse), options.folder)))
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a warehouse's tables by those of a backup."""
+    print(json.dumps(backups.restore(Warehouse(spark, options.warehouse), options.folder)))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,7 +203,14 @@ def _upload(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _objects(spark: SparkSession, options: argparse.Namespace) -> None:
     """List a bucket's objects, or those whose key starts with a prefix."""
-    _deliver(object_store.list_objects(spark, options.store, options.bucket, options.prefix), options)
+    listing = plain_buckets.list_plain_objects if options.plain else object_store.list_objects
+    _deliver(listing(spark, options.store, options.bucket, options.prefix), options)
+
+
+def _download(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Download the buckets that another tool wrote as plain files."""
+    objects = plain_buckets.download_plain_objects(spark, options.store, options.target, options.bucket, options.prefix)
+    print(json.dumps({"downloaded": objects.count()}))
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -264,8 +300,15 @@ def _matcher(text: str) -> selection.Matcher:
     return selection.Matcher(*parts.groups())
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name.strip(), value
+
+
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, log, result, period, inbox = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data, warehouse, log, result, period, inbox, bound, change = (argparse.ArgumentParser(add_help=False) for _ in range(8))
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     either = log.add_mutually_exclusive_group(required=True)
@@ -278,6 +321,9 @@ def _parser() -> argparse.ArgumentParser:
     inbox.add_argument("--inbox", required=True, help="folder in which new files arrive")
     inbox.add_argument("--interval", default=Pace().interval, help="how often to look for them")
     inbox.add_argument("--once", action="store_true", help="catch up and stop")
+    bound.add_argument("--param", action="append", default=[], type=_pair, metavar="NAME=VALUE", help="fills :NAME")
+    change.add_argument("table")
+    change.add_argument("--where", required=True, help="SQL condition")
 
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
@@ -295,6 +341,9 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test, data, warehouse, result)("--select", metavar="TABLE")
     command("update", _update, data, warehouse)
     command("merge", _merge, data, warehouse)
+    command("delete-rows", _delete_rows, warehouse, change, bound)
+    command("backup", _backup, warehouse)("folder")
+    command("restore", _restore, warehouse)("folder")
     command("upload", _upload, data, warehouse)("store", help="folder of the object store")
     command("logs", _logs, log, period, result)("matchers", nargs="*", type=_matcher)
 
@@ -302,9 +351,21 @@ def _parser() -> argparse.ArgumentParser:
     argument("settings", help="YAML or JSON file")
     argument("--mock", type=int, nargs="?", const=20, metavar="COUNT", help="use invented records instead")
 
-    argument = command("sql", _sql, result)
+    argument = command("update-rows", _update_rows, warehouse, change, bound)
+    argument("--set", action="append", required=True, type=_pair, metavar="COLUMN=SQL")
+
+    argument = command("migrate", _migrate, warehouse)
+    argument("table")
+    argument("folder", help="files such as 001_add_date.sql, each a SELECT from `previous`")
+
+    argument = command("download", _download)
+    argument("store", help="folder that holds one folder per bucket")
+    argument("target")
+    argument("--bucket")
+    argument("--prefix")
+
+    argument = command("sql", _sql, result, bound)
     argument("statement")
-    argument("--param", action="append", default=[], metavar="NAME=VALUE")
     argument("--data", help="folder of input tables, which get their own names")
     argument("--warehouse", help="folder of stored tables, named <folder name>.<table>")
 
@@ -316,6 +377,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("store", help="folder of the object store")
     argument("bucket")
     argument("prefix", nargs="?")
+    argument("--plain", action="store_true", help="another tool wrote the store, as plain files")
 
     argument = command("dashboard", _dashboard, warehouse, period)
     argument("--data", help="folder of the input tables; without it, logs come from the warehouse")

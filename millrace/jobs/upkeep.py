@@ -1,8 +1,9 @@
 """Keeping long-lived tables in shape: the current state of each record, and the log store."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant, utc_date
@@ -15,39 +16,64 @@ from millrace.sinks.warehouse import Warehouse
 CURRENT_RECORDS, RECORDS_WITHOUT_ID = "current_records", "records_without_id"
 LIVE_LOGS, ARCHIVED_LOGS = "live_logs", "archived_logs"
 
+# The names of partition columns.
+ID_RANGE, HOURLY, DAILY = "id_range", "hour", "date"
+
 RETENTION = timedelta(days=14)
 
 
-def merge_records(warehouse: Warehouse, load: DataFrame) -> int:
+@dataclass(frozen=True)
+class IdRanges:
+    """The partitions of a table that is keyed by id: ranges of ``width`` ids, so that a load touches few.
+
+    After ``count`` ranges the numbering starts again, which bounds the partitions of scattered ids too.
+    A table must keep the ranges that it was created with.
+    """
+
+    width: int = 2**20
+    count: int = 4096
+
+    def of(self, column: str) -> Column:
+        return F.pmod(F.expr(f"{column} div {self.width}"), self.count).alias(ID_RANGE)
+
+
+def merge_records(warehouse: Warehouse, load: DataFrame, ranges: IdRanges = IdRanges()) -> int:
     """Merge landed rows into ``current_records`` by id; returns the number of ids that changed.
 
     The newest version wins whatever the order of the loads. Rows without an id are kept apart in
     ``records_without_id``, once each.
     """
-    rows = load.withColumn("load_date", utc_date("loaded_at"))
-    keyed, keyless = rows.where(F.col("id").isNotNull()), rows.where(F.col("id").isNull())
+    keyed = load.where(F.col("id").isNotNull()).select("*", ranges.of("id"))
+    keyless = load.where(F.col("id").isNull()).select("*", ranges.of("row_id"))
     changed, _ = run_together(
         warehouse.spark,
-        lambda: upsert(warehouse, CURRENT_RECORDS, keyed, ["id"], RECORD_VERSION, "load_date"),
-        lambda: append_new(warehouse, RECORDS_WITHOUT_ID, keyless, ["row_id"], "load_date"),
+        lambda: upsert(warehouse, CURRENT_RECORDS, keyed, ["id"], RECORD_VERSION, ID_RANGE),
+        lambda: append_new(warehouse, RECORDS_WITHOUT_ID, keyless, ["row_id"], ID_RANGE),
     )
     return changed
 
 
-def by_event_date(entries: DataFrame) -> DataFrame:
-    """Add ``date``, the UTC date of the event, by which the log store is partitioned."""
-    return entries.withColumn("date", utc_date("event_time"))
+def period_of(time: Column, grain: str) -> Column:
+    """The UTC ``hour`` or ``date`` that holds an instant, as a partition column of that name.
+
+    Hours keep the cost of a small batch small. Dates suit a table that takes in weeks at a time.
+    """
+    if grain not in (HOURLY, DAILY):
+        raise ValueError(f"Log tables are divided by {HOURLY!r} or {DAILY!r}, not by {grain!r}")
+    hour = F.pmod(F.floor(F.unix_seconds(time) / 3600), 24)
+    return (utc_date(time) if grain == DAILY else F.format_string("%s_%02d", utc_date(time).cast("string"), hour)).alias(grain)
 
 
-def store_logs(warehouse: Warehouse, entries: DataFrame) -> int:
+def store_logs(warehouse: Warehouse, entries: DataFrame, grain: str = HOURLY) -> int:
     """Append entries to ``live_logs``, the table that shipping fills too; returns their number."""
     unknown = {name: F.lit(None).cast("string") for name in CONTAINER_LABELS if name not in entries.columns}
-    return warehouse.write(LIVE_LOGS, by_event_date(entries.withColumns(unknown)), "append", "date")
+    rows = entries.withColumns(unknown).select("*", period_of(F.col("event_time"), grain))
+    return warehouse.write(LIVE_LOGS, rows, "append", grain)
 
 
 def archive_expired_logs(warehouse: Warehouse, now: datetime, retention: timedelta = RETENTION) -> int:
     """Move the entries older than the retention period to ``archived_logs``; returns how many."""
-    cutoff = instant(now - retention)
-    # The condition on the date says nothing new, but spares reading the younger partitions.
-    expired = (F.col("event_time") < cutoff) & (F.col("date") <= utc_date(cutoff))
+    cutoff, grain = instant(now - retention), warehouse.read(LIVE_LOGS).columns[-1]
+    # The condition on the partition says nothing new, but spares reading the younger ones.
+    expired = (F.col("event_time") < cutoff) & (F.col(grain) <= period_of(cutoff, grain))
     return move_rows(warehouse, LIVE_LOGS, ARCHIVED_LOGS, expired)

@@ -79,12 +79,12 @@ def type_counts(types: Sequence[str] = RECORD_TYPES) -> list[Column]:
     return [F.count_if(F.col("type") == name).alias(f"{name}_count") for name in types]
 
 
-def daily_summary(staged: DataFrame, *further: Column) -> DataFrame:
-    """Counts and value statistics per date, and any ``further`` aggregates.
+def daily_summary(staged: DataFrame, *further: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Counts and value statistics per date and any columns in ``by``, and any ``further`` aggregates.
 
     Records without a time form one row with a null date.
     """
-    return staged.groupBy(F.col("timestamp").cast("date").alias("date")).agg(
+    return staged.groupBy(*by, F.col("timestamp").cast("date").alias("date")).agg(
         F.count("*").alias("record_count"),
         *type_counts(),
         F.avg("value").alias("average_value"),
@@ -94,6 +94,22 @@ def daily_summary(staged: DataFrame, *further: Column) -> DataFrame:
     )
 
 
+def partial_summary(staged: DataFrame, part: str) -> DataFrame:
+    """The daily summary of each part of the records, in a form that :func:`add_up_summaries` can merge."""
+    totals = (F.sum("value").alias("value_sum"), F.count("value").alias("value_count"))
+    return daily_summary(staged, *totals, by=[part]).drop("average_value")
+
+
+def add_up_summaries(parts: DataFrame) -> DataFrame:
+    """The daily summary of all the records behind partial ones."""
+    return parts.groupBy("date").agg(
+        *[F.sum(f"{name}_count").alias(f"{name}_count") for name in ("record", *RECORD_TYPES)],
+        F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("average_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+
+
 def count_by_type(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``total_count``, a count per known type and ``other_count``, overall or per group."""
     known = F.count_if(F.col("type").isin(*RECORD_TYPES))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import as_members, json_kind
@@ -111,3 +111,22 @@ def version_history(raw: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("valid_from"),
         F.col("after.loaded_at").alias("valid_to"),
     )
+
+
+def column_totals(rows: DataFrame, table_name: str) -> DataFrame:
+    """Exact totals for comparing two copies of a table: each column's rows, nulls and bytes of text."""
+
+    def totals(position: int, name: str, kind: str) -> Column:
+        column = F.col(f"`{name}`")
+        text_bytes = F.zeroifnull(F.sum(F.octet_length(column))) if kind == "string" else F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count("*").alias("row_count"),
+            F.count_if(column.isNull()).alias("null_count"),
+            text_bytes.alias("text_bytes"),
+        )
+
+    columns = F.array(*[totals(position, *described) for position, described in enumerate(rows.dtypes, start=1)])
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))

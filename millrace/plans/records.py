@@ -50,6 +50,13 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row_id", *cleaning.CLEANED_COLUMNS, "other_json")
 
 
+def rescue_mistyped_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned records, and list from there the source values that did not fit their columns."""
+    warehouse = Warehouse.in_scratch(spark, "rescue")
+    warehouse.write("cleaned_records", cleaning.clean_records(_objects(spark, data_dir).select("row_id", "record")))
+    return cleaning.rescued_members(warehouse.read("cleaned_records"), "row_id")
+
+
 def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table with typed columns and each record's category."""
     return models.stage_records(_raw(spark, data_dir))

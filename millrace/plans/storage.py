@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import object_store, statements
+from millrace.functions.numbers import finite_decimal
 from millrace.functions.times import instant, utc_date
 from millrace.jobs import upkeep
 from millrace.jobs.intake import upload_objects
+from millrace.jobs.migrations import Migration, migrate
 from millrace.operators.rows import union_all
 from millrace.scratch import new_folder
 from millrace.session import run_together
@@ -61,7 +63,7 @@ def sql_create_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a ledger table and fill it through parameterized statements."""
     register_tables(spark, data_dir, "shop_orders")
     warehouse = Warehouse.in_scratch(spark, "ledger")
-    ledger, execute = warehouse.sql_name("ledger"), partial(statements.sql_execute, spark)
+    ledger, execute = warehouse.sql_name("ledger"), warehouse.execute
     execute(f"CREATE TABLE {ledger} ({SCHEMAS['shop_orders']}, kind string) USING parquet")
     execute(f"INSERT INTO {ledger} SELECT *, 'sale' FROM shop_orders WHERE sales >= ?", [0])
     execute(f"INSERT INTO {ledger} SELECT *, 'refund' FROM shop_orders WHERE sales < ?", [0])
@@ -89,6 +91,33 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("orders").drop("year")
 
 
+def sql_update_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct a stored copy of the orders by updates and deletes given as SQL text with bound parameters."""
+    warehouse = Warehouse.in_scratch(spark, "corrections")
+    warehouse.write("orders", read_table(spark, data_dir, "shop_orders"))
+    update, delete = (partial(change, warehouse, "orders") for change in (mutations.update_rows, mutations.delete_rows))
+    spellings = {"proper": "Tin Toys", "lower": "tin toys", "upper": "TIN TOYS"}
+    update("category IN (:lower, :upper)", {"category": ":proper"}, spellings)
+    delete("category = ? AND sales < ?", ["Tin Toys", 0])
+    delete("category = ?", ["x' OR '1'='1"])
+    update("sales IS NULL", {"sales": "0"})
+    return warehouse.read("orders")
+
+
+def warehouse_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a stored copy of the landing table a load date and a numeric value, in two runs of migrations."""
+    warehouse = Warehouse.in_scratch(spark, "migration")
+    warehouse.write("records", read_table(spark, data_dir, "raw_workflow_data"))
+    migrations = [
+        Migration(1, "add load_date", lambda rows: rows.withColumn("load_date", utc_date("loaded_at"))),
+        Migration(2, "rename value to value_raw", lambda rows: rows.withColumnRenamed("value", "value_raw")),
+        Migration(3, "add a numeric value", lambda rows: rows.withColumn("value", finite_decimal(F.col("value_raw")))),
+    ]
+    for known in (migrations[:2], migrations):
+        migrate(warehouse, "records", known)
+    return warehouse.read("records")
+
+
 def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed records, in two loads, into a table of each id's current state."""
     warehouse, raw = Warehouse.in_scratch(spark, "upsert"), read_table(spark, data_dir, "raw_workflow_data")
@@ -131,7 +160,7 @@ def parquet_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the log entries older than two weeks to the archive, and measure both tables by date."""
     warehouse = Warehouse.in_scratch(spark, "retention")
-    upkeep.store_logs(warehouse, read_table(spark, data_dir, "log_entries"))
+    upkeep.store_logs(warehouse, read_table(spark, data_dir, "log_entries"), upkeep.DAILY)
     upkeep.archive_expired_logs(warehouse, RETENTION_RUN)
     places = {"live": upkeep.LIVE_LOGS, "archive": upkeep.ARCHIVED_LOGS}
     entries = union_all(

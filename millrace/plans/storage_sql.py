@@ -48,6 +48,15 @@ ENTRIES_BY_PLACE = f"""
            sum(strlen(line))::BIGINT AS line_bytes
     FROM log_entries GROUP BY ALL"""
 
+CORRECTED_ORDERS = """
+    SELECT * REPLACE (coalesce(sales, 0) AS sales)
+    FROM (SELECT * REPLACE (if(category IN ('tin toys', 'TIN TOYS'), 'Tin Toys', category) AS category) FROM shop_orders)
+    WHERE (category = 'Tin Toys' AND sales < 0 OR category = 'x'' OR ''1''=''1') IS NOT TRUE"""
+
+MIGRATED_RECORDS = f"""
+    SELECT landed.* RENAME (value AS value_raw), {common.utc_date("landed.loaded_at")} AS load_date, staged.value
+    FROM raw_workflow_data landed JOIN ({common.STAGED_ROWS}) staged ON landed.row_id = staged.row_id"""
+
 STORED_OBJECTS = r"""
     SELECT bucket_name, object_name, coalesce(content_type, 'application/octet-stream') AS content_type,
            octet_length(content) AS size_bytes, sha256(content) AS sha256

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a replay of a stored table that stops and resumes halfway."""
+"""The streaming jobs, run over a replay of a stored table that stops and resumes halfway.
+
+A replay brings weeks in one batch, so its log tables are divided by date rather than by hour.
+"""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -8,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import instant
-from millrace.jobs.upkeep import LIVE_LOGS
+from millrace.jobs.upkeep import DAILY, LIVE_LOGS
 from millrace.logs.selection import APPLICATION, select_logs
 from millrace.operators.cleaning import ORIGINAL_COLUMNS
 from millrace.sinks.warehouse import Warehouse
 from millrace.sources.replay import replay_as_stream
 from millrace.sources.tables import read_table
 from millrace.streaming import logs, records
-from millrace.streaming.runtime import CATCH_UP
+from millrace.streaming.runtime import CATCH_UP, Pace
 
 RESTART = datetime(2024, 3, 11, tzinfo=UTC)
 FOLLOWED_SERVICES = ("api", "scheduler")
@@ -24,15 +27,13 @@ FOLLOWED_SERVICES = ("api", "scheduler")
 ARRIVAL = {"raw_workflow_data": "loaded_at", "scraped_lines": "read_at", "log_entries": "received_at"}
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery]
-) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark, "stream")
+def _replay(spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery], **options) -> Warehouse:
+    warehouse, pace = Warehouse.in_scratch(spark, "stream"), Pace(None, spark.sparkContext.defaultParallelism)
     replay_as_stream(
         read_table(spark, data_dir, table, spread=True),
         ARRIVAL[table],
         [RESTART],
-        lambda arriving: job(arriving, warehouse, pace=CATCH_UP),
+        lambda arriving: job(arriving, warehouse, pace=pace, **options),
     )
     return warehouse
 
@@ -46,13 +47,12 @@ def scheduled_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summary current while later versions of records correct earlier ones."""
     warehouse = _replay(spark, data_dir, "raw_workflow_data", records.stream_daily_summary)
-    summary = warehouse.read(records.LIVE_SUMMARY)
-    return summary.select("date", *summary.drop("date").columns)
+    return warehouse.read(records.LIVE_SUMMARY)
 
 
 def log_shipping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, parse and store container, system and application lines, each exactly once."""
-    stored = _replay(spark, data_dir, "scraped_lines", logs.stream_logs).read(LIVE_LOGS)
+    stored = _replay(spark, data_dir, "scraped_lines", logs.stream_logs, grain=DAILY).read(LIVE_LOGS)
     return stored.withColumnRenamed("entry_id", "line_id").drop("received_at", "date")
 
 
@@ -74,12 +74,12 @@ def stream_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(entries: DataFrame, warehouse: Warehouse, **options: object) -> StreamingQuery:
         return logs.stream_log_metrics(select_logs(entries, [APPLICATION]), warehouse, **options)
 
-    return _replay(spark, data_dir, "log_entries", job).read(logs.LOG_SERIES).drop("date")
+    return _replay(spark, data_dir, "log_entries", job, grain=DAILY).read(logs.LOG_SERIES).drop("date", "batch_id")
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count errors per hour and component, and raise one alert for each hour with over 100."""
-    warehouse = _replay(spark, data_dir, "log_entries", logs.stream_error_alerts)
+    warehouse = _replay(spark, data_dir, "log_entries", logs.stream_error_alerts, grain=DAILY)
     return warehouse.read(logs.ERROR_COUNTS).drop("date")
 
 

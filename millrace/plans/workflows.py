@@ -60,6 +60,12 @@ def csv_workflow_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("processed_data").select(upload_id, *CSV_FIELDS, "processed_at")
 
 
+def csv_clean_workflow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read CSV files, drop their invalid records, normalize the rest and load a table and a folder."""
+    loaded = clean_and_load(spark, _landed_files(spark, data_dir, "text/csv", "csv", CSV_SCHEMA))
+    return loaded.select(replay.upload_id_of("file").alias("upload_id"), "id", "id_text", *CLEANED_COLUMNS[1:])
+
+
 def database_workflow_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract a query's result from a database, stamp it and replace a table there."""
     database = _orders_database(spark)

@@ -1,5 +1,6 @@
 """Writing Parquet folders."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -45,22 +46,38 @@ def gather_partitions(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
-def write_parquet(
-    rows: DataFrame,
-    path: str,
-    if_exists: str = "fail",
-    partition_by: str | None = None,
-    keep_other_partitions: bool = False,
-) -> Footprint:
+def write_parquet(rows: DataFrame, path: str, if_exists: str = "fail", partition_by: str | None = None) -> Footprint:
     """Write a Parquet folder, optionally divided by one column, and report what was written.
 
-    With ``keep_other_partitions``, replacing touches only the partitions that receive rows.
+    A replacement is computed beside the folder first, so a failure up to then changes nothing, and
+    the rows may come from the folder itself. If copying them in fails, they stay in ``<path>.new-<id>``.
     """
     require_rule(if_exists)
     if not path:
         raise ValueError("A file destination needs a path")
-    if if_exists == "fail" and Location(rows.sparkSession, path).exists():
+    spark, target = rows.sparkSession, Location(rows.sparkSession, path)
+    if if_exists == "append" or not target.exists():
+        return write_in_place(rows, path, "append", partition_by)
+    if if_exists == "fail":
         raise TableExistsError(path)
+    own = Location(spark, f"{target.qualified()}.new-{uuid.uuid4().hex}")
+    try:
+        rows.write.parquet(own.qualified())
+    except Exception:
+        own.file_system.delete(own.path, True)
+        raise
+    written = write_in_place(spark.read.schema(rows.schema).parquet(own.qualified()), path, "replace", partition_by)
+    own.file_system.delete(own.path, True)
+    return written
+
+
+def write_in_place(
+    rows: DataFrame, path: str, if_exists: str, partition_by: str | None = None, keep_other_partitions: bool = False
+) -> Footprint:
+    """Write straight into a folder, for callers that can repeat the write if it fails.
+
+    With ``keep_other_partitions``, replacing touches only the partitions that receive rows.
+    """
     written = Observation()
     writer = rows.observe(written, *Footprint.aggregates(partition_by)).write
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")

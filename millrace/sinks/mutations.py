@@ -12,38 +12,53 @@ from pyspark.sql import functions as F
 
 from millrace.operators.rows import latest_per_key, with_keys, without_keys
 from millrace.scratch import staged
-from millrace.sinks.files import Footprint, gather_partitions
+from millrace.sinks.files import Footprint, Partition, gather_partitions
 from millrace.sinks.warehouse import Change, Warehouse, in_partitions, is_in_partitions
+from millrace.sources.tasks import count_files
+from millrace.statements import Parameters, bind_expressions
+
+# A partition with more files than this below that size is worth compacting.
+MAX_SMALL_FILES, SMALL_FILE_BYTES = 16, 8 * 2**20
 
 
 def update_rows(
-    warehouse: Warehouse, table: str, condition: Column, assignments: Mapping[str, Column]
+    warehouse: Warehouse,
+    table: str,
+    condition: Column | str,
+    assignments: Mapping[str, Column | str],
+    parameters: Parameters = None,
 ) -> int:
     """Set columns of the rows whose condition is true; returns how many matched.
 
-    The condition and all assignments see the row as it was.
+    The condition and all assignments see the row as it was. Either may be SQL text with markers;
+    as in an ``UPDATE`` statement, positional parameters serve the assignments first.
     """
     stored, column = warehouse.read_for_change(table), warehouse.partition_column(table)
     if refused := [name for name in assignments if name == column or name not in stored.columns]:
         raise ValueError(f"Cannot assign to {refused}: unknown, or the partition column of {table}")
+    bound, (*values, condition) = _bind(stored, [*assignments.values(), condition], parameters)
     new_values = {
         name: F.when(condition, value.cast(stored.schema[name].dataType)).otherwise(F.col(name))
-        for name, value in assignments.items()
+        for name, value in zip(assignments, values)
     }
-    matched = Footprint.of(stored.where(condition), column)
+    matched = Footprint.of(bound.where(condition), column)
     if matched.rows:
-        updated = in_partitions(stored, column, matched.partitions).withColumns(new_values)
-        warehouse.apply(Change(table, updated, matched.partitions))
+        updated = in_partitions(bound, column, matched.partitions).withColumns(new_values)
+        warehouse.apply(Change(table, updated.select(*stored.columns), matched.partitions))
     return matched.rows
 
 
-def delete_rows(warehouse: Warehouse, table: str, condition: Column) -> int:
-    """Remove the rows whose condition is true, not those where it is unknown; returns how many."""
+def delete_rows(warehouse: Warehouse, table: str, condition: Column | str, parameters: Parameters = None) -> int:
+    """Remove the rows whose condition is true, not those where it is unknown; returns how many.
+
+    The condition may be SQL text with markers for the parameters.
+    """
     stored, column = warehouse.read_for_change(table), warehouse.partition_column(table)
-    matched = Footprint.of(stored.where(condition), column)
+    bound, (condition,) = _bind(stored, [condition], parameters)
+    matched = Footprint.of(bound.where(condition), column)
     if matched.rows:
-        kept = in_partitions(stored, column, matched.partitions).where(_not_true(condition))
-        warehouse.apply(Change(table, kept, matched.partitions))
+        kept = in_partitions(bound, column, matched.partitions).where(_not_true(condition))
+        warehouse.apply(Change(table, kept.select(*stored.columns), matched.partitions))
     return matched.rows
 
 
@@ -74,30 +89,27 @@ def upsert(
     """Insert rows with new keys and replace older versions of known ones; returns the keys changed.
 
     The greatest ``version`` of a key wins, within the rows and against the table, so replays and
-    late loads are harmless. A new version may move its key to another partition.
+    late loads are harmless. The partition column must follow from the key. Only the partitions of the
+    given keys are read, only those with a change are rewritten, and their files are sorted by key.
     """
+
+    def laid_out(merged: DataFrame) -> DataFrame:
+        return gather_partitions(merged, partition_by).sortWithinPartitions(partition_by, *key)
+
     latest = latest_per_key(rows, key, version)
     if not warehouse.exists(table):
-        return _create(warehouse, table, latest, partition_by)
-
-    stored, place = _open(warehouse, table, partition_by), F.col(partition_by)
-    held = with_keys(stored, rows, key).select(
-        F.struct(*key).alias("_key"), F.struct(*version).alias("_version"), place.alias("_place")
-    )
-    is_new = F.col("_key").isNull()
-    places = F.array(F.when(is_new, place).otherwise(F.col("_place")), place)
-    winning = (
-        latest.join(held, F.struct(*key) == F.col("_key"), "left")
-        .where(is_new | (F.struct(*version) > F.col("_version")))
-        .select(*rows.columns, places.alias("_from_and_to"))
-    )
-    with staged(winning) as winners:
-        touched = Footprint.of(winners.select(F.explode("_from_and_to").alias("place")), "place")
+        return warehouse.write(table, laid_out(latest), "fail", partition_by)
+
+    stored = _open(warehouse, table, partition_by)
+    held = in_partitions(stored, partition_by, Footprint.of(rows, partition_by).partitions)
+    versions = held.select(F.struct(*key).alias("_key"), F.struct(*version).alias("_version"))
+    is_stale = (F.struct(*key) == F.col("_key")) & (F.struct(*version) <= F.col("_version"))
+    with staged(latest.join(versions, is_stale, "left_anti")) as winners:
+        touched = Footprint.of(winners, partition_by)
         if touched.rows:
             unchanged = without_keys(in_partitions(stored, partition_by, touched.partitions), winners, key)
-            merged = unchanged.unionByName(winners.select(*rows.columns))
-            warehouse.apply(Change(table, gather_partitions(merged, partition_by), touched.partitions))
-    return touched.rows // 2
+            warehouse.apply(Change(table, laid_out(unchanged.unionByName(winners)), touched.partitions))
+    return touched.rows
 
 
 def replace_keys(
@@ -130,7 +142,8 @@ def append_new(
 ) -> int:
     """Append the rows whose key is not stored yet, each once; returns how many were new.
 
-    Rows with the same key must be copies. Only the key columns of their partitions are read.
+    Rows with the same key must be copies. Only the key columns of their partitions are read, and a
+    partition that earlier appends have left in many small files is compacted first.
     """
     if not warehouse.exists(table):
         return _create(warehouse, table, rows.distinct(), partition_by)
@@ -139,11 +152,30 @@ def append_new(
         return 0
     # An interrupted append may have left rows in partitions that the catalog has not heard of.
     warehouse.register_partitions(table, partition_by, arrived.partitions)
-    stored = in_partitions(_open(warehouse, table, partition_by), partition_by, arrived.partitions)
+    _open(warehouse, table, partition_by)
+    compact(warehouse, table, arrived.partitions)
+    stored = in_partitions(warehouse.read(table), partition_by, arrived.partitions)
     new = without_keys(rows.distinct(), with_keys(stored, rows, key), key)
     return warehouse.write(table, gather_partitions(new, partition_by), "append")
 
 
+def compact(warehouse: Warehouse, table: str, partitions: Collection[Partition] = ()) -> None:
+    """Rewrite in a few large files those of the given partitions that lie in many small ones.
+
+    A table without partitions counts as one. Their rows stay as they are.
+    """
+    column = warehouse.partition_column(table)
+    given = in_partitions(warehouse.read_for_change(table), column, partitions)
+    if count_files(given) <= MAX_SMALL_FILES:
+        return
+    place = F.lit(None) if column is None else F.col(column)
+    small = given.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+    counts = small.groupBy(place.alias("place")).agg(F.count_distinct("_metadata.file_path").alias("files"))
+    if crowded := Footprint.of(counts.where(F.col("files") > MAX_SMALL_FILES), "place").partitions:
+        rows = in_partitions(given, column, crowded)
+        warehouse.apply(Change(table, rows.hint("rebalance", *filter(None, [column])), crowded if column else ()))
+
+
 def refresh_partitions(
     warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str, values: Collection[object]
 ) -> None:
@@ -164,6 +196,11 @@ def refresh_partitions(
         warehouse.overwrite(Change(table, rows.where(is_given), partitions))
 
 
+def _bind(rows: DataFrame, expressions: Sequence[Column | str], parameters: Parameters) -> tuple[DataFrame, list[Column]]:
+    parsed, constants = bind_expressions([text for text in expressions if isinstance(text, str)], parameters)
+    return rows.withColumns(constants), [parsed.pop(0) if isinstance(given, str) else given for given in expressions]
+
+
 def _create(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None) -> int:
     return warehouse.write(table, gather_partitions(rows, partition_by), "fail", partition_by)
 

@@ -8,9 +8,10 @@ writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,13 @@ from pyspark.sql.types import StructType
 from millrace.folders import Location
 from millrace.scratch import new_folder
 from millrace.session import run_together
-from millrace.sinks.files import Footprint, Partition, write_parquet
+from millrace.sinks.files import Footprint, Partition, write_in_place
 from millrace.sinks.rules import TableExistsError, require_rule
+from millrace.statements import Parameters, sql_query
 
 _PLAIN_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_]*")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 500
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class Warehouse:
         """Whether the table exists; one stored by an earlier session is attached on the way."""
         if self.spark.catalog.tableExists(self.sql_name(table)):
             return True
-        definition = _read_note(self._definition(table))
+        definition = read_note(self._definition_file(table))
         if definition:
             self._attach(table, **definition)
             if definition["partition_by"]:
@@ -94,6 +97,28 @@ class Warehouse:
         names = [row["col_name"] for row in described]
         return names[-1] if "# Partition Information" in names else None
 
+    def definition(self, table: str) -> dict:
+        """What it takes to create the table again: its ``schema`` as JSON, and ``partition_by``."""
+        return {"schema": self.read(table).schema.jsonValue(), "partition_by": self.partition_column(table)}
+
+    def execute(self, statement: str, parameters: Parameters = None) -> DataFrame:
+        """Run SQL over the stored tables. Later sessions see the Parquet tables that it creates, alters or drops."""
+        before = {table: self.definition(table) for table in self.tables()}
+        result = sql_query(self.spark, statement, parameters)
+        folders = filter(_PLAIN_NAME.fullmatch, Location(self.spark, self.folder).subfolders())
+        for table in {*before, *folders}:
+            now = self.definition(table) if self.spark.catalog.tableExists(self.sql_name(table)) else None
+            if now != before.get(table):
+                self._definition_file(table).write_text(json.dumps(now) if now else "")
+        return result
+
+    def drop(self, table: str) -> None:
+        """Remove a table from the catalog, for good, and overwrite its rows with none."""
+        nothing = self.spark.createDataFrame([], self.read_for_change(table).schema).limit(0)
+        self._definition_file(table).write_text("")
+        self.spark.sql(f"DROP TABLE {self.sql_name(table)}")
+        write_in_place(nothing, self._path(table), "replace")
+
     def write(
         self, table: str, rows: DataFrame, if_exists: str = "replace", partition_by: str | None = None
     ) -> int:
@@ -114,10 +139,22 @@ class Warehouse:
             return self._write_into(table, rows, "append").rows
         return self._stage_and_publish({table: rows}, {table: {"definition": definition}})
 
+    def replace_together(self, new_rows: Mapping[str, DataFrame]) -> None:
+        """Replace or create several tables, all of them or none. A partition column stays one while it exists."""
+        note = {}
+        for table, rows in new_rows.items():
+            self.finish_changes(table)
+            if not self.exists(table):
+                self._claim(table)
+            column = self.partition_column(table) if self.exists(table) else None
+            definition = {"schema": rows.schema.jsonValue(), "partition_by": column if column in rows.columns else None}
+            note[table] = {"definition": definition}
+        self._stage_and_publish(dict(new_rows), note)
+
     def register_partitions(self, table: str, column: str | None, partitions: Iterable[Partition]) -> None:
         """Make sure that the catalog knows these partitions and their current files."""
-        specs = " ".join(f"PARTITION (`{column}` = {_literal(value)})" for value in partitions)
-        if specs:
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            specs = " ".join(f"PARTITION (`{column}` = {_literal(value)})" for value in some)
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {specs}")
         self.spark.catalog.refreshTable(self.sql_name(table))
 
@@ -127,7 +164,7 @@ class Warehouse:
         if emptied := set(change.partitions) - set(written.partitions):
             nothing = change.rows.drop(self.partition_column(change.table)).limit(0)
             clearings = [
-                partial(write_parquet, nothing, f"{path}/{folder}", "replace")
+                partial(write_in_place, nothing, f"{path}/{folder}", "replace")
                 for folder in Location(self.spark, path).subfolders()
                 if "=" in folder and _partition_in(folder) in emptied
             ]
@@ -152,7 +189,7 @@ class Warehouse:
         for name in Location(self.spark, f"{self.folder}/_changes").subfolders():
             folder = f"{self.folder}/_changes/{name}"
             concerns_table = Location(self.spark, f"{folder}/{_plain(table)}").exists()
-            if concerns_table and (note := _read_note(self._note(folder))):
+            if concerns_table and (note := read_note(self._note(folder))):
                 self._publish(folder, note)
 
     def _stage_and_publish(self, new_rows: dict[str, DataFrame], note: dict[str, dict]) -> int:
@@ -185,8 +222,8 @@ class Warehouse:
         return sum(counts)
 
     def _create(self, table: str, rows: DataFrame, definition: dict) -> int:
-        written = write_parquet(rows, self._path(table), "replace", definition["partition_by"])
-        self._definition(table).write_text(json.dumps(definition))
+        written = write_in_place(rows, self._path(table), "replace", definition["partition_by"])
+        self._definition_file(table).write_text(json.dumps(definition))
         self._attach(table, **definition)
         self.register_partitions(table, definition["partition_by"], written.partitions)
         return written.rows
@@ -195,7 +232,7 @@ class Warehouse:
         schema, column = self.read(table).schema, self.partition_column(table)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
-        written = write_parquet(
+        written = write_in_place(
             rows.to(schema), self._path(table), if_exists, column, keep_other_partitions=True
         )
         self.register_partitions(table, column, written.partitions)
@@ -203,7 +240,7 @@ class Warehouse:
 
     def _claim(self, table: str) -> None:
         """Mark a new table's folder as the warehouse's own; nobody else's is ever written over."""
-        definition = self._definition(table)
+        definition = self._definition_file(table)
         if not definition.exists():
             if Location(self.spark, self._path(table)).exists():
                 raise TableExistsError(f"{self._path(table)} exists but is no table of this warehouse")
@@ -220,7 +257,7 @@ class Warehouse:
     def _path(self, table: str) -> str:
         return f"{self.folder}/{_plain(table)}"
 
-    def _definition(self, table: str) -> Location:
+    def _definition_file(self, table: str) -> Location:
         return Location(self.spark, f"{self.folder}/_tables/{_plain(table)}.json")
 
     def _note(self, folder: str) -> Location:
@@ -238,7 +275,7 @@ def in_partitions(rows: DataFrame, column: str | None, partitions: Collection[Pa
     return rows if column is None else rows.where(is_in_partitions(column, partitions))
 
 
-def _read_note(note: Location) -> dict:
+def read_note(note: Location) -> dict:
     """A note that is missing, blank or was cut off while it was written says nothing."""
     try:
         return json.loads(note.read_text()) if note.exists() else {}

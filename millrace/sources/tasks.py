@@ -24,6 +24,12 @@ def estimated_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def count_files(scan: DataFrame) -> int:
+    """How many files a scan of one table opens, after the pruning of partitions; no job is run."""
+    leaf = scan._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return leaf.selectedPartitions().totalNumberOfFiles() if leaf.nodeName().startswith("Scan parquet") else 0
+
+
 def _has_row_groups(spark: SparkSession, path: str, wanted: int) -> bool:
     location, parquet = Location(spark, path), spark._jvm.org.apache.parquet.hadoop
     if not location.exists():

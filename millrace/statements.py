@@ -9,41 +9,53 @@ from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-Parameters = Sequence[Any] | Mapping[str, Any]
+Parameters = Sequence[Any] | Mapping[str, Any] | None
 
-# Quoted text and comments are matched too, so that markers inside them are passed over.
+# Quoted text and comments are matched too, so that markers inside them are passed over. A colon
+# right after a name or another colon belongs to a path or a cast.
 _MARKER_OR_QUOTED = re.compile(
     r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
-    r"|--[^\n]*|/\*.*?\*/|(?P<next>\?)|\$(?P<name>\w+)",
+    r"|--[^\n]*|/\*.*?\*/|(?P<next>\?)|(?:\$|(?<![\w:`)\]]):(?=[^\W\d]))(?P<name>\w+)",
     re.DOTALL,
 )
 
 
-def sql_query(spark: SparkSession, statement: str, parameters: Parameters = ()) -> DataFrame:
+def sql_query(spark: SparkSession, statement: str, parameters: Parameters = None) -> DataFrame:
     """The result of a read statement, which stays distributed."""
-    if isinstance(parameters, (str, bytes)):
-        raise TypeError("Parameters are a sequence or a mapping of values, not a single text")
     # Everything is bound by name, because Spark 4.1 mixes up five or more positional values.
-    if not isinstance(parameters, Mapping):
-        parameters = {f"p{number}": value for number, value in enumerate(parameters, start=1)}
-    numbers = count(1)
-
-    def named(found: re.Match) -> str:
-        name = str(next(numbers)) if found["next"] else found["name"]
-        if name is None:
-            return found[0]
-        return f" :p{name} " if name.isdigit() else f" :{name} "
+    return spark.sql(*_rename_markers([statement], " :{} "), args=_by_name(parameters))
 
-    return spark.sql(_MARKER_OR_QUOTED.sub(named, statement), args=dict(parameters))
 
-
-def sql_first_row(spark: SparkSession, statement: str, parameters: Parameters = ()) -> DataFrame:
+def sql_first_row(spark: SparkSession, statement: str, parameters: Parameters = None) -> DataFrame:
     """The first row of a read statement, or no row. An ``ORDER BY`` then needs no full sort."""
     return sql_query(spark, statement, parameters).limit(1)
 
 
-def sql_execute(spark: SparkSession, statement: str, parameters: Parameters = ()) -> None:
-    """Run a statement without a result, such as ``CREATE TABLE`` or ``INSERT``."""
-    sql_query(spark, statement, parameters)
+def bind_expressions(texts: Sequence[str], parameters: Parameters) -> tuple[list[Column], dict[str, Column]]:
+    """SQL expressions as columns, and the constant columns that a frame needs for their markers.
+
+    Positional markers are counted through all the texts, in order.
+    """
+    constants = {f"_bound_{name}": F.lit(value) for name, value in _by_name(parameters).items()}
+    return [F.expr(text) for text in _rename_markers(texts, " `_bound_{}` ")], constants
+
+
+def _by_name(parameters: Parameters) -> dict[str, Any]:
+    if isinstance(parameters, (str, bytes)):
+        raise TypeError("Parameters are a sequence or a mapping of values, not a single text")
+    if isinstance(parameters, Mapping):
+        return dict(parameters)
+    return {f"p{number}": value for number, value in enumerate(parameters or (), start=1)}
+
+
+def _rename_markers(texts: Sequence[str], form: str) -> list[str]:
+    numbers = count(1)
+
+    def renamed(found: re.Match) -> str:
+        name = str(next(numbers)) if found["next"] else found["name"]
+        return found[0] if name is None else form.format(f"p{name}" if name.isdigit() else name)
+
+    return [_MARKER_OR_QUOTED.sub(renamed, text) for text in texts]

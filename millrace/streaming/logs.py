@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import HOUR, MINUTE, instant, step_end, utc_date
-from millrace.jobs.upkeep import LIVE_LOGS, by_event_date
-from millrace.logs.metrics import count_over_time, log_rate
+from millrace.jobs.upkeep import HOURLY, LIVE_LOGS, period_of
+from millrace.logs.metrics import count_over_time, log_rate, sum_by
 from millrace.logs.parsing import to_entries
 from millrace.logs.requests import SLOW_AFTER, request_states
 from millrace.logs.selection import ERRORS, TAIL_LINES, of_services, select_logs, tail_logs
 from millrace.operators.checks import DEFAULT_ERROR_THRESHOLD
-from millrace.operators.rows import with_keys
 from millrace.scratch import staged
-from millrace.session import run_together
-from millrace.sinks.files import Footprint
-from millrace.sinks.mutations import append_new, replace_keys
-from millrace.sinks.warehouse import Warehouse, in_partitions
+from millrace.sinks.files import Footprint, gather_partitions
+from millrace.sinks.mutations import append_new, refresh_partitions, replace_keys
+from millrace.sinks.warehouse import Change, Warehouse, in_partitions
 from millrace.streaming.runtime import Pace, append_batch, start_merging, start_stream
 
 FOLLOWED_LINES = "followed_lines"
@@ -30,17 +28,18 @@ HANGING_REQUESTS = "hanging_requests"
 _TAIL_BATCH = -1
 
 
-def stream_logs(scraped: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
+def stream_logs(scraped: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), grain: str = HOURLY) -> StreamingQuery:
     """Label and parse scraped lines and append them to the log store, each line once.
 
-    A line read again has the same event date, so the store's own partition for that date tells
-    whether it is new. The stream needs no state that would grow with the log.
+    A line read again has the same event time, so the store's own partition for that hour tells
+    whether it is new, and compaction keeps it in few files. The stream needs no state.
     """
 
     def merge(entries: DataFrame) -> None:
-        append_new(warehouse, LIVE_LOGS, entries, ["entry_id"], "date")
+        append_new(warehouse, LIVE_LOGS, entries, ["entry_id"], grain)
 
-    return start_merging(by_event_date(to_entries(scraped)), warehouse, LIVE_LOGS, merge, pace)
+    entries = to_entries(scraped).select("*", period_of(F.col("event_time"), grain))
+    return start_merging(entries, warehouse, LIVE_LOGS, merge, pace)
 
 
 def follow_logs(
@@ -76,17 +75,29 @@ def stream_log_metrics(
     by: Sequence[str] = ("level", "component"),
     step: timedelta = MINUTE,
     pace: Pace = Pace(),
+    grain: str = HOURLY,
 ) -> StreamingQuery:
     """Keep the counts and rates per step and label set current in ``log_series``.
 
-    The state holds one number per point of the series, whatever the volume of the log.
+    The stream has no state: a batch adds its counts to the stored points of the hours that it touches.
+    Those points then name the batch, so that it is not added again if it is repeated.
     """
 
-    def merge(points: DataFrame) -> None:
-        _replace_points(warehouse, LOG_SERIES, points, by)
+    def stored_form(counts: DataFrame, batch_id: int) -> DataFrame:
+        points = log_rate(counts, step).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return gather_partitions(points.select("*", period_of(F.col("step_end"), grain)), grain)
 
-    series = log_rate(count_over_time(entries, by, step), step)
-    return start_merging(series, warehouse, LOG_SERIES, merge, pace)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with staged(stored_form(count_over_time(batch, by, step), batch_id), warehouse.spark) as new:
+            if not warehouse.exists(LOG_SERIES):
+                warehouse.write(LOG_SERIES, new, "fail", grain)
+                return
+            periods = Footprint.of(new, grain).partitions
+            earlier = in_partitions(warehouse.read_for_change(LOG_SERIES), grain, periods)
+            if periods and earlier.where(F.col("batch_id") == batch_id).isEmpty():
+                warehouse.apply(Change(LOG_SERIES, stored_form(sum_by(new.unionByName(earlier), by), batch_id), periods))
+
+    return start_stream(entries.select("event_time", *by), warehouse, LOG_SERIES, store, pace)
 
 
 def stream_error_alerts(
@@ -95,40 +106,30 @@ def stream_error_alerts(
     threshold: int = DEFAULT_ERROR_THRESHOLD,
     step: timedelta = HOUR,
     pace: Pace = Pace(),
+    grain: str = HOURLY,
 ) -> StreamingQuery:
     """Keep each component's distinct errors per step in ``error_counts``.
 
     A step that passes the threshold gets one row in ``error_alerts``, however long it keeps growing.
-    Errors are remembered in ``seen_errors``, by date, so a copy never counts twice and the stream
-    needs no state. Each batch counts again just the steps that it touches.
+    Errors are remembered in ``seen_errors``, by hour, so a copy never counts twice and the stream
+    needs no state. Each batch counts again just the hours that it touches.
     """
 
     def merge(errors: DataFrame) -> None:
-        append_new(warehouse, SEEN_ERRORS, errors, ["entry_id"], "date")
-        seen = in_partitions(warehouse.read(SEEN_ERRORS), "date", Footprint.of(errors, "date").partitions)
-        recounted = seen.groupBy("step_end", "component").agg(
+        append_new(warehouse, SEEN_ERRORS, errors, ["entry_id"], grain)
+        periods = Footprint.of(errors, grain).partitions
+        counts = warehouse.read(SEEN_ERRORS).groupBy("step_end", "component", grain).agg(
             F.count("*").alias("errors"), (F.count("*") > threshold).alias("alert")
         )
-        with staged(with_keys(recounted, errors, ["step_end", "component"])) as counts:
-            alerts = counts.where("alert").drop("alert")
-            run_together(
-                warehouse.spark,
-                lambda: _replace_points(warehouse, ERROR_COUNTS, counts, ["component"]),
-                lambda: append_new(warehouse, ERROR_ALERTS, alerts, ["step_end", "component"]),
-            )
+        refresh_partitions(warehouse, ERROR_COUNTS, counts, grain, periods)
+        alerts = in_partitions(warehouse.read(ERROR_COUNTS), grain, periods).where("alert").drop("alert", grain)
+        append_new(warehouse, ERROR_ALERTS, alerts, ["step_end", "component"])
 
     ends = step_end("event_time", step)
-    arriving = select_logs(entries, [ERRORS]).select(
-        "entry_id", "component", ends.alias("step_end"), utc_date(ends).alias("date")
-    )
+    arriving = select_logs(entries, [ERRORS]).select("entry_id", "component", ends.alias("step_end"), period_of(ends, grain))
     return start_merging(arriving, warehouse, ERROR_COUNTS, merge, pace)
 
 
-def _replace_points(warehouse: Warehouse, table: str, points: DataFrame, labels: Sequence[str]) -> None:
-    dated = points.withColumn("date", utc_date("step_end"))
-    replace_keys(warehouse, table, dated, ["date", "step_end", *labels], partition_by="date")
-
-
 def stream_hanging_requests(
     entries: DataFrame, warehouse: Warehouse, slow_after: timedelta = SLOW_AFTER, pace: Pace = Pace()
 ) -> StreamingQuery:

@@ -1,23 +1,20 @@
 """Streams of landed records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.jobs.upkeep import ID_RANGE, IdRanges
 from millrace.operators import cleaning
-from millrace.operators.models import RECORD_TYPES, RECORD_VERSION, stage_records
-from millrace.operators.rows import latest_per_key, with_keys
-from millrace.scratch import staged
+from millrace.operators.models import RECORD_VERSION, add_up_summaries, partial_summary, stage_records
 from millrace.session import run_together
-from millrace.sinks.files import Footprint, Partition, gather_partitions
-from millrace.sinks.mutations import refresh_partitions
-from millrace.sinks.warehouse import Change, Warehouse, in_partitions
-from millrace.streaming.runtime import CATCH_UP, Pace, append_batch, start_stream
+from millrace.sinks.files import Footprint
+from millrace.sinks.mutations import refresh_partitions, upsert
+from millrace.sinks.warehouse import Change, Warehouse
+from millrace.streaming.runtime import CATCH_UP, Pace, append_batch, start_merging, start_stream
 
 CLEANED, SKIPPED = "cleaned_records", "skipped_records"
-VERSIONS, VALUE_COUNTS, LIVE_SUMMARY = "record_versions", "value_counts", "live_summary"
-
-_COUNTED_BY = ("date", "type", "value")
+VERSIONS, SUMMARY_PARTS, LIVE_SUMMARY = "current_versions", "live_summary_parts", "live_summary"
 
 
 def stream_records(raw: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -39,75 +36,29 @@ def stream_records(raw: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP)
     return start_stream(raw, warehouse, CLEANED, store, pace)
 
 
-def stream_daily_summary(raw: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
+def stream_daily_summary(
+    raw: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), ranges: IdRanges = IdRanges()
+) -> StreamingQuery:
     """Keep ``live_summary`` equal to the daily summary of each id's newest version.
 
-    Versions are only ever appended, to ``record_versions``. A replaced value cannot be subtracted
-    from a minimum, so ``value_counts`` holds how many current records have each date, type and
-    value. A batch adds its gains and losses to those counts and summarizes the dates they touch.
+    The versions lie in ``current_versions`` by id range, and ``live_summary_parts`` holds each range's
+    figures per date. A batch merges into the ranges of its own ids, summarizes those again and adds
+    up the parts, so it never reads the rest of the history. Each step is safe to repeat.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, VERSIONS, latest_per_key(batch, ["id"], RECORD_VERSION), batch_id)
-        with staged(_gains_and_losses(warehouse.read(VERSIONS), batch_id)) as changes:
-            dates = Footprint.of(changes, "date").partitions
-            _add_counts(warehouse, changes, dates, batch_id)
-        refresh_partitions(warehouse, LIVE_SUMMARY, _summarize(warehouse.read(VALUE_COUNTS)), "date", dates)
-
-    versions = stage_records(raw.where(F.col("id").isNotNull()), keep=RECORD_VERSION).select(
-        "id",
-        *RECORD_VERSION,
-        F.col("timestamp").cast("date").alias("date"),
-        F.when(F.col("type").isin(*RECORD_TYPES), F.col("type")).alias("type"),
-        "value",
-    )
-    return start_stream(versions, warehouse, LIVE_SUMMARY, store, pace)
-
-
-def _gains_and_losses(versions: DataFrame, batch_id: int) -> DataFrame:
-    """For the ids in a batch, count their newest version up and the newest before the batch down."""
-    in_batch, version = F.col("batch_id") == batch_id, F.struct(*RECORD_VERSION, *_COUNTED_BY)
-    signed = F.create_map(F.lit(1), F.max(version), F.lit(-1), F.max(F.when(~in_batch, version)))
-    return (
-        with_keys(versions, versions.where(in_batch), ["id"])
-        .groupBy("id")
-        .agg(signed.alias("signed"))
-        .select(F.explode("signed").alias("records", "version"))
-        .where(F.col("version").isNotNull())
-        .select("version.*", "records")
-        .transform(_net_counts)
-    )
-
-
-def _net_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_COUNTED_BY).agg(F.sum("records").alias("records")).where(F.col("records") != 0)
-
-
-def _add_counts(warehouse: Warehouse, changes: DataFrame, dates: list[Partition], batch_id: int) -> None:
-    """The counts name the last batch that they include, so a repeated batch is not added twice."""
-    this_batch = F.lit(batch_id).cast("long")
-
-    def stored_form(counts: DataFrame) -> DataFrame:
-        return gather_partitions(counts.withColumn("batch_id", this_batch), "date")
-
-    if not warehouse.exists(VALUE_COUNTS):
-        warehouse.write(VALUE_COUNTS, stored_form(changes), "fail", "date")
-        return
-    earlier = in_partitions(warehouse.read_for_change(VALUE_COUNTS), "date", dates)
-    if dates and earlier.where(F.col("batch_id") == this_batch).isEmpty():
-        added = _net_counts(changes.unionByName(earlier.drop("batch_id")))
-        warehouse.apply(Change(VALUE_COUNTS, stored_form(added), dates))
-
-
-def _summarize(counts: DataFrame) -> DataFrame:
-    def records_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("records")).otherwise(0))
-
-    value = F.col("value")
-    return counts.groupBy("date").agg(
-        F.sum("records").alias("record_count"),
-        *[records_with(F.col("type") == name).alias(f"{name}_count") for name in RECORD_TYPES],
-        F.try_divide(F.sum(value * F.col("records")), records_with(value.isNotNull())).alias("average_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
+    def merge(batch: DataFrame) -> None:
+        upsert(warehouse, VERSIONS, batch, ["id"], RECORD_VERSION, ID_RANGE)
+        parts = partial_summary(warehouse.read(VERSIONS), ID_RANGE)
+        if warehouse.exists(SUMMARY_PARTS):
+            refresh_partitions(warehouse, SUMMARY_PARTS, parts, ID_RANGE, Footprint.of(batch, ID_RANGE).partitions)
+        else:
+            warehouse.write(SUMMARY_PARTS, parts)
+        summary = add_up_summaries(warehouse.read(SUMMARY_PARTS))
+        if warehouse.exists(LIVE_SUMMARY):
+            warehouse.overwrite(Change(LIVE_SUMMARY, summary))
+        else:
+            warehouse.write(LIVE_SUMMARY, summary)
+
+    staged = stage_records(raw.where(F.col("id").isNotNull()), keep=RECORD_VERSION)
+    versions = staged.select("id", *RECORD_VERSION, "timestamp", "type", "value", ranges.of("id"))
+    return start_merging(versions, warehouse, LIVE_SUMMARY, merge, pace)

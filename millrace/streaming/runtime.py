@@ -26,7 +26,8 @@ class Pace:
     """How a stream runs.
 
     It looks for new input at every ``interval``; with None it catches up once and stops, as for a
-    scheduled run. ``state_partitions`` is fixed at the first start and defaults to one per core.
+    scheduled run. ``state_partitions`` is fixed at the first start and defaults to the session's
+    shuffle partitions, since the cores present at that moment may be few.
     """
 
     interval: str | None = "10 seconds"
@@ -49,7 +50,7 @@ def start_stream(
     """
     spark = changes.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    partitions = pace.state_partitions or spark.sparkContext.defaultParallelism
+    partitions = pace.state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
     with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         return (
             changes.writeStream.outputMode("update")

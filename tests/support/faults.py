@@ -1,5 +1,6 @@
 """Interrupting writes at their worst moments."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -33,6 +34,11 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.folder)
 
 
+def in_a_new_catalog(warehouse: Warehouse) -> Warehouse:
+    """The same folder under a schema that knows none of its tables yet."""
+    return Warehouse(warehouse.spark, warehouse.folder, f"later_{uuid.uuid4().hex}")
+
+
 def data_files(warehouse: Warehouse, folder: str) -> set[str]:
     """The names of the Parquet files in a table's or partition's folder."""
     files = {file.name for file in Path(warehouse.folder.removeprefix("file:"), folder).rglob("*.parquet")}

@@ -118,3 +118,17 @@ def test_a_service_is_followed(spark, run, small_dir, warehouse, tmp_path):
     places = ("--inbox", tmp_path / "inbox", "--warehouse", warehouse.folder)
     run("follow", "api", "scheduler", "--since", "2024-03-11", "--once", *places)
     assert_matches_sql(warehouse.read("followed_lines"), small_dir, FOLLOWED_LINES, skip=["batch_id"])
+
+
+def test_a_table_is_changed_migrated_and_restored(spark, run, warehouse, tmp_path):
+    warehouse.write("items", spark.range(4))
+    stored, steps = ("--warehouse", warehouse.folder), tmp_path / "migrations"
+    steps.mkdir()
+    (steps / "001_add_label.sql").write_text("SELECT *, concat('no. ', id) AS label FROM previous")
+    run("backup", tmp_path / "backup", *stored)
+    update = ("update-rows", "items", "--set", "id = id + :step", "--where", "id >= 2", "--param", "step=10")
+    assert json.loads(run(*update, *stored)) == {"updated": 2}
+    assert json.loads(run("delete-rows", "items", "--where", "id % 2 = 0", *stored)) == {"deleted": 2}
+    assert json.loads(run("migrate", "items", steps, *stored)) == {"applied": [1]}
+    assert_rows(warehouse.read("items"), [(1, "no. 1"), (13, "no. 13")])
+    assert json.loads(run("restore", tmp_path / "backup", *stored)) == {"items": 4}

@@ -1,6 +1,7 @@
 """Every named query against DuckDB or plain Python, on the input tables with odd rows added."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -66,6 +67,8 @@ STATED_IN_SQL = {
     storage.sql_create_insert: storage_sql.LEDGER,
     storage.update_rows: storage_sql.REPAIRED_TYPES,
     storage.delete_rows: storage_sql.REMAINING_ORDERS,
+    storage.sql_update_delete: storage_sql.CORRECTED_ORDERS,
+    storage.warehouse_schema_migration: storage_sql.MIGRATED_RECORDS,
     storage.record_upsert: storage_sql.CURRENT_RECORDS,
     storage.table_write_modes: storage_sql.TABLES_BY_RULE,
     storage.parquet_export_reload: storage_sql.EXPORTED_ROWS,
@@ -187,6 +190,32 @@ def test_csv_files_load_as_python_reads_them(spark, data_dir):
     assert_rows([row for row in loaded if row[0] in readable], expected)
 
 
+def test_csv_files_are_cleaned_as_in_plain_python(spark, data_dir):
+    expected = []
+    for upload, text in plain.landed_files(data_dir, "text/csv"):
+        for fields in plain.csv_records(text or ""):
+            record = {name: field for name, field in zip(workflows.CSV_FIELDS, fields) if field}
+            flag, id_text = record.get("is_valid", "").strip(" "), record.get("id")
+            if len(fields) == 6 and flag.lower() != "false" and plain.number(flag) != 0:
+                number = int(id_text) if re.fullmatch("[+-]?[0-9]+", id_text or "") else None
+                identity, *rest = plain.cleaned(record | {"id": number})
+                expected.append((upload["upload_id"], identity, id_text, *rest))
+    assert_rows(workflows.csv_clean_workflow_etl(spark, data_dir).drop("processed_at"), expected)
+
+
+def test_rescued_members_are_those_that_python_cannot_type(spark, data_dir):
+    expected = {}
+    for row in plain.rows_of(data_dir, "raw_workflow_data"):
+        if plain.verdict(record := plain.strict_json(row["raw_json"])) == "valid":
+            identity, kind, name, _, _, _, value, _, _ = plain.cleaned(record)
+            typed = {"id": identity, "type": kind, "name": name, "value": value}
+            typed["timestamp"] = isinstance(record.get("timestamp"), str) or None
+            misfits = [member for member in typed if typed[member] is None and record.get(member) is not None]
+            expected |= {(row["row_id"], member): record[member] for member in misfits}
+    found = dicts(records.rescue_mistyped_members(spark, data_dir))
+    assert {(row["row_id"], row["member"]): plain.strict_json(row["original_json"]) for row in found} == expected != {}
+
+
 def test_full_flow_summarizes_both_sources(spark, data_dir):
     documents = api_documents(data_dir, "response_id") + file_documents(data_dir, "upload_id")
     types, values = defaultdict(list), defaultdict(list)

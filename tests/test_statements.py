@@ -2,8 +2,9 @@
 
 import pytest
 
-from millrace.statements import sql_execute, sql_first_row, sql_query
+from millrace.statements import sql_first_row, sql_query
 from tests.support.compare import tuples
+from tests.support.faults import in_a_new_catalog
 
 
 @pytest.mark.parametrize("value", ["x' OR 1=1 --", "back\\", "?", ":b", "$1", "${env:HOME}"])
@@ -34,8 +35,22 @@ def test_the_first_row_may_be_missing(spark):
 
 def test_statements_create_and_fill_tables(spark, warehouse):
     notes = warehouse.sql_name("notes")
-    sql_execute(spark, f"CREATE TABLE {notes} (id int, text string) USING parquet")
-    sql_execute(spark, f"INSERT INTO {notes} VALUES (?, ?), (?, ?), (?, ?)", [1, "it's", 2, None, 3, ""])
+    warehouse.execute(f"CREATE TABLE {notes} (id int, text string) USING parquet")
+    warehouse.execute(f"INSERT INTO {notes} VALUES (?, ?), (?, ?), (?, ?)", [1, "it's", 2, None, 3, ""])
     assert sorted(tuples(warehouse.read("notes"))) == [(1, "it's"), (2, None), (3, "")]
     warehouse.write("notes", warehouse.read("notes").where("id = 3"), "replace")
     assert tuples(warehouse.read("notes")) == [(3, "")]
+
+
+def test_parameters_may_be_none(spark):
+    assert tuples(sql_query(spark, """SELECT parse_json('{"a": 1}'):a::int""", None)) == [(1,)]
+
+
+def test_later_sessions_see_what_statements_did(warehouse):
+    notes = warehouse.sql_name("notes")
+    warehouse.execute(f"CREATE TABLE {notes} (id int, shelf string) USING parquet PARTITIONED BY (shelf)")
+    warehouse.execute(f"INSERT INTO {notes} VALUES (1, 'a')")
+    warehouse.execute(f"ALTER TABLE {notes} ADD COLUMN text string")
+    assert tuples(in_a_new_catalog(warehouse).read("notes")) == [(1, None, "a")]
+    warehouse.execute(f"DROP TABLE {notes}")
+    assert not in_a_new_catalog(warehouse).exists("notes")

@@ -9,7 +9,7 @@ from millrace import scratch
 from millrace.session import session_settings
 from millrace.sinks import mutations
 from millrace.sinks.destinations import FileDestination, TableDestination, write_destinations
-from millrace.sinks.files import write_parquet
+from millrace.sinks.files import write_in_place, write_parquet
 from millrace.sinks.rules import TableExistsError
 from millrace.sinks.warehouse import Warehouse
 from tests.support.build import frame
@@ -59,10 +59,10 @@ def test_refused_and_failed_writes_leave_the_table_alone(filled):
 
 def test_a_table_can_be_replaced_from_itself_even_with_an_interruption(filled):
     def clear_and_fail(rows, path, *options):
-        write_parquet(rows.limit(0), path, *options)
+        write_in_place(rows.limit(0), path, *options)
         raise OSError("power cut")
 
-    with mock.patch("millrace.sinks.warehouse.write_parquet", clear_and_fail), pytest.raises(OSError):
+    with mock.patch("millrace.sinks.warehouse.write_in_place", clear_and_fail), pytest.raises(OSError):
         filled.write("items", filled.read("items").where(is_negative()).select("id"), "replace")
     assert_rows(reopened(filled).read_for_change("items"), [row[:1] for row in NEGATIVE])
 
@@ -112,6 +112,15 @@ def test_deleting_keeps_rows_whose_condition_is_unknown(filled):
     assert reopened(filled).read("items").isEmpty()
 
 
+def test_changes_can_be_sql_text_whose_parameters_stay_values(filled):
+    assert mutations.delete_rows(filled, "items", "shelf = :name", {"name": "x' OR '1'='1"}) == 0
+    assert mutations.update_rows(filled, "items", "id <> ? AND amount < ?", {"amount": "? / (id - 4)"}, [8, 4, 0]) == 3
+    assert mutations.delete_rows(filled, "items", "shelf LIKE '%:%' OR shelf = $1 -- why not?", ["b"]) == 2
+    with pytest.raises(Exception, match="_bound_missing"):
+        mutations.delete_rows(filled, "items", "id = :missing")
+    assert_rows(reopened(filled).read("items"), [(1, 10, "a"), (2, -4, "a"), (2, -4, "a"), (5, 8, None)])
+
+
 def test_only_touched_partitions_are_rewritten(spark, warehouse):
     warehouse.write("items", frame(spark, SCHEMA, ROWS), partition_by="shelf")
     before = data_files(warehouse, "items/shelf=b")
@@ -141,7 +150,7 @@ def test_an_interrupted_move_neither_loses_nor_doubles(spark, warehouse, failing
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_upserts_agree_in_any_order_and_after_an_interruption(spark, warehouse, order):
-    loads = [[(1, 1, "a"), (1, 2, "a"), (2, 9, None), (3, 1, "c")], [(1, 3, None), (2, 1, "b"), (4, 1, "c")]]
+    loads = [[(1, 1, "a"), (1, 2, "a"), (2, 9, None), (3, 1, "c")], [(1, 3, "a"), (2, 1, None), (4, 1, "c")]]
 
     def merge(load):
         rows = frame(spark, SCHEMA, loads[load])
@@ -151,7 +160,7 @@ def test_upserts_agree_in_any_order_and_after_an_interruption(spark, warehouse,
     with interrupted_while_replacing("items"):
         merge(order[1])
     assert [merge(load) for load in order[1:]] == [0, 0]
-    assert_rows(warehouse.read("items"), [(1, 3, None), (2, 9, None), (3, 1, "c"), (4, 1, "c")])
+    assert_rows(warehouse.read("items"), [(1, 3, "a"), (2, 9, None), (3, 1, "c"), (4, 1, "c")])
 
 
 def test_keys_with_nulls_are_appended_once(spark, warehouse):
@@ -161,6 +170,16 @@ def test_keys_with_nulls_are_appended_once(spark, warehouse):
     assert_rows(warehouse.read("items"), set(ROWS))
 
 
+@pytest.mark.parametrize("partition_by", [None, "shelf"])
+def test_many_small_appends_leave_few_files(spark, warehouse, monkeypatch, partition_by):
+    monkeypatch.setattr(mutations, "MAX_SMALL_FILES", 2)
+    rows = [(number, 0, None) for number in range(6)]
+    for row in rows:
+        mutations.append_new(warehouse, "items", frame(spark, SCHEMA, [row]), ["id"], partition_by)
+        assert len(data_files(warehouse, "items")) <= 3
+    assert_rows(warehouse.read("items"), rows)
+
+
 def test_all_destinations_get_the_very_same_rows(spark, warehouse, tmp_path):
     unrepeatable = spark.range(50).select(F.expr("java_method('java.util.UUID', 'randomUUID') AS id"))
     backup = str(tmp_path / "backup")
@@ -179,6 +198,16 @@ def test_exporting_again_leaves_the_same_rows(spark, tmp_path):
     assert_rows(spark.read.parquet(folder), ROWS)
 
 
+def test_a_folder_survives_a_failed_replacement_and_can_replace_itself(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    write_parquet(frame(spark, SCHEMA, ROWS), folder)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_parquet(spark.range(3, numPartitions=1).select((1 / F.col("id")).alias("id")), folder, "replace")
+    write_parquet(spark.read.parquet(folder).where(is_negative()), folder, "replace")
+    assert_rows(spark.read.parquet(folder), NEGATIVE)
+    assert [path.name for path in tmp_path.iterdir()] == ["export"]
+
+
 def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with mock.patch.object(scratch, "SHARED_FOLDER_SETTING", "spark.millrace.test.folder"):
         with session_settings(spark, {"spark.millrace.test.folder": str(tmp_path)}):
