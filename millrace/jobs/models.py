@@ -6,30 +6,33 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, may_fall_between
+from millrace.functions.times import DAY, HOUR, may_fall_between, step_start
 from millrace.operators.checks import Check, declare_checks, run_checks
 from millrace.operators.cleaning import stamp_processed_at
 from millrace.operators.models import (
     RECORD_TYPES,
-    RECORD_VERSION,
+    SUMMARY_COLUMNS,
+    add_up_summaries,
     daily_summary,
+    partial_summary,
     split_by_type,
     stage_records,
 )
 from millrace.scratch import staged
 from millrace.sinks.files import Footprint
 from millrace.sinks.mutations import refresh_partitions
-from millrace.sinks.warehouse import Change, Warehouse, in_partitions
+from millrace.sinks.warehouse import Change, Warehouse
 from millrace.sources.tables import scan_table
 
 log = logging.getLogger(__name__)
 
 SOURCE, STAGED, SUMMARY = "raw_workflow_data", "staged_data", "summary_table"
-INCREMENTAL_SUMMARY = "incremental_summary"
+INCREMENTAL_SUMMARY, INCREMENTAL_PARTS = "incremental_summary", "incremental_summary_parts"
 TEST_RESULTS = "test_results"
+_LOAD_HOUR = "load_hour"
 
 SOURCE_TESTS = {SOURCE: {"id": ["unique", "not_null"]}}
 MODEL_TESTS = {
@@ -150,46 +153,46 @@ def rerun_summary_dates(
 def update_incremental_summary(warehouse: Warehouse, raw: DataFrame) -> int:
     """Take the rows landed since the last build into the summary; returns the dates it touched.
 
-    Only the new rows are read. Each date stores its value sum and count, so new figures are added
-    to the stored ones, and the last row it took in, so progress and figures change together. Rows
-    must land in order of ``loaded_at`` and ``row_id``. ``new_records`` is what a date gained in its
-    latest refresh; the first build refreshes nothing.
+    ``incremental_summary_parts`` holds the figures per date and hour of loading, and changes together
+    with the summary. A scan of ``loaded_at`` alone shows which hours have gained rows, and only those
+    are read and summarized again. So a row counts even if it appears long after its ``loaded_at``.
+    ``new_records`` is what a date gained in its latest refresh; the first build refreshes nothing.
     """
+    raw = raw.withColumn(_LOAD_HOUR, step_start("loaded_at", HOUR))
     if not warehouse.exists(INCREMENTAL_SUMMARY):
-        first_build = _add_up(_summary_parts(raw).withColumn("new_records", F.lit(0)))
+        warehouse.write(INCREMENTAL_PARTS, _hourly_parts(raw))
+        first_build = _with_gains(add_up_summaries(warehouse.read(INCREMENTAL_PARTS)), F.lit(0).cast("long"))
         return warehouse.write(INCREMENTAL_SUMMARY, first_build, partition_by="date")
 
-    stored = warehouse.read_for_change(INCREMENTAL_SUMMARY)
-    progress = stored.agg(F.max("last_taken_in").alias("mark"))
-    landed, row_id = progress.select(F.unix_micros("mark.loaded_at"), "mark.row_id").first()
-    if landed is not None:
-        mark, loaded_at = F.timestamp_micros(F.lit(landed)), F.col("loaded_at")
-        raw = raw.where((loaded_at > mark) | ((loaded_at == mark) & (F.col("row_id") > row_id)))
-    with staged(_summary_parts(raw).withColumn("new_records", F.col("record_count"))) as new:
-        dates = Footprint.of(new, "date").partitions
+    parts = warehouse.read_for_change(INCREMENTAL_PARTS)
+    unseen = _differences(raw.groupBy(_LOAD_HOUR).count(), parts.select(_LOAD_HOUR, "record_count"))
+    with staged(unseen) as hours, staged(_hourly_parts(_loaded_in(raw, hours))) as fresh:
+        stale, settled = (parts.join(hours, _LOAD_HOUR, how) for how in ("left_semi", "left_anti"))
+        gains = _differences(fresh.select("date", "record_count"), stale.select("date", "record_count"))
+        dates = Footprint.of(gains, "date").partitions
         if dates:
-            earlier = in_partitions(stored, "date", dates).withColumn("new_records", F.lit(0))
-            merged = _add_up(new.unionByName(earlier.select(*new.columns)))
-            warehouse.apply(Change(INCREMENTAL_SUMMARY, merged, dates))
+            all_parts = settled.unionByName(fresh)
+            gained = add_up_summaries(all_parts).join(gains.toDF("day", "gain"), F.col("date").eqNullSafe(F.col("day")))
+            summary = _with_gains(gained, F.col("gain"))
+            warehouse.apply(Change(INCREMENTAL_PARTS, all_parts), Change(INCREMENTAL_SUMMARY, summary, dates))
     return len(dates)
 
 
-def _summary_parts(raw: DataFrame) -> DataFrame:
-    return daily_summary(
-        stage_records(raw, keep=RECORD_VERSION),
-        F.sum("value").alias("value_sum"),
-        F.count("value").alias("value_count"),
-        F.max(F.struct(*RECORD_VERSION)).alias("last_taken_in"),
-    )
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    sums = ("record_count", "type1_count", "type2_count", "value_sum", "value_count", "new_records")
-    return parts.groupBy("date").agg(
-        *[F.sum(name).alias(name) for name in sums],
-        F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("average_value"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        (F.sum("new_records") > 0).alias("refreshed"),
-        F.max("last_taken_in").alias("last_taken_in"),
-    )
+def _hourly_parts(raw: DataFrame) -> DataFrame:
+    return partial_summary(stage_records(raw, keep=[_LOAD_HOUR]), _LOAD_HOUR)
+
+
+def _loaded_in(raw: DataFrame, hours: DataFrame) -> DataFrame:
+    recent = raw.where(F.col("loaded_at") >= hours.agg(F.min(_LOAD_HOUR)).scalar())
+    return recent.join(hours, _LOAD_HOUR, "left_semi")
+
+
+def _differences(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Of two frames of a key and a count, the keys whose totals differ, with the ``gain``."""
+    key = now.columns[0]
+    signed = now.toDF(key, "gain").union(before.toDF(key, "gain").withColumn("gain", -F.col("gain")))
+    return signed.groupBy(key).agg(F.sum("gain").alias("gain")).where("gain <> 0")
+
+
+def _with_gains(summary: DataFrame, gain: Column) -> DataFrame:
+    return summary.select(*SUMMARY_COLUMNS, gain.alias("new_records"), (gain > 0).alias("refreshed"))

@@ -80,6 +80,15 @@ def test_incremental_builds_count_every_row_once(spark, warehouse):
     assert data_files(warehouse, f"{INCREMENTAL_SUMMARY}/date=2024-03-01") == untouched
 
 
+def test_a_row_that_appears_behind_all_others_still_counts(spark, warehouse):
+    rows = [{"timestamp": "20240301", "value": str(hours), "loaded_at": at(hours=hours)} for hours in (0, 50, 0, 20)]
+    raw = table(spark, "raw_workflow_data", rows)
+    for visible in (raw.where("row_id <= 2"), raw):
+        models.update_incremental_summary(warehouse, visible)
+    stored = warehouse.read(INCREMENTAL_SUMMARY).select("record_count", "average_value", "new_records")
+    assert tuples(stored) == [(4, 17.5, 2)]
+
+
 def test_records_without_an_id_are_quarantined_once(spark, warehouse):
     load = table(spark, "raw_workflow_data", [{"id": 1, "value": "old"}, {"id": 1}, {}])
     assert [upkeep.merge_records(warehouse, load) for _ in range(2)] == [1, 0]

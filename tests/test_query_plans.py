@@ -101,11 +101,17 @@ def test_only_the_named_partitions_are_read(spark, warehouse):
 def test_reruns_and_increments_narrow_the_scan_of_the_landing_table(spark, small_dir, warehouse):
     raw = read_table(spark, small_dir, "raw_workflow_data")
     models.update_incremental_summary(warehouse, raw)
-    with mock.patch.object(models, "stage_records", wraps=models.stage_records) as staging:
+    plans, stage = [], models.stage_records
+
+    def note_the_plan(rows, **options):
+        plans.append(plan_of(rows))
+        return stage(rows, **options)
+
+    with mock.patch.object(models, "stage_records", note_the_plan):
         models.update_incremental_summary(warehouse, raw)
         models.rerun_summary_dates(warehouse, raw, date(2024, 3, 8))
-    increment, rerun = (pushed_filters(plan_of(call.args[0])) for call in staging.call_args_list)
-    assert "GreaterThan(loaded_at" in increment
+    increment, rerun = (pushed_filters(re.search("FileScan.*raw_workflow_data.*", plan)[0]) for plan in plans)
+    assert "GreaterThanOrEqual(loaded_at" in increment
     assert "GreaterThanOrEqual(timestamp,2024-03-08)" in rerun
 
 
