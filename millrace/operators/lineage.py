@@ -5,11 +5,10 @@ one step at most, and both sides of the next join are plain shuffles, which lets
 partition of a run that very many others point to.
 """
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.rows import union_all
 from millrace.operators.runs import RUN_ORDER
 from millrace.scratch import pin, pin_and_count
 
@@ -23,63 +22,48 @@ def known_links(runs: DataFrame, inputs: DataFrame) -> DataFrame:
     return links
 
 
-def _walk(
-    start: DataFrame, links: DataFrame, choose: Callable[[Column], Column]
-) -> Iterator[tuple[DataFrame, int]]:
-    """Move from the start runs to their readers, one link per step, counting links in ``depth``.
-
-    A run's other columns travel with it. Of several arrivals at one run, ``choose`` keeps the least
-    or the greatest. Yields all runs reached so far, and how many of them ``moved`` in this step.
-    """
-    carried = start.drop("run_id").columns
-    links, moved = pin(links), F.col("moved")
-    reached = start.withColumns({"depth": F.lit(0), "moved": F.lit(True)})
-    while True:
-        arrivals = (
-            reached.where(moved)
-            .join(links, F.col("run_id") == F.col("maker"))
-            .select(F.col("reader").alias("run_id"), (F.col("depth") + 1).alias("depth"), moved, *carried)
-        )
-        chosen = (
-            arrivals.unionByName(reached.withColumn("moved", F.lit(False)))
-            .groupBy("run_id")
-            .agg(choose(F.struct("depth", *carried, moved)).alias("chosen"))
-            .select("run_id", "chosen.*")
-        )
-        reached, movers = pin_and_count(chosen, moved)
-        yield reached, movers
-
-
 def downstream_runs(runs: DataFrame, inputs: DataFrame, is_source: Column) -> DataFrame:
     """Every run that built on a source run, with the fewest ``hops`` and the nearest source.
 
-    Of equally near sources, ``cause_run_id`` is the smallest. A source is its own cause.
+    Of equally near sources, ``cause_run_id`` is the smallest. A source is its own cause. A step reads
+    only the runs reached in the one before, and drops the links into them, so no run is written twice.
     """
-    sources = runs.where(is_source).select("run_id", F.col("run_id").alias("cause_run_id"))
-    steps = _walk(sources, known_links(runs, inputs), F.min)
-    reached = next(reached for reached, movers in steps if movers == 0)
-    return reached.select("run_id", F.col("depth").alias("hops"), "cause_run_id")
+    cause, reached = F.col("cause_run_id"), F.col("cause_run_id").isNotNull()
+    frontier = runs.where(is_source).select("run_id", F.col("run_id").alias("cause_run_id"))
+    links, levels, n_reached = known_links(runs, inputs), [], None
+    while n_reached != 0:
+        levels.append(frontier.select("run_id", F.lit(len(levels)).alias("hops"), cause))
+        unspent = links.join(frontier.select(F.col("run_id").alias("reader")), "reader", "left_anti")
+        followed = unspent.join(frontier.withColumnRenamed("run_id", "maker"), "maker", "left")
+        # The links that were followed to a reader become one row without a maker; the others stay.
+        merged = followed.groupBy("reader", F.when(~reached, F.col("maker")).alias("maker"))
+        step, n_reached = pin_and_count(merged.agg(F.min(cause).alias("cause_run_id")), reached)
+        frontier = step.where(reached).select(F.col("reader").alias("run_id"), cause)
+        links = step.where(~reached).drop(cause)
+    return union_all(levels)
 
 
 def backfill_waves(runs: DataFrame, inputs: DataFrame) -> DataFrame:
     """Give each run the first ``wave`` that comes after the waves of all the runs it read.
 
     Runs on a cycle or downstream of one cannot be ordered: they are ``blocked`` and have no wave.
+    Each step drops the links whose maker waits for nobody any more, until only cycles hold any back.
     """
-    # Each step pushes the readers of the last wave one wave further. Fewer runs move every time,
-    # until only those are left that a cycle would keep moving for ever.
-    movers_before = None
-    for placed, movers in _walk(runs.select("run_id"), known_links(runs, inputs), F.max):
-        if movers in (0, movers_before):
-            break
-        movers_before = movers
-    blocked = F.col("moved")
-    return placed.select("run_id", F.when(~blocked, F.col("depth")).alias("wave"), blocked.alias("blocked"))
+    is_spent = F.col("waits").isNull()
+    links, waves, n_spent = pin(known_links(runs, inputs)), [runs.select("run_id", F.lit(0).alias("wave"))], None
+    while n_spent != 0:
+        waiting = links.select(F.col("reader").alias("maker"), F.lit(True).alias("waits")).distinct()
+        step, n_spent = pin_and_count(links.join(waiting, "maker", "left"), is_spent)
+        waves.append(step.where(is_spent).select("reader", F.lit(len(waves))))
+        links = step.where(~is_spent).drop("waits")
+    waves.append(links.select("reader", F.lit(None)))
+    blocked = F.bool_or(F.col("wave").isNull())
+    return union_all(waves).groupBy("run_id").agg(F.when(~blocked, F.max("wave")).alias("wave"), blocked.alias("blocked"))
 
 
 def rerun_plan(runs: DataFrame, inputs: DataFrame, is_source: Column) -> DataFrame:
     """The smallest backfill that repairs the source runs: they and their downstream runs, in waves."""
-    stale = downstream_runs(runs, inputs, is_source)
+    stale = pin(downstream_runs(runs, inputs, is_source))
     return stale.select("run_id", "cause_run_id").join(backfill_waves(stale, inputs), "run_id")
 
 
