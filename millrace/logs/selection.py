@@ -121,12 +121,20 @@ def _newest(entries: DataFrame, group: str, limit: int) -> DataFrame:
 def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:
     """Each entry that holds the phrase, with the lines before and after it in the same source.
 
-    Only ids and times are put in order. The text is fetched afterwards, for the hits and their
-    neighbors alone.
+    The hits are found first. Only the ids and times of their hours are put in order, together with the
+    entries at the edges of each source's adjacent hours, however distant those are. The text is
+    fetched afterwards, for the hits and their neighbors alone.
     """
-    is_hit = contains_phrase(F.col("line"), phrase).alias("is_hit")
-    outline = entries.select(*SOURCE_LABELS, *ENTRY_ORDER, is_hit).distinct()
-    hits = with_neighbors(outline, SOURCE_LABELS, ENTRY_ORDER, "entry_id").where("is_hit")
+    source, hour = F.struct(*SOURCE_LABELS).alias("source"), step_start("event_time", HOUR).alias("hour")
+    found = materialize(entries.where(contains_phrase(F.col("line"), phrase)).select(source, hour, "entry_id").distinct())
+    outline = entries.select(source, hour, *ENTRY_ORDER)
+    nearby = (
+        outline.join(materialize(_hours_around(outline, found)), ["source", "hour"])
+        .where("has_hit OR event_time IN (first_after_hit, last_before_hit)")
+        .select("source", *ENTRY_ORDER)
+        .distinct()
+    )
+    hits = with_neighbors(nearby, ["source"], ENTRY_ORDER, "entry_id").join(found, "entry_id", "left_semi")
 
     roles = {"line": "entry_id", "line_before": "before", "line_after": "after"}
     ids = F.posexplode(F.array(*roles.values())).alias("role", "wanted_id")
@@ -142,3 +150,19 @@ def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:
             for role, name in enumerate(roles)
         ]
     )
+
+
+def _hours_around(outline: DataFrame, hits: DataFrame) -> DataFrame:
+    """The hours of each source that hold a hit or lie next to one that does, with the time of that edge."""
+    marks = outline.select("source", "hour", "event_time").union(hits.select("source", "hour", F.lit(None)))
+    hours = marks.groupBy("source", "hour").agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.bool_or(F.col("event_time").isNull()).alias("has_hit"),
+    )
+    in_order = Window.partitionBy("source").orderBy("hour")
+    edges = {
+        "first_after_hit": F.when(F.lag("has_hit").over(in_order), F.col("first")),
+        "last_before_hit": F.when(F.lead("has_hit").over(in_order), F.col("last")),
+    }
+    return hours.withColumns(edges).where(F.col("has_hit") | F.coalesce(*edges).isNotNull()).drop("first", "last")

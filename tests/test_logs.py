@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 from itertools import pairwise, product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,15 @@ def test_neighbors_are_found_across_tasks(busy_log):
     assert_rows(found.select("line_before", "line", "line_after"), expected)
 
 
+def test_only_the_hours_of_hits_are_ordered_yet_distant_neighbors_are_found(spark):
+    minutes = {-9000: "far", -5001: "x", -5000: "before", 10: "needle", 7000: "after", 7001: "x", 9000: "far"}
+    log = entries(spark, [{"event_time": at(minutes=minute), "line": line} for minute, line in minutes.items()])
+    with mock.patch.object(selection, "with_neighbors", wraps=selection.with_neighbors) as ordering:
+        found = selection.search_with_context(log, "needle")
+    assert_rows(found.select("line_before", "line", "line_after"), [("before", "needle", "after")])
+    assert ordering.call_args.args[0].count() == 3
+
+
 def test_bursts_end_after_more_than_five_quiet_minutes(busy_log):
     log, by_host = busy_log
     expected = []
