@@ -31,16 +31,24 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def scales_dir() -> str:
+    """The folder of the input tables at all scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(scales_dir) -> str:
     """The smallest input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(scales_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory) -> str:
+def data_dir(scales_dir, tmp_path_factory) -> str:
     """The medium input tables with odd rows added."""
     folder = tmp_path_factory.mktemp("tables")
-    copy_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), str(folder))
+    copy_with_odd_rows(os.path.join(scales_dir, "sf0.01"), str(folder))
     return str(folder)
 
 
