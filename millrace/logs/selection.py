@@ -138,7 +138,7 @@ def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:
 
     roles = {"line": "entry_id", "line_before": "before", "line_after": "after"}
     ids = F.posexplode(F.array(*roles.values())).alias("role", "wanted_id")
-    wanted = materialize(hits.select("entry_id", "host", "event_time", ids))
+    wanted = materialize(hits.select("entry_id", "source.host", "event_time", ids))
     lines = (
         entries.select(F.col("entry_id").alias("wanted_id"), "line")
         .join(wanted, "wanted_id")
