@@ -64,8 +64,14 @@ def period_of(time: Column, grain: str) -> Column:
     return (utc_date(time) if grain == DAILY else F.format_string("%s_%02d", utc_date(time).cast("string"), hour)).alias(grain)
 
 
+def grain_of(warehouse: Warehouse, table: str, if_new: str) -> str:
+    """A table keeps the grain that it was created with."""
+    return warehouse.partition_column(table) if warehouse.exists(table) else if_new
+
+
 def store_logs(warehouse: Warehouse, entries: DataFrame, grain: str = HOURLY) -> int:
     """Append entries to ``live_logs``, the table that shipping fills too; returns their number."""
+    grain = grain_of(warehouse, LIVE_LOGS, grain)
     unknown = {name: F.lit(None).cast("string") for name in CONTAINER_LABELS if name not in entries.columns}
     rows = entries.withColumns(unknown).select("*", period_of(F.col("event_time"), grain))
     return warehouse.write(LIVE_LOGS, rows, "append", grain)
@@ -73,7 +79,7 @@ def store_logs(warehouse: Warehouse, entries: DataFrame, grain: str = HOURLY) ->
 
 def archive_expired_logs(warehouse: Warehouse, now: datetime, retention: timedelta = RETENTION) -> int:
     """Move the entries older than the retention period to ``archived_logs``; returns how many."""
-    cutoff, grain = instant(now - retention), warehouse.read(LIVE_LOGS).columns[-1]
+    cutoff, grain = instant(now - retention), grain_of(warehouse, LIVE_LOGS, HOURLY)
     # The condition on the partition says nothing new, but spares reading the younger ones.
     expired = (F.col("event_time") < cutoff) & (F.col(grain) <= period_of(cutoff, grain))
     return move_rows(warehouse, LIVE_LOGS, ARCHIVED_LOGS, expired)

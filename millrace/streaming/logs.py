@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import HOUR, MINUTE, instant, step_end, utc_date
-from millrace.jobs.upkeep import HOURLY, LIVE_LOGS, period_of
+from millrace.jobs.upkeep import HOURLY, LIVE_LOGS, grain_of, period_of
 from millrace.logs.metrics import count_over_time, log_rate, sum_by
 from millrace.logs.parsing import to_entries
 from millrace.logs.requests import SLOW_AFTER, request_states
@@ -34,6 +34,7 @@ def stream_logs(scraped: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), g
     A line read again has the same event time, so the store's own partition for that hour tells
     whether it is new, and compaction keeps it in few files. The stream needs no state.
     """
+    grain = grain_of(warehouse, LIVE_LOGS, grain)
 
     def merge(entries: DataFrame) -> None:
         append_new(warehouse, LIVE_LOGS, entries, ["entry_id"], grain)
@@ -82,6 +83,7 @@ def stream_log_metrics(
     The stream has no state: a batch adds its counts to the stored points of the hours that it touches.
     Those points then name the batch, so that it is not added again if it is repeated.
     """
+    grain = grain_of(warehouse, LOG_SERIES, grain)
 
     def stored_form(counts: DataFrame, batch_id: int) -> DataFrame:
         points = log_rate(counts, step).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -114,6 +116,7 @@ def stream_error_alerts(
     Errors are remembered in ``seen_errors``, by hour, so a copy never counts twice and the stream
     needs no state. Each batch counts again just the hours that it touches.
     """
+    grain = grain_of(warehouse, SEEN_ERRORS, grain)
 
     def merge(errors: DataFrame) -> None:
         append_new(warehouse, SEEN_ERRORS, errors, ["entry_id"], grain)

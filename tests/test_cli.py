@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from millrace.cli import main
-from millrace.jobs.upkeep import store_logs
+from millrace.jobs.upkeep import DAILY, store_logs
 from millrace.plans.common_sql import step_end
 from millrace.plans.streams_sql import FOLLOWED_LINES
 from millrace.sources.tables import read_table
@@ -96,7 +96,7 @@ def test_logs_are_selected_and_tailed(run, small_dir):
 
 
 def test_shipped_lines_join_the_stored_ones_and_can_be_archived(spark, run, small_dir, warehouse, tmp_path):
-    stored = store_logs(warehouse, read_table(spark, small_dir, "log_entries"))
+    stored = store_logs(warehouse, read_table(spark, small_dir, "log_entries"), DAILY)
     scraped = read_table(spark, small_dir, "scraped_lines")
     scraped.write.parquet(str(tmp_path / "inbox"))
     run("stream", "shipping", "--once", "--inbox", tmp_path / "inbox", "--warehouse", warehouse.folder)
