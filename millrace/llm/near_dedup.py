@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.components import LINK_SCHEMA, connected_components
 from millrace.llm.groups import all_salts, map_groups, salt
+from millrace.llm.id_filter import IdFilter
 from millrace.llm.minhash import SIGNATURE_VALUE, shingle_sets, signatures
 from millrace.llm.tables import store, texts_by_id
 from millrace.llm.texts import add_text_columns, binary_array, digest_all, utf8
@@ -150,8 +151,8 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> Da
         shingles, bounds = shingle_sets(texts, shingle_words)
         return np.diff(bounds), binary_array(shingles, bounds * shingles.itemsize)
 
-    involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    texts = docs.toDF("node", "text").join(involved, "node", "left_semi")
+    involved = store(candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+    texts = IdFilter(involved, "node").passing(docs.toDF("node", "text")).join(involved, "node", "left_semi")
     return add_text_columns(texts, "text", shingle, "size bigint, shingles binary").drop("text")
 
 
