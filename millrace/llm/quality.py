@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.isolation_forest import IsolationForest
 from millrace.llm.rule_statistics import STATISTICS, count_statistics
-from millrace.llm.tables import store
+from millrace.llm.tables import sample_rows, store
 from millrace.llm.texts import add_text_columns
 
 MIN_WORDS = 10
@@ -86,7 +86,7 @@ def fit_quality_model(
     labelled = store(measured.select("doc_id", *STATISTICS).where(~fails_base_rules()).join(verdicts, "doc_id"))
     good = labelled.where("good")
     rates = good.agg(*[F.coalesce(F.sum(name) / F.sum("n_words"), F.lit(0.0)).alias(name) for name in _RATES]).first().asDict()
-    sample = good.orderBy(F.xxhash64("doc_id", F.lit(seed)), *STATISTICS).limit(max_rows).toArrow()
+    sample = sample_rows(good, "doc_id", max_rows, seed).orderBy("doc_id", *STATISTICS).limit(max_rows).toArrow()
     forest = IsolationForest.fit(_points(sample, rates), trees, tree_rows, seed)
 
     score_bin = F.ceil(QualityModel(forest, rates).anomaly_score() * _SCORE_BINS).alias("bin")

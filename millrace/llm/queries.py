@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 1,024 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return standard_packing(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.cycled_weights((5, 2, 1)), budget_share=1.5, max_epochs=2)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents and describe each piece by a checksum; the folder defaults to ``TOKENIZER_DIR``."""
+def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents and add a checksum of each piece's ids; the folder defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = packing.pack_documents(docs, os.path.join(folder, TOKENIZER_FILE))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tier", "step_id")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
 def _covered(spans: str) -> Column:

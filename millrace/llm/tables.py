@@ -59,5 +59,7 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 def sample_rows(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows to fit a model on, chosen by a hash of their unique key."""
     luck = F.xxhash64(key, F.lit(seed))
-    cutoff = rows.select(luck.alias("luck")).orderBy("luck").limit(limit).agg(F.max("luck")).first()[0]
-    return rows.where(luck <= F.lit(cutoff))
+    # Only about twice as many rows as wanted compete, however many tasks there are.
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    lucky = rows.select(luck.alias("luck")).where(F.col("luck") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+    return rows.where(luck <= F.lit(lucky.orderBy("luck").limit(limit).agg(F.max("luck")).first()[0]))

@@ -1,5 +1,6 @@
 """The bytes and words of many texts at once. A null text is an empty one throughout."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -54,9 +55,9 @@ def add_text_columns(
 
     # Declared non-deterministic only so that a filter on the result does not compute it a second time.
     function = F.arrow_udf(derive, fields).asNondeterministic()
-    others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in fields.names]
-    both = rows.select(F.struct("*").alias("row"), function(F.col(column).cast("string"), *also).alias("added"))
-    return both.select(*others, "added.*")
+    others, holder = [f"`{name}`" for name in rows.columns if name.lower() not in fields.names], f"_{uuid.uuid4().hex}"
+    both = rows.select(*others, function(F.col(column).cast("string"), *also).alias(holder))
+    return both.select(*others, f"{holder}.*")
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

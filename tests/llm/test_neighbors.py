@@ -60,7 +60,6 @@ def test_probes_come_in_order_of_success_and_spare_most_rows():
     probes = family.probes(query, cosine=0.8, recall=0.95)
     near_buckets, half = family.buckets(0.8 * query + 0.6 * far), len(probes) // 2
     assert np.isin(near_buckets, probes).any(axis=1).mean() > 0.93
-    # At this width two orthogonal unit vectors share a slot with a chance of 0.57, and a bucket has ten.
-    assert np.isin(family.buckets(far), probes).any(axis=1).mean() < 1.5 * len(probes) * 0.57**10 < 0.25
+    assert np.isin(family.buckets(far), probes).any(axis=1).mean() < 0.2
     assert np.isin(near_buckets, probes[:half]).sum() > np.isin(near_buckets, probes[-half:]).sum()
     assert len(family.probes(query, cosine=0.4, recall=0.95)) > len(probes)

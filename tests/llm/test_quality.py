@@ -63,8 +63,8 @@ def test_without_labels_only_the_base_rules_apply(spark):
     assert judge_documents(measure_documents(documents(spark, {})), model).count() == 0
 
 
-def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, small_dir):
-    folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
+def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, scales_dir):
+    folder = os.path.join(scales_dir, "sf0.01")
     result = queries.quality_verdicts(spark, folder)
     counts = {doc_id: brute_force(text) for doc_id, text in tuples(read_table(spark, folder, "documents").select("doc_id", "text"))}
     expected = [(doc_id, *row, row[0] < 10 or 100 * row[4] > 20 * row[0]) for doc_id, row in counts.items()]

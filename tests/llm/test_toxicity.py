@@ -79,8 +79,8 @@ def test_nothing_to_learn_from(spark):
     assert score_toxicity(documents(spark, {}), tagger).count() == 0
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark, small_dir):
-    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
+def test_the_query_is_accurate_on_held_out_labels(spark, scales_dir):
+    folder = os.path.join(scales_dir, "sf0.1")
     labelled = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     rows = tuples(labelled.select("doc_id", "held_out", "predicted", "toxic"))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, held_out, _, _ in rows)
