@@ -3,15 +3,22 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
 the last return the columns of ``documents`` and drop any others. A null ``lang``, ``source`` or
 ``n_chars`` does no harm, texts of any length are read whole, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import near_dedup, quality, substring_dedup
-from millrace.llm.queries import packing_manifest, standard_mix
+from millrace.llm.id_filter import IdFilter
+from millrace.llm.queries import standard_mix, standard_packing
 from millrace.llm.tables import one_row_per_id, read_table, store
 from millrace.llm.texts import WORD
+from millrace.session import build_session
+from millrace.sinks.files import write_parquet
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -27,7 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the smallest id of each group of near copies, once. Wordless texts stay; rows without an id go."""
     docs = one_row_per_id(docs.select(*COLUMNS))
     copies = store(near_dedup.near_duplicate_groups(docs).where("NOT kept").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti")
+    suspects = IdFilter(copies, "doc_id")
+    return suspects.failing(docs).union(suspects.passing(docs).join(copies, "doc_id", "left_anti"))
 
 
 def trim_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeated ones too, into sequences of up to 1,024 tokens; a null text is empty."""
-    return packing_manifest(docs)
+    return standard_packing(docs)
 
 
 STAGES = [
@@ -71,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    write_parquet(run(build_session(), options.tables), options.output)
