@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merge_spans, run_bounds, slide, window_hashes
+from millrace.llm.id_filter import IdFilter
 from millrace.llm.tables import store
 from millrace.llm.texts import chunks, utf8
 
@@ -88,9 +89,11 @@ def spans_in_documents(segments: pa.RecordBatch, bounds: np.ndarray, starts: np.
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each document the list of its ``spans``, which its own length bounds."""
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(listed, "doc_id", "left")
+    """Give each document the list of its ``spans``, which its own length bounds. Those without any are not shuffled."""
+    listed = store(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    touched = IdFilter(listed, "doc_id")
+    marked = touched.passing(docs).join(listed, "doc_id", "left")
+    return marked.unionByName(touched.failing(docs), allowMissingColumns=True)
 
 
 def _cut(sources: DataFrame, read: Reader, window: int, anchor_length: int) -> DataFrame:
@@ -173,6 +176,6 @@ def _with_content(segments: DataFrame, sources: DataFrame, source_key: Sequence[
             contents = _contents(symbols, starts, starts + wanted["length"].to_numpy())
             yield wanted.append_column("content", pa.array(contents, pa.binary()))
 
-    listed = segments.groupBy(*source_key).agg(F.collect_list(F.struct(*described.columns)).alias("wanted"))
+    listed = store(segments.groupBy(*source_key).agg(F.collect_list(F.struct(*described.columns)).alias("wanted")))
     schema = ", ".join(f"{name} {kind}" for name, kind in [*described.dtypes, ("content", "binary")])
-    return sources.join(listed, list(source_key)).mapInArrow(fetch, schema)
+    return IdFilter(listed, "doc_id").passing(sources).join(listed, list(source_key)).mapInArrow(fetch, schema)
