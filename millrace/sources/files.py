@@ -1,15 +1,22 @@
 """File sources. A bad file or record becomes a row with a ``problem``; it never stops the read."""
 
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.blobs import read_files
+from millrace.blobs import Tree, read_files
+from millrace.folders import Location
 from millrace.functions.encodings import DEFAULT_ENCODING
 from millrace.operators.envelopes import file_documents, unwrap_envelope
 from millrace.sources.listing import find_files, require_path
 
 BYTES_PER_MICRO_BATCH = 64 * 2**30
+LINES_PER_BATCH = 4096
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -28,22 +35,35 @@ def stream_log_files(spark: SparkSession, folder: str, host: str, scrape_job: st
     """The lines of the closed log files that arrive in a folder, in the form of scraped lines.
 
     A line's id comes from its host, file and line number, so it is the same on every reading.
+    Spark only notices the files; tasks stream their lines, so a file may be of any size.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = reader.text(folder, wholetext=True).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("read_at"),
-        F.posexplode(lines).alias("number", "line"),
+    root = Location(spark, folder).qualified()
+
+    def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = Tree(root)
+        for batch in batches:
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                with tree.stream(unquote(name)) as file:
+                    lines = (line[:-2] if line.endswith(b"\r\n") else line.removesuffix(b"\n") for line in file)
+                    for some in batched(enumerate(lines), LINES_PER_BATCH):
+                        described = batch.select(["file_path", "read_at"]).take([row] * len(some))
+                        numbers, texts = map(pa.array, zip(*some))
+                        yield described.append_column("number", numbers).append_column("line", texts)
+
+    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+    arrived = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
+    files = arrived.selectExpr(
+        "_metadata.file_name", "_metadata.file_path", "_metadata.file_modification_time AS read_at"
     )
+    numbered = files.mapInArrow(read_lines, "file_path string, read_at timestamp_ltz, number long, line binary")
     return numbered.select(
-        F.xxhash64(F.lit(host), "file_path", "number").alias("line_id"),
+        F.xxhash64(F.lit(host), "file_path", F.col("number").cast("int")).alias("line_id"),
         "read_at",
         F.lit(host).alias("host"),
         F.lit(scrape_job).alias("scrape_job"),
         "file_path",
         F.lit(None).cast("struct<name:string,service:string,project:string>").alias("container_meta"),
-        "line",
+        F.col("line").cast("string"),
     )
 
 
