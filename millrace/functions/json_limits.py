@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SHORTEST_REFUSED = 1000
 
 _MARK = "verbatim:3f9c1e7a"
+_QUOTE, _BACKSLASH = f"{_MARK}/quote", f"{_MARK}/backslash"
 _KEPT_LEVELS, _LONGEST_NAME = 200, 49_000
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"?+'
@@ -49,14 +50,22 @@ _CUTS = f"""
             ELSE so_far.cuts END),
         done -> done.cuts || array(done.place))"""
 
+# From a deep ``stretch`` to one JSON string.
+_WRAPPED_STRETCH = rf"""
+    '"{_MARK}<' || replace(replace(translate(stretch, '\t\r\n', ''), '"', '{_QUOTE}'), '\\', '{_BACKSLASH}')
+    || '>{_MARK}"' """
+
 _SHALLOW_TEXT = f"""
     array_join(transform(
-        transform(slice(cuts, 2, size(cuts)), (cut, part) -> array_join(slice(pieces, cuts[part] + 1, cut - cuts[part]), '')),
-        (stretch, part) -> if(part % 2 = 0, stretch, '"{_MARK}#' || hex(stretch) || '#{_MARK}"')), '')"""
+        transform(
+            slice(cuts, 2, size(cuts)),
+            (cut, part) -> array_join(slice(pieces, cuts[part] + 1, cut - cuts[part]), '')),
+        (stretch, part) -> if(part % 2 = 0, stretch, {_WRAPPED_STRETCH})), '')"""
 
 # Skipping a member checks its syntax at any depth; the field after it is found only if all was well.
 _IS_STRICT = f"""
-    from_json('{{"value":' || array_join(pieces, '') || ',"{_MARK}":true}}', '`{_MARK}` boolean', {_STRICT})['{_MARK}']"""
+    from_json('{{"value":' || array_join(pieces, '') || ',"{_MARK}":true}}', '`{_MARK}` boolean', {_STRICT})
+    ['{_MARK}']"""
 
 
 def wrap_numbers(text: Column) -> Column:
@@ -81,10 +90,9 @@ def parse_beyond_limits(column: str) -> Column:
 
 def unwrap(rendered: Column) -> Column:
     """Put back into rendered JSON all that was wrapped."""
-    stretches = F.split(rendered, f'"{_MARK}#|#{_MARK}"')
-    deep = F.transform(stretches, lambda text, part: F.when(part % 2 == 0, text).otherwise(F.unhex(text).cast("string")))
-    wrappings = rf'\{{"{_MARK}":"([^"]*+)"\}}|"{_MARK}[0-9]++a":|,"{_MARK}[0-9]++b"'
-    return F.when(rendered.contains(_MARK), F.regexp_replace(F.array_join(deep, ""), wrappings, "$1")).otherwise(rendered)
+    unescaped = F.replace(F.replace(rendered, F.lit(_QUOTE), F.lit('"')), F.lit(_BACKSLASH), F.lit("\\"))
+    wrappings = rf'\{{"{_MARK}":"([^"]*+)"\}}|"{_MARK}[0-9]++a":|,"{_MARK}[0-9]++b"|"{_MARK}<|>{_MARK}"'
+    return F.when(rendered.contains(_MARK), F.regexp_replace(unescaped, wrappings, "$1")).otherwise(rendered)
 
 
 def _with(name: str, value: str, body: str) -> str:
