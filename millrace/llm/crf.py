@@ -23,7 +23,13 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, importance: np.ndarray, n_features: int, penalty: float
+        cls,
+        features: np.ndarray,
+        tags: np.ndarray,
+        bounds: np.ndarray,
+        importance: np.ndarray,
+        n_features: int,
+        penalty: float,
     ) -> "ChainCrf":
         """Maximize the penalized likelihood of tagged sequences, each counted ``importance`` times.
 
@@ -43,7 +49,9 @@ class ChainCrf:
             loss = (counts * (log_partition - tags * emissions)).sum() - coupling * counts[1:][both_inside].sum()
             slopes = sum(np.bincount(column, errors, len(used)) for column in columns) + penalty * own
             coupling_slope = (counts[1:] * (pairs - both_inside)).sum() + coupling
-            return loss + (penalty * (own**2).sum() + coupling**2) / 2, np.append(slopes, (errors.sum(), coupling_slope))
+            return loss + (penalty * (own**2).sum() + coupling**2) / 2, np.append(
+                slopes, (errors.sum(), coupling_slope)
+            )
 
         start = np.append(np.zeros(len(used)), (np.log(np.average(tags, weights=counts)), 0.0))
         best = _minimize(objective, start)
@@ -97,7 +105,9 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return values
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 60) -> np.ndarray:
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 60
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     (loss, slope), history = objective(point), deque(maxlen=8)
     for _ in range(steps):

@@ -168,6 +168,8 @@ def _cut_into_blocks(drawn: DataFrame, block_words: int, max_epochs: int) -> Dat
         drawn.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("start", start)
-        .withColumn("block", F.expr(f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words}))"))
+        .withColumn(
+            "block", F.expr(f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words}))")
+        )
         .select("source_number", "block", "doc_id", "epoch", first.alias("first_word"), (last - first).alias("n_words"))
     )

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, list_array, ranges, run_bounds
+from millrace.llm.arrays import list_array, ranges, run_bounds
 from millrace.llm.groups import all_salts, map_groups, salt
 from millrace.llm.logistic import sigmoid
 from millrace.llm.tables import one_row_per_id, store
@@ -154,10 +154,14 @@ def _with_buckets(usable: DataFrame, family: HashTables, max_norm: float) -> Dat
         for batch in batches:
             points = _matrix(batch["embedding"], len(family.directions)) / max_norm
             points[:, -1] = np.sqrt(1 - (batch["norm"].to_numpy() / max_norm) ** 2)
-            keys = np.concatenate([family.buckets(points[start : start + 1024]) for start in range(0, len(points), 1024)])
+            keys = np.concatenate(
+                [family.buckets(points[start : start + 1024]) for start in range(0, len(points), 1024)]
+            )
             yield batch.append_column("keys", list_array(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]))
 
-    return usable.mapInArrow(hash_rows, "vec_id bigint, embedding array<double>, norm double, is_query boolean, keys array<int>")
+    return usable.mapInArrow(
+        hash_rows, "vec_id bigint, embedding array<double>, norm double, is_query boolean, keys array<int>"
+    )
 
 
 def _with_probes(queries: DataFrame, family: HashTables, recall: float) -> DataFrame:
@@ -167,7 +171,9 @@ def _with_probes(queries: DataFrame, family: HashTables, recall: float) -> DataF
         for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
             points = _matrix(batch["embedding"], len(family.directions)) / batch["norm"].to_numpy()[:, None]
             keys = [
-                None if cosine is None or not math.isfinite(cosine) else family.probes(point, min(max(cosine, 0), 1), recall)
+                None if cosine is None or not math.isfinite(cosine) else family.probes(
+                    point, min(max(cosine, 0), 1), recall
+                )
                 for point, cosine in zip(points, batch["cosine"].to_pylist())
             ]
             yield batch.select(["vec_id", "embedding"]).append_column("keys", pa.array(keys, pa.list_(pa.int32())))
@@ -198,7 +204,9 @@ def _search_tile(tile: pa.RecordBatch, dimension: int, k: int) -> Iterator[pa.Re
             seen[members[ranges(bounds[buckets], sizes[buckets])]] = True
         candidates = np.flatnonzero(seen & (ids[:n_rows] != ids[query]))
         scores = np.einsum("ij,j->i", matrix.take(candidates, axis=0), matrix[query])
-        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+        contenders = np.flatnonzero(
+            scores >= np.partition(scores, -k)[-k]
+        ) if len(scores) > k else np.arange(len(scores))
         best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
         results.append((np.full(len(best), ids[query]), ids[candidates[best]], scores[best]))
     yield pa.record_batch(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])

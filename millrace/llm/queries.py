@@ -45,7 +45,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     measured = store(quality.measure_documents(docs).drop("text"))
-    judged = quality.judge_documents(measured, quality.fit_quality_model(measured, read_table(spark, data_dir, "labels")))
+    judged = quality.judge_documents(
+        measured, quality.fit_quality_model(measured, read_table(spark, data_dir, "labels"))
+    )
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
@@ -85,7 +87,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier one holds."""
     trimmed = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)
     single_spaced = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
-    return trimmed.select("doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return trimmed.select(
+        "doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:

@@ -68,14 +68,18 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 def _climb(messages: DataFrame) -> list[DataFrame]:
     """Level ``k`` holds each message's ancestor ``2**k`` steps ``above``, and the length and total on the way."""
     first = messages.select(
-        *_MESSAGE, F.col("parent_id").alias("above"), F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")
+        *_MESSAGE, F.col(
+            "parent_id"
+        ).alias("above"), F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")
     )
     climbing = F.col("above").isNotNull()
     level, unfinished = pin_and_count(first, climbing)
     levels, unfinished_before = [level], None
     # Every round finishes some message, until only cycles are left.
     while unfinished not in (0, unfinished_before):
-        upper = level.select("tree_id", F.col("message_id").alias("above"), F.struct("above", "length", "total").alias("upper"))
+        upper = level.select(
+            "tree_id", F.col("message_id").alias("above"), F.struct("above", "length", "total").alias("upper")
+        )
         doubled = level.where(climbing).join(upper, ["tree_id", "above"], "left").select(
             *_MESSAGE,
             "upper.above",
@@ -103,17 +107,27 @@ def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 def _format(turns: DataFrame, learn_to_stop: bool) -> DataFrame:
     role = F.col("role")
     parts = turns.withColumns(
-        {"opener": chat_template.opener(role), "body": chat_template.escape(F.col("text")), "closer": chat_template.closer(role)}
+        {
+            "opener": chat_template.opener(role),
+            "body": chat_template.escape(F.col("text")),
+            "closer": chat_template.closer(role),
+        }
     )
     from_root = Window.partitionBy("tree_id", "branch").orderBy(F.desc("height"))
-    turn_end = F.sum(F.length("opener") + F.length("body") + F.length("closer")).over(from_root) + len(chat_template.START)
+    turn_end = F.sum(
+        F.length("opener") + F.length("body") + F.length("closer")
+    ).over(from_root) + len(chat_template.START)
     body_end = F.col("turn_end") - F.length("closer")
     span = F.struct(
         (body_end - F.length("body")).cast("int").alias("start"),
         (F.col("turn_end") if learn_to_stop else body_end).cast("int").alias("end"),
     )
-    turn = F.struct("height", F.concat("opener", "body", "closer").alias("text"), F.when(role == "assistant", span).alias("span"))
-    gathered = parts.withColumn("turn_end", turn_end).groupBy(*_BRANCH).agg(F.sort_array(F.collect_list(turn), asc=False).alias("turns"))
+    turn = F.struct(
+        "height", F.concat("opener", "body", "closer").alias("text"), F.when(role == "assistant", span).alias("span")
+    )
+    gathered = parts.withColumn("turn_end", turn_end).groupBy(*_BRANCH).agg(
+        F.sort_array(F.collect_list(turn), asc=False).alias("turns")
+    )
     return gathered.select(
         *_BRANCH,
         F.concat(F.lit(chat_template.START), F.array_join("turns.text", "")).alias("text"),

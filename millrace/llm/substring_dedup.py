@@ -44,7 +44,9 @@ def remove_repeated_passages(
     match = _match_by_broadcast if found.contested_symbols <= broadcast_words else _match_in_place
     later_copies = found.copies.where("doc_id > first_doc").drop("first_doc")
     marked = with_spans(docs, match(found.contested, min_words).unionByName(later_copies))
-    return add_text_columns(marked, "text", _remove_spans, f"n_words bigint, spans {SPANS}, text string", also=["spans"])
+    return add_text_columns(
+        marked, "text", _remove_spans, f"n_words bigint, spans {SPANS}, text string", also=["spans"]
+    )
 
 
 def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:

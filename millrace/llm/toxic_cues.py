@@ -24,7 +24,9 @@ _SURE_EVIDENCE, _FAIR_EVIDENCE = 16.0, 7.0  # in nats
 _SIGNATURE_LENGTH = 16
 
 
-def label_tokens(docs: DataFrame, labels: DataFrame, max_toxic: int = 1000, max_clean: int = 4000, seed: int = 0) -> DataFrame:
+def label_tokens(
+    docs: DataFrame, labels: DataFrame, max_toxic: int = 1000, max_clean: int = 4000, seed: int = 0
+) -> DataFrame:
     """Training examples: ``doc_id``, ``text`` and its toxic ``spans``, in code points.
 
     They are a sample of at most ``max_toxic`` and ``max_clean`` documents with ``labels`` (``doc_id``,
@@ -74,7 +76,9 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
     # Toxic documents that no cue explains yet must hold another, so weaker evidence will do there.
     while True:
         unexplained = ~hits[:, is_cue].any(axis=1)
-        evidence = np.where((hits[unexplained] > 0).sum(axis=0) > 1, surprises[unexplained] @ hits[unexplained] - doubt, 0)
+        evidence = np.where(
+            (hits[unexplained] > 0).sum(axis=0) > 1, surprises[unexplained] @ hits[unexplained] - doubt, 0
+        )
         if evidence.max() < _FAIR_EVIDENCE:
             return forms[is_cue].view(np.uint64)
         is_cue[evidence.argmax()] = True

@@ -26,7 +26,9 @@ def fit_span_tagger(examples: DataFrame, max_tokens: int = 300_000, penalty: flo
     """
     schema = "doc_id bigint, first bigint, features array<int>, tags array<boolean>"
     sequences = examples.select("doc_id", "text", "spans").mapInArrow(_tagged_sequences, schema)
-    sequences = store(sequences.withColumns({"key": F.xxhash64("doc_id", "first"), "marked": F.array_contains("tags", True)}))
+    sequences = store(
+        sequences.withColumns({"key": F.xxhash64("doc_id", "first"), "marked": F.array_contains("tags", True)})
+    )
     available = {True: 0, False: 0} | dict(sequences.groupBy("marked").count().collect())
     room = max_tokens // _SEQUENCE_TOKENS
     n_marked = min(available[True], room // 4)
@@ -38,7 +40,9 @@ def fit_span_tagger(examples: DataFrame, max_tokens: int = 300_000, penalty: flo
     importance = np.where(marked, available[True] / max(n_marked, 1), available[False] / max(len(table) - n_marked, 1))
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(PREFIX_BYTES) + 1)
     bounds = bounds_of(tags.value_lengths().to_numpy())
-    return ChainCrf.fit(features, tags.flatten().to_numpy(zero_copy_only=False), bounds, importance, 2**_FEATURE_BITS, penalty)
+    return ChainCrf.fit(
+        features, tags.flatten().to_numpy(zero_copy_only=False), bounds, importance, 2**_FEATURE_BITS, penalty
+    )
 
 
 def score_toxicity(docs: DataFrame, tagger: ChainCrf, span_threshold: float = 0.5) -> DataFrame:
@@ -54,7 +58,9 @@ def score_toxicity(docs: DataFrame, tagger: ChainCrf, span_threshold: float = 0.
     def score(texts: pa.Array) -> tuple:
         tokens = read_tokens(texts)
         words, rows = tokens.words, owners(tokens.words.bounds)
-        marginals, _, _ = forward_backward(tagger.emissions(_features(tokens))[words.codes], tagger.coupling, words.bounds)
+        marginals, _, _ = forward_backward(
+            tagger.emissions(_features(tokens))[words.codes], tagger.coupling, words.bounds
+        )
         log_clean = np.bincount(rows, np.log1p(-np.minimum(marginals**2, 1 - 1e-15)), len(texts))
         toxic = np.flatnonzero(marginals >= span_threshold)
         # One unused place after each text keeps the spans of neighbours apart.

@@ -24,7 +24,9 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, tmp_path):
     junk = {doc_id: prose(luck, 100).replace(" ", "### ") for doc_id in range(90, 95)}
     texts = dict(enumerate(clean)) | planted | junk
     rows = [(doc_id, text, None, ["a", "b", None][doc_id % 3], len(text)) for doc_id, text in texts.items()]
-    folder = write_tables(spark, tmp_path, labels=[(doc_id, int(doc_id < 90), 0) for doc_id in texts if doc_id % 2 == 0])
+    folder = write_tables(
+        spark, tmp_path, labels=[(doc_id, int(doc_id < 90), 0) for doc_id in texts if doc_id % 2 == 0]
+    )
     odd = [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS, start=100)]
     odd += [odd[3], (None, "no id", None, None, None)]
 

@@ -23,7 +23,9 @@ CASES = {
     None: "",
     "": "",
     f"<nav>{MENU}</nav><footer><p>{LONG}</footer>": "",
-    "<article><p> a &amp;lt; b&#33;\n\t<b>bo</b>ld<br>next&nbsp;line 1 < 2 </article>": "a &lt; b! bold next\xa0line 1 < 2",
+    "<article><p> a &amp;lt; b&#33;\n\t<b>bo</b>ld<br>next&nbsp;line 1 < 2 </article>": (
+        "a &lt; b! bold next\xa0line 1 < 2"
+    ),
     "<MAIN><P title='a>b'>One.<script>x = '</p><p>no';</script><!-- <p>no --> Two.<P>Three.": "One. Two.\n\nThree.",
     (
         f"<title>Site</title><header><h1>Site name</h1></header><div id='cookieNotice'><p>{LONG}</div>"
@@ -52,7 +54,11 @@ def test_the_cut_is_the_cheapest_labelling(terminals, edges):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ p li td tr b a div nav <p> </p> <li> <td> </b> <b> <!-- --> ' = &# x".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from("< > </ p li td tr b a div nav <p> </p> <li> <td> </b> <b> <!-- --> ' = &# x".split() + [" "])
+    )
+)
 def test_any_markup_gives_tidy_blocks(parts):
     assert all(block.text == " ".join(words_of(block.text)) != "" for block in read_blocks("".join(parts)))
 
@@ -80,6 +86,8 @@ def test_the_query_returns_each_article(spark, small_dir):
     expected = []
     for page_id, url, page in tuples(read_table(spark, small_dir, "pages")):
         blocks = re.split("<p>", page.partition("<article>")[2].partition("</article>")[0])
-        text = "\n\n".join(filter(None, (" ".join(words_of(html.unescape(re.sub("<.*?>", "", part)))) for part in blocks)))
+        text = "\n\n".join(
+            filter(None, (" ".join(words_of(html.unescape(re.sub("<.*?>", "", part)))) for part in blocks))
+        )
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, small_dir), expected)

@@ -65,7 +65,9 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_on_any_partitioning(spark,
 
 def test_every_shard_gets_the_highest_quotients(spark):
     weights = {"a": 53, "b": 24, "c": 23}
-    docs = table(spark, [(place, "word " * 1000, source) for place, source in enumerate([*weights, "unwanted"])], SCHEMA)
+    docs = table(
+        spark, [(place, "word " * 1000, source) for place, source in enumerate([*weights, "unwanted"])], SCHEMA
+    )
     mix = mix_sources(docs, named_weights(weights), budget_share=0.25, block_words=50, shard_blocks=7)
     claims = [(-weight / divisor, source) for source, weight in weights.items() for divisor in range(1, 41, 2)]
     expected = Counter((seat // 7, source) for seat, (_, source) in enumerate(heapq.nsmallest(20, claims)))

@@ -15,7 +15,9 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 
 def brute_force(vectors, query_ids, k=20):
     for query in query_ids:
-        scores = sorted((-float(np.dot(vectors[query], vector)), other) for other, vector in vectors.items() if other != query)
+        scores = sorted(
+            (-float(np.dot(vectors[query], vector)), other) for other, vector in vectors.items() if other != query
+        )
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], start=1))
 
 
@@ -28,7 +30,9 @@ def assert_recall(result, vectors):
 
 
 def test_the_query_reaches_its_recall(spark, small_dir):
-    assert_recall(queries.nearest_embeddings(spark, small_dir), dict(tuples(read_table(spark, small_dir, "embeddings"))))
+    assert_recall(
+        queries.nearest_embeddings(spark, small_dir), dict(tuples(read_table(spark, small_dir, "embeddings")))
+    )
 
 
 def test_uneven_norms_and_a_hot_vector_over_many_tiles(spark):

@@ -44,7 +44,12 @@ def test_ids_are_exactly_the_tokenizers(encoder, texts):
 @given(st.lists(st.integers(1, 70), max_size=40), st.sampled_from([(32,), (8, 16, 32), (4, 32)]))
 def test_every_token_is_placed_once_and_at_most_one_window_has_a_gap(lengths, tiers):
     windows = pack_lengths(lengths, tiers)
-    placed = [(piece.document, piece.start + step) for window in windows for piece in window.pieces for step in range(piece.length)]
+    placed = [
+        (piece.document, piece.start + step)
+        for window in windows
+        for piece in window.pieces
+        for step in range(piece.length)
+    ]
     assert sorted(placed) == [(document, token) for document, length in enumerate(lengths) for token in range(length)]
     assert all(0 < window.used <= window.tier for window in windows)
     assert sum(window.gap > 0 for window in windows) <= 1
@@ -52,7 +57,9 @@ def test_every_token_is_placed_once_and_at_most_one_window_has_a_gap(lengths, ti
 
 def test_short_documents_fill_long_gaps_whole_and_the_rest_keep_their_tier():
     windows = pack_lengths([27, 5, 4, 4], (8, 32))
-    assert [(window.tier, [piece.length for piece in window.pieces]) for window in windows] == [(32, [27, 5]), (8, [4, 4])]
+    assert [
+        (window.tier, [piece.length for piece in window.pieces]) for window in windows
+    ] == [(32, [27, 5]), (8, [4, 4])]
 
 
 def test_a_step_holds_windows_of_one_tier_and_like_cost():
@@ -74,10 +81,18 @@ def test_odd_and_repeated_rows_make_the_round_trip(spark):
     luck, tokenizer = random.Random(10), Tokenizer.from_file(vocabulary_file())
     texts = dict(enumerate([*ODD_TEXTS, prose(luck, 20_000), *(prose(luck, 60) for _ in range(50))])) | {None: "no id"}
     rows = [*texts.items(), (5, texts[5]), (7, texts[7])]
-    pieces = dicts(pack_documents(table(spark, rows, "doc_id bigint, text string", ["start", "tier"]), vocabulary_file()))
+    pieces = dicts(
+        pack_documents(table(spark, rows, "doc_id bigint, text string", ["start", "tier"]), vocabulary_file())
+    )
     assert_gapless(pieces)
-    packed = [(row["doc_id"], *token) for row in pieces for token in enumerate(np.frombuffer(row["token_ids"], "<u4"), row["start"])]
-    expected = [(doc_id, *token) for doc_id, text in rows for token in enumerate([*tokenizer.encode(text or "").ids, 0])]
+    packed = [
+        (row["doc_id"], *token)
+        for row in pieces
+        for token in enumerate(np.frombuffer(row["token_ids"], "<u4"), row["start"])
+    ]
+    expected = [
+        (doc_id, *token) for doc_id, text in rows for token in enumerate([*tokenizer.encode(text or "").ids, 0])
+    ]
     assert Counter(packed) == Counter(expected)
 
 

@@ -29,7 +29,12 @@ def brute_force(text):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "a b a ", "\n", "\r", " ", "é#", "😀", "\xa0"])).map("".join), min_size=1))
+@given(
+    st.lists(
+        st.none() | st.lists(st.sampled_from(["a ", "a b a ", "\n", "\r", " ", "é#", "😀", "\xa0"])).map("".join),
+        min_size=1,
+    )
+)
 def test_statistics_equal_brute_force(texts):
     counts = count_statistics(pa.array(texts, pa.string()))
     assert list(zip(*(counts[name] for name in BASE_COUNTS))) == list(map(brute_force, texts))
@@ -47,9 +52,17 @@ def test_unlabelled_kinds_of_junk_go_and_odd_rows_have_verdicts(spark):
     labelled_junk = [prose(luck, 100).replace(" ", "### ") for _ in range(20)]
     other_junk = [" ".join(luck.randbytes(20).hex() + "/=;" for _ in range(80)) for _ in range(5)]
     texts = dict(enumerate([*good, *labelled_junk, *other_junk, *ODD_TEXTS]))
-    labels = [*((doc_id, 1) for doc_id in range(150)), *((doc_id, 0) for doc_id in range(301, 311)), (1, 0), (2, None), (None, 0)]
+    labels = [
+        *((doc_id, 1) for doc_id in range(150)),
+        *((doc_id, 0) for doc_id in range(301, 311)),
+        (1, 0),
+        (2, None),
+        (None, 0),
+    ]
     measured = measure_documents(untidy_documents(spark, texts, ["kept", "N_WORDS", "good"]))
-    judged = tuples(judge_documents(measured, fit_quality_model(measured, table(spark, labels, LABELS))).select("text", "kept"))
+    judged = tuples(
+        judge_documents(measured, fit_quality_model(measured, table(spark, labels, LABELS))).select("text", "kept")
+    )
     assert len(judged) == len(texts) + 11
     assert all(kept == (text in good) for text, kept in judged)
 
@@ -59,15 +72,25 @@ def test_without_labels_only_the_base_rules_apply(spark):
     texts = {1: numbered[:9], 2: numbered[:10], 3: numbered[:45] + numbered[:5], 4: numbered[:44] + numbered[:5]}
     measured = measure_documents(documents(spark, {doc_id: " ".join(words) for doc_id, words in texts.items()}))
     model = fit_quality_model(measured.limit(0), table(spark, [], LABELS))
-    assert dict(tuples(judge_documents(measured, model).select("doc_id", "kept"))) == {1: False, 2: True, 3: True, 4: False}
+    assert dict(tuples(judge_documents(measured, model).select("doc_id", "kept"))) == {
+        1: False,
+        2: True,
+        3: True,
+        4: False,
+    }
     assert judge_documents(measure_documents(documents(spark, {})), model).count() == 0
 
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, scales_dir):
     folder = os.path.join(scales_dir, "sf0.01")
     result = queries.quality_verdicts(spark, folder)
-    counts = {doc_id: brute_force(text) for doc_id, text in tuples(read_table(spark, folder, "documents").select("doc_id", "text"))}
+    counts = {
+        doc_id: brute_force(text)
+        for doc_id, text in tuples(read_table(spark, folder, "documents").select("doc_id", "text"))
+    }
     expected = [(doc_id, *row, row[0] < 10 or 100 * row[4] > 20 * row[0]) for doc_id, row in counts.items()]
     assert_rows(result.select("doc_id", *BASE_COUNTS, "base_failed"), expected)
-    verdicts = tuples(result.where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id").select("kept", "quality"))
+    verdicts = tuples(
+        result.where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id").select("kept", "quality")
+    )
     assert np.mean([kept == bool(quality) for kept, quality in verdicts]) > 0.99

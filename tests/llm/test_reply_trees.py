@@ -31,10 +31,21 @@ def test_the_best_branches_equal_brute_force(spark, many_tasks):
         paths = {}
         for message in luck.sample(range(1000), luck.randint(1, 60)):
             parent = luck.choice(list(paths)[-4:]) if paths else None
-            rows.append((tree, message, parent, luck.choice(["user", "assistant"]), f"text {message}", float(luck.randint(0, 2))))
+            rows.append(
+                (
+                    tree,
+                    message,
+                    parent,
+                    luck.choice(["user", "assistant"]),
+                    f"text {message}",
+                    float(luck.randint(0, 2)),
+                )
+            )
             paths[message] = [*paths.get(parent, []), rows[-1]]
         leaves = paths.keys() - {path[-1][2] for path in paths.values()}
-        ranked = sorted(leaves, key=lambda leaf: (-sum(row[5] for row in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf))
+        ranked = sorted(
+            leaves, key=lambda leaf: (-sum(row[5] for row in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf)
+        )
         expected += [
             (tree, branch, leaf, *with_assistant_text([row[3:5] for row in paths[leaf]]))
             for branch, leaf in enumerate(ranked[:3], start=1)
@@ -55,7 +66,9 @@ def test_orphans_cycles_copies_and_nulls(spark):
         (2, 4, None, None, None, math.nan),
         (None, 1, None, "user", "no tree", 0.0),
     ]
-    formatted = dicts(format_reply_trees(table(spark, rows, MESSAGES), branches=5, learn_to_stop=True).orderBy("tree_id"))
+    formatted = dicts(
+        format_reply_trees(table(spark, rows, MESSAGES), branches=5, learn_to_stop=True).orderBy("tree_id")
+    )
     assert [(row["score"], row["text"], row["loss_spans"]) for row in formatted] == [
         (1.5, "<s>[INST]orphan[/INST][REPLY]é😀</s>", [{"start": 29, "end": 35}]),
         (0.0, "<s>[ROLE][TEXT][/ROLE]", []),
@@ -69,10 +82,18 @@ def test_any_text_makes_the_round_trip(spark):
         for number, text in enumerate([*map("".join, product(parts, repeat=2)), "long " * 100_000])
     }
     rows = [(number, turn, *said) for number, turns in expected.items() for turn, said in enumerate(turns)]
-    rows += [(-1, None, "user", "last"), (-1, 7, "user", "b"), (-1, 7, "user", "a"), (-1, 7, "user", "a"), (-1, -2, None, None)]
+    rows += [
+        (-1, None, "user", "last"),
+        (-1, 7, "user", "b"),
+        (-1, 7, "user", "a"),
+        (-1, 7, "user", "a"),
+        (-1, -2, None, None),
+    ]
     expected[-1] = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     formatted = format_reply_trees(link_turns(table(spark, rows, TURNS, ["score", "parent_id"])))
-    assert_rows(read_back(formatted, "tree_id"), [(number, *with_assistant_text(turns)) for number, turns in expected.items()])
+    assert_rows(
+        read_back(formatted, "tree_id"), [(number, *with_assistant_text(turns)) for number, turns in expected.items()]
+    )
 
 
 def test_no_messages(spark):

@@ -29,7 +29,11 @@ def as_passages(texts, owners):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab", min_size=1, max_size=15), min_size=1, max_size=4), st.text("abc", max_size=20), st.integers(0, 4))
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=15), min_size=1, max_size=4),
+    st.text("abc", max_size=20),
+    st.integers(0, 4),
+)
 def test_matching_statistics_see_only_smaller_documents(reference, probe, owner):
     automaton = SuffixAutomaton.build(*as_passages(reference, range(len(reference))))
     expected = [
@@ -48,7 +52,12 @@ def test_equals_brute_force(spark, shard_words, broadcast_words):
     result = remove_repeated_passages(docs, 50, shard_words, broadcast_words)
     assert result.columns == ["doc_id", "start", "row", "n_words", "spans", "text"]
     actual = [
-        (row["doc_id"], row["n_words"], sum(span["end"] - span["start"] for span in row["spans"]), words_of(row["text"]))
+        (
+            row["doc_id"],
+            row["n_words"],
+            sum(span["end"] - span["start"] for span in row["spans"]),
+            words_of(row["text"]),
+        )
         for row in dicts(result)
     ]
     assert_rows(actual, brute_force(texts))

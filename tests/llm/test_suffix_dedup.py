@@ -43,7 +43,14 @@ def test_equals_brute_force(spark, length, shard_bytes):
 
 def test_the_length_is_exact_and_no_match_crosses_documents(spark):
     long, short = random.Random(0).randbytes(200).hex(), random.Random(1).randbytes(200).hex()[:399]
-    texts = {1: f"<{long}>", 2: f"[{long}]", 3: f"<{short}>", 4: f"[{short}]", 5: f"<{short[:200]}", 6: f"{short[200:]}>"}
+    texts = {
+        1: f"<{long}>",
+        2: f"[{long}]",
+        3: f"<{short}>",
+        4: f"[{short}]",
+        5: f"<{short[:200]}",
+        6: f"{short[200:]}>",
+    }
     kept = dict(tuples(remove_repeated_bytes(documents(spark, texts)).select("doc_id", "kept")))
     assert kept == {1: b"<>", 2: b"[]"} | {doc_id: texts[doc_id].encode() for doc_id in (3, 4, 5, 6)}
 

@@ -37,7 +37,9 @@ def test_marginals_equal_enumeration(sequences, coupling):
             for tags in product([0, 1], repeat=len(emissions))
         }
         total = sum(weights.values())
-        expected += [sum(weight for tags, weight in weights.items() if tags[at]) / total for at in range(len(emissions))]
+        expected += [
+            sum(weight for tags, weight in weights.items() if tags[at]) / total for at in range(len(emissions))
+        ]
         log_partition += math.log(total)
     inside, _, shares = forward_backward(np.concatenate(sequences), coupling, bounds_of(list(map(len, sequences))))
     assert inside.tolist() == pytest.approx(expected) and shares.sum() == pytest.approx(log_partition)
@@ -51,7 +53,9 @@ def test_document_labels_suffice_to_find_the_spans(spark):
     toxic += [edited(luck, f"bystander {toxic[0]}", 1) for _ in range(30)]
     texts = dict(enumerate([*toxic, *(prose(luck, 80) for _ in range(500)), *ODD_TEXTS]))
     labels = [*((doc_id, int(doc_id < len(toxic))) for doc_id in texts), (0, 0), (100, None), (None, 1), (9999, 1)]
-    tagger = fit_span_tagger(label_tokens(untidy_documents(spark, texts, ["toxic", "spans"]), table(spark, labels, LABELS)))
+    tagger = fit_span_tagger(
+        label_tokens(untidy_documents(spark, texts, ["toxic", "spans"]), table(spark, labels, LABELS))
+    )
 
     long = prose(luck, 40_000)
     expected = {"é😀 “SNARF”, kalo grubzunseen.": ["SNARF", "grubzunseen"], f"{long} snarf": ["snarf"]}
@@ -67,9 +71,15 @@ def test_the_chain_carries_a_span_over_a_harmless_word(spark):
     luck, examples = random.Random(9), []
     for doc_id in range(300):
         before, span = prose(luck, 5), f"snarf {prose(luck, 1).strip('.,')} grubz"
-        examples.append((doc_id, f"{before} {span} {prose(luck, 40)}", [{"start": len(before) + 1, "end": len(f"{before} {span}")}]))
+        examples.append(
+            (doc_id, f"{before} {span} {prose(luck, 40)}", [{"start": len(before) + 1, "end": len(f"{before} {span}")}])
+        )
     tagger = fit_span_tagger(table(spark, examples, f"doc_id bigint, text string, spans {SPANS}"))
-    rows = dicts(score_toxicity(documents(spark, {1: "lo mi snarf ka grubz ru lo", 2: "lo mi ka ru lo"}), tagger).orderBy("doc_id"))
+    rows = dicts(
+        score_toxicity(
+            documents(spark, {1: "lo mi snarf ka grubz ru lo", 2: "lo mi ka ru lo"}), tagger
+        ).orderBy("doc_id")
+    )
     assert tagger.coupling > 0 and list(map(marked_parts, rows)) == [["snarf ka grubz"], []]
 
 
