@@ -308,7 +308,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, log, result, period, inbox, bound, change = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    data, warehouse, log, result, period, inbox, bound, change = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     either = log.add_mutually_exclusive_group(required=True)

@@ -61,7 +61,9 @@ def period_of(time: Column, grain: str) -> Column:
     if grain not in (HOURLY, DAILY):
         raise ValueError(f"Log tables are divided by {HOURLY!r} or {DAILY!r}, not by {grain!r}")
     hour = F.pmod(F.floor(F.unix_seconds(time) / 3600), 24)
-    return (utc_date(time) if grain == DAILY else F.format_string("%s_%02d", utc_date(time).cast("string"), hour)).alias(grain)
+    return (
+        utc_date(time) if grain == DAILY else F.format_string("%s_%02d", utc_date(time).cast("string"), hour)
+    ).alias(grain)
 
 
 def grain_of(warehouse: Warehouse, table: str, if_new: str) -> str:

@@ -126,7 +126,9 @@ def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:
     fetched afterwards, for the hits and their neighbors alone.
     """
     source, hour = F.struct(*SOURCE_LABELS).alias("source"), step_start("event_time", HOUR).alias("hour")
-    found = materialize(entries.where(contains_phrase(F.col("line"), phrase)).select(source, hour, "entry_id").distinct())
+    found = materialize(
+        entries.where(contains_phrase(F.col("line"), phrase)).select(source, hour, "entry_id").distinct()
+    )
     outline = entries.select(source, hour, *ENTRY_ORDER)
     nearby = (
         outline.join(materialize(_hours_around(outline, found)), ["source", "hour"])

@@ -98,7 +98,9 @@ def _inventory(spark: SparkSession, store: str, bucket: str | None, prefix: str)
     # Only a shortened path needs its description read to tell the names.
     cut_short = F.when(F.col("stem").contains("!"), F.concat("stem", F.lit(_META)))
     in_path = F.split(F.regexp_replace("stem", "=/|~", ""), "/", 3)
-    names = {name: F.coalesce(_meta()[name], F.try_url_decode(F.get(in_path, part))) for part, name in enumerate(_KEY, 1)}
+    names = {
+        name: F.coalesce(_meta()[name], F.try_url_decode(F.get(in_path, part))) for part, name in enumerate(_KEY, 1)
+    }
     objects = read_files(stems, store, {"meta": cut_short}).withColumns(names).select(*_KEY, "size_bytes", "stem")
     in_bucket = F.lit(True) if bucket is None else F.col("bucket_name") == bucket
     return objects.where(in_bucket & F.col("object_name").startswith(prefix))

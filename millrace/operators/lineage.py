@@ -58,7 +58,9 @@ def backfill_waves(runs: DataFrame, inputs: DataFrame) -> DataFrame:
         links = step.where(~is_spent).drop("waits")
     waves.append(links.select("reader", F.lit(None)))
     blocked = F.bool_or(F.col("wave").isNull())
-    return union_all(waves).groupBy("run_id").agg(F.when(~blocked, F.max("wave")).alias("wave"), blocked.alias("blocked"))
+    return union_all(waves).groupBy("run_id").agg(
+        F.when(~blocked, F.max("wave")).alias("wave"), blocked.alias("blocked")
+    )
 
 
 def rerun_plan(runs: DataFrame, inputs: DataFrame, is_source: Column) -> DataFrame:

@@ -50,7 +50,8 @@ ENTRIES_BY_PLACE = f"""
 
 CORRECTED_ORDERS = """
     SELECT * REPLACE (coalesce(sales, 0) AS sales)
-    FROM (SELECT * REPLACE (if(category IN ('tin toys', 'TIN TOYS'), 'Tin Toys', category) AS category) FROM shop_orders)
+    FROM (SELECT * REPLACE (if(category IN ('tin toys', 'TIN TOYS'), 'Tin Toys', category) AS category)
+          FROM shop_orders)
     WHERE (category = 'Tin Toys' AND sales < 0 OR category = 'x'' OR ''1''=''1') IS NOT TRUE"""
 
 MIGRATED_RECORDS = f"""

@@ -196,7 +196,9 @@ def refresh_partitions(
         warehouse.overwrite(Change(table, rows.where(is_given), partitions))
 
 
-def _bind(rows: DataFrame, expressions: Sequence[Column | str], parameters: Parameters) -> tuple[DataFrame, list[Column]]:
+def _bind(
+    rows: DataFrame, expressions: Sequence[Column | str], parameters: Parameters
+) -> tuple[DataFrame, list[Column]]:
     parsed, constants = bind_expressions([text for text in expressions if isinstance(text, str)], parameters)
     return rows.withColumns(constants), [parsed.pop(0) if isinstance(given, str) else given for given in expressions]
 

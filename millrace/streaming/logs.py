@@ -97,7 +97,9 @@ def stream_log_metrics(
             periods = Footprint.of(new, grain).partitions
             earlier = in_partitions(warehouse.read_for_change(LOG_SERIES), grain, periods)
             if periods and earlier.where(F.col("batch_id") == batch_id).isEmpty():
-                warehouse.apply(Change(LOG_SERIES, stored_form(sum_by(new.unionByName(earlier), by), batch_id), periods))
+                warehouse.apply(
+                    Change(LOG_SERIES, stored_form(sum_by(new.unionByName(earlier), by), batch_id), periods)
+                )
 
     return start_stream(entries.select("event_time", *by), warehouse, LOG_SERIES, store, pace)
 
@@ -129,7 +131,9 @@ def stream_error_alerts(
         append_new(warehouse, ERROR_ALERTS, alerts, ["step_end", "component"])
 
     ends = step_end("event_time", step)
-    arriving = select_logs(entries, [ERRORS]).select("entry_id", "component", ends.alias("step_end"), period_of(ends, grain))
+    arriving = select_logs(entries, [ERRORS]).select(
+        "entry_id", "component", ends.alias("step_end"), period_of(ends, grain)
+    )
     return start_merging(arriving, warehouse, ERROR_COUNTS, merge, pace)
 
 

@@ -21,7 +21,9 @@ def as_batch_job(job):
         def store_once(changes, warehouse, name, store, pace):
             store(changes, batch_id)
 
-        with mock.patch.object(runtime, "start_stream", store_once), mock.patch.object(logs, "start_stream", store_once):
+        with mock.patch.object(runtime, "start_stream", store_once), mock.patch.object(
+            logs, "start_stream", store_once
+        ):
             job(rows, warehouse)
 
     return run

@@ -59,8 +59,12 @@ def test_latest_run_logs(answer):
     history += [{"workflow_id": 2, "run_name": "talkative"}, {"workflow_id": 2, "run_name": "silent"}]
     said = [("latest", 5), ("latest", 1), ("latest", 1), ("Latest", 0), ("tied", 0), ("older", 0), ("talkative", 0)]
     entries = [{"line": json.dumps({"run": name}), "event_time": at(minutes=minutes)} for name, minutes in said]
-    result = answer(insights.latest_run_logs, workflow_runs=history, log_entries=[*entries, {"entry_id": 1, **entries[0]}])
-    assert_rows(result.select("workflow_id", "run_id", "position", "entry_id"), [(1, 2, 1, 2), (1, 2, 2, 3), (1, 2, 3, 1)])
+    result = answer(
+        insights.latest_run_logs, workflow_runs=history, log_entries=[*entries, {"entry_id": 1, **entries[0]}]
+    )
+    assert_rows(
+        result.select("workflow_id", "run_id", "position", "entry_id"), [(1, 2, 1, 2), (1, 2, 2, 3), (1, 2, 3, 1)]
+    )
 
 
 def test_api_request_log(answer):
@@ -86,11 +90,17 @@ def test_endpoint_health_hourly(answer):
         for minutes, status, took in outcomes * 2
     ]
     expected = [(at(), None, "/a", 4, 2, 1, 2.5, Decimal("4.50")), (at(hours=1), None, "/a", 1, 0, 0, None, None)]
-    assert_rows(answer(insights.endpoint_health_hourly, log_entries=[*entries, request_line("started", "x", at())]), expected)
+    assert_rows(
+        answer(insights.endpoint_health_hourly, log_entries=[*entries, request_line("started", "x", at())]), expected
+    )
 
 
 def test_log_delivery_lag(answer):
-    entries = [*[{"entry_id": 1, "received_at": at(hours=1)}] * 3, {"received_at": at(seconds=3602)}, {"host": "b.test"}]
+    entries = [
+        *[{"entry_id": 1, "received_at": at(hours=1)}] * 3,
+        {"received_at": at(seconds=3602)},
+        {"host": "b.test"},
+    ]
     expected = [("a.test", 2, 1, 1, 3601.0, 3602.0), ("b.test", 1, 0, 0, 0.0, 0.0)]
     assert_rows(answer(insights.log_delivery_lag, log_entries=entries), expected)
 
@@ -154,7 +164,13 @@ def test_source_freshness(answer):
     raw = [{"run_id": run, "loaded_at": runs.FRESHNESS_CHECK - timedelta(hours=hours)} for run, hours in silences]
     history = [{"workflow_id": number} for number in range(1, 6)]
     result = answer(runs.source_freshness, workflows=schedules, workflow_runs=history, raw_workflow_data=raw)
-    expected = [(1, 1, 2.0, False), (2, 1, 2.5, True), (3, 24, 47.0, False), (4, 24, None, True), (5, None, 900.0, None)]
+    expected = [
+        (1, 1, 2.0, False),
+        (2, 1, 2.5, True),
+        (3, 24, 47.0, False),
+        (4, 24, None, True),
+        (5, None, 900.0, None),
+    ]
     assert_rows(result.drop("last_loaded_at"), expected)
 
 
@@ -162,5 +178,12 @@ def test_stale_rerun_plan(answer):
     history = [{"status": "failed" if run in (2, 3) else "success"} for run in range(1, 9)]
     links = [(1, 2), (3, 4), (2, 4), (4, 5), (3, 5), (5, 6), (6, 6), (6, 7), (1, 8), (2, 99)]
     inputs = [{"upstream_run_id": maker, "run_id": reader} for maker, reader in links]
-    expected = [(2, 2, 0, False), (3, 3, 0, False), (4, 2, 1, False), (5, 3, 2, False), (6, 3, None, True), (7, 3, None, True)]
+    expected = [
+        (2, 2, 0, False),
+        (3, 3, 0, False),
+        (4, 2, 1, False),
+        (5, 3, 2, False),
+        (6, 3, None, True),
+        (7, 3, None, True),
+    ]
     assert_rows(answer(runs.stale_rerun_plan, workflow_runs=history, run_inputs=inputs), expected)

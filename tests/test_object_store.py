@@ -40,7 +40,19 @@ def test_awkward_keys_come_back_intact(spark, store, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "prefix", [None, "a", "a/", "a//", "A", "デ", "50%", "../", "/", "x" * 200 + "/y", pytest.param("deep/" * 900, id="deep")]
+    "prefix", [
+        None,
+        "a",
+        "a/",
+        "a//",
+        "A",
+        "デ",
+        "50%",
+        "../",
+        "/",
+        "x" * 200 + "/y",
+        pytest.param("deep/" * 900, id="deep"),
+    ]
 )
 def test_a_prefix_is_plain_text(spark, store, prefix):
     expected = [(key, len(("landing" + key).encode())) for key in KEYS if key.startswith(prefix or "")]
@@ -69,7 +81,12 @@ def test_the_latest_acceptable_upload_wins(spark, tmp_path):
 
 def test_an_older_upload_in_a_later_call_changes_nothing(spark, tmp_path):
     for upload_id, hours, written in ((5, 1, 1), (9, 0, 0), (4, 1, 0), (6, 1, 1), (5, 1, 0)):
-        row = {"upload_id": upload_id, "object_name": "k", "content": bytes([upload_id]), "uploaded_at": at(hours=hours)}
+        row = {
+            "upload_id": upload_id,
+            "object_name": "k",
+            "content": bytes([upload_id]),
+            "uploaded_at": at(hours=hours),
+        }
         assert object_store.write_objects(uploads(spark, [row]), str(tmp_path)) == written
     assert_rows(object_store.read_objects(spark, str(tmp_path)).select("content"), [(bytes([6]),)])
 

@@ -95,7 +95,9 @@ def test_values_come_out_of_records_and_documents_as_they_were_written(spark, wa
     raw = table(spark, "raw_workflow_data", [{"raw_json": f'{{"x": {text}, "timestamp":{text}}}'} for text in values])
     cleaned = cleaning.clean_records(cleaning.parse_records(raw))
     assert_rows(cleaned.select("timestamp", "other_json"), [(text, f'{{"x":{text}}}') for text in values])
-    responses = table(spark, "api_responses", [{"body": f'{{"data": [{", ".join(values)}]}}'}, {"body": '{"data": 1e9}'}])
+    responses = table(
+        spark, "api_responses", [{"body": f'{{"data": [{", ".join(values)}]}}'}, {"body": '{"data": 1e9}'}]
+    )
     assert_rows(unwrap_responses(warehouse, responses).select("position", "record_json"), enumerate(values))
 
 

@@ -153,6 +153,9 @@ def test_settings_take_secrets_from_the_environment_and_never_show_them(monkeypa
         ({"source": {"api": {"url": "${NEVER_SET}"}}}, "NEVER_SET"),
         ({"output": {"destinations": [{"type": "queue"}]}}, "Unknown destination type"),
         ({"output": {"file": {"path": "out", "format": "xml"}}}, "Parquet"),
+        ({"source": {"api": {"url": "https://feed.test", "auth": {"type": "basic"}}}}, "'auth'.* in source.api"),
+        ({"source": {"kind": "mock"}}, "'kind'.* in source"),
+        ({"output": {"destinations": [{"type": "table", "table": "t", "if_exist": "replace"}]}}, "'if_exist'"),
     ],
 )
 def test_wrong_settings_are_refused(settings, message):
