@@ -14,12 +14,13 @@ from millrace.llm.tables import store
 LINK_SCHEMA = "node bigint, other bigint"
 
 
-def connected_components(links: DataFrame, task_links: int = 2**20) -> DataFrame:
+def connected_components(links: DataFrame, max_links: int, task_links: int = 2**20) -> DataFrame:
     """The smallest node that each ``node`` can reach, as ``other``; the smallest ones themselves have no row.
 
-    Each round first contracts what a task can see, ``task_links`` at a time. If the graph is not yet
-    a set of stars, a large-star and a small-star step follow (Kiveris et al., 2014). They are joins
-    and aggregates, so a node with very many links never needs them in one task.
+    Each round deals the links, of which there are at most ``max_links``, to tasks that contract
+    ``task_links`` at a time. If the graph is not yet a set of stars, a large-star and a small-star step
+    follow (Kiveris et al., 2014). They are joins and aggregates, so a node with very many links never
+    needs them in one task.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,10 +34,9 @@ def connected_components(links: DataFrame, task_links: int = 2**20) -> DataFrame
                 held.append(batch)
                 size += len(batch)
 
+    tasks = max(1, math.ceil(max_links / task_links))
     while True:
-        links = store(links.select("node", "other"))
-        tasks = max(1, math.ceil(links.count() / task_links))
-        links = store(links.coalesce(tasks).mapInArrow(contract, LINK_SCHEMA))
+        links = store(links.select("node", "other").repartition(tasks).mapInArrow(contract, LINK_SCHEMA))
         if _is_set_of_stars(links):
             return links
         links = _small_star(store(_large_star(links)))

@@ -76,13 +76,15 @@ def near_duplicate_groups(
 
     likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "other"))
     ranked = candidates.withColumn("tried", plausible & (likeliest <= _FIRST_PASS_CANDIDATES))
-    visits = ranked.where("tried").select("node", F.col("other").alias("group"))
-    alone = sets.select("node", F.col("node").alias("group"))
-    first_links = connected_components(_confirm(visits, alone, sets, threshold, tile_shingles))
+    first_tiles = _tiles_of_single_hosts(ranked.where("tried").select("node", F.col("other").alias("group")))
+    max_links = candidates.count()
+    first_links = connected_components(_confirm(first_tiles, sets, threshold), max_links)
 
-    members = store(sets.join(first_links, "node", "left").select("node", F.coalesce("other", "node").alias("group")))
-    visits = _visits_across_groups(ranked, members, plausible & ~F.col("tried"))
-    links = connected_components(first_links.union(_confirm(visits, members, sets, threshold, tile_shingles)))
+    members = store(sets.join(first_links, "node", "left").select("node", "size", F.coalesce("other", "node").alias("group")))
+    groups = store(members.groupBy("group").agg(F.count("*").alias("count"), F.sum("size").alias("host_volume")))
+    visits = store(_visits_across_groups(ranked, members.join(groups, "group"), plausible & ~F.col("tried")))
+    later_links = _confirm(_tiles_of_groups(visits, members, tile_shingles), sets, threshold)
+    links = connected_components(first_links.union(later_links), max_links)
 
     component = F.coalesce("other", "node", "doc_id")
     labelled = sketches.join(classes.join(links, "node", "left"), "digest", "left")
@@ -157,36 +159,40 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> Da
 
 
 def _visits_across_groups(candidates: DataFrame, members: DataFrame, untried: Column) -> DataFrame:
-    """For every candidate pair in two groups, send the end in the smaller group to the larger."""
-    sizes = store(members.groupBy("group").count())
-    places = members.join(sizes, "group").select("node", F.struct("count", "group", "node").alias("place"))
+    """For every candidate pair in two groups, send the ``node`` in the smaller one to the larger ``group``."""
+    places = members.select("node", F.struct("count", "group", "host_volume", "node", "size").alias("place"))
     both = candidates.join(places, "node").join(places.toDF("other", "other_place"), "other")
     guest, host = F.least("place", "other_place"), F.greatest("place", "other_place")
     open_pairs = both.where((guest["group"] != host["group"]) & ((host["count"] > 1) | untried))
-    return open_pairs.select(guest["node"].alias("node"), host["group"].alias("group")).distinct()
+    ends = open_pairs.select(guest.alias("guest"), host.alias("host"))
+    return ends.select("guest.node", "guest.size", "host.group", "host.host_volume").distinct()
 
 
-def _confirm(visits: DataFrame, members: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
-    """Compare each visiting ``node`` with all members of the ``group`` that it visits."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    guests = F.col("is_guest")
-    roles = visits.withColumn("is_guest", F.lit(True)).unionByName(members.withColumn("is_guest", F.lit(False)))
-    sized = store(roles.join(sets.select("node", "size"), "node"))
-    volumes = sized.groupBy("group").agg(
-        F.sum(F.when(guests, F.col("size"))).alias("guest_volume"), F.sum(F.when(~guests, F.col("size"))).alias("host_volume")
-    )
+def _tiles_of_single_hosts(visits: DataFrame) -> DataFrame:
+    """One tile per visited document. It needs no splitting, as the forest bounds a document's candidates."""
+    hosts = visits.select(F.col("group").alias("node"), "group", F.lit(False)).distinct()
+    return visits.withColumn("is_guest", F.lit(True)).union(hosts).withColumns({"row": F.lit(0), "column": F.lit(0)})
 
-    def by_role(for_guest: str, for_host: str) -> Column:
-        return F.when(guests, F.col(for_guest)).otherwise(F.col(for_host))
 
-    placed = (
-        sized.join(store(volumes.dropna()), "group")
-        .withColumn("own", salt("node", by_role("guest_volume", "host_volume"), tile_shingles))
-        .withColumn("facing", all_salts(by_role("host_volume", "guest_volume"), tile_shingles))
-        .select("group", by_role("own", "facing").alias("row"), by_role("facing", "own").alias("column"), "is_guest", "node")
-    )
-    tiles = placed.join(sets.select("node", "shingles"), "node")
-    return map_groups(tiles, ["group", "row", "column"], lambda tile: _links_in_tile(tile, ratio), LINK_SCHEMA, ["is_guest"])
+def _tiles_of_groups(visits: DataFrame, members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Cut each group's guests into rows and its members into columns, and give every crossing its tile."""
+    volumes = store(visits.groupBy("group", "host_volume").agg(F.sum("size").alias("guest_volume")))
+    guest_volume, host_volume = F.col("guest_volume"), F.col("host_volume")
+
+    def placed(nodes: DataFrame, is_guest: bool, row: Column, column: Column) -> DataFrame:
+        sized = nodes.select("node", "group").join(volumes, "group").withColumn("is_guest", F.lit(is_guest))
+        return sized.select("node", "group", "is_guest", row.alias("row"), column.alias("column"))
+
+    guests = placed(visits, True, salt("node", guest_volume, tile_shingles), all_salts(host_volume, tile_shingles))
+    hosts = placed(members, False, all_salts(guest_volume, tile_shingles), salt("node", host_volume, tile_shingles))
+    return guests.union(hosts)
+
+
+def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare the full sets of each tile's guests with those of its hosts, which are all of one ``group``."""
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    filled = tiles.join(sets.select("node", "shingles"), "node")
+    return map_groups(filled, ["group", "row", "column"], lambda tile: _links_in_tile(tile, ratio), LINK_SCHEMA, ["is_guest"])
 
 
 def _links_in_tile(tile: pa.RecordBatch, ratio: Fraction) -> Iterator[pa.RecordBatch]:
