@@ -148,11 +148,13 @@ def _shared_segments(segments: DataFrame) -> DataFrame:
     segments = store(segments)
     repeated = store(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = store(segments.join(repeated, "anchor", "left_semi"))
-    variants = shared.groupBy("anchor", "digest", "length").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
+    # Spark can split the partition of a hot anchor only in a join of stored tables, not of aggregates.
+    copies = (F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
+    variants = store(shared.groupBy("anchor", "digest", "length").agg(*copies))
     anchors = variants.groupBy("anchor").agg(
         F.sum("length").alias("volume"), F.min("first_doc").alias("earliest"), F.max("first_doc").alias("latest")
     )
-    return store(shared.join(variants.join(anchors, "anchor"), ["anchor", "digest", "length"]))
+    return store(shared.join(variants.join(store(anchors), "anchor"), ["anchor", "digest", "length"]))
 
 
 def _first_occurrences(shared: DataFrame) -> DataFrame:
