@@ -48,6 +48,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" or "tag-social" says what an element comes with, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNTIDY_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 # Python refuses to read a number of thousands of digits; eight are already beyond Unicode.
@@ -179,7 +181,7 @@ def _element(tag: str, attribute_text: str, parent: Element) -> Element:
 
 def _role(tag: str, attributes: dict[str, str], parent: Element) -> Role:
     named = " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes])
-    names = {part.lower() for part in _NAME_PART.findall(named)}
+    names = {part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", named))}
     if tag in _CHROME_TAGS or (tag != "main" and names & _CHROME_NAMES):
         return Role.CHROME
     if tag == "header" or names & _HEADER_NAMES:

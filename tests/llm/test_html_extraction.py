@@ -38,6 +38,7 @@ CASES = {
         f"<div>{MENU}<div>© 2020 Some Site</div></div>"
     ): f"Headline\n\n{LONG}\n\nSo\n\n{LONG}",
     f"<form><div class=menu>{MENU}</div><h1>Headline</h1><p>{LONG}</p></form>": f"Headline\n\n{LONG}",
+    f"<div class='page has-sidebar'><article class='tag-social'><p>{LONG}</article><div class=sidebar>{LONG}": LONG,
     "<article>" + "<div>" * 5000 + f"<p>{LONG}" * 5000: "\n\n".join([LONG] * 5000),
     f"<article><p>&#{'9' * 5000}; end.<p class='cut off": "\N{REPLACEMENT CHARACTER} end.",
 }
