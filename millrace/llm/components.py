@@ -17,7 +17,7 @@ LINK_SCHEMA = "node bigint, other bigint"
 def connected_components(links: DataFrame, max_links: int, task_links: int = 2**20) -> DataFrame:
     """The smallest node that each ``node`` can reach, as ``other``; the smallest ones themselves have no row.
 
-    Each round deals the links, of which there are at most ``max_links``, to tasks that contract
+    Each pass deals the links, of which there are at most ``max_links``, to tasks that contract
     ``task_links`` at a time. If the graph is not yet a set of stars, a large-star and a small-star step
     follow (Kiveris et al., 2014). They are joins and aggregates, so a node with very many links never
     needs them in one task.
@@ -65,7 +65,9 @@ def _is_set_of_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its target, at the target's smallest neighbour."""
     smallest = store(links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest")))
-    return links.join(smallest, "other", "left").select("node", F.coalesce("smallest", "other").alias("other")).distinct()
+    return links.join(smallest, "other", "left").select(
+        "node", F.coalesce("smallest", "other").alias("other")
+    ).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

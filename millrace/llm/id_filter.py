@@ -18,14 +18,22 @@ class IdFilter:
     """A Bloom filter, so that only the few texts which a join needs have to be shuffled to it.
 
     It lets all of the ids pass and about 3% of the others. Beyond 33 million ids that share grows, and
-    the exact join that follows does more of the work. Pass stored ids, as they are read twice.
+    the exact join that follows does more of the work. The ids are read more than once.
     """
 
     def __init__(self, ids: DataFrame, key: str):
-        self.key = key
+        self.ids, self.key = ids.select(key), key
         self.n_words = min(max(math.ceil(ids.count() / _IDS_PER_WORD), 1), MAX_WORDS)
         word, mask = self._place(key)
-        self.words = store(ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+        self.words = store(ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).repartition(1))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is among the ids."""
+        return self.passing(rows).join(self.ids, self.key, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is not."""
+        return self.failing(rows).unionByName(self.passing(rows).join(self.ids, self.key, "left_anti"))
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be among the ids."""

@@ -1,7 +1,7 @@
 """Turning trees of replies into training conversations, in DataFrame operations only.
 
 Self-joins double how far each message sees towards its root, so a depth of ``d`` takes ``log2(d)``
-rounds. Afterwards every leaf stands for one root-to-leaf path and knows its length and score. The
+joins. Afterwards every leaf stands for one root-to-leaf path and knows its length and score. The
 best branches of each tree are then spelled out by the same jumps, longest first. Paths that lose are
 never expanded, and texts join in only at the end.
 """
@@ -75,7 +75,7 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
     climbing = F.col("above").isNotNull()
     level, unfinished = pin_and_count(first, climbing)
     levels, unfinished_before = [level], None
-    # Every round finishes some message, until only cycles are left.
+    # Every join finishes some message, until only cycles are left.
     while unfinished not in (0, unfinished_before):
         upper = level.select(
             "tree_id", F.col("message_id").alias("above"), F.struct("above", "length", "total").alias("upper")

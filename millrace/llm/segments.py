@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merge_spans, run_bounds, slide, window_hashes
 from millrace.llm.id_filter import IdFilter
-from millrace.llm.tables import store
+from millrace.llm.tables import store, store_outcome
 from millrace.llm.texts import chunks, utf8
 
 # Reads texts as symbols, end to end, with the bounds of each text.
@@ -77,7 +77,9 @@ def find_segments(docs: DataFrame, read: Reader, symbol: np.dtype, window: int,
     return Segments(reduce(DataFrame.union, copies), dealt, total)
 
 
-def spans_in_documents(segments: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def spans_in_documents(
+    segments: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
     """Merge spans over the joined contents of segments, and say where they lie in their documents."""
     # One unused place after each segment keeps the spans of neighbours apart.
     rows = np.searchsorted(bounds, starts, "right") - 1
@@ -88,9 +90,10 @@ def spans_in_documents(segments: pa.RecordBatch, bounds: np.ndarray, starts: np.
     return pa.record_batch({"doc_id": segments["doc_id"].take(rows), "start": starts + shift, "end": ends + shift})
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def with_spans(docs: DataFrame, find_spans: Callable[[], DataFrame]) -> DataFrame:
     """Give each document the list of its ``spans``, which its own length bounds. Those without any are not shuffled."""
-    listed = store(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    listed = store_outcome(lambda: find_spans().groupBy("doc_id").agg(spans))
     touched = IdFilter(listed, "doc_id")
     marked = touched.passing(docs).join(listed, "doc_id", "left")
     return marked.unionByName(touched.failing(docs), allowMissingColumns=True)
@@ -120,7 +123,9 @@ def _cut(sources: DataFrame, read: Reader, window: int, anchor_length: int) -> D
                 }
             )
 
-    return sources.mapInArrow(cut, "anchor bigint, digest bigint, doc_id bigint, origin bigint, start bigint, length bigint")
+    return sources.mapInArrow(
+        cut, "anchor bigint, digest bigint, doc_id bigint, origin bigint, start bigint, length bigint"
+    )
 
 
 def _anchor_runs(symbols: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +166,15 @@ def _first_occurrences(shared: DataFrame) -> DataFrame:
     has_earlier, has_later = F.col("earliest") < F.col("doc_id"), F.col("latest") > F.col("doc_id")
     return (
         shared.where("volume > length AND doc_id = first_doc")
-        .groupBy("anchor", "digest", "length", "doc_id", "volume", has_earlier.alias("has_earlier"), has_later.alias("has_later"))
+        .groupBy(
+            "anchor",
+            "digest",
+            "length",
+            "doc_id",
+            "volume",
+            has_earlier.alias("has_earlier"),
+            has_later.alias("has_later"),
+        )
         .agg(F.min("origin").alias("origin"), F.min("start").alias("start"))
     )
 

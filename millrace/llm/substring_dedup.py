@@ -1,11 +1,11 @@
 """Removing passages that an earlier document already holds, with suffix automata.
 
-The passages that later documents may repeat form the reference, which is dealt to bounded shards
+The passages that later documents may repeat are dealt to reference shards of bounded size
 (see :mod:`millrace.llm.segments`). Each shard becomes a suffix automaton. The documents' passages are
 streamed through the one automaton that can match them, which gives their matching statistics, and the
 maximal matches of at least ``min_words`` are removed.
 
-The automata are broadcast while the reference is within a measured bound. Beyond it no machine could
+The automata are broadcast while their measured size is within a bound. Beyond it no machine could
 hold them all, so each stays where it is built and its passages come to it. The result is the same.
 """
 
@@ -39,11 +39,15 @@ def remove_repeated_passages(
     without an id are left out, rows that share one count once, and an empty table gives no rows.
     Other columns pass through, unless they are named like the new ones.
     """
-    docs = one_row_per_id(docs.drop("spans"), "doc_id", "text")
-    found = find_segments(docs, _read_words, _WORD, min_words, shard_words)
-    match = _match_by_broadcast if found.contested_symbols <= broadcast_words else _match_in_place
-    later_copies = found.copies.where("doc_id > first_doc").drop("first_doc")
-    marked = with_spans(docs, match(found.contested, min_words).unionByName(later_copies))
+
+    def find_spans() -> DataFrame:
+        found = find_segments(texts, _read_words, _WORD, min_words, shard_words)
+        match = _match_by_broadcast if found.contested_symbols <= broadcast_words else _match_in_place
+        later_copies = found.copies.where("doc_id > first_doc").drop("first_doc")
+        return match(found.contested, min_words).unionByName(later_copies)
+
+    texts = one_row_per_id(docs.drop("spans"))
+    marked = with_spans(texts, find_spans)
     return add_text_columns(
         marked, "text", _remove_spans, f"n_words bigint, spans {SPANS}, text string", also=["spans"]
     )

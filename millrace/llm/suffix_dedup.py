@@ -39,10 +39,13 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
         starts = _repeated_starts(data, bounds, min_bytes)
         yield spans_in_documents(shard, bounds, starts, starts + min_bytes)
 
-    docs = texts_by_id(docs)
-    found = find_segments(docs, utf8, np.dtype(np.uint8), min_bytes, shard_bytes)
-    repeats = map_groups(found.contested, ["shard"], search_shard, SPAN_SCHEMA)
-    marked = with_spans(docs, repeats.unionByName(found.copies.drop("first_doc")))
+    def find_spans() -> DataFrame:
+        found = find_segments(texts, utf8, np.dtype(np.uint8), min_bytes, shard_bytes)
+        repeats = map_groups(found.contested, ["shard"], search_shard, SPAN_SCHEMA)
+        return repeats.unionByName(found.copies.drop("first_doc"))
+
+    texts = texts_by_id(docs)
+    marked = with_spans(texts, find_spans)
     schema = f"n_bytes bigint, spans {SPANS}, kept binary"
     return add_text_columns(marked, "text", _remove_spans, schema, also=["spans"]).drop("text")
 

@@ -1,9 +1,13 @@
 """The input tables of a training corpus, and the tables that operators keep between their steps."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize
+from millrace.scratch import materialize, staged
 from millrace.session import session_settings
 from millrace.sources.tables import table_path
 from millrace.sources.tasks import estimated_bytes, spread_over_cores
@@ -23,6 +27,7 @@ _STORE_SETTINGS = {
     # Once a step's table is written, nothing will read its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_OPEN_STEPS: ContextVar[ExitStack | None] = ContextVar("open_steps", default=None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,7 +40,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it survives lost executors, and read it back."""
     with session_settings(rows.sparkSession, _STORE_SETTINGS):
-        return materialize(rows)
+        steps = _OPEN_STEPS.get()
+        return materialize(rows) if steps is None else steps.enter_context(staged(rows))
+
+
+def store_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation of several steps returns, then remove the tables that those steps stored."""
+    with ExitStack() as steps:
+        outer = _OPEN_STEPS.set(steps)
+        try:
+            outcome = compute()
+        finally:
+            _OPEN_STEPS.reset(outer)
+        return store(outcome)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
