@@ -25,7 +25,7 @@ from millrace.llm.components import LINK_SCHEMA, connected_components
 from millrace.llm.groups import all_salts, map_groups, salt
 from millrace.llm.id_filter import IdFilter
 from millrace.llm.minhash import SIGNATURE_VALUE, shingle_sets, signatures
-from millrace.llm.tables import store, texts_by_id
+from millrace.llm.tables import store, store_outcome, texts_by_id
 from millrace.llm.texts import add_text_columns, binary_array, digest_all, utf8
 
 _VALUE_BYTES = SIGNATURE_VALUE.itemsize
@@ -62,33 +62,57 @@ def near_duplicate_groups(
     no links, a short one is a single shingle, and a long one is read whole. Rows without an id are left
     out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     """
-    docs = texts_by_id(docs)
-    sketches = store(_sketch(docs, shingle_words, forest))
-    classes = store(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
-    nodes = store(sketches.join(classes.select("node"), F.col("doc_id") == F.col("node")).select("node", "signature"))
 
+    def label() -> DataFrame:
+        sketches = store(_sketch(texts, shingle_words, forest))
+        filled = sketches.where("n_shingles > 0")
+        repeated = filled.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("count"))
+        copies = store(
+            filled.join(store(repeated.where("count > 1")), "digest").select("node", "other").where("node > other")
+        )
+        candidates = _candidates(
+            IdFilter(copies, "node").without(filled.select("node", "signature")), forest, threshold
+        )
+        links = _confirmed_groups(candidates, _full_sets(texts, candidates, shingle_words), threshold, tile_shingles)
+
+        searched_as = sketches.join(copies, "node", "left").select(
+            F.col("node").alias("doc_id"), "n_shingles", F.coalesce("other", "node").alias("node")
+        )
+        component = F.coalesce("other", "node").alias("component_id")
+        return searched_as.join(links, "node", "left").select("doc_id", "n_shingles", component)
+
+    texts = texts_by_id(docs).toDF("node", "text")
+    return store_outcome(label).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _candidates(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The forest's pairs that are worth a look; ``plausible`` ones may be links themselves."""
+    pairs = store(_forest_neighbors(nodes, forest))
+    scored = _with_agreement(pairs, _ends_of(pairs).passing(nodes))
+    least_for_a_link = threshold - 5 * math.sqrt(threshold * (1 - threshold) / forest.signature_length)
     # Two near copies of one text can be twice as far apart as linked ones; anything further is no lead.
-    scored = _with_agreement(_forest_neighbors(nodes, forest), nodes)
-    noise = 5 * math.sqrt(threshold * (1 - threshold) / forest.signature_length)
-    candidates = store(scored.where(F.col("agreement") >= min(2 * threshold - 1, threshold - noise)))
-    plausible = F.col("agreement") >= threshold - noise
-    sets = store(_full_sets(docs, candidates, shingle_words))
+    leads = scored.where(F.col("agreement") >= min(2 * threshold - 1, least_for_a_link))
+    return store(leads.withColumn("plausible", F.col("agreement") >= least_for_a_link))
 
+
+def _confirmed_groups(candidates: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+    """The two passes of confirmation, as links from each ``node`` to the smallest of its group."""
     likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "other"))
-    ranked = candidates.withColumn("tried", plausible & (likeliest <= _FIRST_PASS_CANDIDATES))
+    ranked = candidates.withColumn("tried", F.col("plausible") & (likeliest <= _FIRST_PASS_CANDIDATES))
     first_tiles = _tiles_of_single_hosts(ranked.where("tried").select("node", F.col("other").alias("group")))
     max_links = candidates.count()
     first_links = connected_components(_confirm(first_tiles, sets, threshold), max_links)
 
-    members = store(sets.join(first_links, "node", "left").select("node", "size", F.coalesce("other", "node").alias("group")))
+    group = F.coalesce("other", "node").alias("group")
+    members = store(sets.join(first_links, "node", "left").select("node", "size", group))
     groups = store(members.groupBy("group").agg(F.count("*").alias("count"), F.sum("size").alias("host_volume")))
-    visits = store(_visits_across_groups(ranked, members.join(groups, "group"), plausible & ~F.col("tried")))
+    visits = store(_visits_across_groups(ranked, members.join(groups, "group"), F.expr("plausible AND NOT tried")))
     later_links = _confirm(_tiles_of_groups(visits, members, tile_shingles), sets, threshold)
-    links = connected_components(first_links.union(later_links), max_links)
+    return connected_components(first_links.union(later_links), max_links)
+
 
-    component = F.coalesce("other", "node", "doc_id")
-    labelled = sketches.join(classes.join(links, "node", "left"), "digest", "left")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+def _ends_of(pairs: DataFrame) -> IdFilter:
+    return IdFilter(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "node")
 
 
 def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
@@ -110,7 +134,10 @@ def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
 
     def shared_depth(neighbor: Column) -> Column:
         depths = range(forest.max_depth - forest.min_depth, 0, -1)
-        agrees = [F.when(F.startswith(neighbor["tail"], F.substring("tail", 1, depth * _VALUE_BYTES)), depth) for depth in depths]
+        agrees = [
+            F.when(F.startswith(neighbor["tail"], F.substring("tail", 1, depth * _VALUE_BYTES)), depth)
+            for depth in depths
+        ]
         return F.coalesce(*agrees, F.lit(0))
 
     leaves = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
@@ -123,7 +150,9 @@ def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
     before = F.collect_list(F.struct("node", "tail")).over(order.rowsBetween(-forest.region_size, -1))
     # If the furthest of these rows is still in the region, it is too crowded down to the depth shared with that row.
     crowded_depth = F.when(F.size("before") == forest.region_size, shared_depth(F.get("before", 0))).otherwise(-1)
-    chosen = F.filter("before", lambda row, place: (shared_depth(row) > F.col("crowded")) | (place == F.size("before") - 1))
+    chosen = F.filter(
+        "before", lambda row, place: (shared_depth(row) > F.col("crowded")) | (place == F.size("before") - 1)
+    )
     return (
         leaves.join(shared, "region")
         .withColumn("slice", salt(F.xxhash64("node", "region"), F.col("count"), forest.slice_rows))
@@ -153,9 +182,8 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> Da
         shingles, bounds = shingle_sets(texts, shingle_words)
         return np.diff(bounds), binary_array(shingles, bounds * shingles.itemsize)
 
-    involved = store(candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-    texts = IdFilter(involved, "node").passing(docs.toDF("node", "text")).join(involved, "node", "left_semi")
-    return add_text_columns(texts, "text", shingle, "size bigint, shingles binary").drop("text")
+    texts = _ends_of(candidates).only(docs)
+    return store(add_text_columns(texts, "text", shingle, "size bigint, shingles binary").drop("text"))
 
 
 def _visits_across_groups(candidates: DataFrame, members: DataFrame, untried: Column) -> DataFrame:
@@ -192,7 +220,9 @@ def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare the full sets of each tile's guests with those of its hosts, which are all of one ``group``."""
     ratio = Fraction(threshold).limit_denominator(10**6)
     filled = tiles.join(sets.select("node", "shingles"), "node")
-    return map_groups(filled, ["group", "row", "column"], lambda tile: _links_in_tile(tile, ratio), LINK_SCHEMA, ["is_guest"])
+    return map_groups(
+        filled, ["group", "row", "column"], lambda tile: _links_in_tile(tile, ratio), LINK_SCHEMA, ["is_guest"]
+    )
 
 
 def _links_in_tile(tile: pa.RecordBatch, ratio: Fraction) -> Iterator[pa.RecordBatch]:
