@@ -3,18 +3,20 @@
 Each tree of the forest is the documents sorted by their own stretch of the signature. Candidates are
 the neighbours with the longest common prefix there, at a depth that adapts to the region: a sparse
 region is taken whole at ``min_depth``, and a crowded one is followed down until it is small. So a
-document has few candidates per tree, however many copies it has.
+document has few candidates per tree, however many copies it has. What crowds a region is a passage that
+its members share, which brings each nearest to the smallest set there; so that set is a candidate too.
 
-Links are confirmed on the full shingle sets in two passes. The first tries each document's likeliest
-candidates, which already joins most of every group. The second takes every candidate that still lies
-in another group and compares it with all members of that group, in bounded tiles. So a link to one
-particular member of a huge group is found, and pairs inside a group are never listed.
+Links are confirmed on the full shingle sets. The first pass tries each document's likeliest
+candidates, which already joins most of every group. Each later pass takes every candidate that still
+lies in another group and compares it with all members of that group, in bounded tiles, until no group
+grows. So a link to one particular member of a huge group is found, and pairs inside a group are never listed.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +73,7 @@ def near_duplicate_groups(
             filled.join(store(repeated.where("count > 1")), "digest").select("node", "other").where("node > other")
         )
         candidates = _candidates(
-            IdFilter(copies, "node").without(filled.select("node", "signature")), forest, threshold
+            IdFilter(copies, "node").without(filled.drop("digest")), forest, threshold
         )
         links = _confirmed_groups(candidates, _full_sets(texts, candidates, shingle_words), threshold, tile_shingles)
 
@@ -88,7 +90,7 @@ def near_duplicate_groups(
 def _candidates(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """The forest's pairs that are worth a look; ``plausible`` ones may be links themselves."""
     pairs = store(_forest_neighbors(nodes, forest))
-    scored = _with_agreement(pairs, _ends_of(pairs).passing(nodes))
+    scored = _with_agreement(pairs, _ends_of(pairs).passing(nodes.select("node", "signature")))
     least_for_a_link = threshold - 5 * math.sqrt(threshold * (1 - threshold) / forest.signature_length)
     # Two near copies of one text can be twice as far apart as linked ones; anything further is no lead.
     leads = scored.where(F.col("agreement") >= min(2 * threshold - 1, least_for_a_link))
@@ -96,19 +98,27 @@ def _candidates(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame
 
 
 def _confirmed_groups(candidates: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
-    """The two passes of confirmation, as links from each ``node`` to the smallest of its group."""
-    likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "other"))
-    ranked = candidates.withColumn("tried", F.col("plausible") & (likeliest <= _FIRST_PASS_CANDIDATES))
+    """The outcome of all passes of confirmation, as links from each ``node`` to the smallest of its group."""
+    # A region's smallest set has very many candidates, which neither compete here nor join the first pass.
+    rivals = Window.partitionBy("node", F.when(~F.col("adjacent"), F.col("other")))
+    is_likeliest = F.row_number().over(rivals.orderBy(F.desc("agreement"), "other")) <= _FIRST_PASS_CANDIDATES
+    ranked = candidates.withColumn("tried", F.col("plausible") & F.col("adjacent") & is_likeliest)
     first_tiles = _tiles_of_single_hosts(ranked.where("tried").select("node", F.col("other").alias("group")))
     max_links = candidates.count()
-    first_links = connected_components(_confirm(first_tiles, sets, threshold), max_links)
-
-    group = F.coalesce("other", "node").alias("group")
-    members = store(sets.join(first_links, "node", "left").select("node", "size", group))
-    groups = store(members.groupBy("group").agg(F.count("*").alias("count"), F.sum("size").alias("host_volume")))
-    visits = store(_visits_across_groups(ranked, members.join(groups, "group"), F.expr("plausible AND NOT tried")))
-    later_links = _confirm(_tiles_of_groups(visits, members, tile_shingles), sets, threshold)
-    return connected_components(first_links.union(later_links), max_links)
+    links, earlier_visits = connected_components(_confirm(first_tiles, sets, threshold), max_links), []
+    while True:
+        group = F.coalesce("other", "node").alias("group")
+        members = store(sets.join(links, "node", "left").select("node", "size", group))
+        groups = store(members.groupBy("group").agg(F.count("*").alias("count"), F.sum("size").alias("host_volume")))
+        due = _visits_across_groups(ranked, members.join(groups, "group"), F.expr("plausible AND NOT tried"))
+        visits = store(reduce(DataFrame.subtract, earlier_visits, due))
+        if visits.isEmpty():
+            return links
+        found = _confirm(_tiles_of_groups(visits, members, tile_shingles), sets, threshold)
+        joined = connected_components(links.union(found), max_links)
+        if joined.count() == links.count():
+            return links
+        links, earlier_visits = joined, [*earlier_visits, visits]
 
 
 def _ends_of(pairs: DataFrame) -> IdFilter:
@@ -126,7 +136,7 @@ def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
 
 
 def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Pairs of a ``node`` and a smaller ``other`` that are neighbours in some tree."""
+    """Pairs of a ``node`` and a smaller ``other`` that are ``adjacent`` in some tree, or meet a smallest set."""
 
     def label_part(first: int, last: int) -> Column:
         start = (F.col("tree") * forest.max_depth + first) * _VALUE_BYTES + 1
@@ -142,6 +152,7 @@ def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
 
     leaves = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
         "node",
+        "n_shingles",
         F.xxhash64("tree", label_part(0, forest.min_depth)).alias("region"),
         label_part(forest.min_depth, forest.max_depth).alias("tail"),
     )
@@ -153,15 +164,19 @@ def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
     chosen = F.filter(
         "before", lambda row, place: (shared_depth(row) > F.col("crowded")) | (place == F.size("before") - 1)
     )
+    whole_slice = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    smallest = F.min(F.struct("n_shingles", "node")).over(whole_slice)["node"]
+    partners = F.concat(F.array(F.when(F.col("count") > forest.region_size, F.col("smallest"))), chosen["node"])
     return (
         leaves.join(shared, "region")
         .withColumn("slice", salt(F.xxhash64("node", "region"), F.col("count"), forest.slice_rows))
         .repartition("slice", "region")
-        .withColumn("before", before)
+        .withColumns({"before": before, "smallest": smallest})
         .withColumn("crowded", crowded_depth)
-        .select("node", F.explode(chosen["node"]).alias("other"))
-        .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        .distinct()
+        .select("node", F.posexplode(partners).alias("place", "other"))
+        .where("other <> node")
+        .groupBy(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+        .agg(F.bool_or(F.col("place") > 0).alias("adjacent"))
     )
 
 
@@ -174,7 +189,7 @@ def _with_agreement(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     both = pairs.join(nodes, "node").join(nodes.toDF("other", "other_signature"), "other")
     share = F.arrow_udf(agreement, "double").asNondeterministic()("signature", "other_signature")
-    return both.select("node", "other", share.alias("agreement"))
+    return both.select(*pairs.columns, share.alias("agreement"))
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
