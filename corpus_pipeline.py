@@ -33,9 +33,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Wordless texts stay; rows without an id go."""
     docs = one_row_per_id(docs.select(*COLUMNS))
-    copies = store(near_dedup.near_duplicate_groups(docs).where("NOT kept").select("doc_id"))
-    suspects = IdFilter(copies, "doc_id")
-    return suspects.failing(docs).union(suspects.passing(docs).join(copies, "doc_id", "left_anti"))
+    return IdFilter(near_dedup.near_duplicate_groups(docs).where("NOT kept"), "doc_id").without(docs)
 
 
 def trim_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
