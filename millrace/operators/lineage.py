@@ -52,7 +52,8 @@ def backfill_waves(runs: DataFrame, inputs: DataFrame) -> DataFrame:
     is_spent = F.col("waits").isNull()
     links, waves, n_spent = pin(known_links(runs, inputs)), [runs.select("run_id", F.lit(0).alias("wave"))], None
     while n_spent != 0:
-        waiting = links.select(F.col("reader").alias("maker"), F.lit(True).alias("waits")).distinct()
+        # Made distinct as a struct, the readers get a shuffle of their own, in which a hot maker can be split.
+        waiting = links.select(F.struct("reader").alias("waits")).distinct().withColumn("maker", F.col("waits.reader"))
         step, n_spent = pin_and_count(links.join(waiting, "maker", "left"), is_spent)
         waves.append(step.where(is_spent).select("reader", F.lit(len(waves))))
         links = step.where(~is_spent).drop("waits")
