@@ -71,9 +71,8 @@ def as_string(value: Column | str, path: str = "$") -> Column:
 
 def as_integer(value: Column) -> Column:
     """A JSON number without point or exponent that fits 64 bits; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).when(
-        wrapped_number(value) == "-0", 0
-    )
+    integer = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return integer.when(wrapped_number(value) == "-0", 0)
 
 
 def as_double(value: Column) -> Column:

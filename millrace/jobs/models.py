@@ -155,7 +155,8 @@ def update_incremental_summary(warehouse: Warehouse, raw: DataFrame) -> int:
 
     ``incremental_summary_parts`` holds the figures per date and hour of loading, and changes together
     with the summary. A scan of ``loaded_at`` alone shows which hours have gained rows, and only those
-    are read and summarized again. So a row counts even if it appears long after its ``loaded_at``.
+    are read and summarized again. So a row counts even if it appears long after its ``loaded_at``,
+    and stays counted when old hours are purged from the source.
     ``new_records`` is what a date gained in its latest refresh; the first build refreshes nothing.
     """
     raw = raw.withColumn(_LOAD_HOUR, step_start("loaded_at", HOUR))
@@ -166,7 +167,7 @@ def update_incremental_summary(warehouse: Warehouse, raw: DataFrame) -> int:
 
     parts = warehouse.read_for_change(INCREMENTAL_PARTS)
     unseen = _differences(raw.groupBy(_LOAD_HOUR).count(), parts.select(_LOAD_HOUR, "record_count"))
-    with staged(unseen) as hours, staged(_hourly_parts(_loaded_in(raw, hours))) as fresh:
+    with staged(unseen.where("gain > 0")) as hours, staged(_hourly_parts(_loaded_in(raw, hours))) as fresh:
         stale, settled = (parts.join(hours, _LOAD_HOUR, how) for how in ("left_semi", "left_anti"))
         gains = _differences(fresh.select("date", "record_count"), stale.select("date", "record_count"))
         dates = Footprint.of(gains, "date").partitions

@@ -69,8 +69,8 @@ def pack_records(rows: DataFrame, columns: Sequence[str], null_is_absent: bool =
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
-    record = F.parse_json(F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]), options))
-    return rows.select(*kept, record.alias("record"))
+    packed = F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]), options)
+    return js.with_json_object(rows.select(*kept, packed.alias("_packed")), "record", F.col("_packed")).drop("_packed")
 
 
 def verdict(record: Column | str = "record") -> Column:

@@ -87,7 +87,7 @@ def test_a_large_tree_is_listed_once_by_several_tasks(spark, tmp_path, monkeypat
 
 
 def test_patterns_choose_files_and_folders(spark, tmp_path):
-    for path in ("d1/a.json", "d1/b.csv", "d1/c.txt", "d2/deep.json/x", "dx/a.json"):
+    for path in ("d1/a.json", "d1/b.csv", "d1/c.txt", "d2/deep.json/x", "d3", "dx/a.json"):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).touch()
     found = find_files(spark, f"{tmp_path}/d[0-9]/*.{{json,cs?}}").files

@@ -87,6 +87,7 @@ def test_a_row_that_appears_behind_all_others_still_counts(spark, warehouse):
         models.update_incremental_summary(warehouse, visible)
     stored = warehouse.read(INCREMENTAL_SUMMARY).select("record_count", "average_value", "new_records")
     assert tuples(stored) == [(4, 17.5, 2)]
+    assert models.update_incremental_summary(warehouse, raw.where("row_id = 2")) == 0
 
 
 def test_records_without_an_id_are_quarantined_once(spark, warehouse):

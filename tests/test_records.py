@@ -86,7 +86,7 @@ def test_text_columns_are_typed_before_they_are_cleaned(spark):
     assert_rows(cleaned.select("id", "id_text"), expected)
 
 
-NUMBERS = ["1e999", "-1E-400", "1" + "0" * 41 + "1", "0." + "1" * 50, "7.0", "1.71e9", "-0", "9" * 1001]
+NUMBERS = ["1e999", "-1E-400", "1" + "0" * 41 + "1", "0." + "1" * 50, "7.0", "1.71e9", "-0", "0.00000001", "9" * 1001]
 BEYOND_THE_PARSER = ["[" * 5000 + '"]\\"é",{"a":1e999}' + "]" * 5000, f'{{"{"n" * 50_001}":1,"{"m" * 50_001}":[2]}}']
 
 
