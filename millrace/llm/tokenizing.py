@@ -1,6 +1,7 @@
 """Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import os
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from millrace.llm.arrays import bounds_of
-from millrace.llm.texts import binary_array, is_space, utf8
+from millrace.llm.texts import binary_array, is_space, utf8, within
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -72,7 +73,7 @@ class Encoder:
 
     def _encode_words(self, words: np.ndarray) -> np.ndarray:
         encodings = (
-            self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False).ids
+            self.tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
             for group in batched(map(bytes.decode, words), 64)
         )
         ids = np.fromiter(chain.from_iterable(encodings), TOKEN_ID)
@@ -89,6 +90,8 @@ def worker_encoder(vocabulary: Broadcast) -> Encoder:
     """This worker's encoder. It lives in the broadcast value, so that its cache outlasts a task."""
     held = vocabulary.value
     if "encoder" not in held:
+        # Spark already gives every core a task of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         held["encoder"] = Encoder(held["definition"])
     return held["encoder"]
 
@@ -96,7 +99,8 @@ def worker_encoder(vocabulary: Broadcast) -> Encoder:
 def _splits_at_word_ends(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain_added_tokens = all(
-        all("!" <= character <= "~" for character in token["content"]) and not token["lstrip"] and not token["rstrip"]
+        all("!" <= character <= "~" and character not in ",." for character in token["content"])
+        and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     return (
@@ -111,11 +115,15 @@ def _splits_at_word_ends(definition: dict) -> bool:
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every place where ASCII white space follows what is surely no white space."""
+    """The bounds of the texts, and every place that no token can span.
+
+    There, ASCII white space follows what is surely none, or a comma or full stop follows a letter.
+    """
     solid = data > ord(" ")
     wide = np.flatnonzero(data >= 0x80)
     solid[wide] = ~np.isin(data[wide - 1], _WIDE_SPACE_BYTES)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = solid[:-1] & is_space(data[1:])
+    cuts[1:-1] |= within(data[:-1], "a", "z") & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[bounds] = True
     return np.flatnonzero(cuts)

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support.compare import dicts, tuples
 
 SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000"
-TEXT_PARTS = [*"a Zé😀 's 'll 12 ?! <|endoftext|> 漢字 à".split(), *SPACES, "  "]
+TEXT_PARTS = [*"a Zé😀 's 'll 12 ?! , .. <|endoftext|> 漢字 à".split(), *SPACES, "  "]
 
 
 def vocabulary_file(name=queries.TOKENIZER_FILE):
