@@ -24,6 +24,7 @@ MAX_REPEAT_PERCENT = 20
 # short one is not unusual by chance alone.
 _RATES = [name for name in STATISTICS if name != "n_words"]
 _AVERAGE_WORDS = 50
+_COUNTS = ", ".join(f"{name} bigint" for name in STATISTICS)
 _SCORE_BINS = 1000
 _ROWS_AT_ONCE = 512
 
@@ -36,13 +37,17 @@ class QualityModel:
     usual_rates: Mapping[str, float]
     threshold: float = 1.0
 
+    def score_counts(self, counts: pa.Table) -> np.ndarray:
+        """The anomaly score of each row of statistics."""
+        points = _points(counts, self.usual_rates)
+        blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
+        return np.concatenate([self.forest.anomaly_scores(block) for block in blocks])
+
     def anomaly_score(self) -> Column:
         """The score of rows that have the columns of :func:`measure_documents`."""
 
         def score(*counts: pa.Array) -> pa.Array:
-            points = _points(pa.table(list(counts), list(STATISTICS)), self.usual_rates)
-            blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
-            return pa.array(np.concatenate([self.forest.anomaly_scores(block) for block in blocks]))
+            return pa.array(self.score_counts(pa.table(list(counts), list(STATISTICS))))
 
         return F.arrow_udf(score, "double").asNondeterministic()(*STATISTICS)
 
@@ -58,7 +63,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         counts = count_statistics(texts)
         return [counts[name] for name in STATISTICS]
 
-    return add_text_columns(docs, "text", count, ", ".join(f"{name} bigint" for name in STATISTICS))
+    return add_text_columns(docs, "text", count, _COUNTS)
 
 
 def fails_base_rules() -> Column:
@@ -104,8 +109,22 @@ def judge_documents(measured: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts fail the base rules, and a score at the threshold is kept. Each row is judged
     on its own, so repeated rows fare alike and an id is not needed.
     """
-    scored = measured.withColumns({"base_failed": fails_base_rules(), "anomaly_score": model.anomaly_score()})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold))
+    return _with_verdict(measured.withColumn("anomaly_score", model.anomaly_score()), model)
+
+
+def judge_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """:func:`measure_documents` and :func:`judge_documents` in one, which needs one Python worker per task, not two."""
+
+    def count_and_score(texts: pa.Array) -> list[np.ndarray]:
+        counts = count_statistics(texts)
+        return [*(counts[name] for name in STATISTICS), model.score_counts(pa.table(counts))]
+
+    return _with_verdict(add_text_columns(docs, "text", count_and_score, f"{_COUNTS}, anomaly_score double"), model)
+
+
+def _with_verdict(scored: DataFrame, model: QualityModel) -> DataFrame:
+    kept = ~fails_base_rules() & (F.col("anomaly_score") <= model.threshold)
+    return scored.withColumns({"base_failed": fails_base_rules(), "kept": kept})
 
 
 def _points(counts: pa.Table, usual_rates: Mapping[str, float]) -> np.ndarray:

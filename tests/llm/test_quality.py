@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from millrace.llm import queries
 from millrace.llm.isolation_forest import IsolationForest
-from millrace.llm.quality import fit_quality_model, judge_documents, measure_documents
+from millrace.llm.quality import fit_quality_model, judge_documents, judge_texts, measure_documents
 from millrace.llm.rule_statistics import count_statistics
 from millrace.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, untidy_documents, words_of
@@ -60,9 +60,9 @@ def test_unlabelled_kinds_of_junk_go_and_odd_rows_have_verdicts(spark):
         (None, 0),
     ]
     measured = measure_documents(untidy_documents(spark, texts, ["kept", "N_WORDS", "good"]))
-    judged = tuples(
-        judge_documents(measured, fit_quality_model(measured, table(spark, labels, LABELS))).select("text", "kept")
-    )
+    model = fit_quality_model(measured, table(spark, labels, LABELS))
+    judged = tuples(judge_documents(measured, model).select("text", "kept"))
+    assert_rows(judge_texts(measured, model).select("text", "kept"), judged)
     assert len(judged) == len(texts) + 11
     assert all(kept == (text in good) for text, kept in judged)
 
