@@ -25,9 +25,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules. Null and empty texts go; repeated rows fare alike."""
-    measured = quality.measure_documents(docs.select(*COLUMNS))
-    model = quality.fit_quality_model(measured, read_table(spark, sf_dir, "labels"))
-    return quality.judge_documents(measured, model).where("kept").select(*COLUMNS)
+    docs = docs.select(*COLUMNS)
+    model = quality.fit_quality_model(quality.measure_documents(docs), read_table(spark, sf_dir, "labels"))
+    return quality.judge_texts(docs, model).where("kept").select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
