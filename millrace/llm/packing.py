@@ -90,6 +90,7 @@ def pack_documents(
             windows = pack_lengths(lengths.tolist(), tiers)
             yield _piece_rows(balance_steps(windows, step_tokens), next_id, doc_ids, tokens, lengths)
             next_id += len(windows)
+        pa.default_memory_pool().release_unused()
 
     numbers = ", ".join(f"{name} bigint" for name in ("doc_id", *_NUMBER_COLUMNS))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

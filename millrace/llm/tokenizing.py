@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -32,7 +33,7 @@ class Encoder:
         self.definition = definition
         self.cache_words = cache_words
         self.word_by_word = _splits_at_word_ends(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.binary())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -60,25 +61,29 @@ class Encoder:
         ids, word_bounds = utf8(self._look_up(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self.known.get, words), object, len(words))
-        missing = np.flatnonzero(~found.astype(bool))
-        found[missing] = self._encode_words(words[missing])
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is two flat arrays, a fraction of the size of a dictionary."""
+        matches = pc.index_in(self.known_words, value_set=words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self.known_words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        ids = pa.concat_arrays([self.known_ids, self._encode_words(new_words)])
+        known = pa.concat_arrays([self.known_words, new_words])
         # Frequent words tend to be met first, so the newest entries are the ones to give up.
-        for _ in range(min(len(self.known), len(self.known) + len(missing) - self.cache_words)):
-            self.known.popitem()
-        self.known.update(zip(words[missing], found[missing]))
-        return pa.array(found, pa.large_binary())
+        kept = len(known) if len(known) <= self.cache_words else self.cache_words * 3 // 4
+        self.known_words, self.known_ids = known[:kept], ids[:kept]
+        return ids.take(places)
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         encodings = (
             self.tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for group in batched(map(bytes.decode, words), 64)
+            for group in batched(words.view(pa.string()).to_numpy(zero_copy_only=False), 64)
         )
         ids = np.fromiter(chain.from_iterable(encodings), TOKEN_ID)
-        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of(list(map(len, words))))
-        return binary_array(ids, bounds * TOKEN_ID.itemsize).to_numpy(zero_copy_only=False)
+        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), utf8(words)[1])
+        return binary_array(ids, bounds * TOKEN_ID.itemsize)
 
 
 def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
