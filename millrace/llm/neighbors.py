@@ -90,7 +90,7 @@ def nearest_neighbors(
     hashes: int = 10,
     width: float = 2.5,
     shard_values: int = 2**20,
-    query_block: int = 512,
+    query_block: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` other rows of largest inner product for each row that meets ``is_query``.
@@ -154,9 +154,7 @@ def _with_buckets(usable: DataFrame, family: HashTables, max_norm: float) -> Dat
         for batch in batches:
             points = _matrix(batch["embedding"], len(family.directions)) / max_norm
             points[:, -1] = np.sqrt(1 - (batch["norm"].to_numpy() / max_norm) ** 2)
-            keys = np.concatenate(
-                [family.buckets(points[start : start + 1024]) for start in range(0, len(points), 1024)]
-            )
+            keys = np.concatenate([family.buckets(part) for part in _cache_sized(points)])
             yield batch.append_column("keys", list_array(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]))
 
     return usable.mapInArrow(
@@ -167,15 +165,14 @@ def _with_buckets(usable: DataFrame, family: HashTables, max_norm: float) -> Dat
 def _with_probes(queries: DataFrame, family: HashTables, recall: float) -> DataFrame:
     """Give each query the ``keys`` of the buckets to visit; null, for an unknown cosine, means all."""
 
+    def probes(point: np.ndarray, cosine: float | None) -> np.ndarray | None:
+        known = cosine is not None and math.isfinite(cosine)
+        return family.probes(point, min(max(cosine, 0), 1), recall) if known else None
+
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
             points = _matrix(batch["embedding"], len(family.directions)) / batch["norm"].to_numpy()[:, None]
-            keys = [
-                None if cosine is None or not math.isfinite(cosine) else family.probes(
-                    point, min(max(cosine, 0), 1), recall
-                )
-                for point, cosine in zip(points, batch["cosine"].to_pylist())
-            ]
+            keys = list(map(probes, points, batch["cosine"].to_pylist()))
             yield batch.select(["vec_id", "embedding"]).append_column("keys", pa.array(keys, pa.list_(pa.int32())))
 
     planned = queries.select("vec_id", "embedding", "norm", "cosine").mapInArrow(
@@ -203,15 +200,18 @@ def _search_tile(tile: pa.RecordBatch, dimension: int, k: int) -> Iterator[pa.Re
             buckets = buckets[bucket_keys[buckets] == wanted]
             seen[members[ranges(bounds[buckets], sizes[buckets])]] = True
         candidates = np.flatnonzero(seen & (ids[:n_rows] != ids[query]))
-        scores = np.einsum("ij,j->i", matrix.take(candidates, axis=0), matrix[query])
-        contenders = np.flatnonzero(
-            scores >= np.partition(scores, -k)[-k]
-        ) if len(scores) > k else np.arange(len(scores))
+        parts = (matrix.take(part, axis=0) for part in _cache_sized(candidates))
+        scores = np.concatenate([np.einsum("ij,j->i", part, matrix[query]) for part in parts])
+        contenders = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
         best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
         results.append((np.full(len(best), ids[query]), ids[candidates[best]], scores[best]))
     yield pa.record_batch(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])
 
 
+def _cache_sized(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(1024, len(rows), 1024))
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
