@@ -23,6 +23,8 @@ ROLE_OPEN, ROLE_TEXT, ROLE_CLOSE = "[ROLE]", "[TEXT]", "[/ROLE]"
 _CLOSERS = (*(closer for _, closer in TURN_MARKERS.values()), ROLE_CLOSE)
 MARKERS = (START, *(opener for opener, _ in TURN_MARKERS.values()), ROLE_OPEN, ROLE_TEXT, *_CLOSERS)
 
+_PAGE_CHARS = 1024
+
 
 def escape(text: Column) -> Column:
     """Break every marker in a text, reversibly."""
@@ -63,9 +65,24 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """The original text under a loss mask, span after span."""
-    parts = F.transform(spans, lambda span: unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(parts, "")
+    """The original text under a loss mask, span after span.
+
+    Spark finds a code point by walking from the start of its string. So the text is cut into pages
+    first, and each span walks only its own.
+    """
+
+    def read_spans(pages: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: unescape(_between(pages, span["start"], span["end"]))), "")
+
+    pages = F.regexp_extract_all(formatted, F.lit(rf"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    # As the one element of an array, the pages are cut once and not again for every span.
+    return F.transform(F.array(pages), read_spans)[0]
+
+
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    numbers = F.sequence((start / _PAGE_CHARS).cast("int"), (end / _PAGE_CHARS).cast("int"))
+    around = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+    return around.substr(start % _PAGE_CHARS + 1, end - start)
 
 
 def _after(text: Column, prefix: str) -> Column:

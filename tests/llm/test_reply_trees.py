@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import product
+from itertools import batched, product
 
 from pyspark.sql import functions as F
 
@@ -96,5 +96,15 @@ def test_any_text_makes_the_round_trip(spark):
     )
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back(spark):
+    luck = random.Random(12)
+    text = "".join(luck.choices("ab é😀\n\r", k=2**21))
+    edges = [0, 0, 1000, 1024, 1024, 5000, *sorted(luck.choices(range(5000, len(text)), k=40_001)), len(text)]
+    spans = [{"start": start, "end": end} for start, end in batched(edges, 2)]
+    row = table(spark, [(text, spans)], "text string, spans array<struct<start int, end int>>")
+    masked = row.select(chat_template.masked_text(F.col("text"), F.col("spans"))).first()[0]
+    assert masked == "".join(text[start:end] for start, end in batched(edges, 2))
+
+
 def test_no_messages(spark):
     assert format_reply_trees(link_turns(table(spark, [], TURNS))).count() == 0
