@@ -55,9 +55,9 @@ def add_text_columns(
 
     # Declared non-deterministic only so that a filter on the result does not compute it a second time.
     function = F.arrow_udf(derive, fields).asNondeterministic()
-    others, holder = [f"`{name}`" for name in rows.columns if name.lower() not in fields.names], f"_{uuid.uuid4().hex}"
-    both = rows.select(*others, function(F.col(column).cast("string"), *also).alias(holder))
-    return both.select(*others, f"{holder}.*")
+    holder = f"_{uuid.uuid4().hex}"
+    both = rows.withColumn(holder, function(F.col(column).cast("string"), *also))
+    return both.drop(*fields.names).select("*", f"{holder}.*").drop(holder)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
