@@ -15,13 +15,13 @@ from millrace.llm.arrays import SPANS, owners, span_lists
 from millrace.llm.minhash import shingle_sets, signatures
 from millrace.llm.tables import sample_rows, store, texts_by_id
 from millrace.llm.texts import add_text_columns, chunks
-from millrace.llm.token_features import read_tokens
+from millrace.llm.token_features import Tokens, read_tokens
 
 _MAX_CANDIDATES = 2000
 _MIN_PURITY = 0.9
 _HITS_PER_DOCUMENT = 3  # more words in one document are no further evidence
 _SURE_EVIDENCE, _FAIR_EVIDENCE = 16.0, 7.0  # in nats
-_SIGNATURE_LENGTH = 16
+_SIGNATURE_LENGTH, _COPY_AGREEMENT = 16, 0.4
 
 
 def label_tokens(
@@ -39,7 +39,7 @@ def label_tokens(
         sample_rows(verdicts.where("NOT toxic"), "doc_id", max_clean, seed)
     )
     sample = store(docs.join(F.broadcast(chosen), "doc_id"))
-    cues = _find_cues(sample)
+    cues = _find_cues(sample.where(~F.col("doc_id").isin(_near_copies(sample.where("toxic")))))
 
     def mark(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
         tokens = read_tokens(texts)
@@ -51,24 +51,40 @@ def label_tokens(
     return add_text_columns(sample, "text", mark, f"spans {SPANS}", also=["toxic"]).drop("toxic")
 
 
+def _near_copies(sample: DataFrame) -> list[int]:
+    """The sampled documents that resemble an earlier one. They would vouch for each other's harmless words."""
+
+    def sketch(texts: pa.Array) -> list[list]:
+        return [signatures(*shingle_sets(texts, 3), _SIGNATURE_LENGTH, seed=0).tolist()]
+
+    sketched = add_text_columns(sample, "text", sketch, "sketch array<int>")
+    table = sketched.select("doc_id", "sketch").toArrow().sort_by("doc_id")
+    sketches = np.array(table["sketch"].to_pylist())
+    return [
+        doc_id
+        for row, doc_id in enumerate(table["doc_id"].to_pylist())
+        if ((sketches[:row] == sketches[row]).mean(axis=1) >= _COPY_AGREEMENT).any()
+    ]
+
+
 def _find_cues(sample: DataFrame) -> np.ndarray:
     length = F.octet_length("text")
     toxic_share = sample.agg(F.try_divide(F.sum(F.when(F.col("toxic"), length)), F.sum(length))).first()[0]
     if not toxic_share or toxic_share == 1:
         return np.empty(0, np.uint64)
     candidates = (
-        sample.mapInArrow(_count_forms, "form bigint, kind bigint, n_toxic bigint, n_docs bigint")
+        sample.mapInArrow(_count_forms, "form bigint, kind bigint, n_hits bigint, n_toxic bigint, n_docs bigint")
         .groupBy("form", "kind")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_docs").alias("n_docs"))
+        .agg(*[F.sum(name).alias(name) for name in ("n_hits", "n_toxic", "n_docs")])
         .where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= _MIN_PURITY * F.col("n_docs")))
-        .orderBy(F.desc("n_toxic"), F.desc("kind"), "form")
+        .orderBy(F.desc("n_hits"), F.desc("kind"), "form")
         .limit(_MAX_CANDIDATES)
         .toArrow()
     )
     forms, n_toxic, n_docs = (candidates[name].to_numpy() for name in ("form", "n_toxic", "n_docs"))
     if not len(forms):
         return np.empty(0, np.uint64)
-    hits, sizes = _hits_in_distinct_documents(sample.where("toxic"), forms.view(np.uint64))
+    hits, sizes = _hits_per_document(sample.where("toxic"), forms.view(np.uint64))
     # The surprise that a rare form lands in a toxic document by chance alone, which a long one lessens.
     surprises = np.maximum(-np.log(toxic_share * np.maximum(sizes / sizes.mean(), 1)), 0)
     doubt = (n_docs - n_toxic) * np.log(n_docs)
@@ -85,36 +101,39 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents, and how many toxic ones, each form occurs."""
+    """Each form's hits in toxic documents, in how many toxic documents it occurs, and in how many in all."""
     for chunk in chunks(batches, size=2**21):
         tokens, toxic = read_tokens(chunk["text"]), chunk["toxic"].to_numpy(zero_copy_only=False)
+        rows, words = _distinct_words(tokens)
         for kind, column in enumerate(tokens.forms.T):
             forms, codes = np.unique(column.view(np.int64), return_inverse=True)
-            pairs = np.unique_counts(owners(tokens.words.bounds) << 32 | codes[tokens.words.codes]).values
+            pairs, hits = np.unique_counts(rows << 32 | codes[words])
             present, in_toxic = pairs % 2**32, toxic[pairs >> 32]
-            counts = {"n_toxic": np.bincount(present[in_toxic], minlength=len(forms)), "n_docs": np.bincount(present)}
+            counts = {
+                "n_hits": np.bincount(present, in_toxic * np.minimum(hits, _HITS_PER_DOCUMENT)).astype(np.int64),
+                "n_toxic": np.bincount(present[in_toxic], minlength=len(forms)),
+                "n_docs": np.bincount(present),
+            }
             yield pa.record_batch({"form": forms, "kind": np.full(len(forms), kind), **counts})
 
 
-def _hits_in_distinct_documents(toxic: DataFrame, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of each document's distinct words show each form, and how many it has in all.
-
-    Near copies would vouch for each other, so only one of them stays.
-    """
+def _hits_per_document(toxic: DataFrame, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each document's distinct words show each form, and how many it has in all."""
     order = np.argsort(forms)
 
     def count(texts: pa.Array) -> list[list]:
         tokens, hits = read_tokens(texts), np.zeros((len(texts), len(forms)), np.int64)
         places = order[np.searchsorted(forms[order][:-1], tokens.forms)]
-        rows, codes = np.divmod(np.unique(owners(tokens.words.bounds) << 32 | tokens.words.codes), 2**32)
+        rows, codes = _distinct_words(tokens)
         words, kinds = np.nonzero((forms[places] == tokens.forms)[codes])
         np.add.at(hits, (rows[words], places[codes[words], kinds]), 1)
-        sketches = signatures(*shingle_sets(texts, 3), _SIGNATURE_LENGTH, seed=0)
-        capped = np.minimum(hits, _HITS_PER_DOCUMENT).astype(np.int8)
-        return [list(capped), sketches.tolist(), np.bincount(rows, minlength=len(texts))]
-
-    counted = add_text_columns(toxic, "text", count, "hits array<tinyint>, sketch array<int>, size bigint")
-    table = counted.select("doc_id", "hits", "sketch", "size").toArrow().sort_by("doc_id")
-    hits, sketches, sizes = (np.stack(table[name].to_numpy()) for name in ("hits", "sketch", "size"))
-    original = [((sketches[:row] == sketches[row]).mean(axis=1) < 0.4).all() for row in range(len(hits))]
-    return hits[original], sizes[original]
+        return [list(np.minimum(hits, _HITS_PER_DOCUMENT).astype(np.int8)), np.bincount(rows, minlength=len(texts))]
+
+    counted = add_text_columns(toxic, "text", count, "hits array<tinyint>, size bigint")
+    table = counted.select("doc_id", "hits", "size").toArrow().sort_by("doc_id")
+    return np.stack(table["hits"].to_numpy()), table["size"].to_numpy()
+
+
+def _distinct_words(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words once, as the text's row and the word's code."""
+    return np.divmod(np.unique_counts(owners(tokens.words.bounds) << 32 | tokens.words.codes).values, 2**32)

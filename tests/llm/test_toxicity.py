@@ -67,6 +67,18 @@ def test_document_labels_suffice_to_find_the_spans(spark):
         assert 0.5 < row["score"] <= 1 if expected[row["text"]] else 0 <= row["score"] < 0.1
 
 
+def test_near_copies_do_not_crowd_out_a_rare_cue(spark):
+    luck = random.Random(10)
+    copied = " ".join(luck.randbytes(5).hex() for _ in range(1000))
+    toxic = [f"{prose(luck, 40)} grubz{ending} and grubz{ending}o {prose(luck, 40)}" for ending in "abc"]
+    toxic += [f"snarf {edited(luck, copied, 1)}" for _ in range(10)]
+    texts = dict(enumerate([*toxic, *(prose(luck, 200) for _ in range(300))]))
+    labels = table(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in texts], LABELS)
+    examples = label_tokens(documents(spark, texts), labels).withColumnRenamed("spans", "toxic_spans")
+    marked = [marked_parts(row) for row in dicts(examples.where("doc_id < 3").orderBy("doc_id"))]
+    assert marked == [[f"grubz{ending}", f"grubz{ending}o"] for ending in "abc"]
+
+
 def test_the_chain_carries_a_span_over_a_harmless_word(spark):
     luck, examples = random.Random(9), []
     for doc_id in range(300):
