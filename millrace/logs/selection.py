@@ -110,12 +110,27 @@ def tail_logs(
 
 
 def _newest(entries: DataFrame, group: str, limit: int) -> DataFrame:
-    """Counts per hour first show how far back any group reaches, so older lines are never read."""
+    recent = entries.where(may_be_newest(entries, group, limit))
+    return top_per_group(recent, [group], [F.desc(name) for name in ENTRY_ORDER], limit)
+
+
+def may_be_newest(entries: DataFrame, group: str, limit: int, own_cutoffs: int = 32) -> Column:
+    """A condition that each group's newest ``limit`` entries meet, and that lets the scan skip older ones.
+
+    Counts per hour show how far back each group reaches. The ``own_cutoffs`` groups that reach furthest
+    are named with their own hour, so a quiet one does not keep the others' old lines in. The rest share
+    the earliest of their hours.
+    """
     hours = entries.groupBy(group, step_start("event_time", HOUR).alias("hour")).count()
     newer = F.sum("count").over(Window.partitionBy(group).orderBy(F.desc("hour"))) - F.col("count")
-    needed = hours.withColumn("newer", newer).where(F.col("newer") < limit)
-    recent = entries.where(F.col("event_time") >= needed.agg(F.min("hour")).scalar())
-    return top_per_group(recent, [group], [F.desc(name) for name in ENTRY_ORDER], limit)
+    needed = hours.withColumn("newer", newer).where(F.col("newer") < limit).dropna(subset="hour")
+    cutoffs = needed.groupBy(group).agg(F.unix_micros(F.min("hour")).alias("cutoff"))
+    earliest = cutoffs.orderBy("cutoff").take(own_cutoffs + 1)
+    if not earliest:
+        return F.lit(False)
+    since = [F.col("event_time") >= F.timestamp_micros(F.lit(cutoff)) for _, cutoff in earliest]
+    quiet = [F.col(group).eqNullSafe(name) & in_time for (name, _), in_time in zip(earliest[:-1], since)]
+    return reduce(or_, quiet, since[-1]) & since[0]
 
 
 def search_with_context(entries: DataFrame, phrase: str) -> DataFrame:
