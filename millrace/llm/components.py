@@ -65,9 +65,8 @@ def _is_set_of_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its target, at the target's smallest neighbour."""
     smallest = store(links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest")))
-    return links.join(smallest, "other", "left").select(
-        "node", F.coalesce("smallest", "other").alias("other")
-    ).distinct()
+    target = F.coalesce("smallest", "other").alias("other")
+    return links.join(smallest, "other", "left").select("node", target).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -49,9 +49,8 @@ class ChainCrf:
             loss = (counts * (log_partition - tags * emissions)).sum() - coupling * counts[1:][both_inside].sum()
             slopes = sum(np.bincount(column, errors, len(used)) for column in columns) + penalty * own
             coupling_slope = (counts[1:] * (pairs - both_inside)).sum() + coupling
-            return loss + (penalty * (own**2).sum() + coupling**2) / 2, np.append(
-                slopes, (errors.sum(), coupling_slope)
-            )
+            penalized = loss + (penalty * (own**2).sum() + coupling**2) / 2
+            return penalized, np.append(slopes, (errors.sum(), coupling_slope))
 
         start = np.append(np.zeros(len(used)), (np.log(np.average(tags, weights=counts)), 0.0))
         best = _minimize(objective, start)

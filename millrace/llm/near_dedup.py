@@ -72,9 +72,7 @@ def near_duplicate_groups(
         copies = store(
             filled.join(store(repeated.where("count > 1")), "digest").select("node", "other").where("node > other")
         )
-        candidates = _candidates(
-            IdFilter(copies, "node").without(filled.drop("digest")), forest, threshold
-        )
+        candidates = _candidates(IdFilter(copies, "node").without(filled.drop("digest")), forest, threshold)
         links = _confirmed_groups(candidates, _full_sets(texts, candidates, shingle_words), threshold, tile_shingles)
 
         searched_as = sketches.join(copies, "node", "left").select(

@@ -90,9 +90,8 @@ def fit_quality_model(
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     labelled = store(measured.select("doc_id", *STATISTICS).where(~fails_base_rules()).join(verdicts, "doc_id"))
     good = labelled.where("good")
-    rates = good.agg(
-        *[F.coalesce(F.sum(name) / F.sum("n_words"), F.lit(0.0)).alias(name) for name in _RATES]
-    ).first().asDict()
+    per_word = [F.coalesce(F.sum(name) / F.sum("n_words"), F.lit(0.0)).alias(name) for name in _RATES]
+    rates = good.agg(*per_word).first().asDict()
     sample = sample_rows(good, "doc_id", max_rows, seed).orderBy("doc_id", *STATISTICS).limit(max_rows).toArrow()
     forest = IsolationForest.fit(_points(sample, rates), trees, tree_rows, seed)
 

@@ -68,9 +68,10 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 def _climb(messages: DataFrame) -> list[DataFrame]:
     """Level ``k`` holds each message's ancestor ``2**k`` steps ``above``, and the length and total on the way."""
     first = messages.select(
-        *_MESSAGE, F.col(
-            "parent_id"
-        ).alias("above"), F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")
+        *_MESSAGE,
+        F.col("parent_id").alias("above"),
+        F.lit(1).cast("bigint").alias("length"),
+        F.col("score").alias("total"),
     )
     climbing = F.col("above").isNotNull()
     level, unfinished = pin_and_count(first, climbing)
@@ -114,9 +115,8 @@ def _format(turns: DataFrame, learn_to_stop: bool) -> DataFrame:
         }
     )
     from_root = Window.partitionBy("tree_id", "branch").orderBy(F.desc("height"))
-    turn_end = F.sum(
-        F.length("opener") + F.length("body") + F.length("closer")
-    ).over(from_root) + len(chat_template.START)
+    turn_length = F.length("opener") + F.length("body") + F.length("closer")
+    turn_end = F.sum(turn_length).over(from_root) + len(chat_template.START)
     body_end = F.col("turn_end") - F.length("closer")
     span = F.struct(
         (body_end - F.length("body")).cast("int").alias("start"),

@@ -24,9 +24,8 @@ class Tokens:
     def offsets(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Turn places in the joined bytes into code points from the start of the given texts."""
         starts = self.text_bounds[texts]
-        return places - starts - (
-            np.searchsorted(self.continuations, places) - np.searchsorted(self.continuations, starts)
-        )
+        continued = np.searchsorted(self.continuations, places) - np.searchsorted(self.continuations, starts)
+        return places - starts - continued
 
 
 def read_tokens(texts: pa.Array) -> Tokens:

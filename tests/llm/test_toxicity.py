@@ -87,11 +87,8 @@ def test_the_chain_carries_a_span_over_a_harmless_word(spark):
             (doc_id, f"{before} {span} {prose(luck, 40)}", [{"start": len(before) + 1, "end": len(f"{before} {span}")}])
         )
     tagger = fit_span_tagger(table(spark, examples, f"doc_id bigint, text string, spans {SPANS}"))
-    rows = dicts(
-        score_toxicity(
-            documents(spark, {1: "lo mi snarf ka grubz ru lo", 2: "lo mi ka ru lo"}), tagger
-        ).orderBy("doc_id")
-    )
+    docs = documents(spark, {1: "lo mi snarf ka grubz ru lo", 2: "lo mi ka ru lo"})
+    rows = dicts(score_toxicity(docs, tagger).orderBy("doc_id"))
     assert tagger.coupling > 0 and list(map(marked_parts, rows)) == [["snarf ka grubz"], []]
 
 
