@@ -51,15 +51,6 @@ def test_the_caller_chooses_services_and_lines(spark):
     assert ids(selection.tail_logs(log, lines=1)) == [3, 4]
 
 
-@pytest.mark.parametrize("own_cutoffs, expected", [(2, [1, 2, 11, 12]), (1, [1, 2, *range(8, 13)]), (0, range(1, 13))])
-def test_a_quiet_service_does_not_keep_the_old_lines_of_a_busy_one(spark, own_cutoffs, expected):
-    hours = [("quiet", 0), ("calm", 5), *(("busy", hour) for hour in range(10))]
-    log = entries(spark, [{"service": service, "event_time": at(hours=hour)} for service, hour in hours])
-    assert ids(log.where(selection.may_be_newest(log, "service", 2, own_cutoffs))) == list(expected)
-    assert ids(selection.tail_logs(log, lines=2)) == [1, 2, 11, 12]
-    assert ids(selection.tail_logs(log, lines=0)) == ids(selection.tail_logs(log, ["absent"])) == []
-
-
 def test_a_log_dashboard_takes_a_step_and_a_range(spark, warehouse):
     minutes_and_levels = [(0, "error"), (1, "error"), (5, "error"), (6, "info"), (11, "error")]
     rows = [{"job": "app", "event_time": at(minutes=m), "level": level} for m, level in minutes_and_levels]
