@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merge_spans, run_bounds, slide, window_hashes
@@ -46,6 +46,9 @@ class Segments:
     # different segment with its anchor occurs in an earlier or a later document (has_earlier, has_later).
     contested: DataFrame
     contested_symbols: int
+    # For each anchor length, the further occurrences of has_earlier segments in their first document:
+    # doc_id, the first occurrence's first_start and first_end, and the shift from there.
+    recurrences: Sequence[DataFrame]
 
 
 def find_segments(docs: DataFrame, read: Reader, symbol: np.dtype, window: int, shard_symbols: int) -> Segments:
@@ -58,12 +61,13 @@ def find_segments(docs: DataFrame, read: Reader, symbol: np.dtype, window: int,
         return data.view(symbol), bounds // symbol.itemsize
 
     sources = docs.selectExpr("bigint(doc_id) AS doc_id", "0L AS origin", "string(text) AS content")
-    source_key, copies, settled, total = ["doc_id"], [], [], 0
+    source_key, copies, recurrences, settled, total = ["doc_id"], [], [], [], 0
     fits = F.col("volume") <= shard_symbols
     for share in _ANCHOR_SHARES:
         shared = _shared_segments(_cut(sources, read, window, math.ceil(share * window)))
         end = (F.col("start") + F.col("length")).alias("end")
         copies.append(shared.where("copies > 1").select("doc_id", "start", end, "first_doc"))
+        recurrences.append(_recurrences(shared))
         contested = store(_with_content(_first_occurrences(shared), sources, source_key, read))
         settled.append(contested.where(fits))
         volumes = dict(contested.groupBy(fits).agg(F.sum("length")).collect())
@@ -74,7 +78,7 @@ def find_segments(docs: DataFrame, read: Reader, symbol: np.dtype, window: int,
         source_key, read = ["doc_id", "origin"], read_content
     shard = F.pmod(F.xxhash64("anchor"), max(1, math.ceil(total / shard_symbols))).alias("shard")
     dealt = reduce(DataFrame.union, settled).select(shard, "doc_id", "start", "content", "has_earlier", "has_later")
-    return Segments(reduce(DataFrame.union, copies), dealt, total)
+    return Segments(reduce(DataFrame.union, copies), dealt, total, recurrences)
 
 
 def spans_in_documents(
@@ -90,6 +94,22 @@ def spans_in_documents(
     return pa.record_batch({"doc_id": segments["doc_id"].take(rows), "start": starts + shift, "end": ends + shift})
 
 
+def spread_to_recurrences(spans: DataFrame, recurrences: Sequence[DataFrame], window: int) -> DataFrame:
+    """Repeat each span, which lies within one segment, wherever that segment recurs in its first document."""
+    # Joining by the window-sized cell that a span starts in keeps the work linear in a document's length.
+    cells = F.expr(f"explode(sequence(first_start DIV {window}, first_end DIV {window} - 1))")
+    # What a longer anchor finds lies in a segment of the shorter one, which may recur in turn.
+    for level in reversed(recurrences):
+        places = store(level.withColumn("cell", cells))
+        if places.isEmpty():
+            continue
+        spans = store(spans)
+        near = spans.withColumn("cell", F.expr(f"start DIV {window}")).join(places, ["doc_id", "cell"])
+        inside = near.where("start >= first_start AND end <= first_end")
+        spans = spans.unionByName(inside.selectExpr("doc_id", "start + shift AS start", "end + shift AS end"))
+    return spans
+
+
 def with_spans(docs: DataFrame, find_spans: Callable[[], DataFrame]) -> DataFrame:
     """Give each document the list of its ``spans``, which its own length bounds. Those without any are not shuffled."""
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
@@ -179,6 +199,16 @@ def _first_occurrences(shared: DataFrame) -> DataFrame:
     )
 
 
+def _recurrences(shared: DataFrame) -> DataFrame:
+    first_start = F.min("start").over(Window.partitionBy("anchor", "digest", "length"))
+    return (
+        shared.where("copies > 1 AND doc_id = first_doc AND earliest < doc_id")
+        .withColumn("first_start", first_start)
+        .where("start > first_start")
+        .selectExpr("doc_id", "first_start", "first_start + length AS first_end", "start - first_start AS shift")
+    )
+
+
 def _with_content(segments: DataFrame, sources: DataFrame, source_key: Sequence[str], read: Reader) -> DataFrame:
     described = segments.select("anchor", "doc_id", "start", "length", "volume", "has_earlier", "has_later")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from millrace.llm.arrays import SPANS, maximal_spans, span_lists
 from millrace.llm.groups import map_groups, runs_of
-from millrace.llm.segments import SPAN_SCHEMA, find_segments, spans_in_documents, with_spans
+from millrace.llm.segments import SPAN_SCHEMA, find_segments, spans_in_documents, spread_to_recurrences, with_spans
 from millrace.llm.suffix_automaton import SuffixAutomaton
 from millrace.llm.tables import one_row_per_id
 from millrace.llm.texts import add_text_columns, cut_out, split_words, utf8
@@ -44,7 +44,8 @@ def remove_repeated_passages(
         found = find_segments(texts, _read_words, _WORD, min_words, shard_words)
         match = _match_by_broadcast if found.contested_symbols <= broadcast_words else _match_in_place
         later_copies = found.copies.where("doc_id > first_doc").drop("first_doc")
-        return match(found.contested, min_words).unionByName(later_copies)
+        spans = match(found.contested, min_words).unionByName(later_copies)
+        return spread_to_recurrences(spans, found.recurrences, min_words)
 
     texts = one_row_per_id(docs.drop("spans"))
     marked = with_spans(texts, find_spans)

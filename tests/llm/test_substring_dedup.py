@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from millrace.llm.arrays import bounds_of
 from millrace.llm.substring_dedup import remove_repeated_passages
 from millrace.llm.suffix_automaton import SuffixAutomaton
 from millrace.llm.tables import read_table
-from tests.llm.corpus import documents, overlapping_texts, untidy_documents, words_of
+from tests.llm.corpus import documents, overlapping_texts, prose, untidy_documents, words_of
 from tests.support.compare import assert_rows, dicts, tuples
 
 
@@ -63,6 +64,24 @@ def test_equals_brute_force(spark, shard_words, broadcast_words):
     assert_rows(actual, brute_force(texts))
 
 
+@pytest.mark.parametrize(
+    "shard_words, broadcast_words", [(3000, 2**19), (105, 0)], ids=["broadcast", "in place, with hot anchors"]
+)
+def test_a_quoted_passage_goes_from_every_repeat_of_its_paragraph(spark, shard_words, broadcast_words):
+    luck, texts = random.Random(14), []
+    for n_words, times in [(60, 2), (200, 2), (50, 3), (53, 4)] * 3:
+        passage = prose(luck, n_words)
+        # Paragraphs that differ only far from the passage have equal segments under the longer anchors alone.
+        quote = f"{prose(luck, 6)} {passage} {prose(luck, 6)}"
+        paragraphs = [f"{prose(luck, 34)} {quote} {prose(luck, 34)}" for _ in range(times - 1)]
+        texts += [passage, " ".join(paragraphs * times)]
+    texts = dict(enumerate(texts))
+    rows = dicts(remove_repeated_passages(documents(spark, texts), 50, shard_words, broadcast_words))
+    expected = {doc_id: kept for doc_id, _, _, kept in brute_force(texts)}
+    assert len(words_of(texts[1])) - len(expected[1]) == 120
+    assert {row["doc_id"]: words_of(row["text"]) for row in rows} == expected
+
+
 def test_the_first_document_keeps_a_passage_and_the_rest_keep_their_layout(spark):
     texts = {1: "a b c x a b c", 2: "Title\n\na  b\tc\nend  here", 3: "a b", 4: "c", 5: "so a b c ", 6: None}
     kept = dict(tuples(remove_repeated_passages(documents(spark, texts), min_words=3).select("doc_id", "text")))
