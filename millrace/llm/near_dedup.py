@@ -10,6 +10,9 @@ Links are confirmed on the full shingle sets. The first pass tries each document
 candidates, which already joins most of every group. Each later pass takes every candidate that still
 lies in another group and compares it with all members of that group, in bounded tiles, until no group
 grows. So a link to one particular member of a huge group is found, and pairs inside a group are never listed.
+
+Neighbours are only some of a crowded region's pairs. So a last pass searches all members of such regions
+exactly for links between their groups (see :mod:`millrace.llm.prefix_filter`), in the same tiles.
 """
 
 import math
@@ -27,6 +30,7 @@ from millrace.llm.components import LINK_SCHEMA, connected_components
 from millrace.llm.groups import all_salts, map_groups, salt
 from millrace.llm.id_filter import IdFilter
 from millrace.llm.minhash import SIGNATURE_VALUE, shingle_sets, signatures
+from millrace.llm.prefix_filter import possible_visits, shared_prefixes
 from millrace.llm.tables import store, store_outcome, texts_by_id
 from millrace.llm.texts import add_text_columns, binary_array, digest_all, utf8
 
@@ -41,7 +45,7 @@ class Forest:
     trees: int = 32
     min_depth: int = 4
     max_depth: int = 8
-    region_size: int = 8  # a region with more documents is followed to a greater depth
+    region_size: int = 8  # a region with more documents is followed to a greater depth, and searched exactly
     slice_rows: int = 2**16  # a region with more documents is sorted in several slices
     seed: int = 0
 
@@ -72,8 +76,15 @@ def near_duplicate_groups(
         copies = store(
             filled.join(store(repeated.where("count > 1")), "digest").select("node", "other").where("node > other")
         )
-        candidates = _candidates(IdFilter(copies, "node").without(filled.drop("digest")), forest, threshold)
-        links = _confirmed_groups(candidates, _full_sets(texts, candidates, shingle_words), threshold, tile_shingles)
+        nodes = IdFilter(copies, "node").without(filled.drop("digest"))
+        leaves = _shared_leaves(nodes, forest)
+        candidates = _candidates(nodes, leaves, forest, threshold)
+        is_crowded = F.col("count") > min(forest.region_size, forest.slice_rows)
+        crowd = store(leaves.where(is_crowded).select("node").distinct())
+        sets = _full_sets(texts, _ends_of(candidates).union(crowd).distinct(), shingle_words)
+        links = _confirmed_groups(candidates, sets, threshold, tile_shingles)
+        if not crowd.isEmpty():
+            links = _completed_groups(links, sets.join(crowd, "node", "left_semi"), threshold, tile_shingles)
 
         searched_as = sketches.join(copies, "node", "left").select(
             F.col("node").alias("doc_id"), "n_shingles", F.coalesce("other", "node").alias("node")
@@ -85,10 +96,10 @@ def near_duplicate_groups(
     return store_outcome(label).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _candidates(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+def _candidates(nodes: DataFrame, leaves: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """The forest's pairs that are worth a look; ``plausible`` ones may be links themselves."""
-    pairs = store(_forest_neighbors(nodes, forest))
-    scored = _with_agreement(pairs, _ends_of(pairs).passing(nodes.select("node", "signature")))
+    pairs = store(_forest_neighbors(leaves, forest))
+    scored = _with_agreement(pairs, IdFilter(_ends_of(pairs), "node").passing(nodes.select("node", "signature")))
     least_for_a_link = threshold - 5 * math.sqrt(threshold * (1 - threshold) / forest.signature_length)
     # Two near copies of one text can be twice as far apart as linked ones; anything further is no lead.
     leads = scored.where(F.col("agreement") >= min(2 * threshold - 1, least_for_a_link))
@@ -119,8 +130,27 @@ def _confirmed_groups(candidates: DataFrame, sets: DataFrame, threshold: float,
         links, earlier_visits = joined, [*earlier_visits, visits]
 
 
-def _ends_of(pairs: DataFrame) -> IdFilter:
-    return IdFilter(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "node")
+def _completed_groups(links: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+    """Join the groups that ``links`` make wherever any two of these sets are similar enough."""
+    group = F.coalesce("other", "node").alias("group")
+    grouped = sets.join(links, "node", "left").select("node", group, "size", "shingles")
+    prefixes = store(shared_prefixes(grouped, _ratio(threshold)))
+    if prefixes.isEmpty():
+        return links
+    members = store(prefixes.select("node", "group", "size").distinct())
+    visits = store(possible_visits(prefixes, store(members.groupBy("group").agg(F.sum("size").alias("volume")))))
+    if visits.isEmpty():
+        return links
+    found = _confirm(_tiles_of_groups(visits, members, tile_shingles), sets, threshold)
+    return connected_components(links.union(found), links.count() + visits.count())
+
+
+def _ratio(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _ends_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
 
 
 def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
@@ -133,13 +163,25 @@ def _sketch(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     return add_text_columns(docs, "text", sketch, "n_shingles bigint, digest binary, signature binary").drop("text")
 
 
-def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Pairs of a ``node`` and a smaller ``other`` that are ``adjacent`` in some tree, or meet a smallest set."""
+def _shared_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` in every ``region`` where it is not alone, with the ``count`` of documents there."""
 
     def label_part(first: int, last: int) -> Column:
         start = (F.col("tree") * forest.max_depth + first) * _VALUE_BYTES + 1
         return F.substring("signature", start, (last - first) * _VALUE_BYTES)
 
+    leaves = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
+        "node",
+        "n_shingles",
+        F.xxhash64("tree", label_part(0, forest.min_depth)).alias("region"),
+        label_part(forest.min_depth, forest.max_depth).alias("tail"),
+    )
+    return leaves.join(store(leaves.groupBy("region").count().where("count > 1")), "region")
+
+
+def _forest_neighbors(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """Pairs of a ``node`` and a smaller ``other`` that are ``adjacent`` in some tree, or meet a smallest set."""
+
     def shared_depth(neighbor: Column) -> Column:
         depths = range(forest.max_depth - forest.min_depth, 0, -1)
         agrees = [
@@ -148,13 +190,6 @@ def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
         ]
         return F.coalesce(*agrees, F.lit(0))
 
-    leaves = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
-        "node",
-        "n_shingles",
-        F.xxhash64("tree", label_part(0, forest.min_depth)).alias("region"),
-        label_part(forest.min_depth, forest.max_depth).alias("tail"),
-    )
-    shared = store(leaves.groupBy("region").count().where("count > 1"))
     order = Window.partitionBy("region", "slice").orderBy("tail", F.xxhash64("node", "region"))
     before = F.collect_list(F.struct("node", "tail")).over(order.rowsBetween(-forest.region_size, -1))
     # If the furthest of these rows is still in the region, it is too crowded down to the depth shared with that row.
@@ -166,8 +201,7 @@ def _forest_neighbors(nodes: DataFrame, forest: Forest) -> DataFrame:
     smallest = F.min(F.struct("n_shingles", "node")).over(whole_slice)["node"]
     partners = F.concat(F.array(F.when(F.col("count") > forest.region_size, F.col("smallest"))), chosen["node"])
     return (
-        leaves.join(shared, "region")
-        .withColumn("slice", salt(F.xxhash64("node", "region"), F.col("count"), forest.slice_rows))
+        leaves.withColumn("slice", salt(F.xxhash64("node", "region"), F.col("count"), forest.slice_rows))
         .repartition("slice", "region")
         .withColumns({"before": before, "smallest": smallest})
         .withColumn("crowded", crowded_depth)
@@ -190,12 +224,12 @@ def _with_agreement(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.select(*pairs.columns, share.alias("agreement"))
 
 
-def _full_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(texts: pa.Array) -> tuple:
         shingles, bounds = shingle_sets(texts, shingle_words)
         return np.diff(bounds), binary_array(shingles, bounds * shingles.itemsize)
 
-    texts = _ends_of(candidates).only(docs)
+    texts = IdFilter(nodes, "node").only(docs)
     return store(add_text_columns(texts, "text", shingle, "size bigint, shingles binary").drop("text"))
 
 
@@ -231,7 +265,7 @@ def _tiles_of_groups(visits: DataFrame, members: DataFrame, tile_shingles: int)
 
 def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare the full sets of each tile's guests with those of its hosts, which are all of one ``group``."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
+    ratio = _ratio(threshold)
     filled = tiles.join(sets.select("node", "shingles"), "node")
     return map_groups(
         filled, ["group", "row", "column"], lambda tile: _links_in_tile(tile, ratio), LINK_SCHEMA, ["is_guest"]
