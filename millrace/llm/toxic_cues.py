@@ -4,6 +4,7 @@ A *cue* is a word or prefix that occurs in toxic documents far more than chance
 in others. Tokens that show a cue in a toxic document are labelled toxic. No word list is involved.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import SPANS, owners, span_lists
+from millrace.llm.arrays import SPANS, list_array, owners, span_lists
 from millrace.llm.minhash import shingle_sets, signatures
 from millrace.llm.tables import sample_rows, store, texts_by_id
 from millrace.llm.texts import add_text_columns, chunks
 from millrace.llm.token_features import Tokens, read_tokens
 
-_MAX_CANDIDATES = 2000
 _MIN_PURITY = 0.9
 _HITS_PER_DOCUMENT = 3  # more words in one document are no further evidence
 _SURE_EVIDENCE, _FAIR_EVIDENCE = 16.0, 7.0  # in nats
@@ -77,26 +77,27 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
         .groupBy("form", "kind")
         .agg(*[F.sum(name).alias(name) for name in ("n_hits", "n_toxic", "n_docs")])
         .where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= _MIN_PURITY * F.col("n_docs")))
-        .orderBy(F.desc("n_hits"), F.desc("kind"), "form")
-        .limit(_MAX_CANDIDATES)
+        .withColumn("doubt", (F.col("n_docs") - F.col("n_toxic")) * F.log("n_docs"))
+        # No hit surprises more than one in a short document, so a form that falls short here can never be a cue.
+        .where(F.col("n_hits") * -math.log(toxic_share) - F.col("doubt") >= _FAIR_EVIDENCE)
         .toArrow()
+        .sort_by([("n_hits", "descending"), ("kind", "descending"), ("form", "ascending")])
     )
-    forms, n_toxic, n_docs = (candidates[name].to_numpy() for name in ("form", "n_toxic", "n_docs"))
+    forms, doubt = candidates["form"].to_numpy().view(np.uint64), candidates["doubt"].to_numpy()
     if not len(forms):
         return np.empty(0, np.uint64)
-    hits, sizes = _hits_per_document(sample.where("toxic"), forms.view(np.uint64))
+    rows, shown, hits, sizes = _hits_per_document(sample.where("toxic"), forms)
     # The surprise that a rare form lands in a toxic document by chance alone, which a long one lessens.
     surprises = np.maximum(-np.log(toxic_share * np.maximum(sizes / sizes.mean(), 1)), 0)
-    doubt = (n_docs - n_toxic) * np.log(n_docs)
-    is_cue = surprises @ (hits > 0) - doubt >= _SURE_EVIDENCE
+    is_cue = np.bincount(shown, surprises[rows], len(forms)) - doubt >= _SURE_EVIDENCE
     # Toxic documents that no cue explains yet must hold another, so weaker evidence will do there.
     while True:
-        unexplained = ~hits[:, is_cue].any(axis=1)
-        evidence = np.where(
-            (hits[unexplained] > 0).sum(axis=0) > 1, surprises[unexplained] @ hits[unexplained] - doubt, 0
-        )
+        unexplained = ~np.isin(rows, rows[is_cue[shown]])
+        rows, shown, hits = rows[unexplained], shown[unexplained], hits[unexplained]
+        support = np.bincount(shown, surprises[rows] * hits, len(forms))
+        evidence = np.where(np.bincount(shown, minlength=len(forms)) > 1, support - doubt, 0)
         if evidence.max() < _FAIR_EVIDENCE:
-            return forms[is_cue].view(np.uint64)
+            return forms[is_cue]
         is_cue[evidence.argmax()] = True
 
 
@@ -117,21 +118,28 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"form": forms, "kind": np.full(len(forms), kind), **counts})
 
 
-def _hits_per_document(toxic: DataFrame, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of each document's distinct words show each form, and how many it has in all."""
+def _hits_per_document(toxic: DataFrame, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every form that a document shows: the document's row, the form's place, and in how many distinct words.
+
+    Last comes how many distinct words each document has in all.
+    """
     order = np.argsort(forms)
 
-    def count(texts: pa.Array) -> list[list]:
-        tokens, hits = read_tokens(texts), np.zeros((len(texts), len(forms)), np.int64)
+    def count(texts: pa.Array) -> list:
+        tokens = read_tokens(texts)
         places = order[np.searchsorted(forms[order][:-1], tokens.forms)]
         rows, codes = _distinct_words(tokens)
         words, kinds = np.nonzero((forms[places] == tokens.forms)[codes])
-        np.add.at(hits, (rows[words], places[codes[words], kinds]), 1)
-        return [list(np.minimum(hits, _HITS_PER_DOCUMENT).astype(np.int8)), np.bincount(rows, minlength=len(texts))]
-
-    counted = add_text_columns(toxic, "text", count, "hits array<tinyint>, size bigint")
-    table = counted.select("doc_id", "hits", "size").toArrow().sort_by("doc_id")
-    return np.stack(table["hits"].to_numpy()), table["size"].to_numpy()
+        pairs, hits = np.unique(rows[words] << 32 | places[codes[words], kinds], return_counts=True)
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+        shown, hits = (pairs % 2**32).astype(np.int32), np.minimum(hits, _HITS_PER_DOCUMENT).astype(np.int8)
+        return [list_array(shown, bounds), list_array(hits, bounds), np.bincount(rows, minlength=len(texts))]
+
+    counted = add_text_columns(toxic, "text", count, "shown array<int>, hits array<tinyint>, size bigint")
+    table = counted.select("doc_id", "shown", "hits", "size").toArrow().sort_by("doc_id")
+    shown, hits = (table[name].combine_chunks() for name in ("shown", "hits"))
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), shown.value_lengths())
+    return rows, shown.flatten().to_numpy(), hits.flatten().to_numpy(), table["size"].to_numpy()
 
 
 def _distinct_words(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:

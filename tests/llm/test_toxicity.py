@@ -1,4 +1,4 @@
-"""The "toxic" words here are made up; they all start with ``grubz`` or are ``snarf``."""
+"""The "toxic" words here are made up; they start with ``grubz``, are ``snarf`` or are random hex digits."""
 
 import math
 import os
@@ -79,6 +79,17 @@ def test_near_copies_do_not_crowd_out_a_rare_cue(spark):
     assert marked == [[f"grubz{ending}", f"grubz{ending}o"] for ending in "abc"]
 
 
+def test_a_broad_vocabulary_does_not_crowd_out_a_rare_cue(spark):
+    luck = random.Random(11)
+    vocabulary = [luck.randbytes(5).hex() for _ in range(400)]
+    insults = [["snarf"]] * 4 + [luck.sample(vocabulary, 30) for _ in range(300)]
+    toxic = [" ".join([prose(luck, 10), *words]) for words in insults]
+    texts = dict(enumerate([*toxic, *(prose(luck, 400) for _ in range(1000))]))
+    labels = table(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in texts], LABELS)
+    examples = label_tokens(documents(spark, texts), labels).withColumnRenamed("spans", "toxic_spans")
+    assert [marked_parts(row) for row in dicts(examples.where(f"doc_id < {len(toxic)}").orderBy("doc_id"))] == insults
+
+
 def test_the_chain_carries_a_span_over_a_harmless_word(spark):
     luck, examples = random.Random(9), []
     for doc_id in range(300):
